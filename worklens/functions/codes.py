@@ -1,11 +1,12 @@
 """Occupation codes (UK SOC 2020) and industry codes (UK SIC 2007)."""
 
-from collections.abc import Mapping
-from typing import Any
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from worklens.functions.text import upper_case
 from worklens.settings import Anchors
 
 # The first and last two-digit industry of each group of the national accounts.
@@ -35,11 +36,15 @@ SECTION_OF_MAJOR_GROUP = {
 }
 
 
-def lookup(table: Mapping[Any, Any], key: Column) -> Column:
+def lookup(table: Mapping[str, str | float], key: Column, value_type: str = "string") -> Column:
     """The value that a short Python mapping holds for a key, null if it has none."""
-    if not table:
-        return F.lit(None)
-    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
+    constant = F.from_json(F.lit(json.dumps(dict(table))), f"map<string, {value_type}>")
+    return F.try_element_at(constant, key)
+
+
+def text_list(values: Iterable[str]) -> Column:
+    """A constant array of texts."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
 def _first_match(text: Column, pattern: str) -> Column:
@@ -66,6 +71,11 @@ def title_after_code(label: Column, digits: int) -> Column:
     return F.regexp_replace(label, rf"\A[0-9]{{{digits}}}\p{{IsWhite_Space}}*", "")
 
 
+def anchor_codes(anchors: Anchors) -> list[str]:
+    """The occupation codes of all anchor groups."""
+    return sorted({code for group in anchors.values() for code in group})
+
+
 def anchor_groups(soc4: Column, anchors: Anchors) -> Column:
     """The names of the anchor groups that hold an occupation; an empty array for most."""
     names = [F.when(soc4.isin(list(codes)), name) for name, codes in anchors.items()]
@@ -80,7 +90,7 @@ def section_of_occupation(code: Column) -> Column:
 
 def normal_sector(code: Column) -> Column:
     """A section or group code in upper case, without outer spaces."""
-    return F.upper(F.trim(code))
+    return upper_case(F.trim(code))
 
 
 def group_of_section(section: Column) -> Column:
@@ -90,9 +100,12 @@ def group_of_section(section: Column) -> Column:
     return F.coalesce(lookup(groups, section), section)
 
 
-def group_of_industry(industry: Column, strict: bool = False) -> Column:
-    """The group that holds an industry number, else null. ``strict`` rejects unused numbers."""
-    group = F.when(industry.isin(list(UNUSED_INDUSTRIES)) if strict else F.lit(False), None)
-    for name, (first, last) in INDUSTRY_GROUPS.items():
-        group = group.when(industry.between(first, last), name)
-    return group
+def group_of_industry(sic2: Column, strict: bool = False) -> Column:
+    """The group that holds a two-digit industry, else null. ``strict`` rejects unused numbers."""
+    groups = {
+        f"{number:02d}": name
+        for name, (first, last) in INDUSTRY_GROUPS.items()
+        for number in range(first, last + 1)
+        if not (strict and number in UNUSED_INDUSTRIES)
+    }
+    return lookup(groups, sic2)

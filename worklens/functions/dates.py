@@ -1,13 +1,13 @@
 """Calendar expressions."""
 
 import datetime
-import functools
-import operator
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from worklens.functions.numbers import any_of
+
 
 def parse_day(text: Column) -> Column:
     """A real day written exactly ``yyyy-MM-dd``, else null."""
@@ -23,11 +23,10 @@ def in_years(day: Column, years: Iterable[int]) -> Column:
     years = set(years)
     firsts = sorted(year for year in years if year - 1 not in years)
     lasts = sorted(year for year in years if year + 1 not in years)
-    ranges = (
+    return any_of(
         day.between(datetime.date(first, 1, 1), datetime.date(last, 12, 31))
         for first, last in zip(firsts, lasts)
     )
-    return functools.reduce(operator.or_, ranges, F.lit(False))
 
 
 def calendar_columns(day: Column | str = "date") -> dict[str, Column]:

@@ -1,5 +1,8 @@
 """Parsing, comparing and dividing numbers."""
 
+import functools
+import operator
+from collections.abc import Iterable
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -22,6 +25,11 @@ def reaches(score: Column, threshold: float) -> Column:
     return (score >= threshold) & ~F.isnan(score)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds; false if there are none."""
+    return functools.reduce(operator.or_, conditions, F.lit(False))
+
+
 def percent(part: Column | str, whole: Column | str, otherwise: float | None = None) -> Column:
     """``100 * part / whole``, or ``otherwise`` where the whole is null or not positive."""
     part, whole = (F.col(value) if isinstance(value, str) else value for value in (part, whole))

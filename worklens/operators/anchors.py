@@ -2,13 +2,14 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worklens.functions.codes import anchor_groups
+from worklens.functions.codes import anchor_codes, anchor_groups
 from worklens.functions.numbers import ratio_reaches
 from worklens.operators.classification import YEARLY_ADVERT_KEY, vocabulary_uses
-from worklens.operators.vocabulary import specific_terms, term_counts, with_soc4
+from worklens.operators.joins import join_lookup
+from worklens.operators.vocabulary import Contrast, term_uses, with_any_term, with_soc4
 from worklens.reporting import report
 from worklens.settings import VocabularyRules
 from worklens.sources.scratch import materialise
@@ -28,26 +29,23 @@ def grow_anchors(
     adverts' uses of candidate terms.
     """
     soc4 = F.col("soc4")
-    given = anchor_groups(soc4, rules.anchors)
-    groups = F.when(F.array_size(given) > 0, given).otherwise(F.array(soc4))
-    specific = specific_terms(term_counts(packed, rules.min_sim, groups), rules)
-    specific = materialise(specific.select("noun_chunk", "anchor_group"))
+    is_given = soc4.isin(anchor_codes(rules.anchors))
+    groups = F.when(is_given, anchor_groups(soc4, rules.anchors)).otherwise(F.array(soc4))
+    specific = materialise(_specific_terms(packed, groups, rules))
     uses = vocabulary_uses(packed, specific.select("noun_chunk").distinct(), rules.min_sim)
     uses = materialise(uses.select(*YEARLY_ADVERT_KEY, "noun_chunk").distinct())
 
-    occupations = materialise(
-        _adverts_per_occupation(packed, rules).withColumn(
-            "joined_round", F.when(F.array_size(given) > 0, 0)
-        )
-    )
+    occupations = _adverts_per_occupation(packed, rules)
+    occupations = materialise(occupations.withColumn("joined_round", F.when(is_given, 0)))
     jobs, intensive = F.col("total_jobs"), F.zeroifnull("count")
     qualifies = (jobs >= min_jobs) & ratio_reaches(intensive, jobs, min_fraction)
     for iteration in itertools.count(1):
+        # There are no more anchor groups than four-digit codes.
         anchors = occupations.dropna(subset="joined_round")
-        current = anchors.select(F.explode(groups).alias("anchor_group"))
-        terms = specific.join(current, "anchor_group", "left_semi")
+        current = F.broadcast(anchors.select(F.explode(groups).alias("anchor_group")))
+        terms = specific.join(current, "anchor_group", "left_semi").select("noun_chunk")
         intensive_adverts = (
-            uses.join(terms, "noun_chunk", "left_semi")
+            join_lookup(uses, terms, ["noun_chunk"], "left_semi")
             .groupBy(*YEARLY_ADVERT_KEY)
             .count()
             .where(F.col("count") >= rules.min_terms)
@@ -61,18 +59,47 @@ def grow_anchors(
             )
         )
         promoted = occupations.where(F.col("joined_round") == iteration).count()
-        if not report(f"occupations promoted in iteration {iteration}", promoted):
+        report(f"occupations promoted in iteration {iteration}", promoted)
+        if not promoted:
             return occupations.dropna(subset="joined_round")
 
 
+def _specific_terms(packed: DataFrame, groups: Column, rules: VocabularyRules) -> DataFrame:
+    """Each ``noun_chunk`` with each ``anchor_group`` to which it is specific.
+
+    There are too many groups for a column each, so counts are kept per term and group, with a null
+    group for "any occupation". A window then sees at most one row per four-digit code.
+    """
+    term, group, count = F.col("noun_chunk"), F.col("anchor_group"), F.col("count")
+    group_or_any = F.explode(F.array_append(groups, F.lit(None).cast("string")))
+    overall = F.max(F.when(group.isNull(), count)).over(Window.partitionBy(term))
+    counts = materialise(
+        with_any_term(term_uses(packed, rules.min_sim))
+        .select(term, "job_id", group_or_any.alias("anchor_group"))
+        .distinct()
+        .groupBy(term, group)
+        .count()
+        .withColumn("overall", overall)
+        .where(group.isNotNull())
+    )
+    one_row_per_group = counts.where(term.isNull()).select(
+        group, count.alias("group_size"), F.col("overall").alias("everyone")
+    )
+    contrast = Contrast(count, F.col("group_size"), F.col("overall"), F.col("everyone"))
+    return (
+        counts.join(F.broadcast(one_row_per_group), "anchor_group")
+        .where(term.isNotNull() & contrast.meets(rules))
+        .select(term, group)
+    )
+
+
 def _adverts_per_occupation(packed: DataFrame, rules: VocabularyRules) -> DataFrame:
     """The ``total_jobs`` of each ``soc4``, the given anchors included even if they have none."""
-    codes = [code for group in rules.anchors.values() for code in group]
-    given = packed.sparkSession.range(1).select(F.explode(F.lit(codes)).alias("soc4"))
+    codes = F.explode(F.lit(anchor_codes(rules.anchors))).alias("soc4")
     adverts = with_soc4(packed).select(*YEARLY_ADVERT_KEY).distinct()
     return (
         adverts.withColumn("is_advert", F.lit(True))
-        .unionByName(given, allowMissingColumns=True)
+        .unionByName(packed.sparkSession.range(1).select(codes), allowMissingColumns=True)
         .groupBy("soc4")
         .agg(F.count("is_advert").alias("total_jobs"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from worklens.functions.codes import soc4_prefix
 from worklens.functions.numbers import percent
+from worklens.operators.joins import join_lookup
 from worklens.operators.vocabulary import term_uses, with_soc4
 from worklens.settings import CATEGORIES, Anchors, ThresholdRules, VocabularyRules
 
@@ -34,6 +35,7 @@ def flag_columns(intensive: Column, anchors: Anchors) -> dict[str, Column]:
 
 
 def with_flags(adverts: DataFrame, intensive: Column, anchors: Anchors) -> DataFrame:
+    """Add the ``flag_columns`` to adverts."""
     return adverts.withColumns(flag_columns(intensive, anchors))
 
 
@@ -44,12 +46,8 @@ def flag_by_threshold(features: DataFrame, rules: ThresholdRules) -> DataFrame:
 
 
 def vocabulary_uses(packed: DataFrame, vocabulary: DataFrame, min_sim: float) -> DataFrame:
-    """Each data-like occurrence of a vocabulary term, with the vocabulary's columns.
-
-    A vocabulary grows with the adverts, so there is no broadcast hint: pass a stored one, and
-    Spark chooses the join by its measured size.
-    """
-    return term_uses(with_soc4(packed), min_sim).join(vocabulary, "noun_chunk")
+    """Each data-like occurrence of a stored vocabulary's terms, with the vocabulary's columns."""
+    return join_lookup(term_uses(packed, min_sim), vocabulary, ["noun_chunk"])
 
 
 def count_terms(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.sources.scratch import materialise
+from worklens.operators.joins import fits_broadcast
 
 # The row that is greatest in these columns, in turn, is an advert's current one. Null is lowest.
 PRECEDENCE = ("run_id", "posting_id", "date", "soc_2020", "job_title", "full_text")
@@ -26,11 +26,13 @@ def current_rows(adverts: DataFrame) -> DataFrame:
 def merge_load(current: DataFrame, load: DataFrame) -> DataFrame:
     """Insert a load's new ids into a table of current rows, and replace the rows it outdates.
 
-    Neither the order of loads nor a repeated load changes the result. Only stored rows whose id is
-    in the load are compared; if its ids are few enough to broadcast, the others are not shuffled.
+    Neither the order of loads nor a repeated load changes the result. If the load's ids are few
+    enough to broadcast, the stored rows of all other ids pass through without a shuffle.
     """
     load = load.select(*current.columns)
-    ids = materialise(load.select("job_id").dropna().distinct())
-    untouched = current.join(ids, "job_id", "left_anti")
-    contested = current.join(ids, "job_id", "left_semi")
+    ids = load.select("job_id").dropna()
+    if not fits_broadcast(ids):
+        return current_rows(current.unionByName(load))
+    untouched = current.join(F.broadcast(ids), "job_id", "left_anti")
+    contested = current.join(F.broadcast(ids), "job_id", "left_semi")
     return untouched.unionByName(current_rows(contested.unionByName(load)))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
-from worklens.functions.text import chunk_label
+from worklens.functions.text import chunk_label, phrases
+from worklens.operators.joins import join_lookup
 from worklens.operators.phrase_batches import (
     as_lists,
     as_mask,
@@ -42,6 +43,7 @@ class Extractor(Protocol):
 
 
 def extracted_schema(kept: DataFrame, score_columns: Sequence[str]) -> StructType:
+    """The schema of an extractor's result, given the columns that it keeps."""
     schema = StructType(list(kept.schema))
     schema.add("n_chunks_total", IntegerType()).add("noun_chunks", ArrayType(StringType()))
     for name in score_columns:
@@ -50,7 +52,7 @@ def extracted_schema(kept: DataFrame, score_columns: Sequence[str]) -> StructTyp
 
 
 def stop_word_list(stop_words: DataFrame) -> tuple[str, ...]:
-    """The ``word`` column of a stop-word table, which is checked to be as short as one should be."""
+    """The ``word`` column of a stop-word table, which is checked to be short."""
     rows = stop_words.select("word").dropna().take(MAX_STOP_WORDS + 1)
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"A table of over {MAX_STOP_WORDS} words is not a list of stop words")
@@ -61,9 +63,10 @@ def stop_word_list(stop_words: DataFrame) -> tuple[str, ...]:
 class PhraseExtractor:
     """Splits texts at punctuation and stop words, and scores the phrases with a word model.
 
-    With a broadcast model each task works through its own adverts and nothing is shuffled. With a
-    larger model each distinct phrase is scored once by a join. Both give the same rows.
-    ``compact`` chooses the form of the labels; see ``worklens.functions.text.chunk_label``.
+    If the model can be broadcast, each task works through its own adverts in Arrow batches and
+    nothing is shuffled. Otherwise each distinct phrase is scored once, by joins and built-in
+    functions alone. Both give the same rows. ``compact`` chooses the form of the labels; see
+    ``worklens.functions.text.chunk_label``.
     """
 
     stop_words: Sequence[str]
@@ -88,47 +91,42 @@ class PhraseExtractor:
         A chunk stays if any of its scores reaches ``min_sim``. A target without a vector has null
         scores.
         """
-        text = F.lower(F.coalesce("full_text", F.lit("")))
-        texts = adverts.select(*keep, text.alias("lowered_text"))
-        score = self._score_by_join if self.model.broadcast is None else self._score_in_tasks
-        return score(texts, list(keep), targets, min_sim)
+        score = self._score_in_tasks if self.model.fits_in_tasks else self._score_by_join
+        return score(adverts, list(keep), targets, min_sim)
 
     def _score_in_tasks(
-        self, texts: DataFrame, keep: list[str], targets: Mapping[str, str], min_sim: float
+        self, adverts: DataFrame, keep: list[str], targets: Mapping[str, str], min_sim: float
     ) -> DataFrame:
         model, compact = self.model.broadcast, self.compact
         stop_words = pa.array(self.stop_words, pa.string())
         target_vectors = self.model.target_vectors(list(targets.values()))
-        schema = extracted_schema(texts.select(*keep), list(targets))
+        schema = extracted_schema(adverts.select(*keep), list(targets))
         names = schema.names
 
         def extract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                phrases, owners = split_phrases(batch["lowered_text"], stop_words)
-                coded = phrases.dictionary_encode()
+                *kept, texts = batch.columns
+                found = split_phrases(texts, stop_words)
+                coded = found.flatten().dictionary_encode()
                 distinct, codes = coded.dictionary, coded.indices.to_numpy()
                 scores = cosines(pc.split_pattern(distinct, " "), *model.value, target_vectors)
                 labels = chunk_labels(distinct, compact)
-                stays = ((scores >= min_sim).any(axis=1) & as_mask(pc.not_equal(labels, "")))[codes]
-                lists = [
-                    as_lists(values.take(codes[stays]), owners[stays], batch.num_rows)
-                    for values in (labels, *(pa.array(each, from_pandas=True) for each in scores.T))
-                ]
-                totals = pa.array(np.bincount(owners, minlength=batch.num_rows), pa.int32())
-                yield pa.record_batch([*batch.columns[:-1], totals, *lists], names=names)
 
+                is_chunk = (scores >= min_sim).any(axis=1) & as_mask(pc.not_equal(labels, ""))
+                places = np.flatnonzero(is_chunk.take(codes))
+                offsets = np.searchsorted(places, found.offsets)
+                columns = [labels, *(pa.array(column, from_pandas=True) for column in scores.T)]
+                lists = [as_lists(column.take(codes[places]), offsets) for column in columns]
+                yield pa.record_batch([*kept, found.value_lengths(), *lists], names=names)
+
+        texts = adverts.select(*keep, F.col("full_text").alias("text_to_split"))
         return texts.mapInArrow(extract_chunks, schema)
 
     def _score_by_join(
-        self, texts: DataFrame, keep: list[str], targets: Mapping[str, str], min_sim: float
+        self, adverts: DataFrame, keep: list[str], targets: Mapping[str, str], min_sim: float
     ) -> DataFrame:
-        stop_words = pa.array(self.stop_words, pa.string())
-
-        @F.arrow_udf("array<string>")
-        def phrases_of(lowered: pa.Array) -> pa.Array:
-            return as_lists(*split_phrases(lowered, stop_words), len(lowered))
-
-        rows = with_row_ids(texts.select(*keep, phrases_of("lowered_text").alias("phrases")))
+        found = phrases(F.col("full_text"), self.stop_words)
+        rows = with_row_ids(adverts.select(*keep, found.alias("phrases")))
         occurrences = rows.select("row_id", F.posexplode("phrases").alias("position", "phrase"))
         distinct = materialise(occurrences.select("phrase").distinct())
         chunks = materialise(
@@ -143,7 +141,7 @@ class PhraseExtractor:
         )
         # A group is the chunks of one input row, so it is no larger than that row's text.
         in_text_order = (
-            occurrences.join(chunks, "phrase")
+            join_lookup(occurrences, chunks, ["phrase"])
             .groupBy("row_id")
             .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         )

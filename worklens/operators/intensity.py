@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from worklens.functions.codes import anchor_groups
+from worklens.functions.codes import anchor_codes
 from worklens.functions.dates import month_number
 from worklens.functions.numbers import percent
 from worklens.operators.chunks import count_reaching
@@ -110,7 +110,7 @@ def term_spread(packed: DataFrame, vocabulary: DataFrame, rules: VocabularyRules
     """Per term and year: the adverts and occupations that use it, and how many are not anchors."""
     adverts = with_soc4(packed).select(*YEARLY_ADVERT_KEY).distinct()
     one_row_per_year = adverts.groupBy("year").agg(F.count("*").alias("all_adverts"))
-    outside = F.array_size(anchor_groups(F.col("soc4"), rules.anchors)) == 0
+    outside = ~F.col("soc4").isin(anchor_codes(rules.anchors))
     return (
         vocabulary_uses(packed, vocabulary, rules.min_sim)
         .select("noun_chunk", *YEARLY_ADVERT_KEY)

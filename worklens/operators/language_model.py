@@ -31,20 +31,16 @@ class LanguageModelExtractor:
     """An ``Extractor`` that runs a language model in the tasks.
 
     ``load`` is called once per task, on the executor, so the model need not be serialisable. Its
-    errors fail the task rather than lose adverts. Parsing costs far more than reading, so
-    ``partitions`` can spread the adverts over more tasks than their size would give.
+    errors fail the task rather than lose adverts.
     """
 
     load: Callable[[], LanguageModel]
     compact: bool = False
-    partitions: int | None = None
 
     def extract(
         self, adverts: DataFrame, keep: Sequence[str], min_sim: float = -math.inf
     ) -> DataFrame:
         texts = adverts.select(*keep, F.coalesce("full_text", F.lit("")).alias("text_to_parse"))
-        if self.partitions:
-            texts = texts.repartition(self.partitions)
         schema = extracted_schema(texts.select(*keep), ["sim_scores"])
         load, names = self.load, schema.names
 
@@ -123,8 +119,6 @@ def shallow_model(
     stop_words: Iterable[str], model: WordModel, target: str = TARGET_WORD
 ) -> Callable[[], LanguageModel]:
     """A loader for a small built-in chunker, for trying this route where no parser is installed."""
-    if model.broadcast is None:
-        raise ValueError("This word model is too large for a task; PhraseExtractor can join it")
     vectors, wanted = model.broadcast, model.target_vectors([target])
     function_words = frozenset(stop_words) | DETERMINERS | VERB_CUES
 

@@ -1,60 +1,69 @@
 """Splitting and scoring one Arrow batch of texts inside a task.
 
-Words and phrases repeat heavily, so every string operation runs on a batch's distinct values and
-the rest works on their integer codes.
+These give the same results as the expressions in ``worklens.functions.text``, several times
+faster: words and phrases repeat heavily, so every string operation runs on a batch's distinct
+values and the rest works on their integer codes.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from worklens.functions.text import COMPACT_LABEL_LENGTH, DIGITS, WORD_CHARACTERS
+from worklens.functions.text import COMPACT_LABEL_LENGTH, DIGITS, PHRASE_BREAK, WORD_CHARACTERS
 
-# Stands for a run of punctuation. It cannot be mistaken for a word.
-_BREAK = "."
+_BETWEEN_WORDS = f"[^{WORD_CHARACTERS}]+"
 
 
 def as_mask(flags: pa.BooleanArray) -> np.ndarray:
     return flags.to_numpy(zero_copy_only=False)
 
 
-def as_lists(values: pa.Array, owners: np.ndarray, count: int) -> pa.ListArray:
-    """``count`` lists, from their values and the ascending number of each value's list."""
-    offsets = np.searchsorted(owners, np.arange(count + 1))
+def as_lists(values: pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """Cut values into lists that start at the offsets. The last offset ends the last list."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-def split_phrases(texts: pa.Array, stop_words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All phrases of lower-cased texts in order, and the number of the text each comes from.
+def lower_case(texts: pa.Array) -> pa.Array:
+    """Full Unicode lower-casing. Arrow maps letter by letter, which is wrong for two capitals."""
+    texts = texts.cast(pa.string()).fill_null("")
+    special = pc.match_substring_regex(texts, "[İΣ]")
+    exact = pa.array([text.lower() for text in texts.filter(special).to_pylist()], pa.string())
+    return pc.replace_with_mask(pc.utf8_lower(texts), special, exact)
 
-    A phrase is a longest run of words, other than stop words, with only spaces between them. This
-    is the candidate step of RAKE (Rose, Engel, Cramer and Cowley, 2010).
-    """
-    tokens = pc.split_pattern(texts.cast(pa.string()), " ")
+
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Each text's lower-cased words, with an empty string for punctuation at either end."""
+    return pc.split_pattern_regex(lower_case(texts), _BETWEEN_WORDS)
+
+
+def split_phrases(texts: pa.Array, stop_words: pa.Array) -> pa.ListArray:
+    """Each text's phrases, as ``worklens.functions.text.phrases`` defines them."""
+    tokens = pc.split_pattern(texts.cast(pa.string()).fill_null(""), " ")
     coded_tokens = tokens.flatten().dictionary_encode()
-    marked = pc.replace_substring_regex(
-        coded_tokens.dictionary, f"[^{WORD_CHARACTERS}]+", f" {_BREAK} "
-    )
+
+    # Punctuation cuts each distinct token into pieces: words, and breaks between them.
+    lowered = lower_case(coded_tokens.dictionary)
+    marked = pc.replace_substring_regex(lowered, _BETWEEN_WORDS, f" {PHRASE_BREAK} ")
     pieces = pc.split_pattern(marked, " ")
-    coded_pieces = pieces.flatten().dictionary_encode()
+    filled = np.flatnonzero(as_mask(pc.not_equal(pieces.flatten(), "")))
+    coded_pieces = pieces.flatten().take(filled).dictionary_encode()
     lexicon = coded_pieces.dictionary
+    is_break = as_mask(pc.or_(pc.is_in(lexicon, stop_words), pc.equal(lexicon, PHRASE_BREAK)))
 
-    per_token = pa.ListArray.from_arrays(pieces.offsets, coded_pieces.indices)
+    # The pieces of all texts in a row. A phrase starts after a break or at the start of a text.
+    per_token = as_lists(coded_pieces.indices, np.searchsorted(filled, pieces.offsets))
     per_token = per_token.take(coded_tokens.indices)
     codes = per_token.flatten().to_numpy()
-    owners = pc.list_parent_indices(tokens).take(pc.list_parent_indices(per_token)).to_numpy()
-
-    filled = as_mask(pc.not_equal(lexicon, ""))[codes]
-    codes, owners = codes[filled], owners[filled]
-    ends_phrase = as_mask(pc.or_(pc.is_in(lexicon, stop_words), pc.equal(lexicon, _BREAK)))[codes]
-    starts_phrase = np.ones(len(codes), dtype=bool)
-    starts_phrase[1:] = ends_phrase[:-1] | (owners[1:] != owners[:-1])
-
-    codes, owners = codes[~ends_phrase], owners[~ends_phrase]
-    starts = np.flatnonzero(starts_phrase[~ends_phrase])
-    offsets = np.append(starts, len(codes)).astype(np.int32)
-    phrases = pc.binary_join(pa.ListArray.from_arrays(offsets, lexicon.take(codes)), " ")
-    return phrases, owners[starts]
+    text_starts = per_token.offsets.take(tokens.offsets).to_numpy()
+    breaks = is_break.take(codes)
+    starts_phrase = np.append(True, breaks)
+    starts_phrase[text_starts] = True
+
+    word_places = np.flatnonzero(~breaks)
+    first_words = np.flatnonzero(starts_phrase[word_places])
+    runs = as_lists(lexicon.take(codes[word_places]), np.append(first_words, len(word_places)))
+    first_phrases = np.searchsorted(word_places[first_words], text_starts)
+    return as_lists(pc.binary_join(runs, " "), first_phrases)
 
 
 def chunk_labels(phrases: pa.Array, compact: bool) -> pa.Array:

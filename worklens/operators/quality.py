@@ -1,52 +1,35 @@
 """Reports on what the input holds and on what the stages would drop, miss or count twice."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worklens.functions.codes import anchor_groups, section_of_occupation, soc4_digits, soc4_prefix
+from worklens.functions.codes import section_of_occupation, soc4_digits, soc4_prefix
 from worklens.functions.dates import in_years, month_number
-from worklens.functions.numbers import reaches
 from worklens.operators.chunks import ADVERT_KEY, count_reaching
 from worklens.operators.extraction import Extractor
-from worklens.settings import AVAILABLE_YEARS, VocabularyRules
+from worklens.operators.vocabulary import ANY_ANCHOR, EVERYWHERE
+from worklens.settings import AVAILABLE_YEARS
 
 # The name of a monthly delivery.
 _RUN_ID = r"\Arun-([0-9]{4})-(0[1-9]|1[0-2])\z"
 
 
-def coverage(packed: DataFrame, rules: VocabularyRules) -> DataFrame:
-    """One row: how many packed rows have no usable code, and how many adverts carry a signal."""
-    soc4 = soc4_digits(F.col("soc_2020"))
-    has_signal = F.exists(
-        F.arrays_zip("noun_chunks", "sim_scores"),
-        lambda entry: reaches(entry.sim_scores, rules.min_sim) & entry.noun_chunks.isNotNull(),
-    )
-    rows = packed.select(
-        "job_id",
-        soc4.isNull().alias("unparseable"),
-        (soc4.isNotNull() & has_signal).alias("valid"),
-        (F.array_size(anchor_groups(soc4, rules.anchors)) > 0).alias("anchor"),
-    )
-    totals = (
-        rows.groupBy("job_id")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if("unparseable").alias("unparseable"),
-            F.bool_or("valid").alias("valid"),
-            F.bool_or(F.col("valid") & F.col("anchor")).alias("valid_anchor"),
-        )
-        .agg(
-            F.zeroifnull(F.sum("rows")).alias("total_rows"),
-            F.zeroifnull(F.sum("unparseable")).alias("unparseable_rows"),
-            F.count_if("valid").alias("valid_adverts"),
-            F.count_if("valid_anchor").alias("valid_anchor_adverts"),
-        )
+def coverage(packed: DataFrame, totals: Mapping[str, int]) -> DataFrame:
+    """One row: how many packed rows have no usable code, and how many adverts carry a signal.
+
+    ``totals`` are those of the rows' term counts; see ``worklens.operators.vocabulary``.
+    """
+    counts = packed.agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(soc4_digits(F.col("soc_2020")).isNull()).alias("unparseable_rows"),
+        F.lit(totals[EVERYWHERE]).cast("long").alias("valid_adverts"),
+        F.lit(totals[ANY_ANCHOR]).cast("long").alias("valid_anchor_adverts"),
     )
     # Decimal division, so that an exact half is rounded up.
     share = F.try_divide(F.col("valid_adverts").cast("decimal(15,0)") * 100, "total_rows")
-    return totals.withColumn("coverage_pct", F.zeroifnull(F.round(share, 2).cast("double")))
+    return counts.withColumn("coverage_pct", F.zeroifnull(F.round(share, 2).cast("double")))
 
 
 def text_stage_counts(adverts: DataFrame, extractor: Extractor, min_sim: float) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from worklens.functions.codes import lookup
 from worklens.functions.draws import integer_draw, uniform_draw
+from worklens.operators.joins import join_lookup
 from worklens.settings import SEED
 from worklens.sources.adverts import ROW_KEY
 from worklens.sources.scratch import materialise
@@ -40,7 +41,7 @@ def sample_strata(
 
     The strata are never listed, so there can be any number of them.
     """
-    chance = F.coalesce(lookup(exceptions or {}, F.col(by)), F.lit(float(fraction)))
+    chance = F.coalesce(lookup(exceptions or {}, F.col(by), "double"), F.lit(float(fraction)))
     return rows.where(F.col(by).isNotNull() & (uniform_draw("stratum", seed, by, key) < chance))
 
 
@@ -55,7 +56,7 @@ def _in_slices(rows: DataFrame, key: str, seed: int, within: Sequence[str]) -> D
         (F.sum("count").over(group.orderBy("slice")) - F.col("count")).alias("rows_before"),
         F.sum("count").over(group).alias("group_size"),
     )
-    return sliced.join(materialise(offsets), [*within, "slice"])
+    return join_lookup(sliced, materialise(offsets), [*within, "slice"])
 
 
 def _with_turn(sliced: DataFrame, key: str, seed: int, within: Sequence[str]) -> DataFrame:
@@ -71,7 +72,7 @@ def sample_ids_per_year(adverts: DataFrame, fraction: float, seed: int = SEED) -
     wanted = F.ceil(F.col("group_size") * F.lit(Decimal(str(fraction))))
     candidates = _in_slices(ids, "job_id", seed, ["year"]).where(F.col("rows_before") < wanted)
     chosen = _with_turn(candidates, "job_id", seed, ["year"]).where(F.col("turn") < wanted)
-    return adverts.join(materialise(chosen.select(*ids.columns)), ids.columns, "left_semi")
+    return join_lookup(adverts, materialise(chosen.select(*ids.columns)), ids.columns, "left_semi")
 
 
 def in_random_order(rows: DataFrame, seed: int = SEED, key: str = ROW_KEY) -> DataFrame:

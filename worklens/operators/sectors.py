@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.codes import (
@@ -10,6 +10,7 @@ from worklens.functions.codes import (
     group_of_industry,
     group_of_section,
     section_of_occupation,
+    text_list,
 )
 from worklens.operators.classification import COUNTS, SHARES, summarise, with_shares
 
@@ -20,20 +21,20 @@ def occupation_weights(cells: DataFrame, strict: bool = False) -> DataFrame:
     By default there is a row for each group that has workers. ``strict`` ignores the unused
     industry numbers and gives every occupation all groups, with weight 0 where it has no workers.
     """
-    group = group_of_industry(F.col("sic2").cast("int"), strict)
-    workers = cells.select("soc4", group.alias("sic_code"), "workers").dropna(subset="sic_code")
-    if strict:
-        every_group = F.explode(F.lit(list(INDUSTRY_GROUPS))).alias("sic_code")
-        grid = cells.select("soc4").distinct().select("soc4", every_group)
-        workers = workers.unionByName(grid.withColumn("workers", F.lit(0)))
-    else:
-        workers = workers.where(F.col("workers") > 0)
-    return (
-        workers.groupBy("soc4", "sic_code")
-        .agg(F.sum("workers").alias("n_sic"))
-        .withColumn("total_soc", F.sum("n_sic").over(Window.partitionBy("soc4")))
-        .withColumn("weight", F.coalesce(F.try_divide("n_sic", "total_soc"), F.lit(0.0)))
+    group, workers = F.col("group"), F.col("workers")
+    per_group = [F.zeroifnull(F.sum(F.when(group == name, workers))) for name in INDUSTRY_GROUPS]
+    grid = (
+        cells.withColumn("group", group_of_industry(F.col("sic2"), strict))
+        .groupBy("soc4")
+        .agg(
+            text_list(INDUSTRY_GROUPS).alias("sic_code"),
+            F.array(*per_group).alias("n_sic"),
+            F.zeroifnull(F.sum(F.when(group.isNotNull(), workers))).alias("total_soc"),
+        )
+        .select("soc4", F.inline(F.arrays_zip("sic_code", "n_sic")), "total_soc")
+        .withColumn("weight", F.zeroifnull(F.try_divide("n_sic", "total_soc")))
     )
+    return grid if strict else grid.where(F.col("n_sic") > 0)
 
 
 def weight_sums(weights: DataFrame) -> DataFrame:

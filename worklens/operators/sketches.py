@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.operators.vocabulary import term_uses, with_soc4
+from worklens.operators.vocabulary import term_uses
 
 # HyperLogLog with 2**13 registers: a standard error of about 1.2% in at most 8 KiB.
 SKETCH_PRECISION = 13
@@ -15,8 +15,7 @@ def yearly_term_sketches(packed: DataFrame, min_sim: float) -> DataFrame:
     """A ``sketch`` of the advert ids that use each term in each year."""
     # Sketches ignore null and empty values, so ids go in as hashes and those two count as well.
     sketch = F.hll_sketch_agg(F.xxhash64("job_id"), SKETCH_PRECISION)
-    uses = term_uses(with_soc4(packed), min_sim)
-    return uses.groupBy("year", "noun_chunk").agg(sketch.alias("sketch"))
+    return term_uses(packed, min_sim).groupBy("year", "noun_chunk").agg(sketch.alias("sketch"))
 
 
 def estimate_term_counts(sketches: DataFrame) -> DataFrame:

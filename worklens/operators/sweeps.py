@@ -96,7 +96,7 @@ def revision_after(packed: DataFrame, last_old_year: int, rules: VocabularyRules
     old, vocabulary.
     """
     editions = {"old": rules, "new": rules}
-    vocabularies = learn_side_by_side(packed, editions, {"old": F.col("year") <= last_old_year})
+    vocabularies = learn_side_by_side(packed, editions, last_years={"old": last_old_year})
     adverts = count_side_by_side(packed, materialise(vocabularies), editions)
     old, new = (F.col(name) >= rules.min_terms for name in editions)
     return adverts.groupBy("year").agg(

@@ -50,8 +50,9 @@ def with_latest_accounts(sectors: DataFrame, yearly_accounts: DataFrame) -> Data
 
 
 def sector_markup(markups: Markups) -> Column:
-    listed = lookup(markups.by_group, F.col("sic_code"))
-    return F.coalesce(listed, F.lit(markups.economy)).cast("double")
+    """The markup of a row's ``sic_code``."""
+    listed = lookup(markups.by_group, F.col("sic_code"), "double")
+    return F.coalesce(listed, F.lit(markups.economy))
 
 
 def pay_for(share: str) -> Column:

@@ -2,24 +2,28 @@
 
 A term's relative frequency in an anchor group is the share of the group's adverts that use it,
 divided by the share of all adverts that do. Adverts are distinct ``job_id`` values, pooled over
-all years, among those that use any data-like term.
+all years, among those that have a usable occupation code and use any data-like term.
+
+One scan of the chunks and two shuffles give a table with one row of counts per term. Every
+vocabulary is then just a filter on that table.
 """
 
-from collections import ChainMap
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worklens.functions.codes import anchor_groups, soc4_digits
-from worklens.functions.numbers import exact_product, ratio_reaches
-from worklens.operators.chunks import data_like, unpack
+from worklens.functions.codes import anchor_codes, soc4_digits
+from worklens.functions.numbers import any_of, exact_product, ratio_reaches
+from worklens.operators.chunks import data_like
+from worklens.operators.reshaping import labelled_rows
 from worklens.operators.word_model import WordModel
 from worklens.settings import GOLD_TERMS, MIN_GOLD_SCORE, Anchors, VocabularyRules
 from worklens.sources.scratch import materialise
 
-# Counts are kept per scope. A null term means "any term", and a null group "any occupation".
-SCOPE = ("noun_chunk", "anchor_group")
+# A scope is a set of adverts in which terms are counted. These two are named like their columns.
+EVERYWHERE, ANY_ANCHOR = "n_adverts", "anchor_adverts"
 
 
 def with_soc4(packed: DataFrame) -> DataFrame:
@@ -28,162 +32,215 @@ def with_soc4(packed: DataFrame) -> DataFrame:
 
 
 def term_uses(packed: DataFrame, min_sim: float) -> DataFrame:
-    """One row per occurrence of a term that scores at least ``min_sim``."""
-    return data_like(unpack(packed), min_sim).where(F.col("noun_chunk").isNotNull())
+    """One row per occurrence of a term that scores at least ``min_sim``, in rows with a ``soc4``.
+
+    Most chunks fall below the threshold, so a chunk's text is fetched only after that test.
+    """
+    scores = with_soc4(packed).select("*", F.posexplode("sim_scores").alias("index", "sim_data"))
+    return (
+        data_like(scores, min_sim)
+        .withColumn("noun_chunk", F.get("noun_chunks", "index"))
+        .dropna(subset="noun_chunk")
+        .drop("noun_chunks", "sim_scores", "index")
+    )
 
 
-def scoped_uses(packed: DataFrame, min_sim: float, groups: Anchors | Column) -> DataFrame:
-    """Every use of a term, once for each scope that it counts towards.
+def with_any_term(uses: DataFrame) -> DataFrame:
+    """Each use twice: under its term, and under a null term that stands for "any term".
 
-    That lets a single aggregation yield the counts of terms and the totals they are divided by.
-    ``groups`` can also be an expression over ``soc4`` for an array of group names.
+    That lets one aggregation yield both the counts of terms and the totals they are divided by.
     """
-    if not isinstance(groups, Column):
-        groups = anchor_groups(F.col("soc4"), groups)
-    anything = F.lit(None).cast("string")
-    scoped = with_soc4(packed).withColumn("anchor_group", F.explode(F.array_append(groups, anything)))
-    term_or_any = F.explode(F.array("noun_chunk", anything))
-    return term_uses(scoped, min_sim).withColumn("noun_chunk", term_or_any)
+    return uses.withColumn("noun_chunk", F.explode(F.array("noun_chunk", F.lit(None))))
 
 
-def term_counts(
-    packed: DataFrame,
-    min_sim: float,
-    groups: Anchors | Column,
-    subsets: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """The stored table of ``n_adverts``, ``n_uses`` and ``score_sum`` per scope, from one scan.
+def group_scope(anchor_group: str) -> str:
+    """The column that counts the adverts of an anchor group."""
+    return f"adverts_in_{anchor_group}"
+
 
-    The first shuffle is on scope and advert together, so neither a term that every advert uses nor
-    an id that many rows share lands in one task. Each entry of ``subsets`` adds a column that
-    counts only the adverts with a use that meets its condition.
+def anchor_scopes(anchors: Anchors) -> dict[str, Column]:
+    """The scope of each anchor group and of all together, as conditions on ``soc4``."""
+    codes = {group_scope(name): list(group) for name, group in anchors.items()}
+    codes[ANY_ANCHOR] = anchor_codes(anchors)
+    return {scope: F.col("soc4").isin(members) for scope, members in codes.items()}
+
+
+@dataclass(frozen=True)
+class Contrast:
+    """A term's adverts in an anchor group and overall, and how many adverts both have in all."""
+
+    in_group: Column
+    group_size: Column
+    overall: Column
+    everyone: Column
+
+    @property
+    def share_group(self) -> Column:
+        return F.try_divide(self.in_group, self.group_size)
+
+    @property
+    def relative_frequency(self) -> Column:
+        return F.try_divide(self.share_group, F.try_divide(self.overall, self.everyone))
+
+    def meets(self, rules: VocabularyRules) -> Column:
+        """Whether the term is common enough and specific enough, compared as an exact fraction."""
+        specific = ratio_reaches(
+            exact_product(self.in_group, self.everyone),
+            exact_product(self.group_size, self.overall),
+            rules.min_relative_frequency,
+        )
+        return (self.in_group > 0) & (self.overall >= rules.min_adverts) & specific
+
+
+@dataclass(frozen=True)
+class TermCounts:
+    """How many adverts use each term, and how many use any.
+
+    ``terms`` has one row per ``noun_chunk``, with its ``n_uses``, their ``score_sum`` and its
+    adverts in each scope. ``totals`` has each scope's number of adverts.
+    """
+
+    terms: DataFrame
+    totals: Mapping[str, int]
+
+    @classmethod
+    def of(cls, packed: DataFrame, min_sim: float, scopes: Mapping[str, Column]) -> "TermCounts":
+        """Count packed chunks. An advert is in a scope if one of its uses meets the condition."""
+        uses = with_any_term(term_uses(packed, min_sim))
+        return cls.from_table(materialise(_count_adverts(uses, scopes)))
+
+    @classmethod
+    def from_table(cls, counts: DataFrame) -> "TermCounts":
+        """Take apart a stored table of counts in which the row of the null term has the totals."""
+        any_term = F.col("noun_chunk").isNull()
+        return cls(counts.where(~any_term), _totals(counts.where(any_term)))
+
+    def contrast(self, group: str, base: str = EVERYWHERE) -> Contrast:
+        """Each term's use in one scope, set against its use in a wider one."""
+        sizes = F.lit(self.totals[group]), F.lit(self.totals[base])
+        return Contrast(F.col(group), sizes[0], F.col(base), sizes[1])
+
+
+def _count_adverts(uses: DataFrame, scopes: Mapping[str, Column]) -> DataFrame:
+    """Count distinct adverts in two steps, both of which combine rows before their shuffle.
+
+    The first is on term and advert together, so neither a term that every advert uses nor an id
+    that many rows share lands in one task.
     """
-    subsets = subsets or {}
-    per_advert = (
-        scoped_uses(packed, min_sim, groups)
-        .groupBy(*SCOPE, "job_id")
+    return (
+        uses.groupBy("noun_chunk", "job_id")
         .agg(
             F.count("*").alias("n_uses"),
             F.sum("sim_data").alias("score_sum"),
-            *(F.bool_or(condition).alias(name) for name, condition in subsets.items()),
+            *(F.bool_or(condition).alias(scope) for scope, condition in scopes.items()),
         )
-    )
-    return materialise(
-        per_advert.groupBy(*SCOPE).agg(
-            F.count("*").alias("n_adverts"),
+        .groupBy("noun_chunk")
+        .agg(
             F.sum("n_uses").alias("n_uses"),
             F.sum("score_sum").alias("score_sum"),
-            *(F.count_if(name).alias(name) for name in subsets),
+            F.count("*").alias(EVERYWHERE),
+            *(F.count_if(scope).alias(scope) for scope in scopes),
         )
     )
 
 
-def overall_frequencies(counts: DataFrame) -> DataFrame:
-    """Each term's ``global_count``, ``avg_sim`` and ``share_economy`` of ``all_adverts``."""
-    overall = counts.where(F.col("anchor_group").isNull())
-    all_adverts = overall.where(F.col("noun_chunk").isNull()).select("n_adverts").scalar()
-    return (
-        overall.where(F.col("noun_chunk").isNotNull())
-        .select(
-            "noun_chunk",
-            F.col("n_adverts").alias("global_count"),
-            (F.col("score_sum") / F.col("n_uses")).alias("avg_sim"),
-            all_adverts.alias("all_adverts"),
-        )
-        .withColumn("share_economy", F.try_divide("global_count", "all_adverts"))
-    )
+def _totals(any_term: DataFrame) -> dict[str, int]:
+    names = any_term.drop("noun_chunk", "n_uses", "score_sum").columns
+    return any_term.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names)).first().asDict()
 
 
-def relative_frequencies(counts: DataFrame) -> DataFrame:
-    """One row per term and anchor group that uses it, with its ``relative_frequency`` there."""
-    grouped = counts.where(F.col("anchor_group").isNotNull() & (F.col("n_adverts") > 0))
-    group_sizes = grouped.where(F.col("noun_chunk").isNull()).select(
-        "anchor_group", F.col("n_adverts").alias("group_adverts")
-    )
-    return (
-        grouped.select(*SCOPE, F.col("n_adverts").alias("group_count"))
-        # One row per anchor group, and there are no more groups than four-digit codes.
-        .join(F.broadcast(group_sizes), "anchor_group")
-        .join(overall_frequencies(counts), "noun_chunk")
-        .withColumn("share_group", F.col("group_count") / F.col("group_adverts"))
-        .withColumn("relative_frequency", F.col("share_group") / F.col("share_economy"))
-    )
+def advert_totals(packed: DataFrame, rules: VocabularyRules) -> dict[str, int]:
+    """The ``totals`` of ``count_by_anchor`` alone, which cost far less than counting each term."""
+    uses = term_uses(packed, rules.min_sim).withColumn("noun_chunk", F.lit(None))
+    return _totals(_count_adverts(uses, anchor_scopes(rules.anchors)))
+
+
+def count_by_anchor(packed: DataFrame, rules: VocabularyRules) -> TermCounts:
+    """Count the data-like terms overall and in the rules' anchor groups."""
+    return TermCounts.of(packed, rules.min_sim, anchor_scopes(rules.anchors))
+
 
+def _mean_score() -> Column:
+    return (F.col("score_sum") / F.col("n_uses")).alias("avg_sim")
 
-def _is_specific(
-    rules: VocabularyRules, in_group: Column, group_size: Column, overall: Column, everyone: Column
-) -> Column:
-    """Whether a term's advert counts meet the rules, with the ratio compared exactly."""
-    frequent = ratio_reaches(
-        exact_product(in_group, everyone),
-        exact_product(group_size, overall),
-        rules.min_relative_frequency,
+
+def overall_frequencies(counts: TermCounts) -> DataFrame:
+    """Each term's adverts as ``global_count`` and as ``share_economy``, and its ``avg_sim``."""
+    share = F.try_divide(EVERYWHERE, F.lit(counts.totals[EVERYWHERE]))
+    return counts.terms.select(
+        "noun_chunk",
+        F.col(EVERYWHERE).alias("global_count"),
+        _mean_score(),
+        share.alias("share_economy"),
     )
-    return (in_group > 0) & (overall >= rules.min_adverts) & frequent
 
 
-def specific_terms(counts: DataFrame, rules: VocabularyRules) -> DataFrame:
-    """The rows of ``relative_frequencies`` that meet the rules."""
-    sizes = map(F.col, ("group_count", "group_adverts", "global_count", "all_adverts"))
-    return relative_frequencies(counts).where(_is_specific(rules, *sizes))
+def relative_frequencies(counts: TermCounts, anchors: Anchors) -> DataFrame:
+    """One row per term and anchor group that uses it, with its ``relative_frequency`` there."""
+    contrasts = {name: counts.contrast(group_scope(name)) for name in anchors}
+    groups = {
+        name: {
+            "group_count": contrast.in_group,
+            "share_group": contrast.share_group,
+            "relative_frequency": contrast.relative_frequency,
+        }
+        for name, contrast in contrasts.items()
+    }
+    rows = counts.terms.select("noun_chunk", labelled_rows("anchor_group", groups))
+    return rows.where(F.col("group_count") > 0)
 
 
-def select_vocabulary(counts: DataFrame, rules: VocabularyRules) -> DataFrame:
+def select_vocabulary(counts: TermCounts, rules: VocabularyRules) -> DataFrame:
     """The terms specific to any group; ``relative_share`` is their highest relative frequency."""
-    return (
-        specific_terms(counts, rules)
-        .groupBy("noun_chunk")
-        .agg(
-            F.max("relative_frequency").alias("relative_share"),
-            F.max("avg_sim").alias("avg_sim"),
-            F.max("global_count").alias("global_count"),
-        )
+    contrasts = [counts.contrast(group_scope(name)) for name in rules.anchors]
+    highest = F.array_max(F.array(*(contrast.relative_frequency for contrast in contrasts)))
+    return counts.terms.where(any_of(contrast.meets(rules) for contrast in contrasts)).select(
+        "noun_chunk",
+        highest.alias("relative_share"),
+        _mean_score(),
+        F.col(EVERYWHERE).alias("global_count"),
     )
 
 
 def learn_terms(packed: DataFrame, rules: VocabularyRules) -> DataFrame:
     """The vocabulary that the rules give for packed chunks."""
-    return select_vocabulary(term_counts(packed, rules.min_sim, rules.anchors), rules)
+    return select_vocabulary(count_by_anchor(packed, rules), rules)
 
 
 def learn_side_by_side(
     packed: DataFrame,
     cases: Mapping[str, VocabularyRules],
-    learn_from: Mapping[str, Column] | None = None,
+    last_years: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Several vocabularies from one scan: ``noun_chunk``, and per case whether it holds the term.
 
-    ``learn_from`` can limit a case to the rows that meet a condition.
+    ``last_years`` can limit a case to learning from the rows up to a year.
     """
-    groups = {
-        name: {",".join(codes): codes for codes in rules.anchors.values()}
-        for name, rules in cases.items()
-    }
-    subsets = {
-        name: (F.col("sim_data") >= rules.min_sim) & (learn_from or {}).get(name, F.lit(True))
-        for name, rules in cases.items()
-    }
-    lowest = min(rules.min_sim for rules in cases.values())
-    counts = term_counts(packed, lowest, ChainMap(*groups.values()), subsets)
-
-    def sizes(name: str, *scope: str) -> DataFrame:
-        term, group = (F.col(column).isNotNull() == (column in scope) for column in SCOPE)
-        return counts.where(term & group).select(*scope, F.struct(*cases).alias(name))
-
-    def learned(name: str) -> Column:
-        own = [F.col(column)[name] for column in ("in_group", "group_size", "overall", "everyone")]
-        is_anchor = F.col("anchor_group").isin(list(groups[name]))
-        return F.bool_or(is_anchor & _is_specific(cases[name], *own)).alias(name)
-
-    return (
-        sizes("in_group", *SCOPE)
-        .join(F.broadcast(sizes("group_size", "anchor_group")), "anchor_group")
-        .join(sizes("overall", "noun_chunk"), "noun_chunk")
-        .withColumn("everyone", sizes("everyone").scalar())
-        .groupBy("noun_chunk")
-        .agg(*map(learned, cases))
-        .where(F.array_max(F.array(*cases)))
-    )
+    names: dict[tuple, str] = {}
+    scopes: dict[str, Column] = {}
+
+    def scope(min_sim: float, last_year: int | None, codes: tuple[str, ...] | None) -> str:
+        """Register a scope. Cases that differ only in their minimum counts share it."""
+        name = names.setdefault((min_sim, last_year, codes), f"scope_{len(names)}")
+        scopes[name] = F.col("sim_data") >= min_sim
+        if last_year is not None:
+            scopes[name] &= F.col("year") <= last_year
+        if codes is not None:
+            scopes[name] &= F.col("soc4").isin(list(codes))
+        return name
+
+    compared = {}
+    for case, rules in cases.items():
+        uses = rules.min_sim, (last_years or {}).get(case)
+        base = scope(*uses, None)
+        compared[case] = [(scope(*uses, tuple(codes)), base) for codes in rules.anchors.values()]
+
+    counts = TermCounts.of(packed, min(rules.min_sim for rules in cases.values()), scopes)
+    learned = [
+        any_of(counts.contrast(*pair).meets(cases[case]) for pair in pairs).alias(case)
+        for case, pairs in compared.items()
+    ]
+    return counts.terms.select("noun_chunk", *learned).where(any_of(map(F.col, cases)))
 
 
 def with_gold_score(

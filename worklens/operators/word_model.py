@@ -5,6 +5,7 @@ is broadcast, so scoring needs no shuffle. A larger one is joined instead.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,28 +14,24 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worklens.functions.text import WORD_CHARACTERS, words
-from worklens.operators.phrase_batches import as_lists, cosines
+from worklens.functions.text import words
+from worklens.operators.joins import broadcast_limit, join_lookup
+from worklens.operators.phrase_batches import as_lists, cosines, split_words
 from worklens.sources.schema import require_columns
 
-BROADCAST_LIMIT_BYTES = 256 * 2**20
-
 
 def dot(left: Column, right: Column) -> Column:
+    """The dot product of two equally long arrays of doubles."""
     products = F.zip_with(left, right, lambda a, b: a * b)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 class WordModel:
-    """A table of ``word`` and ``vector``, with each word once and all vectors equally long.
-
-    ``broadcast`` holds the words and their components if they take at most ``broadcast_limit``
-    bytes, and is None otherwise. Every Python worker keeps its own copy.
-    """
+    """A table of ``word`` and ``vector``, with each word once and all vectors equally long."""
 
-    def __init__(self, vectors: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES):
+    def __init__(self, vectors: DataFrame):
         require_columns(vectors, ("word", "vector"), "the word model")
-        self.vectors = vectors.select("word", "vector").dropna()
+        self.vectors = vectors.select("word", "vector").dropna().where(F.col("word") != "")
         number_bytes = 4 if dict(self.vectors.dtypes)["vector"] == "array<float>" else 8
         length = F.array_size("vector")
         shortest, longest, size = self.vectors.agg(
@@ -43,9 +40,14 @@ class WordModel:
         if shortest != longest:
             raise ValueError(f"Word vectors differ in length, from {shortest} to {longest}")
         self.dimensions: int = longest or 0
-        self.broadcast: Broadcast | None = None
-        if not self.dimensions or size <= broadcast_limit:
-            self.broadcast = vectors.sparkSession.sparkContext.broadcast(self._fetch(self.vectors))
+        self.fits_in_tasks: bool = (size or 0) <= broadcast_limit(vectors.sparkSession)
+
+    @cached_property
+    def broadcast(self) -> Broadcast:
+        """The words and their components, for ``cosines``. Each Python worker keeps a copy."""
+        if not self.fits_in_tasks:
+            raise ValueError("This word model is over the broadcast limit")
+        return self.vectors.sparkSession.sparkContext.broadcast(self._fetch(self.vectors))
 
     def _fetch(self, vectors: DataFrame) -> tuple[pa.Array, np.ndarray]:
         table = vectors.toArrow()
@@ -55,25 +57,24 @@ class WordModel:
 
     def target_vectors(self, targets: Sequence[str]) -> np.ndarray:
         """One row for each of a few texts given as parameters; zero if it has no known word."""
-        lowered = pa.array([target.lower() for target in targets], pa.string())
-        split = pc.split_pattern_regex(lowered, f"[^{WORD_CHARACTERS}]+").to_pylist()
-        texts = [[word for word in text if word] for text in split]
-        if self.broadcast is not None:
+        texts = split_words(pa.array(targets, pa.string()))
+        if self.fits_in_tasks:
             known, components = self.broadcast.value
         else:
-            wanted = sorted({word for text in texts for word in text})
-            known, components = self._fetch(self.vectors.where(F.col("word").isin(wanted)))
+            wanted = F.col("word").isin(texts.flatten().to_pylist())
+            known, components = self._fetch(self.vectors.where(wanted))
         vectors = np.zeros((len(targets), self.dimensions))
         for vector, text in zip(vectors, texts):
-            columns = pc.index_in(pa.array(text, pa.string()), known).drop_null().to_numpy()
+            columns = pc.index_in(text.values, known).drop_null().to_numpy()
             vector += components[:, columns].sum(axis=1, dtype=float)
         return vectors
 
     def summed_vectors(self, occurrences: DataFrame, key: str) -> DataFrame:
-        """Each key's ``vector``, from one row per ``word`` of it. Keys with no known word drop out."""
+        """Each key's ``vector``, from one row per ``word`` of it; no row if no word is known."""
         sums = ", ".join(f"sum(double(vector[{index}]))" for index in range(self.dimensions))
         vector = F.expr(f"array({sums})").cast("array<double>")
-        return occurrences.join(self.vectors, "word").groupBy(key).agg(vector.alias("vector"))
+        known = join_lookup(occurrences, self.vectors, ["word"])
+        return known.groupBy(key).agg(vector.alias("vector"))
 
     def with_cosines(self, texts: DataFrame, column: str, targets: Sequence[str]) -> DataFrame:
         """Add ``cosines``: one per target, null where either vector is missing or zero.
@@ -81,17 +82,17 @@ class WordModel:
         ``column`` must hold each text only once.
         """
         target_vectors = self.target_vectors(targets)
-        if self.broadcast is None:
+        if not self.fits_in_tasks:
             return self._cosines_by_join(texts, column, target_vectors)
         model = self.broadcast
 
         @F.arrow_udf("array<double>")
-        def cosines_to_targets(word_lists: pa.Array) -> pa.Array:
-            scores = cosines(word_lists, *model.value, target_vectors)
-            owners = np.repeat(np.arange(len(word_lists)), len(target_vectors))
-            return as_lists(pa.array(scores.ravel(), from_pandas=True), owners, len(word_lists))
+        def cosines_to_targets(batch: pa.Array) -> pa.Array:
+            scores = cosines(split_words(batch), *model.value, target_vectors)
+            offsets = np.arange(len(batch) + 1) * len(target_vectors)
+            return as_lists(pa.array(scores.ravel(), from_pandas=True), offsets)
 
-        return texts.withColumn("cosines", cosines_to_targets(words(F.col(column))))
+        return texts.withColumn("cosines", cosines_to_targets(column))
 
     def _cosines_by_join(self, texts: DataFrame, column: str, targets: np.ndarray) -> DataFrame:
         occurrences = texts.select(column, F.explode(words(F.col(column))).alias("word"))

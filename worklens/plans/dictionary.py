@@ -11,7 +11,7 @@ from worklens.operators.classification import flag_at_minimums, summarise
 from worklens.operators.quality import coverage
 from worklens.operators.sectors import allocate
 from worklens.operators.valuation import TOTAL_SHARE, value_at_markups, with_accounts
-from worklens.operators.vocabulary import learn_terms, polish_terms
+from worklens.operators.vocabulary import count_by_anchor, polish_terms, select_vocabulary
 from worklens.plans.run import Inputs, JobResult, Pricing, Run, RunOptions, write_audit
 from worklens.settings import BROAD_ANCHORS, MIN_GOLD_SCORE, VocabularyRules
 from worklens.sources.files import join
@@ -65,9 +65,10 @@ def run_dictionary_job(
     by = ("min_adverts", "year")
 
     packed = run.stored_chunks(_extract(run))
-    run.report("coverage", coverage(packed, rules))
+    counts = count_by_anchor(packed, rules)
+    run.report("coverage", coverage(packed, counts.totals))
 
-    vocabulary = run.publish("vocabulary", learn_terms(packed, rules))
+    vocabulary = run.publish("vocabulary", select_vocabulary(counts, rules))
     run.report("vocabulary size", _sizes(vocabulary, minimums))
     if method.min_gold is not None:
         polished = polish_terms(vocabulary, run.word_model("polish_vectors"), method.min_gold)

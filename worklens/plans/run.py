@@ -22,6 +22,7 @@ from worklens.sources.advert_csv import read_advert_csv
 from worklens.sources.adverts import ROW_KEY, dated_in, read_adverts, rows_per_year
 from worklens.sources.census import read_census
 from worklens.sources.files import Files, join, require_inside
+from worklens.sources.layout import for_extraction
 from worklens.sources.schema import ADVERT_SCHEMA
 from worklens.sources.stages import YearlyStage
 from worklens.sources.tables import read_table, table_path
@@ -137,7 +138,7 @@ class Run:
         sampling = (float(options.sample_fraction), options.stratified, options.seed)
         stage = YearlyStage(self.spark, join(self.output, name), below_year)
         actions = stage.refresh(
-            lambda years: extract(self._adverts(years), self._extractor(compact)),
+            lambda years: extract(for_extraction(self._adverts(years), below_year), self._extractor(compact)),
             self.years,
             force=options.force,
             settings=(*map(str, sources), *sampling, options.target, compact, settings),

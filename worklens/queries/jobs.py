@@ -68,7 +68,7 @@ def compare_methods(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures of all six methods side by side, in millions."""
     tables = Tables(spark, folder)
     return compare_all_methods(
-        tables.adverts,
+        tables.texts(),
         tables.extractor(),
         WordModel(tables["polish_vectors"]),
         materialise(census_cells(tables["census"])),

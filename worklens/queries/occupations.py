@@ -81,7 +81,7 @@ def monthly_intensity(spark: SparkSession, folder: str) -> DataFrame:
 def regional_intensity(spark: SparkSession, folder: str) -> DataFrame:
     """The intensive share by district, region and country, straight from the text."""
     tables = Tables(spark, folder)
-    return by_area(tables.adverts, tables.extractor(), THRESHOLD_RULES)
+    return by_area(tables.texts(), tables.extractor(), THRESHOLD_RULES)
 
 
 def concept_intensity(
@@ -89,7 +89,7 @@ def concept_intensity(
 ) -> DataFrame:
     """The same measure for several target words, to compare data work with other kinds of work."""
     tables = Tables(spark, folder)
-    return by_concept(tables.adverts, tables.extractor(), targets, THRESHOLD_RULES)
+    return by_concept(tables.texts(), tables.extractor(), targets, THRESHOLD_RULES)
 
 
 def sampled_intensity(

@@ -1,5 +1,6 @@
 """The tables of one folder, and the intermediate results that many queries start from."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from worklens.settings import ANY_SIGNAL_RULES, BENCHMARK_YEAR, SMALL_INPUT_RULE
 from worklens.sources.accounts import benchmark_accounts
 from worklens.sources.adverts import dated_in, read_adverts
 from worklens.sources.census import census_cells
+from worklens.sources.layout import for_extraction
 from worklens.sources.scratch import materialise
 from worklens.sources.tables import read_table, table_path
 
@@ -45,6 +47,10 @@ class Tables:
         """The adverts dated in the available years."""
         return dated_in(self.all_adverts)
 
+    def texts(self, below_year: Sequence[str] = ()) -> DataFrame:
+        """``adverts``, arranged for an extraction and for a write into folders ``below_year``."""
+        return for_extraction(self.adverts, below_year)
+
     @cached_property
     def packed(self) -> DataFrame:
         return self["archive_packed"]

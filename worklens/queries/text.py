@@ -23,7 +23,7 @@ PERCENTILES = (50, 75, 90, 95, 99)
 def extract_chunks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every scored phrase occurrence of every advert, stored by year and date."""
     tables = Tables(spark, folder)
-    chunks = long_chunks(tables.adverts, tables.extractor())
+    chunks = long_chunks(tables.texts(["date"]), tables.extractor())
     stored = published_by_year(chunks, output or new_folder(spark, "chunks"), ["date"])
     report("chunks", chunks_per_year(stored))
     return stored.select(*CHUNK_SCHEMA.names)
@@ -32,21 +32,21 @@ def extract_chunks(spark: SparkSession, folder: str, output: str | None = None)
 def extract_chunks_packed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each advert row's chunks and scores as two aligned lists, stored by year and month."""
     tables = Tables(spark, folder)
-    packed = packed_chunks(tables.adverts, tables.extractor())
+    packed = packed_chunks(tables.texts(["month"]), tables.extractor())
     return published_by_year(packed, output or new_folder(spark, "packed"), ["month"])
 
 
 def job_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each advert row's phrase counts, mean score and ten most data-like chunks, published by year."""
     tables = Tables(spark, folder)
-    features = text_features(tables.adverts, tables.extractor())
+    features = text_features(tables.texts(), tables.extractor())
     return published_by_year(features, output or new_folder(spark, "features"))
 
 
 def job_features_compact(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """``job_features`` with compact chunk labels, and a mean of 0 where nothing qualifies."""
     tables = Tables(spark, folder)
-    features = text_features(tables.adverts, tables.extractor(compact=True), empty_mean=0.0)
+    features = text_features(tables.texts(), tables.extractor(compact=True), empty_mean=0.0)
     return published_by_year(features, output or new_folder(spark, "features"))
 
 
@@ -62,7 +62,7 @@ def extract_with_language_model(
     if extractor is None:
         model = shallow_model(tables.stop_words, WordModel(tables["word_vectors"]))
         extractor = LanguageModelExtractor(model)
-    return long_chunks(tables.adverts, extractor).select(*CHUNK_SCHEMA.names)
+    return long_chunks(tables.texts(), extractor).select(*CHUNK_SCHEMA.names)
 
 
 def debug_chunks(
@@ -92,7 +92,7 @@ def reduce_chunks(spark: SparkSession, folder: str, output: str | None = None) -
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What enters and leaves each text stage, per year and overall."""
     tables = Tables(spark, folder)
-    return text_stage_counts(tables.adverts, tables.extractor(), THRESHOLD_RULES.min_sim)
+    return text_stage_counts(tables.texts(), tables.extractor(), THRESHOLD_RULES.min_sim)
 
 
 def similarity_quantiles(spark: SparkSession, folder: str) -> DataFrame:

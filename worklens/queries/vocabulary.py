@@ -11,11 +11,13 @@ from worklens.operators.sketches import estimate_term_counts, yearly_term_sketch
 from worklens.operators.sweeps import revision_after, sweep_vocabularies
 from worklens.operators.variants import group_variants
 from worklens.operators.vocabulary import (
+    TermCounts,
+    advert_totals,
+    count_by_anchor,
     learn_terms,
     overall_frequencies,
     polish_terms,
     relative_frequencies,
-    term_counts,
     with_gold_score,
 )
 from worklens.operators.word_model import WordModel
@@ -28,17 +30,14 @@ from worklens.sources.stages import published_by_year
 
 def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """In how many adverts each data-like term occurs, all years pooled."""
-    counts = term_counts(Tables(spark, folder).packed, VOCABULARY_RULES.min_sim, groups={})
-    return overall_frequencies(counts).drop("all_adverts")
+    counts = TermCounts.of(Tables(spark, folder).packed, VOCABULARY_RULES.min_sim, scopes={})
+    return overall_frequencies(counts)
 
 
 def anchor_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """How much more common each term is in each anchor group than among all adverts."""
-    rules = VOCABULARY_RULES
-    counts = term_counts(Tables(spark, folder).packed, rules.min_sim, rules.anchors)
-    return relative_frequencies(counts).select(
-        "noun_chunk", "anchor_group", "group_count", "share_group", "relative_frequency"
-    )
+    counts = count_by_anchor(Tables(spark, folder).packed, VOCABULARY_RULES)
+    return relative_frequencies(counts, VOCABULARY_RULES.anchors)
 
 
 def approx_term_frequency(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -73,7 +72,8 @@ def polish_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows have an unusable occupation code, and how many adverts carry any signal."""
-    return coverage(Tables(spark, folder).packed, VOCABULARY_RULES)
+    packed = Tables(spark, folder).packed
+    return coverage(packed, advert_totals(packed, VOCABULARY_RULES))
 
 
 def top_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,5 +113,5 @@ def expand_anchors(spark: SparkSession, folder: str) -> DataFrame:
 def group_term_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The vocabulary in groups of terms that mean the same, so that each can count once."""
     tables = Tables(spark, folder)
-    model = WordModel(tables["word_vectors"], broadcast_limit=0)
+    model = WordModel(tables["word_vectors"])
     return group_variants(tables.vocabulary, model, tables["stop_words"])

@@ -17,3 +17,11 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings, but with none of its views or functions."""
+    fresh = spark.newSession()
+    for name, value in spark.conf.getAll.items() - fresh.conf.getAll.items():
+        fresh.conf.set(name, value)
+    return fresh

@@ -1,17 +1,17 @@
 """The census matrix of workers by occupation (rows) and industry (columns)."""
 
-import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.functions.codes import leading_code, title_after_code
+from worklens.functions.codes import leading_code, text_list, title_after_code
 from worklens.functions.numbers import parse_count
 from worklens.sources.tables import read_table
 
 # An industry's column is headed by its number and title, or simply named like sic_62.
-_INDUSTRY_HEADER = re.compile(r"([0-9]{2}.*)|sic_([0-9]{2})", re.DOTALL)
+_TITLED_HEADER = re.compile(r"(?P<sic2>[0-9]{2})\s*(?P<title>.*)", re.DOTALL)
+_PLAIN_HEADER = re.compile(r"sic_(?P<sic2>[0-9]{2})(?P<title>)")
 
 
 def read_census(spark: SparkSession, path: str, label_column: str | None = None) -> DataFrame:
@@ -28,28 +28,28 @@ def census_cells(matrix: DataFrame, label_column: str | None = None) -> DataFram
     label_column = label_column or matrix.columns[0]
     if label_column not in matrix.columns:
         raise ValueError(f"The census has no column {label_column!r}")
-    industries = {
-        name: header[1] or header[2]
+    headers = {
+        name: _TITLED_HEADER.fullmatch(name) or _PLAIN_HEADER.fullmatch(name)
         for name in matrix.columns
-        if name != label_column and (header := _INDUSTRY_HEADER.fullmatch(name))
+        if name != label_column
     }
+    industries = {name: header for name, header in headers.items() if header}
     if not industries:
         raise ValueError("No census column is headed by a two-digit industry")
 
-    rows = matrix.selectExpr(
-        f"{_as_text(label_column)} AS label",
-        f"posexplode(array({', '.join(map(_as_text, industries))})) AS (position, cell)",
-    )
-    label = F.col("label")
-    headers = F.from_json(F.lit(json.dumps(list(industries.values()))), "array<string>")
-    header = headers[F.col("position")]
-    return rows.select(
+    label, position = F.expr(_as_text(label_column)), F.col("position")
+    occupations = matrix.select(
         leading_code(label, 4).alias("soc4"),
         title_after_code(label, 4).alias("soc_title"),
-        leading_code(header, 2).alias("sic2"),
-        title_after_code(header, 2).alias("sic_title"),
+        F.expr(f"array({', '.join(map(_as_text, industries))})").alias("cells"),
+    ).dropna(subset="soc4")
+    return occupations.select("*", F.posexplode_outer("cells").alias("position", "cell")).select(
+        "soc4",
+        "soc_title",
+        text_list(header["sic2"] for header in industries.values())[position].alias("sic2"),
+        text_list(header["title"] for header in industries.values())[position].alias("sic_title"),
         parse_count(F.col("cell")).alias("workers"),
-    ).where(F.col("soc4").isNotNull())
+    )
 
 
 def _as_text(column: str) -> str:

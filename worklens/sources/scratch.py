@@ -42,9 +42,8 @@ def _scratch_folder(context: SparkContext, parent: str) -> str:
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once, into a Parquet table that lasts as long as the application.
 
-    Unlike a cache, the table survives the loss of executors and cuts the lineage. Its size is
-    also known exactly, so Spark broadcasts it in a join only if it is under
-    ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles and splits skewed keys.
+    Unlike a cache, the table survives the loss of executors and cuts the lineage, and later steps
+    read only the columns they need.
     """
     spark = frame.sparkSession
     path = join(_scratch_folder(spark.sparkContext, shared_folder(spark)), uuid.uuid4().hex)

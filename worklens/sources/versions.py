@@ -83,15 +83,13 @@ class VersionedTable:
         return self.complete(draft, self.read_draft(draft).count(), notes)
 
     def write_draft(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
-        """Write rows to a new version folder.
+        """Write rows to a new version folder, each task its own.
 
-        Partitioned rows are rebalanced first, which gathers each folder's rows into files of even
-        size and spreads a folder with a large share of them over many tasks.
+        For many partition folders, arrange the rows first; see ``worklens.sources.layout``.
         """
         name = f"{_VERSION}={dated_name()}"
-        rows = frame.hint("rebalance", *partition_by) if partition_by else frame
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
+        writer = frame.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
         # Opening files is what a small partitioned write spends its time on, so keep it parallel.
         parallel = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
         with session_defaults(frame.sparkSession, parallel if len(partition_by) > 1 else {}):

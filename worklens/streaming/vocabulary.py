@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.operators.vocabulary import SCOPE, scoped_uses, select_vocabulary
-from worklens.settings import VocabularyRules
+from worklens.functions.codes import anchor_groups
+from worklens.operators.vocabulary import (
+    EVERYWHERE,
+    TermCounts,
+    group_scope,
+    select_vocabulary,
+    term_uses,
+    with_any_term,
+)
+from worklens.settings import Anchors, VocabularyRules
 from worklens.sources.files import join
 from worklens.sources.schema import PACKED_SCHEMA
 from worklens.sources.versions import VersionedTable
@@ -25,26 +33,36 @@ def start_vocabulary_upkeep(
     """
     counts = BatchTable(spark, join(output, "term_counts"))
     vocabulary = BatchTable(spark, join(output, _VOCABULARY))
-    uses = scoped_uses(inbox.read(spark, PACKED_SCHEMA), rules.min_sim, rules.anchors)
+    uses = term_uses(inbox.read(spark, PACKED_SCHEMA), rules.min_sim)
+    scores = uses.selectExpr("noun_chunk", "1 AS n_uses", "sim_data AS score_sum")
+    increments = _first_sightings(uses, rules.anchors).unionByName(scores, allowMissingColumns=True)
 
-    # In a stream the current time is the batch's own. An aggregation over it finds first sightings
-    # as dropDuplicates would, but combines the rows of a much repeated id before the shuffle.
-    first_sightings = (
-        uses.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SCOPE, "job_id")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .select(*SCOPE, F.col("is_new").cast("long").alias("n_adverts"))
-    )
-    scores = uses.select(*SCOPE, F.lit(1).alias("n_uses"), F.col("sim_data").alias("score_sum"))
-
-    def update(increments: DataFrame, batch_id: int) -> None:
-        counts.add_to_totals(increments, batch_id, SCOPE)
-        vocabulary.store(select_vocabulary(counts.read(), rules), batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counts.add_to_totals(batch, batch_id, ["noun_chunk"])
+        vocabulary.store(select_vocabulary(TermCounts.from_table(counts.read()), rules), batch_id)
 
-    increments = first_sightings.unionByName(scores, allowMissingColumns=True)
     return StreamingJob(start_query(increments, update, output, _VOCABULARY))
 
 
 def read_vocabulary(spark: SparkSession, output: str) -> DataFrame:
     """The vocabulary after the latest batch."""
     return VersionedTable(spark, join(output, _VOCABULARY)).read()
+
+
+def _first_sightings(uses: DataFrame, anchors: Anchors) -> DataFrame:
+    """A row with a 1 in a scope's column whenever an advert first uses a term in that scope.
+
+    In a stream the current time is the batch's own. An aggregation over it finds first sightings
+    as ``dropDuplicates`` would, but combines the rows of a much repeated id before the shuffle.
+    """
+    groups = {group_scope(name): codes for name, codes in anchors.items()}
+    scopes = F.array_append(anchor_groups(F.col("soc4"), groups), EVERYWHERE)
+    ones = [(F.col("scope") == name).cast("long").alias(name) for name in (EVERYWHERE, *groups)]
+    return (
+        with_any_term(uses)
+        .withColumns({"scope": F.explode(scopes), "batch_time": F.current_timestamp()})
+        .groupBy("noun_chunk", "scope", "job_id")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select("noun_chunk", *ones)
+    )
