@@ -51,3 +51,8 @@ def ratio_reaches(numerator: Column, denominator: Column, threshold: float) -> C
 def at_nine_decimals(value: Column) -> Column:
     """A sort key under which values that differ only by floating-point noise are equal."""
     return F.rint(value * 1e9)
+
+
+def threshold_label(threshold: float) -> str:
+    """A threshold as text with at least two decimals, which makes a safer key than a double."""
+    return max(f"{threshold:.2f}", str(threshold), key=len)

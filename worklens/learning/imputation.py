@@ -1,13 +1,16 @@
-"""Filling in labels that adverts lack. The latest years are held out, to measure accuracy on."""
+"""Filling in labels that adverts lack. The latest years can be held out, to measure accuracy on."""
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.codes import soc4_digits
 from worklens.functions.text import words
 from worklens.learning.votes import VoteModel, feature_rows
+from worklens.operators.classification import FLAGS, YEARLY_ADVERT_KEY
+from worklens.operators.joins import join_lookup
+from worklens.operators.vocabulary import with_soc4
 from worklens.settings import CATEGORIES
 from worklens.sources.scratch import materialise, with_row_ids
 
@@ -22,30 +25,49 @@ def impute_occupations(adverts: DataFrame, first_held_out_year: int) -> DataFram
     adverts = adverts.withColumn("soc4", soc4_digits(F.col("soc_2020")))
     early = F.col("date") < datetime.date(first_held_out_year, 1, 1)
     for_training = F.col("date").isNotNull() & early & F.col("soc4").isNotNull()
-
     model = VoteModel.train(adverts.where(for_training).select("soc4", features), "soc4")
+
     shown = ["job_id", "date", "soc_2020", "soc4"]
     others = with_row_ids(adverts.where(~for_training).select(*shown, "job_title", "full_text"))
-    key = ["row_id", *shown]
-    return model.predict(others.select(*key, features), key, "predicted_soc4").drop("row_id")
+    predictions = model.predict(others.select("row_id", features), ["row_id"], "predicted_soc4")
+    return others.join(predictions, "row_id").select(*shown, "predicted_soc4")
+
+
+def _category() -> Column:
+    """The name of a flagged advert's category, null if it has none."""
+    return F.coalesce(*(F.when(F.col(name) == 1, name) for name in CATEGORIES))
 
 
-def impute_categories(packed: DataFrame, flagged: DataFrame, first_held_out_year: int) -> DataFrame:
+def impute_categories(
+    packed: DataFrame, flagged: DataFrame, first_held_out_year: int | None = None
+) -> DataFrame:
     """Learn the ``category`` of intensive adverts from their chunks, and predict it for the others.
 
     The training adverts are those of anchor occupations before the held-out years.
     """
     key = ["year", "job_id", "soc_2020"]
+    # As one struct the key joins adverts with a null id too.
     advert = F.struct(*key).alias("advert")
-    category = F.coalesce(*(F.when(F.col(name) == 1, name) for name in CATEGORIES))
     intensive = flagged.where(F.col("any_data_intensive") == 1)
-    intensive = materialise(intensive.select(advert, category.alias("category")))
+    intensive = materialise(intensive.select(advert, _category().alias("category")))
     examples = materialise(
-        packed.select(advert, "noun_chunks")
-        .join(intensive, "advert")
+        join_lookup(packed.select(advert, "noun_chunks"), intensive, ["advert"])
         .select("advert.*", "category", feature_rows(F.coalesce("noun_chunks", F.array())))
         .distinct()
     )
-    for_training = F.col("category").isNotNull() & (F.col("year") < first_held_out_year)
+    for_training = F.col("category").isNotNull()
+    if first_held_out_year is not None:
+        for_training &= F.col("year") < first_held_out_year
     model = VoteModel.train(examples.where(for_training), "category")
     return model.predict(examples.where(~for_training), [*key, "category"], "predicted_category")
+
+
+def with_learned_categories(packed: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Stored advert flags, with a predicted category for each intensive advert that had none."""
+    flags = {name: F.col("predicted_category").eqNullSafe(name).cast("int") for name in CATEGORIES}
+    completed = with_soc4(impute_categories(packed, flagged)).withColumns(
+        {**flags, "any_data_intensive": F.lit(1)}
+    )
+    complete = flagged.where((F.col("any_data_intensive") == 0) | _category().isNotNull())
+    columns = [*YEARLY_ADVERT_KEY, *FLAGS]
+    return complete.select(*columns).unionByName(completed.select(*columns))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.functions.numbers import percent
+from worklens.operators.joins import join_lookup
 from worklens.sources.scratch import materialise
 
 # Weights are whole numbers, so that their sum does not depend on the order of adding them.
@@ -36,6 +37,10 @@ class VoteModel:
 
     @classmethod
     def train(cls, examples: DataFrame, label: str, min_share: float = 0.05) -> "VoteModel":
+        """Count how often each feature comes with each value of the column ``label``.
+
+        There must be few labels, as there are few codes: a window holds one row for each.
+        """
         counts = materialise(examples.groupBy("feature", F.col(label).alias("label")).count())
         count = F.col("count")
         labels = counts.where(F.col("feature").isNull())
@@ -58,12 +63,14 @@ class VoteModel:
 
     def predict(self, examples: DataFrame, key: Sequence[str], prediction: str) -> DataFrame:
         """Each example's ``key`` and the label with the most weight; ties go to the smaller one."""
-        cast = examples.join(self.votes, "feature").select(*key, "label", "weight")
-        default = examples.where(F.col("feature").isNull()).select(
-            *key, F.lit(self.commonest_label).cast("string"), F.lit(0)
+        # The row that stands for an example gives it a vote of no weight for the commonest label.
+        default = examples.sparkSession.range(1).select(
+            F.lit(None).cast("string"), F.lit(self.commonest_label).cast("string"), F.lit(0)
         )
+        feature_or_null = {"feature": F.struct("feature")}
+        votes = self.votes.union(default).withColumns(feature_or_null)
         return (
-            cast.union(default)
+            join_lookup(examples.withColumns(feature_or_null), votes, ["feature"])
             .groupBy(*key, "label")
             .agg(F.sum("weight").alias("weight"))
             .groupBy(*key)

@@ -43,7 +43,7 @@ def neighbour_counts(adverts: DataFrame, stop_words: Sequence[str], window: int)
 
 
 def _associations(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The positive mutual information (``strength``) of each word ``row`` and context ``column``."""
+    """The positive mutual information of each word (``row``) and context (``column``)."""
     count = F.col("count")
     numbered = (
         counts.join(lexicon.select("word", F.col("id").alias("first")), "word")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from worklens.functions.numbers import reaches
 from worklens.operators.extraction import Extractor
+from worklens.operators.sampling import sample_ids_per_year
+from worklens.settings import SEED
 from worklens.sources.schema import PACKED_SCHEMA
 
 # What tells the adverts of the long form apart. Nulls are equal.
@@ -25,6 +27,15 @@ def long_chunks(adverts: DataFrame, extractor: Extractor) -> DataFrame:
     return unpack(packed.drop("n_chunks_total")).drop("position")
 
 
+def sampled_chunks(
+    adverts: DataFrame, extractor: Extractor, fraction: float, seed: int = SEED
+) -> DataFrame:
+    """All chunks of a fraction of each year's advert ids; a row of nulls where there are none."""
+    sample = sample_ids_per_year(adverts, fraction, seed)
+    packed = extractor.extract(sample, ["job_id", "soc_2020", "date", "year", "month"])
+    return unpack(packed, keep_empty=True).drop("n_chunks_total", "position")
+
+
 def unpack(packed: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Replace the two lists by one row per ``position`` (from 1), ``noun_chunk`` and ``sim_data``.
 

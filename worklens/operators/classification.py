@@ -50,6 +50,12 @@ def vocabulary_uses(packed: DataFrame, vocabulary: DataFrame, min_sim: float) ->
     return join_lookup(term_uses(packed, min_sim), vocabulary, ["noun_chunk"])
 
 
+def advert_terms(packed: DataFrame, vocabulary: DataFrame, min_sim: float) -> DataFrame:
+    """One row per advert and vocabulary term that it uses, with the number of uses."""
+    uses = vocabulary_uses(packed, vocabulary.select("noun_chunk"), min_sim)
+    return uses.groupBy(*YEARLY_ADVERT_KEY, "noun_chunk").agg(F.count("*").alias("n_uses"))
+
+
 def count_terms(
     packed: DataFrame, vocabulary: DataFrame, min_sim: float, subsets: Mapping[str, Column]
 ) -> DataFrame:

@@ -77,6 +77,7 @@ class PhraseExtractor:
     def extract(
         self, adverts: DataFrame, keep: Sequence[str], min_sim: float = -math.inf
     ) -> DataFrame:
+        """See ``Extractor.extract``."""
         return self.extract_for(adverts, keep, {"sim_scores": self.target}, min_sim)
 
     def extract_for(

@@ -1,4 +1,4 @@
-"""One row of evidence per advert: how many data-like chunks it has, how close they are, and which."""
+"""One row of evidence per advert: how many data-like chunks it has, how close, and which."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,3 +103,10 @@ def features_per_year(features: DataFrame) -> DataFrame:
     return features.rollup("year").agg(
         F.count("*").alias("feature_rows"), F.avg("n_chunks_data").alias("mean_data_chunks")
     )
+
+
+def features_per_month(features: DataFrame) -> DataFrame:
+    """The number of feature rows and of their data-like chunks in each month."""
+    return features.groupBy("year", "month").agg(
+        F.count("*").alias("stored_adverts"), F.sum("n_chunks_data").alias("data_chunks")
+    )

@@ -40,6 +40,7 @@ class LanguageModelExtractor:
     def extract(
         self, adverts: DataFrame, keep: Sequence[str], min_sim: float = -math.inf
     ) -> DataFrame:
+        """See ``Extractor.extract``."""
         texts = adverts.select(*keep, F.coalesce("full_text", F.lit("")).alias("text_to_parse"))
         schema = extracted_schema(texts.select(*keep), ["sim_scores"])
         load, names = self.load, schema.names

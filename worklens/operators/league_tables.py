@@ -1,23 +1,15 @@
 """The leading occupations, terms and adverts of a run, for checking it by eye and for charts."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.text import on_one_line
 from worklens.operators.chunks import ADVERT_KEY
 from worklens.operators.features import chunk_counts, chunk_features
 from worklens.operators.ranking import highest_first, nulls_last, top, top_within
-from worklens.operators.reshaping import labelled_rows
+from worklens.operators.reshaping import labelled_rows, stacked
 from worklens.operators.sectors import weight_sums
 from worklens.sources.scratch import materialise
-from worklens.sources.years import union_all
-
-
-def _stacked(label: str, lists: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in lists.items())
 
 
 def leading_occupations(occupations: DataFrame, k: int = 20) -> DataFrame:
@@ -31,14 +23,16 @@ def leading_occupations(occupations: DataFrame, k: int = 20) -> DataFrame:
     return top_within(rows, ["ranking", "year"], order, k).drop("sort_key")
 
 
-def leading_terms(vocabulary: DataFrame, by_volume: int = 30, by_specificity: int = 50) -> DataFrame:
+def leading_terms(
+    vocabulary: DataFrame, by_volume: int = 30, by_specificity: int = 50
+) -> DataFrame:
     """The most frequent and the most specific terms, told apart by ``ranking``."""
     term = F.col("noun_chunk")
     rankings = {
         "volume": top(vocabulary, [-F.col("global_count"), term], by_volume),
         "specificity": top(vocabulary, [highest_first("relative_share"), term], by_specificity),
     }
-    return _stacked("ranking", rankings)
+    return stacked("ranking", rankings)
 
 
 def word_cloud_weights(vocabulary: DataFrame, k: int = 100) -> DataFrame:
@@ -55,8 +49,8 @@ def leading_adverts(chunks: DataFrame, min_sim: float, k: int = 10) -> DataFrame
     """
     order = [highest_first("avg_sim_data"), *map(nulls_last, ("job_id", "date", "soc_2020"))]
     advert = F.struct(*ADVERT_KEY)
-    winners = top(chunk_counts(chunks, min_sim), order, k).select("position", advert.alias("winner"))
-    winners = F.broadcast(materialise(winners))
+    first_k = top(chunk_counts(chunks, min_sim), order, k)
+    winners = F.broadcast(materialise(first_k.select("position", advert.alias("winner"))))
     their_chunks = chunks.join(winners, advert == F.col("winner"), "left_semi")
     features = chunk_features(their_chunks, min_sim)
     return features.join(winners, advert == F.col("winner")).drop("winner")
@@ -66,40 +60,4 @@ def extreme_weight_sums(weights: DataFrame, k: int = 20) -> DataFrame:
     """The occupations with the highest and the lowest sums of weights, told apart by ``side``."""
     sums, total, code = weight_sums(weights), F.col("sum_weight"), F.col("soc4")
     sides = {"highest": top(sums, [-total, code], k), "lowest": top(sums, [total, code], k)}
-    return _stacked("side", sides)
-
-
-@dataclass(frozen=True)
-class AuditedTable:
-    """A result to audit, None if the run did not make it. Rows go by ``first_by``, then by key."""
-
-    rows: DataFrame | None
-    key: Sequence[str]
-    first_by: Sequence[Column] = ()
-
-
-def audit_rows(tables: Mapping[str, AuditedTable], k: int = 50) -> DataFrame:
-    """The column names and the first ``k`` rows, as JSON, of each ``dataset``.
-
-    A missing or empty one shows as a single row at position 0.
-    """
-    present = [table.rows for table in tables.values() if table.rows is not None]
-    if not present:
-        raise ValueError("There is no result to audit")
-
-    def first_rows(table: AuditedTable) -> DataFrame:
-        if table.rows is None:
-            table = AuditedTable(present[0].sparkSession.range(0), ["id"])
-        columns = table.rows.columns
-        row_key = F.concat_ws("|", *table.key)
-        shown = {
-            "row_key": row_key,
-            "column_names": F.lit(",".join(columns)),
-            "row_json": F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}),
-        }
-        return top(table.rows, [*table.first_by, row_key], k, keep_empty=True).select(
-            "position",
-            *(F.when(F.col("position") > 0, value).alias(name) for name, value in shown.items()),
-        )
-
-    return _stacked("dataset", {name: first_rows(table) for name, table in tables.items()})
+    return stacked("side", sides)

@@ -15,6 +15,7 @@ _BETWEEN_WORDS = f"[^{WORD_CHARACTERS}]+"
 
 
 def as_mask(flags: pa.BooleanArray) -> np.ndarray:
+    """Arrow flags, none of them null, as a NumPy mask."""
     return flags.to_numpy(zero_copy_only=False)
 
 

@@ -14,6 +14,7 @@ def highest_first(measure: str) -> Column:
 
 
 def nulls_last(column: str) -> Column:
+    """A sort key under which null comes after every value."""
     return F.struct(F.col(column).isNull(), column)
 
 
@@ -32,11 +33,13 @@ def numbered(few_rows: DataFrame, order: Sequence[Column], keep_empty: bool = Fa
 
 
 def top(rows: DataFrame, order: Sequence[Column], k: int, keep_empty: bool = False) -> DataFrame:
-    """The first ``k`` rows with their ``position``. Each task passes on only its own first ``k``."""
+    """The first ``k`` rows with their ``position``. Each task passes on only ``k`` rows."""
     return numbered(rows.orderBy(*order).limit(k), order, keep_empty)
 
 
-def top_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+def top_within(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int
+) -> DataFrame:
     """The first ``k`` rows of each group. Spark applies the limit before the shuffle as well."""
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.settings import AVAILABLE_YEARS, CATEGORY_LABELS
+from worklens.sources.years import union_all
 
 
 def labelled_rows(label: str, cases: Mapping[str, Mapping[str, Column]]) -> Column:
@@ -20,8 +21,13 @@ def labelled_rows(label: str, cases: Mapping[str, Mapping[str, Column]]) -> Colu
     return F.inline(F.array(*rows))
 
 
+def stacked(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all tables, each with its table's name in the column ``label``."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
 def category_rows(summary: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Three rows per summary row: each ``category`` by its label, with its ``jobs`` and ``share``."""
+    """Three rows per summary row: each ``category`` by label, with its ``jobs`` and ``share``."""
     cases = {
         label: {"jobs": F.col(f"{category}_jobs"), "share": F.col(f"{category}_share")}
         for category, label in CATEGORY_LABELS.items()

@@ -22,7 +22,9 @@ from worklens.sources.scratch import materialise
 _SLICES = 16_384
 
 
-def sample_rows(rows: DataFrame, fraction: float, seed: int = SEED, key: str = ROW_KEY) -> DataFrame:
+def sample_rows(
+    rows: DataFrame, fraction: float, seed: int = SEED, key: str = ROW_KEY
+) -> DataFrame:
     """Keep each row with the same chance, without a shuffle. A fraction of 1 or more keeps all."""
     if fraction < 0:
         raise ValueError(f"A sample fraction cannot be negative: {fraction}")

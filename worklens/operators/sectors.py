@@ -42,11 +42,15 @@ def weight_sums(weights: DataFrame) -> DataFrame:
     return weights.groupBy("soc4").agg(F.round(F.sum("weight"), 9).alias("sum_weight"))
 
 
-def require_whole_weights(weights: DataFrame) -> None:
-    """Stop if allocating with these weights would create or lose part of an occupation."""
+def checked_fingerprint(weights: DataFrame) -> int:
+    """A hash by which a rerun knows the same weights again.
+
+    It stops instead if allocating with them would create or lose part of an occupation.
+    """
     wrong = weight_sums(weights).where(~F.col("sum_weight").isin(0, 1)).take(5)
     if wrong:
         raise ValueError(f"Census weights do not sum to 1, for example {dict(wrong)}")
+    return weights.agg(F.bit_xor(F.xxhash64("soc4", "sic_code", "weight"))).first()[0] or 0
 
 
 def with_weights(occupations: DataFrame, weights: DataFrame, how: str = "inner") -> DataFrame:
@@ -101,7 +105,8 @@ def allocation_losses(occupations: DataFrame, weights: DataFrame, accounts: Data
 
     def lost(rows: DataFrame, reason: str, code: str) -> DataFrame:
         counts = [F.col(name).cast("double") for name in ("total_jobs", "any_data_intensive_jobs")]
-        return rows.select("year", F.lit(reason).alias("reason"), F.col(code).alias("code"), *counts)
+        labels = F.lit(reason).alias("reason"), F.col(code).alias("code")
+        return rows.select("year", *labels, *counts)
 
     unweighted = with_weights(occupations, weights, "left_anti")
     unvalued = allocate(occupations, weights).join(accounts, "sic_code", "left_anti")

@@ -1,9 +1,10 @@
 """Linking vectors whose cosine reaches a threshold, exactly and without emitting all pairs.
 
 The unit sphere is divided into cells around pivots, as in ClusterJoin (Das Sarma, He and
-Chaudhuri, 2014). Two close vectors in different cells both lie near the border between those
-cells, so a vector only has to visit the cells whose border is within reach. Crowded cells are cut
-into tiles of bounded size, and a tile passes on just enough links to connect what it found.
+Chaudhuri, 2014). If two close vectors lie in different cells, one of them is within half their
+angle of the border between those cells. So a vector only has to visit the cells whose border is
+that near. Crowded cells are cut into tiles of bounded size, and a tile passes on just enough links
+to connect what it found: fewer than one per vector.
 """
 
 import math
@@ -18,17 +19,15 @@ from worklens.operators.phrase_batches import as_lists, as_mask
 from worklens.sources.scratch import materialise
 
 TILE_SIZE = 2048
-MAX_PIVOTS = 1024
+
+# Pivots are broadcast, so their number is limited. Fewer make the search slower, never incomplete.
+MAX_PIVOTS = 2048
+_PIVOTS_PER_TILE = 2
 
 # Widens the reach a little, so that rounding error can only add visits.
 _SLACK = 1e-6
 
 
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def similarity_links(points: DataFrame, min_cosine: float, tile_size: int = TILE_SIZE) -> DataFrame:
     """Edges that connect the same nodes as all pairs with a cosine of at least ``min_cosine``.
 
@@ -36,28 +35,9 @@ def similarity_links(points: DataFrame, min_cosine: float, tile_size: int = TILE
     """
     if not 0 < min_cosine <= 1:
         raise ValueError(f"The minimum cosine must be above 0 and at most 1, not {min_cosine}")
-    members = materialise(_cell_members(points, min_cosine, tile_size))
-    sizes = members.groupBy("cell").agg(
-        F.ceil(F.count_if("resident") / tile_size).alias("rows"),
-        F.ceil(F.count("*") / tile_size).alias("columns"),
-    )
-    # There is one row of sizes per pivot.
-    members = members.join(F.broadcast(sizes.where(F.col("rows") > 0)), "cell")
-
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(blocks))
-
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-    # Within a cell, each block of residents meets each block of residents and visitors.
-    names = ("cell", "tile_row", "tile_column", "is_row", "node", "vector")
-    rows = members.where("resident").select(
-        "cell", own("rows"), every("columns"), F.lit(True), "node", "vector"
-    )
-    columns = members.select("cell", every("rows"), own("columns"), F.lit(False), "node", "vector")
 
     def link_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
         coded = tile["node"].combine_chunks().dictionary_encode()
         nodes, codes = coded.dictionary, coded.indices.to_numpy()
         unit = _unit_rows(tile["vector"].combine_chunks())
@@ -67,34 +47,65 @@ def similarity_links(points: DataFrame, min_cosine: float, tile_size: int = TILE
         linked = np.flatnonzero(roots != np.arange(len(nodes)))
         return pa.table({"node": nodes.take(linked), "other": nodes.take(roots[linked])})
 
-    tiles = rows.toDF(*names).unionByName(columns.toDF(*names)).groupBy(*names[:3])
-    return tiles.applyInArrow(
-        lambda tile: link_tile(tile.sort_by("node")), "node string, other string"
+    tiles = _tiles(_cell_members(points, min_cosine, tile_size), tile_size)
+    return tiles.groupBy("cell", "tile_row", "tile_column").applyInArrow(
+        link_tile, "node string, other string"
     )
 
 
-def _cell_members(points: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
-    """Each point as ``resident`` of its nearest pivot's ``cell``, and as a visitor of others.
+def _unit_rows(vectors: pa.Array) -> np.ndarray:
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
-    Of two close points in different cells, the one from the lower-numbered cell does the visiting.
-    """
-    wanted = min(math.ceil(points.count() / tile_size), MAX_PIVOTS)
-    if wanted <= 1:
+
+def _cell_members(points: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
+    """Each point as ``resident`` of its nearest pivot's ``cell``, and as a visitor of others."""
+    count = points.count()
+    if count <= tile_size:
         return points.withColumns({"cell": F.lit(0), "resident": F.lit(True)})
-    sample = points.orderBy(F.xxhash64("node")).limit(wanted).select("vector").toArrow()
-    pivots = _unit_rows(sample["vector"].combine_chunks())
-    distances = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
-    reach = math.sqrt(1 - min_cosine**2) * distances + _SLACK
-
-    @F.arrow_udf("array<int>")
-    def cells_from_home(vectors: pa.Array) -> pa.Array:
-        closeness = _unit_rows(vectors) @ pivots.T
+    wanted = min(_PIVOTS_PER_TILE * count // tile_size, MAX_PIVOTS)
+    chosen = points.orderBy(F.xxhash64("node")).limit(wanted).select("vector").toArrow()
+    pivots = points.sparkSession.sparkContext.broadcast(
+        _unit_rows(chosen["vector"].combine_chunks())
+    )
+    sine_of_half_angle = math.sqrt((1 - min_cosine) / 2)
+
+    @F.arrow_udf("home int, cells array<int>")
+    def cells_in_reach(vectors: pa.Array) -> pa.Array:
+        closeness = _unit_rows(vectors) @ pivots.value.T
         home = closeness.argmax(axis=1)
-        # Divided by the distance between two pivots, this is the distance to their border.
+        gaps = np.sqrt(np.maximum(2 - 2 * pivots.value[home] @ pivots.value.T, 0))
+        # Divided by the gap between two pivots, this is the sine of the angle to their border.
         lead = closeness.max(axis=1, keepdims=True) - closeness
-        within = (lead <= reach[home]) & (np.arange(len(pivots)) >= home[:, None])
-        owners, cells = np.nonzero(within)
-        return as_lists(pa.array(cells, pa.int32()), owners, len(vectors))
+        owners, cells = np.nonzero(lead <= sine_of_half_angle * gaps + _SLACK)
+        offsets = np.searchsorted(owners, np.arange(len(vectors) + 1))
+        columns = pa.array(home, pa.int32()), as_lists(pa.array(cells, pa.int32()), offsets)
+        return pa.StructArray.from_arrays(columns, ["home", "cells"])
+
+    return materialise(
+        points.withColumn("reach", cells_in_reach("vector"))
+        .withColumn("cell", F.explode_outer("reach.cells"))
+        .select(*points.columns, "cell", (F.col("cell") == F.col("reach.home")).alias("resident"))
+    )
+
+
+def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Within a cell, let each block of residents (rows) meet each block of members (columns)."""
+    one_row_per_pivot = members.groupBy("cell").agg(
+        F.ceil(F.count_if("resident") / tile_size).alias("row_blocks"),
+        F.ceil(F.count("*") / tile_size).alias("column_blocks"),
+    )
+    members = members.join(F.broadcast(one_row_per_pivot.where(F.col("row_blocks") > 0)), "cell")
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    def placed(rows: DataFrame, tile_row: Column, tile_column: Column, is_row: bool) -> DataFrame:
+        place = tile_row.alias("tile_row"), tile_column.alias("tile_column")
+        return rows.select("cell", *place, F.lit(is_row).alias("is_row"), "node", "vector")
 
-    visits = points.select("*", F.posexplode_outer(cells_from_home("vector")).alias("stop", "cell"))
-    return visits.withColumn("resident", F.col("stop") == 0).drop("stop")
+    as_rows = placed(members.where("resident"), own("row_blocks"), every("column_blocks"), True)
+    return as_rows.union(placed(members, every("row_blocks"), own("column_blocks"), False))

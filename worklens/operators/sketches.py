@@ -1,7 +1,5 @@
 """Small, mergeable summaries that stand in for a recount of the chunks."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +20,3 @@ def estimate_term_counts(sketches: DataFrame) -> DataFrame:
     """Each term's distinct adverts over all sketched years; an id in two years counts once."""
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return sketches.groupBy("noun_chunk").agg(estimate.alias("approx_count"))
-
-
-def score_percentiles(
-    chunks: DataFrame, percentiles: Sequence[int], rank_error: float = 0.0001
-) -> DataFrame:
-    """Each year's chunk score at the percentiles, to within ``rank_error`` of its true rank."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    scores = F.percentile_approx("sim_data", fractions, int(1 / rank_error))
-    return (
-        chunks.dropna(subset="sim_data")
-        .groupBy(F.year("date").alias("year"))
-        .agg(F.count("*").alias("n_chunks"), scores.alias("sim_data"))
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .select("year", "n_chunks", F.inline(F.arrays_zip("percentile", "sim_data")))
-        .select("year", "percentile", "n_chunks", "sim_data")
-    )

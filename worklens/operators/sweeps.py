@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.functions.numbers import percent, reaches
+from worklens.functions.numbers import percent, reaches, threshold_label
 from worklens.operators.chunks import ADVERT_KEY
 from worklens.operators.classification import count_side_by_side
 from worklens.operators.vocabulary import learn_side_by_side
@@ -15,11 +15,6 @@ from worklens.settings import Anchors, VocabularyRules
 from worklens.sources.scratch import materialise
 
 
-def _threshold_label(min_sim: float) -> str:
-    """A threshold as text with at least two decimals, which makes a safer key than a double."""
-    return max(f"{min_sim:.2f}", str(min_sim), key=len)
-
-
 def sweep_thresholds(
     chunks: DataFrame, min_sims: Sequence[float], min_chunks: Sequence[int]
 ) -> DataFrame:
@@ -34,7 +29,7 @@ def sweep_thresholds(
     )
     cases = [
         F.struct(
-            F.lit(_threshold_label(min_sim)).alias("min_sim"),
+            F.lit(threshold_label(min_sim)).alias("min_sim"),
             F.lit(needed).alias("min_chunks"),
             F.count("*").alias("all_adverts"),
             F.count_if(F.col(name) > 0).alias("signal_adverts"),
@@ -77,7 +72,7 @@ def sweep_vocabularies(
     rows = [
         F.struct(
             F.lit(anchors).alias("anchors"),
-            F.lit(_threshold_label(min_sim)).alias("min_sim"),
+            F.lit(threshold_label(min_sim)).alias("min_sim"),
             F.lit(minimum).alias("min_adverts"),
             F.col("sizes")[name].alias("n_terms"),
             "total_jobs",

@@ -38,11 +38,11 @@ def with_latest_accounts(sectors: DataFrame, yearly_accounts: DataFrame) -> Data
 
     Each year's accounts hold until the sector's next usable ones, so a row finds at most one match.
     """
-    next_year = F.lead("accounts_year").over(Window.partitionBy("sic_code").orderBy("accounts_year"))
+    in_order = Window.partitionBy("sic_code").orderBy("accounts_year")
     periods = (
         yearly_accounts.where((F.col("gva_basic_prices") > 0) & (F.col("comp_emp") > 0))
         .withColumnRenamed("year", "accounts_year")
-        .withColumn("superseded_in", next_year)
+        .withColumn("superseded_in", F.lead("accounts_year").over(in_order))
     )
     year, superseded = F.col("year"), F.col("superseded_in")
     current = (F.col("accounts_year") <= year) & (superseded.isNull() | (year < superseded))
@@ -109,6 +109,7 @@ def value_categories(priced: DataFrame, markups: Markups = Markups()) -> DataFra
 
 
 def capitalised_pay(rates: Rates) -> Column:
+    """The pay for the three categories that counts as investment at these rates."""
     return sum(rate * pay_for(share) for rate, share in zip(rates, CATEGORY_SHARES, strict=True))
 
 
@@ -125,30 +126,47 @@ def value_at_rates(priced: DataFrame, rates: Rates = CENTRAL_RATES) -> DataFrame
     )
 
 
-def economy_totals(
-    valued: DataFrame, scenarios: Mapping[str, Column], otherwise: float | None = None
+def sum_over_sectors(
+    valued: DataFrame, by: Sequence[str], otherwise: float | None = None
 ) -> DataFrame:
-    """Per year and scenario: ``total_investment``, ``total_gva`` and their ``share_of_gva``.
+    """Add up sectors' ``investment`` to ``total_investment``, ``total_gva`` and ``share_of_gva``.
 
-    ``scenarios`` gives each one's investment in a sector. The share is a ratio of sums over the
-    sectors valued in that year, or ``otherwise`` if they have no value added.
+    The share is a ratio of sums over the sectors that were valued, or ``otherwise`` if they have no
+    value added.
     """
-    rows = labelled_rows("scenario", {name: {"investment": each} for name, each in scenarios.items()})
-    return (
-        valued.select("year", "gva_basic_prices", rows)
-        .groupBy("year", "scenario")
-        .agg(
-            F.sum("investment").alias("total_investment"),
-            F.sum("gva_basic_prices").alias("total_gva"),
-        )
-        .withColumn("share_of_gva", percent("total_investment", "total_gva", otherwise))
+    totals = valued.groupBy(*by).agg(
+        F.sum("investment").alias("total_investment"), F.sum("gva_basic_prices").alias("total_gva")
     )
+    return totals.withColumn("share_of_gva", percent("total_investment", "total_gva", otherwise))
+
+
+def economy_totals(
+    valued: DataFrame, scenarios: Mapping[str, Column], otherwise: float | None = None
+) -> DataFrame:
+    """``sum_over_sectors`` per year and ``scenario``, given each one's investment in a sector."""
+    cases = {name: {"investment": investment} for name, investment in scenarios.items()}
+    rows = valued.select("year", "gva_basic_prices", labelled_rows("scenario", cases))
+    return sum_over_sectors(rows, ("year", "scenario"), otherwise)
+
+
+def markup_totals() -> dict[str, Column]:
+    """The scenarios in a row of ``value_at_markups``."""
+    return {"low": F.col("inv_low_tot"), "sector": F.col("total_investment_sector")}
+
+
+def category_totals() -> dict[str, Column]:
+    """The scenarios in a row of ``value_categories``."""
+    return {"low": F.col("total_investment_low"), "sector": F.col("total_investment_sector")}
+
+
+def capitalised_totals(scenarios: Mapping[str, Rates]) -> dict[str, Column]:
+    """The investment of a sector row that has accounts, at each set of rates."""
+    return {name: capitalised_pay(rates) for name, rates in scenarios.items()}
 
 
 def markup_series(valued_categories: DataFrame) -> DataFrame:
     """The ``economy_totals`` of ``value_categories``, for its low and sector markups."""
-    scenarios = {name: F.col(f"total_investment_{name}") for name in ("low", "sector")}
-    return economy_totals(valued_categories, scenarios, otherwise=0)
+    return economy_totals(valued_categories, category_totals(), otherwise=0)
 
 
 def markup_scenarios(
@@ -171,7 +189,7 @@ def capitalisation_series(
     priced: DataFrame, scenarios: Mapping[str, Rates] = CAPITALISATION_SCENARIOS
 ) -> DataFrame:
     """The economy's investment per year and set of rates, with its ``position`` in a report."""
-    totals = economy_totals(priced, {name: capitalised_pay(r) for name, r in scenarios.items()})
+    totals = economy_totals(priced, capitalised_totals(scenarios))
     order = [F.col("year"), F.array_position(F.lit(list(scenarios)), F.col("scenario"))]
     return numbered(totals, order).select(
         "year",
@@ -184,6 +202,7 @@ def capitalisation_series(
 
 
 def require_band_scenarios(scenarios: Mapping[str, Rates]) -> None:
+    """Stop unless there are Low, Central and High rates."""
     missing = [name for name in CAPITALISATION_SCENARIOS if name not in scenarios]
     if missing:
         raise ValueError(f"Capitalisation rates are missing for: {', '.join(missing)}")

@@ -1,49 +1,73 @@
 """Grouping vocabulary terms that mean the same, such as "data model" and "the data model"."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.functions.text import words
+from worklens.operators.classification import YEARLY_ADVERT_KEY, vocabulary_uses
 from worklens.operators.components import connected_components
+from worklens.operators.joins import join_lookup
 from worklens.operators.similarity_links import TILE_SIZE, similarity_links
+from worklens.operators.vocabulary import with_soc4
 from worklens.operators.word_model import WordModel
+from worklens.settings import VocabularyRules
 from worklens.sources.scratch import materialise
 
 
 def group_variants(
     vocabulary: DataFrame,
     model: WordModel,
-    stop_words: DataFrame,
+    stop_words: Sequence[str],
     min_cosine: float = 0.9,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Each term of a stored vocabulary with the ``head_term`` and ``group_size`` of its group.
+    """Each term of a vocabulary with the ``head_term`` and ``group_size`` of its group.
 
     Terms are linked if their vectors, without stop words, have a cosine of at least
     ``min_cosine``, and a group is all that links connect. Its head is its most used term. Terms
     with the very same vector are compared only once, as one node.
     """
     term = F.col("noun_chunk")
-    content_words = vocabulary.select(term, F.explode(words(term)).alias("word")).join(
-        stop_words, "word", "left_anti"
-    )
-    vectors = model.summed_vectors(content_words, "noun_chunk")
-    vectors = materialise(
-        vectors.where(F.exists("vector", lambda number: number != 0)).withColumn(
-            "node", F.sha2(F.to_json("vector"), 256)
-        )
-    )
-    points = materialise(vectors.select("node", "vector").dropDuplicates(["node"]))
+    has_vector = F.exists("vector", lambda number: number != 0)
+    node = F.when(has_vector, F.sha2(F.to_json("vector"), 256))
+    terms = model.with_vectors(vocabulary.select(term, "global_count"), "noun_chunk", stop_words)
+    terms = materialise(terms.withColumn("node", node))
+    points = materialise(terms.select("node", "vector").dropna().dropDuplicates(["node"]))
     roots = connected_components(similarity_links(points, min_cosine, tile_size))
 
-    component = F.coalesce("root", "node", F.concat(F.lit("alone: "), term))
+    # A term without a vector is a node of its own, so that all such terms do not meet under null.
+    terms = terms.withColumn("node", F.coalesce("node", F.concat(F.lit("alone: "), term)))
     members = materialise(
-        vocabulary.join(vectors.select(term, "node"), "noun_chunk", "left")
-        .join(roots, "node", "left")
-        .select(term, "global_count", component.alias("component"))
+        join_lookup(terms, roots, ["node"], "left").select(
+            term, "global_count", F.coalesce("root", "node").alias("component")
+        )
     )
     head = F.min(F.struct(-F.col("global_count"), term))["noun_chunk"]
     groups = members.groupBy("component").agg(
         head.alias("head_term"), F.count("*").alias("group_size")
     )
-    return members.join(materialise(groups), "component").select(term, "head_term", "group_size")
+    grouped = join_lookup(members, materialise(groups), ["component"])
+    return grouped.select(term, "head_term", "group_size")
+
+
+def effect_of_grouping(packed: DataFrame, groups: DataFrame, rules: VocabularyRules) -> DataFrame:
+    """Each year's intensive adverts when every term counts, and when every group counts once."""
+    per_group = (
+        vocabulary_uses(packed, groups.select("noun_chunk", "head_term"), rules.min_sim)
+        .groupBy(*YEARLY_ADVERT_KEY, "head_term")
+        .agg(F.count_distinct("noun_chunk").alias("terms"))
+    )
+    return (
+        with_soc4(packed)
+        .select(*YEARLY_ADVERT_KEY)
+        .unionByName(per_group, allowMissingColumns=True)
+        .groupBy(*YEARLY_ADVERT_KEY)
+        .agg(F.sum("terms").alias("terms"), F.count("head_term").alias("groups"))
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("total_jobs"),
+            F.count_if(F.col("terms") >= rules.min_terms).alias("intensive_by_terms"),
+            F.count_if(F.col("groups") >= rules.min_terms).alias("intensive_by_groups"),
+        )
+    )

@@ -76,10 +76,12 @@ class Contrast:
 
     @property
     def share_group(self) -> Column:
+        """The share of the group's adverts that use the term; null for an empty group."""
         return F.try_divide(self.in_group, self.group_size)
 
     @property
     def relative_frequency(self) -> Column:
+        """How many times as common the term is in the group as overall."""
         return F.try_divide(self.share_group, F.try_divide(self.overall, self.everyone))
 
     def meets(self, rules: VocabularyRules) -> Column:

@@ -18,6 +18,7 @@ from worklens.functions.text import words
 from worklens.operators.joins import broadcast_limit, join_lookup
 from worklens.operators.phrase_batches import as_lists, cosines, split_words
 from worklens.sources.schema import require_columns
+from worklens.sources.scratch import with_row_ids
 
 
 def dot(left: Column, right: Column) -> Column:
@@ -69,18 +70,21 @@ class WordModel:
             vector += components[:, columns].sum(axis=1, dtype=float)
         return vectors
 
-    def summed_vectors(self, occurrences: DataFrame, key: str) -> DataFrame:
-        """Each key's ``vector``, from one row per ``word`` of it; no row if no word is known."""
+    def with_vectors(
+        self, texts: DataFrame, column: str, stop_words: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add the ``vector`` of the text in ``column``, by a join; null if no word is known."""
+        # Words travel with an id, since a copy of its text for each would grow with its square.
+        rows = with_row_ids(texts, "text_id")
+        occurrences = rows.select("text_id", F.explode(words(F.col(column))).alias("word"))
+        content = occurrences.where(~F.col("word").isin(list(stop_words)))
         sums = ", ".join(f"sum(double(vector[{index}]))" for index in range(self.dimensions))
-        vector = F.expr(f"array({sums})").cast("array<double>")
-        known = join_lookup(occurrences, self.vectors, ["word"])
-        return known.groupBy(key).agg(vector.alias("vector"))
+        vector = F.expr(f"array({sums})").cast("array<double>").alias("vector")
+        summed = join_lookup(content, self.vectors, ["word"]).groupBy("text_id").agg(vector)
+        return rows.join(summed, "text_id", "left").drop("text_id")
 
     def with_cosines(self, texts: DataFrame, column: str, targets: Sequence[str]) -> DataFrame:
-        """Add ``cosines``: one per target, null where either vector is missing or zero.
-
-        ``column`` must hold each text only once.
-        """
+        """Add ``cosines``: one per target, null where either vector is missing or zero."""
         target_vectors = self.target_vectors(targets)
         if not self.fits_in_tasks:
             return self._cosines_by_join(texts, column, target_vectors)
@@ -95,14 +99,13 @@ class WordModel:
         return texts.withColumn("cosines", cosines_to_targets(column))
 
     def _cosines_by_join(self, texts: DataFrame, column: str, targets: np.ndarray) -> DataFrame:
-        occurrences = texts.select(column, F.explode(words(F.col(column))).alias("word"))
-        vector = F.col("vector")
-        summed = self.summed_vectors(occurrences, column)
-        summed = summed.withColumn("length", F.sqrt(dot(vector, vector)))
+        vector, length = F.col("vector"), F.col("vector_length")
         scores = [
-            F.try_divide(dot(vector, F.lit(target)), summed.length * float(np.linalg.norm(target)))
+            F.try_divide(dot(vector, F.lit(target)), length * float(np.linalg.norm(target)))
             for target in targets
         ]
-        return texts.join(summed, column, "left").select(
-            *texts.columns, F.array(*scores).cast("array<double>").alias("cosines")
+        return (
+            self.with_vectors(texts, column)
+            .withColumn("vector_length", F.sqrt(dot(vector, vector)))
+            .select(*texts.columns, F.array(*scores).cast("array<double>").alias("cosines"))
         )

@@ -5,21 +5,25 @@ It needs no census and stores no chunk table, which makes it the cheapest job an
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from worklens.operators.chunks import sampled_chunks
 from worklens.operators.classification import flag_by_threshold, summarise
-from worklens.operators.extraction import Extractor
 from worklens.operators.features import TOP_CHUNKS, text_features
 from worklens.operators.sectors import merge_sections, summarise_sections, with_section
 from worklens.operators.valuation import (
     capitalisation_band,
     capitalisation_series,
+    capitalised_totals,
     require_band_scenarios,
     value_at_rates,
     with_accounts,
 )
-from worklens.plans.run import Inputs, JobResult, Run, RunOptions
+from worklens.plans.options import Inputs, JobResult, RunOptions
+from worklens.plans.review import publish_charts
+from worklens.plans.run import Run
 from worklens.settings import (
     ANY_SIGNAL_RULES,
     BENCHMARK_YEAR,
@@ -27,18 +31,27 @@ from worklens.settings import (
     Rates,
     ThresholdRules,
 )
+from worklens.sources.stages import YearlyStage
 
 
 @dataclass(frozen=True)
 class CapitalisedMethod:
-    """The rules and rates of the job. ``compact`` features keep digits and have no null means."""
+    """The rules and rates of the job.
+
+    ``compact`` features keep digits and have no null means. With a ``debug_fraction``, all chunks
+    of that share of the adverts are stored as well, for checking the extraction by eye.
+    """
 
     rules: ThresholdRules = field(default_factory=lambda: ANY_SIGNAL_RULES)
     compact: bool = False
     top_chunks: int = TOP_CHUNKS
+    debug_fraction: float = 0.0
     benchmark_year: int = BENCHMARK_YEAR
     scenarios: Mapping[str, Rates] = field(default_factory=lambda: CAPITALISATION_SCENARIOS)
 
+    def __post_init__(self) -> None:
+        require_band_scenarios(self.scenarios)
+
 
 CAPITALISED = CapitalisedMethod()
 COMPACT = CapitalisedMethod(compact=True)
@@ -75,18 +88,38 @@ def run_band_job(
     return run.finish(run.publish("band", band))
 
 
+def _extract(run: Run, method: CapitalisedMethod) -> YearlyStage:
+    if method.debug_fraction:
+        sample = partial(sampled_chunks, fraction=method.debug_fraction, seed=run.options.seed)
+        run.text_stage("debug_chunks", sample, compact=method.compact, settings=sample.keywords)
+    features = partial(
+        text_features,
+        min_sim=method.rules.min_sim,
+        top=method.top_chunks,
+        empty_mean=0.0 if method.compact else None,
+    )
+    return run.text_stage("features", features, compact=method.compact, settings=features.keywords)
+
+
 def _priced_sectors(run: Run, method: CapitalisedMethod) -> DataFrame:
     """Bring the yearly stages up to date, and return the industry groups with their accounts."""
-    require_band_scenarios(method.scenarios)
-    rules, top = method.rules, method.top_chunks
+    accounts = run.accounts(method.benchmark_year)
 
-    def extract(adverts: DataFrame, extractor: Extractor) -> DataFrame:
-        return text_features(adverts, extractor, rules.min_sim, top, 0.0 if method.compact else None)
+    def categorise(features: DataFrame) -> DataFrame:
+        # The two lists are most of a row's bytes, and are not stored a second and third time.
+        return flag_by_threshold(features.drop("top_chunks", "top_sims"), method.rules)
 
-    features = run.text_stage("features", extract, (), method.compact, (rules.min_sim, top))
-    categories = run.stage("categories", features, lambda rows: flag_by_threshold(rows, rules), rules)
-    run.stage("occupations", categories, summarise)
+    categories = run.stage("categories", _extract(run, method), categorise, method.rules)
+    occupations = run.stage("occupations", categories, summarise)
     sectioned = run.stage("categories_with_sections", categories, with_section)
     sections = run.stage("sections", sectioned, summarise_sections)
-    groups = merge_sections(sections.read(run.years))
-    return with_accounts(groups, run.accounts(method.benchmark_year))
+    priced = with_accounts(merge_sections(sections.read(run.years)), accounts)
+    if run.options.charts:
+        publish_charts(
+            run,
+            occupations.read(run.years),
+            value_at_rates(priced, method.scenarios["Central"]),
+            capitalised_totals(method.scenarios),
+            "data_investment_share_of_gva",
+        )
+    return priced

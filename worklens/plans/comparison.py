@@ -15,7 +15,7 @@ from worklens.operators.classification import (
     summarise,
 )
 from worklens.operators.extraction import Extractor
-from worklens.operators.reshaping import labelled_rows
+from worklens.operators.reshaping import labelled_rows, stacked
 from worklens.operators.sectors import (
     allocate,
     merge_sections,
@@ -24,7 +24,7 @@ from worklens.operators.sectors import (
     with_section,
 )
 from worklens.operators.valuation import (
-    economy_totals,
+    sum_over_sectors,
     value_at_markups,
     value_at_rates,
     with_accounts,
@@ -32,12 +32,10 @@ from worklens.operators.valuation import (
 from worklens.operators.vocabulary import learn_side_by_side, with_gold_score
 from worklens.operators.word_model import WordModel
 from worklens.plans.capitalised import CAPITALISED
-from worklens.plans.dictionary import BROAD, POLISHED, STRICT, DictionaryMethod
+from worklens.plans.dictionary import DICTIONARY_METHODS, DictionaryMethod
 from worklens.plans.threshold import CENSUS, MIXED, ThresholdMethod
 from worklens.sources.scratch import materialise
-from worklens.sources.years import union_all
 
-DICTIONARY_METHODS = {"polished": POLISHED, "strict": STRICT, "broad": BROAD}
 THRESHOLD_METHODS = {"census": CENSUS, "threshold": MIXED}
 
 _BY_METHOD = ("method", "year", "soc4")
@@ -62,22 +60,30 @@ def compare_all_methods(
         by_vocabulary.unionByName(_threshold_summaries(packed, THRESHOLD_METHODS))
     )
 
-    series = []
+    weights = materialise(occupation_weights(census_cells))
+    strict_weights = occupation_weights(census_cells, strict=True)
+    accounts = materialise(accounts)
+
+    valued = {}
     for name, method in by_census.items():
-        weights = occupation_weights(census_cells, strict=method is CENSUS)
-        sectors = allocate(occupations.where(F.col("method") == name), weights)
-        priced = with_accounts(sectors, accounts)
-        valued = value_at_markups(priced, method.pricing.markups, method.pricing.basis)
-        series.append(economy_totals(valued, {name: F.col("total_investment_sector")}))
+        summary = occupations.where(F.col("method") == name)
+        sectors = allocate(summary, strict_weights if method is CENSUS else weights)
+        priced, pricing = with_accounts(sectors, accounts), method.pricing
+        values = value_at_markups(priced, pricing.markups, pricing.basis)
+        valued[name] = _investment(values, "total_investment_sector")
 
     sections = summarise_sections(with_section(flag_by_threshold(packed, CAPITALISED.rules)))
-    valued = value_at_rates(with_accounts(merge_sections(sections), accounts))
-    series.append(economy_totals(valued, {"capitalised": F.col("total_data_investment")}))
-    return union_all(series).withColumnRenamed("scenario", "method")
+    values = value_at_rates(with_accounts(merge_sections(sections), accounts))
+    valued["capitalised"] = _investment(values, "total_data_investment")
+    return sum_over_sectors(stacked("method", valued), ("method", "year"))
+
+
+def _investment(valued: DataFrame, column: str) -> DataFrame:
+    return valued.select("year", "gva_basic_prices", F.col(column).alias("investment"))
 
 
 def _shared_chunks(adverts: DataFrame, extractor: Extractor, min_sim: float) -> DataFrame:
-    """Stored packed chunks from ``min_sim`` up, with the count that the capitalised method needs."""
+    """Stored packed chunks from ``min_sim`` up, with a count for the capitalised method."""
     keep = [*ADVERT_KEY, "year"]
     entries = F.arrays_zip("noun_chunks", "sim_scores")
     return materialise(

@@ -10,39 +10,59 @@ from worklens.operators.chunks import packed_chunks
 from worklens.operators.classification import flag_at_minimums, summarise
 from worklens.operators.quality import coverage
 from worklens.operators.sectors import allocate
-from worklens.operators.valuation import TOTAL_SHARE, value_at_markups, with_accounts
+from worklens.operators.valuation import (
+    TOTAL_SHARE,
+    markup_totals,
+    value_at_markups,
+    with_accounts,
+)
 from worklens.operators.vocabulary import count_by_anchor, polish_terms, select_vocabulary
-from worklens.plans.run import Inputs, JobResult, Pricing, Run, RunOptions, write_audit
-from worklens.settings import BROAD_ANCHORS, MIN_GOLD_SCORE, VocabularyRules
+from worklens.operators.word_model import WordModel
+from worklens.plans.options import Inputs, JobResult, Pricing, RunOptions
+from worklens.plans.review import publish_charts, write_audit
+from worklens.plans.run import Run
+from worklens.settings import BROAD_ANCHORS, GOLD_TERMS, MIN_GOLD_SCORE, VocabularyRules
 from worklens.sources.files import join
 from worklens.sources.stages import YearlyStage
+from worklens.sources.tables import read_table
 
 PACKED_STAGE = "packed_chunks"
 
+_BY = ("min_adverts", "year")
+
 
 @dataclass(frozen=True)
 class DictionaryMethod:
-    """A way to learn and price a vocabulary. ``min_gold`` is None to leave it unpolished.
+    """A way to learn and price a vocabulary.
 
-    ``other_minimums`` are further values of ``rules.min_adverts`` to give results for; they come
-    from the same passes over the chunks.
+    The polish keeps terms whose cosine with one of ``gold_terms`` is at least ``min_gold``, and is
+    left out if that is None. ``other_minimums`` are further values of ``rules.min_adverts`` to give
+    results for; they come from the same passes over the chunks.
     """
 
     rules: VocabularyRules = field(default_factory=VocabularyRules)
     min_gold: float | None = None
+    gold_terms: Sequence[str] = GOLD_TERMS
     pricing: Pricing = field(default_factory=Pricing)
-    other_minimums: tuple[int, ...] = ()
+    other_minimums: Sequence[int] = ()
+
+    @property
+    def minimums(self) -> list[int]:
+        """All minimum counts to give results for, lowest first."""
+        return sorted({self.rules.min_adverts, *self.other_minimums})
 
 
 POLISHED = DictionaryMethod(min_gold=MIN_GOLD_SCORE, pricing=Pricing(TOTAL_SHARE, unit="units"))
 STRICT = DictionaryMethod(pricing=Pricing(unit="units"))
 BROAD = DictionaryMethod(VocabularyRules(BROAD_ANCHORS, min_sim=0.50, min_adverts=5))
 
+DICTIONARY_METHODS = {"polished": POLISHED, "strict": STRICT, "broad": BROAD}
+
 
 def run_packed_extraction(
     spark: SparkSession, inputs: Inputs, output: str, options: RunOptions = RunOptions()
 ) -> JobResult:
-    """Only the costly first step of the job: store the packed chunks of the years that lack them."""
+    """Only the job's costly first step: store the packed chunks of the years that lack them."""
     run = Run(spark, inputs, output, options)
     return run.finish(_extract(run).read(run.years))
 
@@ -57,33 +77,27 @@ def run_dictionary_job(
     """From advert text to a valuation per ``min_adverts``, year and industry group.
 
     Extraction is skipped for years that are stored. Everything after it is redone, because the
-    vocabulary is learned from all the run's years together.
+    vocabulary is learned from all the run's years together: adding a year can revise the others,
+    unless ``inputs.vocabulary`` holds the terms fixed.
     """
-    run = Run(spark, inputs, output, options)
-    minimums = sorted({method.rules.min_adverts, *method.other_minimums})
-    rules, pricing = replace(method.rules, min_adverts=minimums[0]), method.pricing
-    by = ("min_adverts", "year")
+    run, pricing = Run(spark, inputs, output, options), method.pricing
+    # The small inputs come first, so that a fault in one does not show only after the extraction.
+    accounts = run.accounts(pricing.benchmark_year, pricing.unit)
+    weights = run.weights()
 
     packed = run.stored_chunks(_extract(run))
-    counts = count_by_anchor(packed, rules)
-    run.report("coverage", coverage(packed, counts.totals))
-
-    vocabulary = run.publish("vocabulary", select_vocabulary(counts, rules))
-    run.report("vocabulary size", _sizes(vocabulary, minimums))
-    if method.min_gold is not None:
-        polished = polish_terms(vocabulary, run.word_model("polish_vectors"), method.min_gold)
-        vocabulary = run.publish("polished_vocabulary", polished)
-        run.report("vocabulary size after the polish", _sizes(vocabulary, minimums))
-
-    flagged = flag_at_minimums(packed, vocabulary, rules, minimums)
-    occupations = run.publish("occupations", summarise(flagged, (*by, "soc4")))
-    weights = run.weights()
-    sectors = run.publish("sectors", allocate(occupations, weights, by))
+    if inputs.vocabulary is None:
+        vocabulary = _learn(run, packed, method)
+    else:
+        vocabulary = read_table(spark, inputs.vocabulary)
+    flagged = flag_at_minimums(packed, vocabulary, method.rules, method.minimums)
+    occupations = run.publish("occupations", summarise(flagged, (*_BY, "soc4")))
+    sectors = run.publish("sectors", allocate(occupations, weights, _BY))
     if sectors.isEmpty():
         raise ValueError("No year has sector rows: none of the adverts' occupations has weights")
+    valued = value_at_markups(with_accounts(sectors, accounts), pricing.markups, pricing.basis, _BY)
+    valuation = run.publish("valuation", valued)
 
-    priced = with_accounts(sectors, run.accounts(pricing.benchmark_year, pricing.unit))
-    valuation = run.publish("valuation", value_at_markups(priced, pricing.markups, pricing.basis, by))
     write_audit(
         join(run.output, "audit"),
         vocabulary=vocabulary,
@@ -91,8 +105,19 @@ def run_dictionary_job(
         occupations=occupations,
         sectors=sectors,
         valuation=valuation,
-        by=by,
+        by=_BY,
+        year=options.audit_year,
     )
+    if options.charts:
+        minimum = method.rules.min_adverts
+        publish_charts(
+            run,
+            occupations.where(F.col("min_adverts") == minimum),
+            valuation.where(F.col("min_adverts") == minimum),
+            markup_totals(),
+            "inv_share_gva_sector",
+            vocabulary.where(F.col("global_count") >= minimum),
+        )
     return run.finish(valuation)
 
 
@@ -100,6 +125,22 @@ def _extract(run: Run) -> YearlyStage:
     return run.text_stage(PACKED_STAGE, packed_chunks, below_year=["month"])
 
 
-def _sizes(vocabulary: DataFrame, minimums: Sequence[int]) -> DataFrame:
-    common = {f"terms_in_{n}_adverts": F.col("global_count") >= n for n in minimums}
-    return vocabulary.agg(*(F.count_if(condition).alias(name) for name, condition in common.items()))
+def _learn(run: Run, packed: DataFrame, method: DictionaryMethod) -> DataFrame:
+    """Publish the vocabulary at the lowest minimum count, which holds those at the higher ones."""
+    rules = replace(method.rules, min_adverts=method.minimums[0])
+    sizes = [
+        F.count_if(F.col("global_count") >= minimum).alias(f"terms_in_{minimum}_adverts")
+        for minimum in method.minimums
+    ]
+    counts = count_by_anchor(packed, rules)
+    run.report("coverage", coverage(packed, counts.totals))
+    vocabulary = run.publish("vocabulary", select_vocabulary(counts, rules))
+    run.report("vocabulary size", vocabulary.agg(*sizes))
+    if method.min_gold is None:
+        return vocabulary
+
+    model = WordModel(read_table(run.spark, run.inputs.path("polish_vectors")))
+    polished = polish_terms(vocabulary, model, method.min_gold, method.gold_terms)
+    polished = run.publish("polished_vocabulary", polished)
+    run.report("vocabulary size after the polish", polished.agg(*sizes))
+    return polished

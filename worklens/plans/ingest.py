@@ -52,5 +52,6 @@ def apply_load(load: DataFrame, name: str, output: str) -> DataFrame:
     table = VersionedTable(spark, join(output, "current"))
     merged = merge_load(table.read(), load) if table.latest() else current_rows(load)
     current = table.publish(merged, notes={"load": name})
-    report(f"load {name}", {"current_adverts": current.rows, "set_aside": without_id.rows})
+    counts = {"current_adverts": current.rows_written, "set_aside": without_id.rows_written}
+    report(f"load {name}", counts)
     return table.read()

@@ -1,7 +1,6 @@
-"""What all jobs share: their inputs, their options, and a run's folder of stages and reports."""
+"""What all jobs share: reading their inputs, and a folder of stages, results and reports."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +9,10 @@ from pyspark.sql import functions as F
 from worklens import reporting
 from worklens.operators.extraction import Extractor, PhraseExtractor, stop_word_list
 from worklens.operators.language_model import LanguageModelExtractor, spacy_model
-from worklens.operators.league_tables import AuditedTable, audit_rows
-from worklens.operators.ranking import highest_first
 from worklens.operators.sampling import sample_rows, sample_strata
 from worklens.operators.sectors import occupation_weights
-from worklens.operators.valuation import CATEGORY_SUM
 from worklens.operators.word_model import WordModel
-from worklens.settings import AUDIT_YEAR, BENCHMARK_YEAR, SEED, TARGET_WORD, Markups
+from worklens.plans.options import Inputs, JobResult, RunOptions
 from worklens.sources.accounts import read_accounts
 from worklens.sources.advert_csv import read_advert_csv
 from worklens.sources.adverts import ROW_KEY, dated_in, read_adverts, rows_per_year
@@ -25,97 +21,41 @@ from worklens.sources.files import Files, join, require_inside
 from worklens.sources.layout import for_extraction
 from worklens.sources.schema import ADVERT_SCHEMA
 from worklens.sources.stages import YearlyStage
-from worklens.sources.tables import read_table, table_path
-from worklens.sources.versions import dated_name, published, utc_now
-from worklens.sources.years import YearSelection, resolve_years, year_folders
+from worklens.sources.tables import read_table
+from worklens.sources.versions import dated_name, published
+from worklens.sources.years import resolve_years, year_folders
 
-TABLES = ("adverts", "stop_words", "word_vectors", "polish_vectors", "census", "supply_use")
 
-
-@dataclass(frozen=True)
-class Inputs:
-    """Where a job's tables are. A job asks only for those it needs.
-
-    ``adverts`` is a Parquet table or, with ``advert_format="csv"``, a folder of yearly CSV
-    folders. The census and the supply and use table are CSV if their paths end in ``.csv``.
-    ``language_model`` names a spaCy pipeline to use instead of stop words and word vectors.
-    """
-
-    adverts: str | None = None
-    stop_words: str | None = None
-    word_vectors: str | None = None
-    polish_vectors: str | None = None
-    census: str | None = None
-    supply_use: str | None = None
-    advert_format: str = "parquet"
-    census_label_column: str | None = None
-    language_model: str | None = None
-
-    @classmethod
-    def in_folder(cls, folder: str, **others: str) -> "Inputs":
-        """The tables of a folder that holds them as ``adverts.parquet`` and so on."""
-        return cls(**{name: table_path(folder, name) for name in TABLES} | others)
-
-    def path(self, table: str) -> str:
-        if getattr(self, table) is None:
-            raise ValueError(f"This job needs the input {table}")
-        return str(getattr(self, table))
-
-
-@dataclass(frozen=True)
-class RunOptions:
-    """Which adverts a run covers, and how it treats what earlier runs stored.
-
-    ``stratified`` samples by occupation. ``force`` redoes stored years. ``root``, if given, is a
-    folder that the output must lie in. ``years_per_write`` makes the extraction finish that many
-    years at a time, so an interruption loses less at the price of more scans.
-    """
-
-    years: YearSelection = "ALL"
-    sample_fraction: float = 1.0
-    stratified: bool = False
-    seed: int = SEED
-    target: str = TARGET_WORD
-    force: bool = False
-    root: str | None = None
-    years_per_write: int | None = None
-
-
-@dataclass(frozen=True)
-class Pricing:
-    """How sector shares become money; see ``worklens.operators.valuation``."""
-
-    basis: str = CATEGORY_SUM
-    unit: str = "millions"
-    benchmark_year: int = BENCHMARK_YEAR
-    markups: Markups = field(default_factory=Markups)
-
-
-@dataclass(frozen=True)
-class JobResult:
-    """A job's main ``table`` as stored, and the figures it reported by title."""
-
-    table: DataFrame
-    reports: Mapping[str, Any]
+def load_extractor(
+    spark: SparkSession, inputs: Inputs, target: str, compact: bool = False
+) -> Extractor:
+    """The language model that the inputs name, or else phrase splitting with their word model."""
+    if inputs.language_model:
+        return LanguageModelExtractor(spacy_model(inputs.language_model, target), compact)
+    stop_words = stop_word_list(read_table(spark, inputs.path("stop_words")))
+    model = WordModel(read_table(spark, inputs.path("word_vectors")))
+    return PhraseExtractor(stop_words, model, target, compact)
 
 
 class Run:
-    """One run of a job into an output folder."""
+    """One run of a job into an output folder. Bad years and paths are refused before any work."""
 
     def __init__(self, spark: SparkSession, inputs: Inputs, output: str, options: RunOptions):
-        if inputs.advert_format not in ("parquet", "csv"):
-            raise ValueError(f"Adverts come as parquet or csv, not {inputs.advert_format!r}")
         if options.root is not None:
             require_inside(spark, output, options.root)
-        self.spark, self.inputs, self.output, self.options = spark, inputs, str(output), options
-        self.years = resolve_years(options.years)
+        self.spark = spark
+        self.inputs = inputs
+        self.output = str(output)
+        self.options = options
+        self.years = resolve_years(options.years, options.available_years)
         self.reports: dict[str, Any] = {}
 
-    def report(self, title: str, figures: Any) -> Any:
+    def report(self, title: str, figures: Any) -> None:
+        """Log figures and keep them for the run's report."""
         self.reports[title] = reporting.report(title, figures)
-        return self.reports[title]
 
     def publish(self, name: str, frame: DataFrame) -> DataFrame:
+        """Publish a result in the run's folder and return the stored rows."""
         return published(frame, join(self.output, name))
 
     def finish(self, table: DataFrame) -> JobResult:
@@ -128,17 +68,23 @@ class Run:
         self,
         name: str,
         extract: Callable[[DataFrame, Extractor], DataFrame],
+        *,
         below_year: Sequence[str] = (),
         compact: bool = False,
         settings: object = None,
     ) -> YearlyStage:
-        """The stage that reads advert text. If all years are stored, no input is even opened."""
+        """A stage that reads advert text. If all years are stored, no input is even opened."""
         inputs, options = self.inputs, self.options
+
+        def build(years: Sequence[int]) -> DataFrame:
+            adverts = for_extraction(self._adverts(years), below_year, options.extraction_tasks)
+            return extract(adverts, load_extractor(self.spark, inputs, options.target, compact))
+
         sources = (inputs.adverts, inputs.stop_words, inputs.word_vectors, inputs.language_model)
         sampling = (float(options.sample_fraction), options.stratified, options.seed)
         stage = YearlyStage(self.spark, join(self.output, name), below_year)
         actions = stage.refresh(
-            lambda years: extract(for_extraction(self._adverts(years), below_year), self._extractor(compact)),
+            build,
             self.years,
             force=options.force,
             settings=(*map(str, sources), *sampling, options.target, compact, settings),
@@ -175,22 +121,14 @@ class Run:
         return stage.read(self.years)
 
     def weights(self, strict: bool = False) -> DataFrame:
+        """The census weights, published."""
         cells = read_census(self.spark, self.inputs.path("census"), self.inputs.census_label_column)
         return self.publish("weights", occupation_weights(cells, strict))
 
     def accounts(self, year: int, unit: str = "millions") -> DataFrame:
+        """The national accounts of one year."""
         return read_accounts(self.spark, self.inputs.path("supply_use"), year, unit)
 
-    def word_model(self, table: str) -> WordModel:
-        return WordModel(read_table(self.spark, self.inputs.path(table)))
-
-    def _extractor(self, compact: bool) -> Extractor:
-        target = self.options.target
-        if self.inputs.language_model:
-            return LanguageModelExtractor(spacy_model(self.inputs.language_model, target), compact)
-        stop_words = stop_word_list(read_table(self.spark, self.inputs.path("stop_words")))
-        return PhraseExtractor(stop_words, self.word_model("word_vectors"), target, compact)
-
     def _adverts(self, years: Sequence[int]) -> DataFrame:
         if self.inputs.advert_format == "csv":
             adverts = self._csv_adverts(years)
@@ -215,26 +153,3 @@ class Run:
         rejected.replace(files.rejected_files.withColumnRenamed("folder_year", "year"), delivered)
         self.report("rejected files", rejected.read(self.years))
         return files.well_filed()
-
-
-def write_audit(
-    path: str,
-    *,
-    vocabulary: DataFrame | None,
-    weights: DataFrame,
-    occupations: DataFrame,
-    sectors: DataFrame,
-    valuation: DataFrame,
-    by: Sequence[str] = ("year",),
-    year: int = AUDIT_YEAR,
-) -> DataFrame:
-    """Publish the first rows of each result, the summaries for one year, with ``audited_at``."""
-    in_year = F.col("year") == year
-    tables = {
-        "vocabulary": AuditedTable(vocabulary, ["noun_chunk"], [highest_first("relative_share")]),
-        "weights": AuditedTable(weights, ["soc4", "sic_code"]),
-        "occupations": AuditedTable(occupations.where(in_year), [*by, "soc4"]),
-        "sectors": AuditedTable(sectors.where(in_year), [*by, "sic_code"]),
-        "valuation": AuditedTable(valuation, [*by, "sic_code"]),
-    }
-    return published(audit_rows(tables).withColumn("audited_at", F.lit(utc_now())), path)

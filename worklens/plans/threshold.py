@@ -5,21 +5,26 @@ shares higher than those of the other methods.
 """
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from worklens.operators.chunks import long_chunks
 from worklens.operators.classification import COUNTS, SHARES, flag_by_threshold, summarise
-from worklens.operators.features import chunk_counts
-from worklens.operators.sectors import allocate, require_whole_weights, unvalued_sectors
+from worklens.operators.features import chunk_counts, chunk_features
+from worklens.operators.sectors import allocate, checked_fingerprint, unvalued_sectors
 from worklens.operators.valuation import (
+    category_totals,
     markup_scenarios,
     markup_series,
+    markup_totals,
     value_at_markups,
     value_categories,
     with_accounts,
 )
-from worklens.plans.run import Inputs, JobResult, Pricing, Run, RunOptions, write_audit
+from worklens.plans.options import Inputs, JobResult, Pricing, RunOptions
+from worklens.plans.review import publish_charts, write_audit
+from worklens.plans.run import Run
 from worklens.settings import ThresholdRules
 from worklens.sources.files import join
 from worklens.sources.schema import require_columns
@@ -30,10 +35,15 @@ CHUNK_STAGE = "chunks"
 
 @dataclass(frozen=True)
 class ThresholdMethod:
-    """A way to classify adverts by their chunk scores, and to price the result."""
+    """A way to classify adverts by their chunk scores, and to price the result.
+
+    With ``list_chunks`` the stored features also list each advert's data-like chunks. No figure
+    needs them, and an id that a great many rows share would make one very long row.
+    """
 
     rules: ThresholdRules = field(default_factory=ThresholdRules)
     pricing: Pricing = field(default_factory=Pricing)
+    list_chunks: bool = False
 
 
 CENSUS = ThresholdMethod()
@@ -52,25 +62,27 @@ def run_census_job(
     Every stage is stored by year. A rerun redoes only the years and stages that are missing, or
     whose settings or input stage have changed.
     """
-    run = Run(spark, inputs, output, options)
-    rules, pricing = method.rules, method.pricing
+    run, rules, pricing = Run(spark, inputs, output, options), method.rules, method.pricing
+    accounts = run.accounts(pricing.benchmark_year, pricing.unit)
     weights = run.weights(strict=True)
-    require_whole_weights(weights)
-
-    stage = _extract(run)
-    stage = run.stage("features", stage, lambda rows: chunk_counts(rows, rules.min_sim), rules.min_sim)
-    stage = run.stage("categories", stage, lambda rows: flag_by_threshold(rows, rules), rules)
-    stage = run.stage("occupations", stage, summarise)
-    stage = run.stage("sectors", stage, lambda rows: allocate(rows, weights), inputs.path("census"))
-    sectors = stage.read(run.years)
+    weights_used = checked_fingerprint(weights)
+
+    reduce = partial(chunk_features if method.list_chunks else chunk_counts, min_sim=rules.min_sim)
+    features = run.stage("features", _extract(run), reduce, (rules.min_sim, method.list_chunks))
+    categories = run.stage("categories", features, partial(flag_by_threshold, rules=rules), rules)
+    occupations = run.stage("occupations", categories, summarise)
+    allocated = run.stage("sectors", occupations, partial(allocate, weights=weights), weights_used)
+    sectors = allocated.read(run.years)
     require_columns(sectors, ("year", "sic_code", *COUNTS, *SHARES), "the sector summary")
 
-    accounts = run.accounts(pricing.benchmark_year, pricing.unit)
     run.report("sectors without accounts", unvalued_sectors(sectors, accounts))
     priced = with_accounts(sectors, accounts)
     valuation = run.publish("valuation", value_categories(priced, pricing.markups))
     run.report("economy totals", markup_series(valuation))
-    run.publish("sensitivity", markup_scenarios(valuation, pricing.markups))
+    if options.charts:
+        summary = occupations.read(run.years)
+        publish_charts(run, summary, valuation, category_totals(), "investment_share_gva_sector")
+        run.publish("charts/sensitivity", markup_scenarios(valuation, pricing.markups))
     return run.finish(valuation)
 
 
@@ -93,16 +105,17 @@ def run_valuation_phase(
 
     It reads no advert text, so it can be run again and again with other thresholds.
     """
-    run = Run(spark, inputs, output, options)
-    rules, pricing = method.rules, method.pricing
+    run, rules, pricing = Run(spark, inputs, output, options), method.rules, method.pricing
     chunks = run.stored_chunks(YearlyStage(spark, join(run.output, CHUNK_STAGE)))
+    accounts = run.accounts(pricing.benchmark_year, pricing.unit)
+    weights = run.weights()
 
     flagged = flag_by_threshold(chunk_counts(chunks, rules.min_sim), rules)
-    occupations = run.publish("occupations_by_threshold", summarise(flagged))
-    weights = run.weights()
-    sectors = run.publish("sectors_by_threshold", allocate(occupations, weights))
-    priced = with_accounts(sectors, run.accounts(pricing.benchmark_year, pricing.unit))
+    occupations = run.publish("occupations", summarise(flagged))
+    sectors = run.publish("sectors", allocate(occupations, weights))
+    priced = with_accounts(sectors, accounts)
     valuation = run.publish("valuation", value_at_markups(priced, pricing.markups, pricing.basis))
+
     write_audit(
         join(run.output, "audit"),
         vocabulary=None,
@@ -110,7 +123,10 @@ def run_valuation_phase(
         occupations=occupations,
         sectors=sectors,
         valuation=valuation,
+        year=options.audit_year,
     )
+    if options.charts:
+        publish_charts(run, occupations, valuation, markup_totals(), "inv_share_gva_sector")
     return run.finish(valuation)
 
 

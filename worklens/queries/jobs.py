@@ -8,12 +8,15 @@ from worklens.operators.word_model import WordModel
 from worklens.plans.capitalised import run_capitalised_job
 from worklens.plans.comparison import compare_all_methods
 from worklens.plans.dictionary import BROAD, POLISHED, STRICT, run_dictionary_job
-from worklens.plans.run import Inputs
+from worklens.plans.options import Inputs
 from worklens.plans.threshold import run_census_job, run_extraction_phase, run_valuation_phase
 from worklens.queries.tables import Tables
+from worklens.session import fresh_session
 from worklens.settings import SMALL_INPUT_RULES
 from worklens.sources.census import census_cells
-from worklens.sources.scratch import materialise, new_folder
+from worklens.sources.files import join
+from worklens.sources.scratch import new_folder
+from worklens.sources.tables import read_table
 
 _SMALL_MINIMUM = SMALL_INPUT_RULES.min_adverts
 
@@ -51,11 +54,12 @@ def census_markup_job(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def threshold_mixed_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Both phases in turn: store the chunks, then value from the stored chunks alone."""
+    """Both phases in turn: store the chunks, then value from them alone in a fresh session."""
     inputs, output = Inputs.in_folder(folder), output or new_folder(spark, "threshold")
     run_extraction_phase(spark, inputs, output)
     without_text = Inputs(census=inputs.census, supply_use=inputs.supply_use)
-    return run_valuation_phase(spark, without_text, output).table
+    run_valuation_phase(fresh_session(spark), without_text, output)
+    return read_table(spark, join(output, "valuation"))
 
 
 def capitalised_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -71,7 +75,7 @@ def compare_methods(spark: SparkSession, folder: str) -> DataFrame:
         tables.texts(),
         tables.extractor(),
         WordModel(tables["polish_vectors"]),
-        materialise(census_cells(tables["census"])),
+        census_cells(tables["census"]),
         tables.accounts(),
         _SMALL_MINIMUM,
     )

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.learning.imputation import impute_categories, impute_occupations
+from worklens.learning.imputation import (
+    impute_categories,
+    impute_occupations,
+    with_learned_categories,
+)
 from worklens.learning.votes import accuracy
 from worklens.learning.word_vectors import train_vectors
+from worklens.operators.classification import summarise
+from worklens.operators.sectors import allocate
+from worklens.operators.valuation import CATEGORY_SUM, value_at_markups, with_accounts
 from worklens.operators.word_model import WordModel
 from worklens.queries.tables import Tables
 from worklens.reporting import report
@@ -27,7 +34,7 @@ def train_word_vectors(spark: SparkSession, folder: str, output: str | None = No
 
 
 def impute_occupation(spark: SparkSession, folder: str) -> DataFrame:
-    """A predicted occupation for every advert row with no usable code, and for the held-out ones."""
+    """A predicted occupation for every advert row that has no usable code or is held out."""
     predictions = materialise(impute_occupations(Tables(spark, folder).all_adverts, HELD_OUT_YEAR))
     report("occupation accuracy", accuracy(predictions, "soc4", "predicted_soc4"))
     return predictions
@@ -40,3 +47,11 @@ def learn_work_category(spark: SparkSession, folder: str) -> DataFrame:
     predictions = materialise(predictions)
     report("category accuracy", accuracy(predictions, "category", "predicted_category"))
     return predictions
+
+
+def value_learned_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """All data work valued by kind, in millions, with predicted categories outside the anchors."""
+    tables = Tables(spark, folder)
+    flagged = with_learned_categories(tables.packed, materialise(tables.vocabulary_flags()))
+    sectors = allocate(summarise(flagged), tables.weights())
+    return value_at_markups(with_accounts(sectors, tables.accounts()), basis=CATEGORY_SUM)

@@ -32,7 +32,7 @@ def dictionary_occupation_summary(spark: SparkSession, folder: str) -> DataFrame
 
 
 def classify_by_threshold(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Every advert with a data-like chunk, flagged as intensive if it has three; published by year."""
+    """Every advert with a data-like chunk, intensive if it has three; published by year."""
     flagged = Tables(spark, folder).threshold_flags()
     flagged = flagged.select(
         "date", "job_id", "soc_2020", "soc4", "year", "month", "n_chunks_data", *FLAGS

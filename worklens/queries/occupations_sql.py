@@ -6,6 +6,7 @@ from worklens.settings import BROAD_ANCHORS, STRICT_ANCHORS, Anchors
 
 
 def flagged(adverts: str, intensive: str, anchors: Anchors) -> str:
+    """Adverts with their four flags, given the condition for being intensive."""
     categories = ", ".join(
         f"coalesce({intensive} AND soc4 IN {list(codes)}, false)::INTEGER AS {name}"
         for name, codes in anchors.items()
@@ -14,6 +15,7 @@ def flagged(adverts: str, intensive: str, anchors: Anchors) -> str:
 
 
 def flagged_by_threshold(chunks: str = "FROM archive_chunks", min_sim: float = 0.45) -> str:
+    """The adverts of chunk rows, flagged by their number of data-like chunks."""
     adverts = f"""
     SELECT date, job_id, soc_2020, left(soc_2020, 4) AS soc4, year, month, n_chunks_data
     FROM ({chunk_features(chunks, min_sim)})
@@ -22,6 +24,7 @@ def flagged_by_threshold(chunks: str = "FROM archive_chunks", min_sim: float = 0
 
 
 def with_shares(counts: str) -> str:
+    """Counts with their four shares."""
     return f"""
     SELECT *,
            coalesce(100 * data_entry_jobs / nullif(total_jobs, 0), 0) AS data_entry_share,
@@ -33,6 +36,7 @@ def with_shares(counts: str) -> str:
 
 
 def summary(flags: str, by: str = "soc4") -> str:
+    """The counts and shares of flagged adverts per year and ``by``."""
     return with_shares(f"""
     SELECT year, {by}, count(*) AS total_jobs, sum(data_entry)::BIGINT AS data_entry_jobs,
            sum(database)::BIGINT AS database_jobs,
@@ -115,7 +119,9 @@ GROUP BY ALL
 
 REGIONAL_INTENSITY = f"""
 {extraction()},
-intensive AS (SELECT advert FROM chunks WHERE sim_data >= 0.45 GROUP BY advert HAVING count(*) >= 3),
+intensive AS (
+    SELECT advert FROM chunks WHERE sim_data >= 0.45 GROUP BY advert HAVING count(*) >= 3
+),
 areas AS (
     SELECT year, area_level, area, count(*) AS total_jobs,
            count(intensive.advert) AS any_data_intensive_jobs,

@@ -59,6 +59,7 @@ STRICT_CENSUS_WEIGHTS = _weights(strict=True)
 
 
 def allocated(occupations: str, weights: str = CENSUS_WEIGHTS) -> str:
+    """An occupation summary spread over industry groups."""
     return with_shares(f"""
     SELECT year, sic_code, sum(total_jobs * weight) AS total_jobs,
            sum(data_entry_jobs * weight) AS data_entry_jobs,

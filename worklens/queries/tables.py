@@ -30,7 +30,7 @@ THRESHOLD_RULES = ThresholdRules()
 
 
 class Tables:
-    """A folder with ``adverts.parquet``, ``census.parquet`` and the others that the README lists."""
+    """A folder with ``adverts.parquet`` and the other tables that the README lists."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -40,6 +40,7 @@ class Tables:
 
     @cached_property
     def all_adverts(self) -> DataFrame:
+        """Every delivered advert row, whatever its date."""
         return read_adverts(self.spark, table_path(self.folder, "adverts"))
 
     @cached_property
@@ -53,23 +54,29 @@ class Tables:
 
     @cached_property
     def packed(self) -> DataFrame:
+        """The archive of parsed adverts with one row per advert."""
         return self["archive_packed"]
 
     @cached_property
     def chunks(self) -> DataFrame:
+        """The archive of parsed adverts with one row per chunk."""
         return self["archive_chunks"]
 
     @cached_property
     def stop_words(self) -> tuple[str, ...]:
+        """The words that end a phrase."""
         return stop_word_list(self["stop_words"])
 
     def extractor(self, compact: bool = False) -> PhraseExtractor:
+        """Phrase splitting, scored with the folder's word vectors."""
         return PhraseExtractor(self.stop_words, WordModel(self["word_vectors"]), compact=compact)
 
     def weights(self, strict: bool = False) -> DataFrame:
+        """Each occupation's spread over the industry groups."""
         return occupation_weights(census_cells(self["census"]), strict)
 
     def accounts(self, year: int = BENCHMARK_YEAR, unit: str = "millions") -> DataFrame:
+        """The national accounts of one year."""
         return benchmark_accounts(self["supply_use"], year, unit)
 
     @cached_property
@@ -79,6 +86,7 @@ class Tables:
 
     @cached_property
     def polished_vocabulary(self) -> DataFrame:
+        """The vocabulary of the packed archive after the polish, stored."""
         learned = learn_terms(self.packed, VOCABULARY_RULES)
         return materialise(polish_terms(learned, WordModel(self["polish_vectors"])))
 
@@ -87,6 +95,7 @@ class Tables:
         return flag_by_vocabulary(self.packed, self.polished_vocabulary, VOCABULARY_RULES)
 
     def vocabulary_sectors(self) -> DataFrame:
+        """``vocabulary_flags`` counted per year and spread over the industry groups."""
         return allocate(summarise(self.vocabulary_flags()), self.weights())
 
     def threshold_flags(self, rules: ThresholdRules = THRESHOLD_RULES) -> DataFrame:
@@ -96,5 +105,5 @@ class Tables:
     def rule_sections(self) -> DataFrame:
         """The rows of the packed archive per section, intensive if they have any signal."""
         signals = count_reaching("sim_scores", ANY_SIGNAL_RULES.min_sim)
-        flagged = flag_by_threshold(self.packed.withColumn("n_chunks_data", signals), ANY_SIGNAL_RULES)
-        return summarise_sections(with_section(flagged))
+        features = self.packed.withColumn("n_chunks_data", signals)
+        return summarise_sections(with_section(flag_by_threshold(features, ANY_SIGNAL_RULES)))

@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worklens.operators.chunks import chunks_per_year, long_chunks, packed_chunks, unpack
+from worklens.operators.calibration import score_percentiles
+from worklens.operators.chunks import (
+    chunks_per_year,
+    long_chunks,
+    packed_chunks,
+    sampled_chunks,
+    unpack,
+)
 from worklens.operators.extraction import Extractor
 from worklens.operators.features import chunk_features, features_per_year, text_features
 from worklens.operators.language_model import LanguageModelExtractor, shallow_model
 from worklens.operators.quality import text_stage_counts
-from worklens.operators.sampling import sample_ids_per_year
-from worklens.operators.sketches import score_percentiles
 from worklens.operators.word_model import WordModel
 from worklens.queries.tables import THRESHOLD_RULES, Tables
 from worklens.reporting import report
@@ -37,7 +42,7 @@ def extract_chunks_packed(spark: SparkSession, folder: str, output: str | None =
 
 
 def job_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each advert row's phrase counts, mean score and ten most data-like chunks, published by year."""
+    """Each advert row's phrase counts, mean score and ten best chunks, published by year."""
     tables = Tables(spark, folder)
     features = text_features(tables.texts(), tables.extractor())
     return published_by_year(features, output or new_folder(spark, "features"))
@@ -70,9 +75,7 @@ def debug_chunks(
 ) -> DataFrame:
     """All chunks of a few random adverts of each year, for checking the extraction by eye."""
     tables = Tables(spark, folder)
-    sample = sample_ids_per_year(tables.adverts, fraction)
-    packed = tables.extractor().extract(sample, ["job_id", "soc_2020", "date", "year", "month"])
-    chunks = unpack(packed, keep_empty=True).drop("n_chunks_total", "position")
+    chunks = sampled_chunks(tables.adverts, tables.extractor(), fraction)
     return published_by_year(chunks, output or new_folder(spark, "debug"))
 
 

@@ -7,6 +7,12 @@ from worklens.queries.adverts_sql import DATED_ADVERTS
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
+def lowered(text: str) -> str:
+    """Full Unicode lower-casing. DuckDB's own misses the dot of İ and the final form of Σ."""
+    final_sigma = r"'(\p{L}\p{M}*)Σ(\P{L}|$)', '\1ς\2', 'g'"
+    return f"lower(regexp_replace(replace({text}, 'İ', 'i' || chr(775)), {final_sigma}))"
+
+
 def summed_vectors(texts: str, vectors: str) -> str:
     """(text, dimension, value, length) for each ``text`` that has a known word."""
     return f"""
@@ -14,7 +20,8 @@ def summed_vectors(texts: str, vectors: str) -> str:
            sqrt(sum(pow(sum(value::DOUBLE), 2)) OVER (PARTITION BY text)) AS length
     FROM (
         SELECT text, unnest(vector) AS value, generate_subscripts(vector, 1) AS dimension
-        FROM (SELECT text, unnest(regexp_extract_all(lower(text), '{WORD}')) AS word FROM ({texts}))
+        FROM (SELECT text, unnest(regexp_extract_all({lowered("text")}, '{WORD}')) AS word
+              FROM ({texts}))
         JOIN {vectors} USING (word)
     ) GROUP BY text, dimension
     """
@@ -32,6 +39,7 @@ def cosines(texts: str, targets: str, vectors: str) -> str:
 
 
 def listed(texts: Sequence[str]) -> str:
+    """A few texts as rows."""
     return f"SELECT unnest({list(texts)}) AS text"
 
 
@@ -43,7 +51,8 @@ def extraction(targets: Sequence[str] = ("data",), compact: bool = False) -> str
     WITH dated AS MATERIALIZED (SELECT row_number() OVER () AS advert, * FROM ({DATED_ADVERTS})),
     tokens AS (
         SELECT advert, unnest(found) AS token, generate_subscripts(found, 1) AS place
-        FROM (SELECT advert, regexp_extract_all(lower(full_text), '{WORD}|[^ ]') AS found FROM dated)
+        FROM (SELECT advert, regexp_extract_all({lowered("full_text")}, '{WORD}|[^ ]') AS found
+              FROM dated)
     ),
     marked AS (
         SELECT *, NOT regexp_full_match(token, '{WORD}')
@@ -51,7 +60,8 @@ def extraction(targets: Sequence[str] = ("data",), compact: bool = False) -> str
         FROM tokens
     ),
     runs AS (
-        SELECT *, sum(is_break::INTEGER) OVER (PARTITION BY advert ORDER BY place) AS run FROM marked
+        SELECT *, sum(is_break::INTEGER) OVER (PARTITION BY advert ORDER BY place) AS run
+        FROM marked
     ),
     phrases AS MATERIALIZED (
         SELECT advert, run, string_agg(token, ' ' ORDER BY place) AS phrase
@@ -83,6 +93,7 @@ def _text_features(compact: bool) -> str:
 
 
 def chunk_features(chunks: str = "FROM archive_chunks", min_sim: float = 0.45) -> str:
+    """One row per advert with a data-like chunk row."""
     return f"""
     SELECT date, job_id, soc_2020, year(date)::INTEGER AS year, month(date)::INTEGER AS month,
            count(*) AS n_chunks_data, avg(sim_data) AS avg_sim_data,

@@ -8,16 +8,18 @@ from worklens.operators.sectors import allocate, merge_sections, unvalued_sector
 from worklens.operators.valuation import (
     TOTAL_SHARE,
     capitalisation_series,
+    economy_totals,
     markup_bounds,
     markup_scenarios,
     markup_series,
+    markup_totals,
     value_at_markups,
     value_at_rates,
     value_categories,
     with_accounts,
     with_latest_accounts,
 )
-from worklens.plans.run import write_audit
+from worklens.plans.review import write_audit
 from worklens.queries.tables import Tables
 from worklens.reporting import report
 from worklens.settings import BENCHMARK_YEAR, Markups
@@ -34,10 +36,16 @@ def value_total_share(
     return value_at_markups(priced, markups, TOTAL_SHARE)
 
 
+def dictionary_economy_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline of the vocabulary method: the economy's yearly investment, in single units."""
+    return economy_totals(value_total_share(spark, folder), markup_totals())
+
+
 def value_with_yearly_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Each year's data work, in millions, at that year's accounts or the latest earlier ones."""
     tables = Tables(spark, folder)
-    priced = with_latest_accounts(tables.vocabulary_sectors(), yearly_accounts(tables["supply_use"]))
+    accounts = yearly_accounts(tables["supply_use"])
+    priced = with_latest_accounts(tables.vocabulary_sectors(), accounts)
     return value_at_markups(priced, basis=TOTAL_SHARE, by=("year", "accounts_year")).select(
         "year",
         "sic_code",
@@ -54,7 +62,8 @@ def sector_year_matrix(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     priced = with_accounts(tables.vocabulary_sectors(), tables.accounts())
     valued = value_at_markups(priced, basis=TOTAL_SHARE, by=("year", "any_data_intensive_jobs"))
-    return year_matrix(valued, ("total_data_share", "any_data_intensive_jobs", "inv_share_gva_sector"))
+    measures = ("total_data_share", "any_data_intensive_jobs", "inv_share_gva_sector")
+    return year_matrix(valued, measures)
 
 
 def value_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ def _of_gva(amount: str, otherwise: str = "0") -> str:
 
 
 def marked_up(sectors: str, on_total_share: bool, unit: int = 1) -> str:
+    """A sector summary valued at the markups."""
     on_total = "alpha_sector * comp_emp * total_data_share / 100"
     return f"""
     SELECT year, sic_code, total_jobs, total_data_share, gva_basic_prices, comp_emp,
@@ -46,6 +47,7 @@ def marked_up(sectors: str, on_total_share: bool, unit: int = 1) -> str:
 
 
 def category_values(occupations: str) -> str:
+    """The three categories of an occupation summary, allocated strictly and valued."""
     pay = "comp_emp * (data_entry_share + database_share + data_analytics_share) / 100"
     return f"""
     SELECT year, sic_code, gva_basic_prices, comp_emp, total_jobs, {_SHARES},
@@ -60,6 +62,7 @@ def category_values(occupations: str) -> str:
 
 
 def capitalised(groups: str) -> str:
+    """Industry groups valued at the Central rates."""
     return f"""
     SELECT year, sic_code, gva_basic_prices, comp_emp, {_SHARES},
            comp_emp * (0.25 * data_entry_share + 0.5 * database_share + 0.75 * data_analytics_share)
@@ -70,6 +73,7 @@ def capitalised(groups: str) -> str:
 
 
 def capitalisation_scenarios(groups: str) -> str:
+    """The economy's totals under each set of rates."""
     return f"""
     SELECT year, alpha_scenario, row_number() OVER (ORDER BY year, rates)::INTEGER AS position,
            sum(comp_emp * (rates[1] * data_entry_share + rates[2] * database_share
@@ -88,6 +92,16 @@ def capitalisation_scenarios(groups: str) -> str:
 
 TOTAL_SHARE_VALUATION = marked_up(VOCABULARY_SECTORS, on_total_share=True, unit=1_000_000)
 
+TOTAL_SHARE_SERIES = f"""
+SELECT year, scenario, sum(investment) AS total_investment, sum(gva_basic_prices) AS total_gva,
+       if(total_gva > 0, 100 * total_investment / total_gva, NULL) AS share_of_gva
+FROM (
+    SELECT *, unnest(['low', 'sector']) AS scenario,
+           unnest([inv_low_tot, total_investment_sector]) AS investment
+    FROM ({TOTAL_SHARE_VALUATION})
+) GROUP BY year, scenario
+"""
+
 YEARLY_ACCOUNTS_VALUATION = f"""
 SELECT year, s.sic_code, accounts_year, gva_basic_prices, comp_emp, total_data_share,
        alpha * comp_emp * total_data_share / 100 AS total_investment_sector,

@@ -23,7 +23,7 @@ from worklens.operators.vocabulary import (
 from worklens.operators.word_model import WordModel
 from worklens.queries.tables import VOCABULARY_RULES, Tables
 from worklens.reporting import report
-from worklens.settings import AVAILABLE_YEARS, BROAD_ANCHORS, STRICT_ANCHORS, VocabularyRules
+from worklens.settings import ANCHOR_SETS, AVAILABLE_YEARS, VocabularyRules
 from worklens.sources.scratch import materialise, new_folder
 from worklens.sources.stages import published_by_year
 
@@ -43,7 +43,8 @@ def anchor_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def approx_term_frequency(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each term's adverts, estimated from stored yearly sketches that a new year only adds to."""
     sketches = yearly_term_sketches(Tables(spark, folder).packed, VOCABULARY_RULES.min_sim)
-    return estimate_term_counts(published_by_year(sketches, output or new_folder(spark, "sketches")))
+    stored = published_by_year(sketches, output or new_folder(spark, "sketches"))
+    return estimate_term_counts(stored)
 
 
 def learn_vocabulary(
@@ -90,8 +91,7 @@ def term_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How vocabulary size and the intensive share depend on anchors and thresholds."""
-    anchor_sets = {"strict": STRICT_ANCHORS, "broad": BROAD_ANCHORS}
-    return sweep_vocabularies(Tables(spark, folder).packed, anchor_sets, (0.35, 0.50), (5, 500))
+    return sweep_vocabularies(Tables(spark, folder).packed, ANCHOR_SETS, (0.35, 0.50), (5, 500))
 
 
 def vocabulary_revision(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,4 +114,4 @@ def group_term_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The vocabulary in groups of terms that mean the same, so that each can count once."""
     tables = Tables(spark, folder)
     model = WordModel(tables["word_vectors"])
-    return group_variants(tables.vocabulary, model, tables["stop_words"])
+    return group_variants(tables.vocabulary, model, tables.stop_words)

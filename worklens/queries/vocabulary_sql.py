@@ -10,6 +10,7 @@ ARCHIVE = "FROM archive_packed"
 
 
 def anchor_group(anchors: Anchors) -> str:
+    """The name of the anchor group of ``soc4``, else null."""
     cases = " ".join(f"WHEN soc4 IN {list(codes)} THEN '{name}'" for name, codes in anchors.items())
     return f"CASE {cases} END"
 
@@ -54,6 +55,7 @@ def learned(
     min_sim: float = 0.35,
     min_adverts: int = 5,
 ) -> str:
+    """The vocabulary of packed rows."""
     return f"""
     {_frequencies(packed, anchors, min_sim)}
     SELECT noun_chunk, max(relative_frequency) AS relative_share, avg_sim, global_count
@@ -75,10 +77,12 @@ def _with_gold_score(terms: str) -> str:
 
 
 def polished(terms: str) -> str:
+    """The terms that survive the polish."""
     return f"SELECT * FROM ({_with_gold_score(terms)}) WHERE gold_sim_score >= 0.45"
 
 
 def terms_per_advert(vocabulary: str, packed: str = ARCHIVE, min_sim: float = 0.35) -> str:
+    """Each advert with its number of different vocabulary terms."""
     return f"""
     SELECT a.*, count(DISTINCT u.noun_chunk) AS unique_data_terms
     FROM (SELECT DISTINCT year, job_id, soc_2020, {SOC4_DIGITS} AS soc4 FROM ({packed})) a
@@ -143,7 +147,8 @@ SELECT 'volume' AS ranking,
 FROM vocabulary QUALIFY position <= 30
 UNION ALL
 SELECT 'specificity',
-       row_number() OVER (ORDER BY round(relative_share, 9) DESC, noun_chunk)::INTEGER AS position, *
+       row_number() OVER (ORDER BY round(relative_share, 9) DESC, noun_chunk)::INTEGER AS position,
+       *
 FROM vocabulary QUALIFY position <= 50
 """
 
@@ -156,7 +161,8 @@ FROM (
 """
 
 VOCABULARY_SWEEP = " UNION ALL ".join(
-    _sweep_case(*case) for case in itertools.product(("strict", "broad"), ("0.35", "0.50"), (5, 500))
+    _sweep_case(*case)
+    for case in itertools.product(("strict", "broad"), ("0.35", "0.50"), (5, 500))
 )
 
 VOCABULARY_REVISION = f"""

@@ -37,6 +37,8 @@ BROAD_ANCHORS: Anchors = {
     "data_analytics": ("2421", "2424", "2133", "2135"),
 }
 
+ANCHOR_SETS = {"strict": STRICT_ANCHORS, "broad": BROAD_ANCHORS}
+
 # The core data words that a learned term must resemble to survive the polish.
 GOLD_TERMS = (
     "data", "database", "analytics", "statistics", "software", "algorithm", "sql", "python",

@@ -1,39 +1,30 @@
 """Adverts delivered as CSV files, in one folder per year, under headers that differ by file.
 
 Spark's CSV reader applies one header to all files, which would silently shift the columns of the
-others. So the files are read by position, and each task then names the columns after the first
-record of each file. Files with multi-line fields are never split, so a task sees a file's records
-together and in order. This takes one scan and no shuffle, however many layouts there are.
+others. So all files are parsed once by position, and each record is then joined with the layout
+that the first record of its own file gives. The cost does not depend on the number of layouts.
+
+A file whose fields can hold line breaks cannot be split, so each file is parsed by one task. The
+parsed records are stored as Parquet, which spreads all later work evenly.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StringType
 
+from worklens.functions.codes import text_list
+from worklens.functions.text import upper_case
+from worklens.operators.joins import join_lookup
 from worklens.settings import AVAILABLE_YEARS
 from worklens.sources.adverts import ROW_KEY
 from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS, converted
-from worklens.sources.scratch import materialise
+from worklens.sources.scratch import materialise, with_row_ids
 from worklens.sources.years import union_all, year_folders
 
-_NAMES = tuple(ADVERT_SCHEMA.names)
-
-# A record of an accepted file, or the one row that stands for a rejected file.
-_LABELLED = pa.schema(
-    [
-        ("file", pa.string()),
-        ("folder_year", pa.int32()),
-        ("record", pa.int64()),
-        ("missing_columns", pa.list_(pa.string())),
-        *((name, pa.string()) for name in _NAMES),
-    ]
-)
+MAX_COLUMNS = 64
 
 
 @dataclass(frozen=True)
@@ -57,96 +48,80 @@ class CsvAdverts:
 
 
 def read_advert_csv(
-    spark: SparkSession, root: str, years: Sequence[int] = AVAILABLE_YEARS, max_columns: int = 80
+    spark: SparkSession,
+    root: str,
+    years: Sequence[int] = AVAILABLE_YEARS,
+    max_columns: int = MAX_COLUMNS,
 ) -> CsvAdverts:
-    """Parse the CSV folders of the years, once, into typed rows.
+    """Parse the CSV folders of the years into typed rows.
 
-    Quoted fields may hold commas, line breaks and doubled quotes. Backslashes are ordinary and
-    nothing is trimmed. Empty and missing fields are null. A header with more than ``max_columns``
-    names is an error.
+    Columns are found by name, ignoring case. Quoted fields may hold commas, line breaks and doubled
+    quotes. Backslashes are ordinary and nothing is trimmed. Empty and missing fields are null. A
+    header with more than ``max_columns`` names is an error.
     """
-    positions = ", ".join(f"field_{position} string" for position in range(max_columns + 1))
-    reader = spark.read.schema(positions).options(
-        multiLine=True, escape='"', lineSep="\n", recursiveFileLookup=True
+    parsed = with_row_ids(_by_position(spark, root, years, max_columns + 1))
+    headers = materialise(
+        parsed.groupBy("folder_year", "file").agg(
+            F.min("row_id").alias("header_id"), F.min_by("names", "row_id").alias("names")
+        )
     )
-    by_position = union_all(
-        reader.csv(folder).select("_metadata.file_path", F.lit(year).alias("folder_year"), "*")
-        for year, folder in year_folders(spark, root, years).items()
-    )
-    labelled = materialise(by_position.mapInArrow(_label_fields, from_arrow_schema(_LABELLED)))
+    too_wide = headers.where(F.array_size("names") > max_columns).first()
+    if too_wide:
+        raise ValueError(f"{too_wide.file} has over {max_columns} columns; raise max_columns")
+
+    def position(name: Column) -> Column:
+        return F.zeroifnull(F.array_position("names", upper_case(name))).cast("int") - 1
+
+    missing = F.filter(text_list(WORKING_COLUMNS), lambda name: position(name) < 0)
+    headers = headers.withColumn("missing_columns", missing)
+    accepted = F.array_size("missing_columns") == 0
+    positions = F.transform(text_list(ADVERT_SCHEMA.names), position).alias("positions")
+    layouts = headers.where(accepted).select("file", "header_id", positions)
 
-    text = labelled.schema["full_text"].dataType
+    record = F.col("row_id") - F.col("header_id")
+    row_key = F.xxhash64("folder_year", F.substring_index("file", "/", -1), record)
     typed = [
-        converted(F.nullif(F.col(field.name), F.lit("")), text, field.dataType).alias(field.name)
-        for field in ADVERT_SCHEMA
+        converted(_field(index), StringType(), field.dataType).alias(field.name)
+        for index, field in enumerate(ADVERT_SCHEMA)
     ]
-    row_key = F.xxhash64("folder_year", F.substring_index("file", "/", -1), "record")
-    accepted = F.col("missing_columns").isNull()
+    records = join_lookup(parsed, layouts, ["file"]).where(record > 0)
     return CsvAdverts(
-        records=labelled.where(accepted).select(*typed, "folder_year", row_key.alias(ROW_KEY)),
-        rejected_files=labelled.where(~accepted).select("folder_year", "file", "missing_columns"),
+        records=records.select(*typed, "folder_year", row_key.alias(ROW_KEY)),
+        rejected_files=headers.where(~accepted).select("folder_year", "file", "missing_columns"),
     )
 
 
-def _label_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (file, year, fields by position) into rows of ``_LABELLED``."""
-    current = None
-    for batch in batches:
-        rows = _without_line_ends(batch)
-        pieces, start = [], 0
-        for end in pc.run_end_encode(rows.column(0)).run_ends.to_pylist():
-            records, start = rows.slice(start, end - start), end
-            if current is None or current.path != records.column(0)[0].as_py():
-                current = _CsvFile(records.slice(0, 1))
-                records = records.slice(1)
-                if current.missing:
-                    pieces.append(current.rejection())
-            if not current.missing:
-                pieces.append(current.label(records))
-        yield from pa.Table.from_batches(pieces, _LABELLED).combine_chunks().to_batches()
-
-
-def _without_line_ends(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Drop blank CRLF lines, and the CR that a CRLF leaves on an unquoted last field.
-
-    Records are split at LF because Spark's own detection of CRLF rewrites the line breaks inside
-    quoted texts as well.
+def _field(index: int) -> Column:
+    """The text of the schema's column at an index; null if it is empty or the file lacks it."""
+    return F.expr(f"nullif(get(fields, positions[{index}]), '')")
+
+
+def _by_position(spark: SparkSession, root: str, years: Sequence[int], width: int) -> DataFrame:
+    """Every record's ``fields`` in file order, and as ``names`` too if it could be a header.
+
+    Records are split at LF, because Spark's own detection of CRLF rewrites the line breaks inside
+    quoted texts as well. The CR that this leaves on an unquoted last field is removed here.
     """
-    file, year, *fields = batch.columns
-    followed = pa.repeat(False, batch.num_rows)
-    blank = pc.equal(fields[0], "\r").fill_null(False)
-    for position, values in reversed(list(enumerate(fields))):
-        if position == 0:
-            blank = pc.and_not(blank, followed)
-        last = pc.and_not(values.is_valid(), followed)
-        if last.true_count:
-            bare = pc.replace_substring_regex(values, r'\A([^",\r\n]*)\r\z', r"\1")
-            fields[position] = pc.if_else(last, bare, values)
-            followed = pc.or_(followed, last)
-    return pa.record_batch([file, year, *fields], schema=batch.schema).filter(pc.invert(blank))
-
-
-class _CsvFile:
-    """The layout of the file that a task is reading, taken from its header record."""
-
-    def __init__(self, header: pa.RecordBatch):
-        self.path, self.year, *names = (column[0].as_py() for column in header.columns)
-        if names[-1] is not None:
-            raise ValueError(f"{self.path} has over {len(names) - 1} columns; raise max_columns")
-        names = [(name or "").lower() for name in names]
-        self.fields = {name: f"field_{names.index(name)}" for name in _NAMES if name in names}
-        self.missing = [name for name in WORKING_COLUMNS if name not in self.fields]
-        self.records_seen = 0
-
-    def rejection(self) -> pa.RecordBatch:
-        row = {"file": self.path, "folder_year": self.year, "missing_columns": self.missing}
-        return pa.RecordBatch.from_pylist([row], _LABELLED)
-
-    def label(self, records: pa.RecordBatch) -> pa.RecordBatch:
-        count = records.num_rows
-        known = {name: records.column(field) for name, field in self.fields.items()}
-        known["file"], known["folder_year"] = records.column(0), records.column(1)
-        known["record"] = pa.array(self.records_seen + np.arange(count))
-        self.records_seen += count
-        columns = [known.get(field.name, pa.nulls(count, field.type)) for field in _LABELLED]
-        return pa.record_batch(columns, schema=_LABELLED)
+    columns = [f"field_{position}" for position in range(width)]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in columns)).options(
+        multiLine=True, escape='"', lineSep="\n", recursiveFileLookup=True, inputBufferSize=2**16
+    )
+    records = union_all(
+        reader.csv(folder).selectExpr(
+            f"{year} AS folder_year",
+            "_metadata.file_path AS file",
+            f"array({', '.join(columns)}) AS fields",
+            f"greatest({', '.join(f'nvl2({c}, {n}, -1)' for n, c in enumerate(columns))}) AS last",
+        )
+        for year, folder in year_folders(spark, root, years).items()
+    )
+    last_field = F.regexp_replace(F.get("fields", "last"), r'\A([^",\r\n]*+)\r\z', "$1")
+    fields = F.array_append(F.slice("fields", 1, F.greatest("last", F.lit(0))), last_field)
+    is_blank_line = (F.col("last") == 0) & (F.get("fields", 0) == "\r")
+    names_a_column = rf"(?i)\A({'|'.join(WORKING_COLUMNS)})\z"
+    could_be_header = F.exists("fields", lambda field: field.rlike(names_a_column))
+    return (
+        records.where(~is_blank_line)
+        .select("folder_year", "file", fields.alias("fields"))
+        .withColumn("names", F.when(could_be_header, F.transform("fields", upper_case)))
+    )

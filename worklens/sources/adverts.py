@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType
 from worklens.functions.dates import calendar_columns, in_years
 from worklens.settings import AVAILABLE_YEARS
 from worklens.sources.schema import WORKING_COLUMNS, converted, require_columns
+from worklens.sources.tables import read_parquet
 
 ROW_KEY = "row_key"
 
@@ -27,7 +28,7 @@ def read_adverts(spark: SparkSession, path: str) -> DataFrame:
 
     ``date`` may be stored as a date, a timestamp or ``yyyy-MM-dd`` text, and is returned as a date.
     """
-    adverts = require_columns(spark.read.parquet(str(path)), WORKING_COLUMNS, str(path))
+    adverts = require_columns(read_parquet(spark, path), WORKING_COLUMNS, str(path))
     stored_as = adverts.select("date").schema[0].dataType
     return adverts.withColumns(
         {"date": converted(F.col("date"), stored_as, DateType()), ROW_KEY: parquet_row_key()}

@@ -20,6 +20,7 @@ class Files:
         self._system = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
     def qualified(self, path: str) -> str:
@@ -34,6 +35,7 @@ class Files:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless it exists."""
         if not self._system.mkdirs(self._path(folder)):
             raise OSError(f"Could not create {folder}")
 
@@ -52,6 +54,7 @@ class Files:
             raise OSError(f"Could not rename {source} to {target}")
 
     def read_json(self, path: str) -> Any:
+        """The value in a small JSON file."""
         stream = self._system.open(self._path(path))
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -22,6 +22,10 @@ class StoredYear:
     basis: str
 
 
+def _year_folders(stored: Mapping[int, StoredYear]) -> list[str]:
+    return [join(stored[year].version, f"year={year}") for year in sorted(stored)]
+
+
 class YearlyStage:
     """A versioned table whose pointer names the latest version of each year separately.
 
@@ -36,7 +40,7 @@ class YearlyStage:
     def stored(self) -> dict[int, StoredYear]:
         """The years that have rows."""
         latest = self.table.latest()
-        years = latest.notes["years"] if latest else {}
+        years = latest.notes.get("years", {}) if latest else {}
         return {int(year): StoredYear(**entry) for year, entry in years.items()}
 
     def read(self, years: Iterable[int] | None = None) -> DataFrame:
@@ -46,7 +50,7 @@ class YearlyStage:
             raise FileNotFoundError(f"Nothing is stored at {self.table.path}")
         stored = self.stored()
         wanted = stored.keys() if years is None else stored.keys() & set(years)
-        folders = [join(stored[year].version, f"year={year}") for year in sorted(wanted)]
+        folders = _year_folders({year: stored[year] for year in wanted})
         return self.table.read_folders(folders, latest.schema)
 
     def replace(
@@ -72,9 +76,10 @@ class YearlyStage:
             year: StoredYear(draft.name, count, basis[year] if basis else "")
             for year, count in rows.items()
         }
-        pointer = {year: dataclasses.asdict(entry) for year, entry in sorted((kept | fresh).items())}
-        self.table.complete(draft, sum(rows.values()), {"years": pointer})
-        return rows
+        current = dict(sorted((kept | fresh).items()))
+        notes = {"years": {year: dataclasses.asdict(entry) for year, entry in current.items()}}
+        self.table.complete(draft, sum(rows.values()), notes, _year_folders(current))
+        return dict(sorted(rows.items()))
 
     def refresh(
         self,

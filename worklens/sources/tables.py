@@ -1,8 +1,9 @@
-"""Plain tables, as Parquet or as CSV with a header."""
+"""Input tables: Parquet, CSV with a header, or a result that an earlier job has published."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from worklens.sources.files import join
+from worklens.sources.versions import VersionedTable
 
 
 def table_path(folder: str, name: str) -> str:
@@ -11,8 +12,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table or, if the path ends in ``.csv``, a CSV table with all cells as text."""
-    path = str(path)
-    if path.rstrip("/").lower().endswith((".csv", ".csv.gz")):
-        return spark.read.csv(path, header=True, multiLine=True, escape='"')
-    return spark.read.parquet(path)
+    """A CSV table with all cells as text if the path ends in ``.csv``, else ``read_parquet``."""
+    if str(path).rstrip("/").lower().endswith((".csv", ".csv.gz")):
+        return spark.read.csv(str(path), header=True, multiLine=True, escape='"')
+    return read_parquet(spark, path)
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A plain Parquet table, or the latest version of a published one, never all its versions."""
+    table = VersionedTable(spark, path)
+    return table.read() if table.latest() else spark.read.parquet(table.path)

@@ -25,10 +25,15 @@ from pyspark.sql.types import StructType
 from worklens.session import session_defaults
 from worklens.sources.files import Files, join
 
-_VERSION = "version"
 _POINTERS = "_latest"
 _MARKER = "_COMPLETE.json"
 
+# Opening files is what a small write into many folders spends its time on, so it stays parallel.
+_PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
+
+# Unless this is limited, Spark lists every partition folder in a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -41,21 +46,28 @@ class Draft:
 
 @dataclass(frozen=True)
 class Version:
-    """What the pointer says about a complete version. ``notes`` are the publisher's own."""
+    """What the pointer says about a complete version.
+
+    ``folders`` hold its rows, and can include partitions kept from earlier versions. If it is
+    ``appended``, the rows of the version before it count too. ``notes`` are the publisher's own.
+    """
 
-    name: str
     path: str
     written_at: str
-    rows: int
+    rows_written: int
+    folders: Sequence[str]
+    appended: bool
     columns: Mapping[str, Any]
     notes: Mapping[str, Any]
 
     @property
     def schema(self) -> StructType:
+        """The columns of the rows, partition columns included, in their original order."""
         return StructType.fromJson(self.columns)
 
 
 def utc_now() -> datetime.datetime:
+    """The current time, with its time zone."""
     return datetime.datetime.now(datetime.timezone.utc)
 
 
@@ -77,48 +89,58 @@ class VersionedTable:
         frame: DataFrame,
         partition_by: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
+        append: bool = False,
     ) -> Version:
         """Write a new version, read it back, mark it complete and point to it, in that order."""
         draft = self.write_draft(frame, partition_by)
-        return self.complete(draft, self.read_draft(draft).count(), notes)
+        return self.complete(draft, self.read_draft(draft).count(), notes, append=append)
 
     def write_draft(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
         """Write rows to a new version folder, each task its own.
 
         For many partition folders, arrange the rows first; see ``worklens.sources.layout``.
         """
-        name = f"{_VERSION}={dated_name()}"
+        name = f"version={dated_name()}"
         written = Observation()
         writer = frame.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
-        # Opening files is what a small partitioned write spends its time on, so keep it parallel.
-        parallel = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
-        with session_defaults(frame.sparkSession, parallel if len(partition_by) > 1 else {}):
+        with session_defaults(frame.sparkSession, _PARALLEL_WRITE if len(partition_by) > 1 else {}):
             writer.parquet(join(self.path, name))
         return Draft(name, frame.schema, written.get["rows"])
 
     def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft as they were stored."""
         return self.read_folders([draft.name], draft.schema)
 
     def complete(
-        self, draft: Draft, rows_read_back: int, notes: Mapping[str, Any] | None = None
+        self,
+        draft: Draft,
+        rows_read_back: int,
+        notes: Mapping[str, Any] | None = None,
+        folders: Sequence[str] | None = None,
+        append: bool = False,
     ) -> Version:
         """Make a draft the latest version, provided that all its rows were read back."""
         path = join(self.path, draft.name)
         if rows_read_back != draft.rows:
             raise OSError(f"Wrote {draft.rows} rows to {path} but read back {rows_read_back}")
-        written_at = utc_now().isoformat()
-        self._files.create_json(join(path, _MARKER), {"written_at": written_at, "rows": draft.rows})
         version = Version(
-            draft.name, path, written_at, draft.rows, draft.schema.jsonValue(), notes or {}
+            path=path,
+            written_at=utc_now().isoformat(),
+            rows_written=draft.rows,
+            folders=[draft.name] if folders is None else list(folders),
+            appended=append,
+            columns=draft.schema.jsonValue(),
+            notes=notes or {},
         )
+        self._files.create_json(join(path, _MARKER), {"written_at": version.written_at})
         number = max(self._pointer_numbers(), default=0) + 1
         self._files.create_json(self._pointer(number), dataclasses.asdict(version))
         return version
 
-    def latest(self, back: int = 0) -> Version | None:
-        """The latest complete version, or the one ``back`` steps before it, if there is one."""
+    def latest(self) -> Version | None:
+        """The latest complete version, if there is one."""
         numbers = self._pointer_numbers()
-        return self._version(numbers[-1 - back]) if back < len(numbers) else None
+        return self._version(numbers[-1]) if numbers else None
 
     def history(self) -> list[Version]:
         """All complete versions, oldest first."""
@@ -126,20 +148,23 @@ class VersionedTable:
 
     def read(self, back: int = 0) -> DataFrame:
         """The rows of the latest complete version, or of the one ``back`` steps before it."""
-        version = self.latest(back)
-        if version is None:
+        parts: list[Version] = []
+        for number in self._pointer_numbers()[::-1][back:]:
+            parts.append(self._version(number))
+            if not parts[-1].appended:
+                break
+        if not parts:
             raise FileNotFoundError(f"{self.path} has fewer than {back + 1} complete versions")
-        return self.read_folders([version.name], version.schema)
+        folders = [folder for part in parts for folder in part.folders]
+        return self.read_folders(folders, parts[0].schema)
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """One scan over the named version folders, or over partition folders within them."""
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        # By default Spark lists every partition folder in a task of its own.
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-        with session_defaults(self.spark, listing):
+        cores = self.spark.sparkContext.defaultParallelism
+        with session_defaults(self.spark, {_LISTING_TASKS: str(cores)}):
             rows = reader.parquet(*(join(self.path, folder) for folder in folders))
         return rows.select(*schema.names)
 
@@ -157,5 +182,7 @@ class VersionedTable:
 def published(frame: DataFrame, path: str) -> DataFrame:
     """Publish a result, replacing an earlier one for its readers, and return the stored rows."""
     table = VersionedTable(frame.sparkSession, path)
-    table.publish(frame)
-    return table.read()
+    draft = table.write_draft(frame)
+    stored = table.read_draft(draft)
+    table.complete(draft, stored.count())
+    return stored

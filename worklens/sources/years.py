@@ -59,7 +59,7 @@ def year_folders(spark: SparkSession, root: str, years: Sequence[int]) -> dict[i
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames. Columns are matched by name, and are null where a frame lacks them."""
+    """All rows of the frames. Columns match by name, and are null where a frame lacks them."""
     return functools.reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True), frames
     )

@@ -10,6 +10,7 @@ from worklens.operators.extraction import Extractor
 from worklens.settings import AVAILABLE_YEARS
 from worklens.sources.adverts import dated_in
 from worklens.sources.files import join
+from worklens.sources.layout import gathered
 from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS
 from worklens.streaming.runner import Inbox, StreamingJob, start_query
 from worklens.streaming.sinks import BatchTable
@@ -28,7 +29,8 @@ def start_extraction(
     table = BatchTable(spark, join(output, _TABLE))
 
     def append(adverts: DataFrame, batch_id: int) -> None:
-        table.store(packed_chunks(adverts, extractor), batch_id, ("year", "month"))
+        packed = packed_chunks(gathered(adverts, ["month"]), extractor)
+        table.append(packed, batch_id, ("year", "month"))
 
     adverts = dated_in(inbox.read(spark, ADVERT_SCHEMA).select(*WORKING_COLUMNS), years)
     return StreamingJob(start_query(adverts, append, output, _TABLE))
@@ -36,7 +38,7 @@ def start_extraction(
 
 def read_extracted(spark: SparkSession, output: str) -> DataFrame:
     """All packed rows stored so far."""
-    return BatchTable(spark, join(output, _TABLE)).read_all_batches()
+    return BatchTable(spark, join(output, _TABLE)).read()
 
 
 def monthly_contents(packed: DataFrame, min_sim: float) -> DataFrame:

@@ -27,6 +27,7 @@ class Inbox:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The arriving rows as a stream with the declared schema."""
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -50,6 +51,7 @@ class StreamingJob:
             pass
 
     def stop(self) -> None:
+        """Stop all queries. A batch that is under way is repeated after the next start."""
         for query in self.queries:
             query.stop()
 

@@ -16,23 +16,22 @@ class BatchTable(VersionedTable):
     """A table that gets one version per batch."""
 
     def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch has taken effect before."""
         latest = self.latest()
         last = latest.notes["batch"] if latest else -1
         if batch_id < last:
             raise RuntimeError(f"{self.path} is ahead of the stream: was its checkpoint removed?")
         return batch_id == last
 
-    def store(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-        """Publish the rows as the batch's version, unless it has one already."""
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make the rows the whole table, unless the batch has its version already."""
         if not self.has_batch(batch_id):
-            self.publish(rows, partition_by, {"batch": batch_id})
+            self.publish(rows, notes={"batch": batch_id})
 
-    def read_all_batches(self) -> DataFrame:
-        """The rows of all versions, for a table to which each batch appends."""
-        versions = self.history()
-        if not versions:
-            raise FileNotFoundError(f"No batch is stored at {self.path}")
-        return self.read_folders([version.name for version in versions], versions[-1].schema)
+    def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        """Add the rows to the table, unless the batch has its version already."""
+        if not self.has_batch(batch_id):
+            self.publish(rows, partition_by, {"batch": batch_id}, append=True)
 
     def add_to_totals(
         self,
@@ -53,4 +52,4 @@ class BatchTable(VersionedTable):
         if self.latest():
             rows = rows.unionByName(self.read().select(*increments.columns))
         sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
-        self.store(finish(rows.groupBy(*keys).agg(*sums)), batch_id)
+        self.replace(finish(rows.groupBy(*keys).agg(*sums)), batch_id)

@@ -16,6 +16,7 @@ from worklens.functions.codes import soc4_prefix
 from worklens.functions.numbers import percent
 from worklens.operators.chunks import ADVERT_KEY, data_like
 from worklens.operators.extraction import Extractor
+from worklens.operators.joins import join_lookup
 from worklens.operators.vocabulary import with_soc4
 from worklens.settings import AVAILABLE_YEARS, ThresholdRules, VocabularyRules
 from worklens.sources.adverts import dated_in
@@ -60,7 +61,7 @@ def start_monthly_indicator(
     """Keep a monthly share current under a fixed vocabulary, so relearning never revises it.
 
     ``learn`` is called on the first start only; its vocabulary is stored and reused after that.
-    One query judges the arriving adverts, and a second counts its verdicts. A verdict that is
+    One query classifies the arriving adverts, and a second counts its verdicts. A verdict that is
     written twice after a failure still counts once.
     """
     frozen = VersionedTable(spark, join(output, "vocabulary"))
@@ -70,13 +71,13 @@ def start_monthly_indicator(
     verdicts = Inbox(join(output, "verdicts"))
     Files(spark, output).make_folder(verdicts.path)
 
-    def judge(adverts: DataFrame, batch_id: int) -> None:
+    def classify(adverts: DataFrame, batch_id: int) -> None:
         _verdicts(adverts, extractor, vocabulary, rules).write.parquet(verdicts.path, mode="append")
 
     adverts = dated_in(inbox.read(spark, ADVERT_SCHEMA).select(*WORKING_COLUMNS), years)
     judged = verdicts.read(spark, StructType.fromDDL(_VERDICTS))
     return StreamingJob(
-        start_query(adverts, judge, output, "verdicts"),
+        start_query(adverts, classify, output, "verdicts"),
         _count_milestones(judged, _MONTHLY_ADVERT_KEY, ("year", "month"), output),
     )
 
@@ -89,10 +90,10 @@ def _verdicts(
     # Rows of one advert with the same chunks get the same verdict, so they can share an identity.
     wording = F.sha2(F.to_json("noun_chunks"), 256).alias("wording")
     terms = vocabulary.select("noun_chunk", F.col("noun_chunk").alias("term"))
+    chunks = rows.select(*_MONTHLY_ADVERT_KEY, wording, "noun_chunks")
+    chunks = chunks.withColumn("noun_chunk", F.explode_outer("noun_chunks"))
     return (
-        rows.select(*_MONTHLY_ADVERT_KEY, wording, "noun_chunks")
-        .withColumn("noun_chunk", F.explode_outer("noun_chunks"))
-        .join(terms, "noun_chunk", "left")
+        join_lookup(chunks, terms, ["noun_chunk"], "left")
         .groupBy(*_MONTHLY_ADVERT_KEY, "wording")
         .agg(F.count_distinct("term").alias("terms"))
         .groupBy(*_MONTHLY_ADVERT_KEY)
@@ -117,7 +118,8 @@ def _count_milestones(
     )
 
     def with_share(totals: DataFrame) -> DataFrame:
-        return totals.withColumn("total_data_share", percent("any_data_intensive_jobs", "total_jobs"))
+        share = percent("any_data_intensive_jobs", "total_jobs")
+        return totals.withColumn("total_data_share", share)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         summary.add_to_totals(batch, batch_id, by, with_share)

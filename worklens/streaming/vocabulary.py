@@ -39,7 +39,7 @@ def start_vocabulary_upkeep(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         counts.add_to_totals(batch, batch_id, ["noun_chunk"])
-        vocabulary.store(select_vocabulary(TermCounts.from_table(counts.read()), rules), batch_id)
+        vocabulary.replace(select_vocabulary(TermCounts.from_table(counts.read()), rules), batch_id)
 
     return StreamingJob(start_query(increments, update, output, _VOCABULARY))
 
