@@ -1,5 +1,7 @@
 """Comparing Spark results with each other and with DuckDB."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -7,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | Iterable[Sequence]
+
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet table of a folder."""
@@ -17,10 +21,27 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    with duckdb_over(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def _flat(value: object) -> list:
     if isinstance(value, (list, tuple)):
         return [len(value), *(item for part in value for item in _flat(part))]
@@ -38,7 +59,7 @@ def _same(left: object, right: object) -> bool:
     return type(left) is type(right) and left == right
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]):
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows, as often, in any order, with doubles equal to nine digits."""
     actual, expected = (
         sorted(map(_flat, rows_of(rows) if isinstance(rows, DataFrame) else rows), key=_sort_key)
@@ -46,11 +67,13 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got[1:]} != {wanted[1:]}"
+        same = len(got) == len(wanted) and all(map(_same, got, wanted))
+        assert same, f"{got[1:]} != {wanted[1:]}"
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+    """The same columns and rows as DuckDB gives for the statement over the folder's tables."""
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql)
-        assert frame.columns == expected.columns
+        assert frame.columns == expected.columns, f"{frame.columns} != {expected.columns}"
         assert_same_rows(frame, expected.fetchall())
