@@ -90,7 +90,7 @@ ODD_ROWS = {
     ],
     "census": [
         {"soc_label": "2433", "sic_62": " 1,500 ", "sic_64": "1e3", "sic_01": "9" * 13},
-        {"soc_label": "0000\u00a0 Title\nin two lines", "sic_99": "7", "sic_34": "٣", "sic_41": "8\n"},
+        {"soc_label": "0000\u00a0 Two\nlines", "sic_99": "7", "sic_34": "٣", "sic_41": "8\n"},
         {"soc_label": "２４３３ Wide digits", "sic_62": "5"},
     ],
     "supply_use": [

@@ -11,6 +11,9 @@ from worklens.settings import ANY_SIGNAL_RULES
 
 TOP_CHUNKS = 10
 
+# More than a list can have entries.
+_INDEXES = 2**31
+
 
 def text_features(
     adverts: DataFrame,
@@ -28,12 +31,13 @@ def text_features(
     keep = ["job_id", "soc_2020", "date", "year", "month"]
     count = F.array_size("sim_scores")
     total = F.aggregate("sim_scores", F.lit(0.0), lambda so_far, score: so_far + score)
+    # A chunk's rank and index share one integer, which sorts several times faster than a pair.
     ranked = F.transform(
-        "sim_scores", lambda score, index: F.struct(-at_nine_decimals(score), index.alias("index"))
+        "sim_scores", lambda score, index: index - at_nine_decimals(score).cast("long") * _INDEXES
     )
 
     def best_of(values: str) -> Column:
-        return F.transform("best", lambda entry: F.col(values)[entry["index"]])
+        return F.transform("best", lambda key: F.get(values, F.pmod(key, _INDEXES).cast("int")))
 
     return (
         extractor.extract(adverts, keep, min_sim)

@@ -3,19 +3,24 @@
 import functools
 import itertools
 import math
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.functions.numbers import reaches
-from worklens.functions.text import chunk_label
 from worklens.operators.extraction import extracted_schema
-from worklens.operators.phrase_batches import cosines
+from worklens.operators.phrase_batches import (
+    as_lists,
+    as_mask,
+    chunk_labels,
+    cosines,
+    lower_case,
+    split_phrases,
+)
 from worklens.operators.word_model import WordModel
 from worklens.settings import TARGET_WORD
 
@@ -25,6 +30,10 @@ ScoredChunks = Sequence[tuple[str, float | None]]
 LanguageModel = Callable[[Sequence[str]], Iterable[ScoredChunks]]
 """Parses a batch of texts and gives one result for each."""
 
+# English words that open a noun phrase, and those after which the next word is a verb.
+DETERMINERS = frozenset("a an the this that these those my your his her its our their".split())
+VERB_CUES = frozenset("i we you they to will ll would can could may must should be been".split())
+
 
 @dataclass(frozen=True)
 class LanguageModelExtractor:
@@ -41,37 +50,34 @@ class LanguageModelExtractor:
         self, adverts: DataFrame, keep: Sequence[str], min_sim: float = -math.inf
     ) -> DataFrame:
         """See ``Extractor.extract``."""
-        texts = adverts.select(*keep, F.coalesce("full_text", F.lit("")).alias("text_to_parse"))
-        schema = extracted_schema(texts.select(*keep), ["sim_scores"])
-        load, names = self.load, schema.names
+        schema = extracted_schema(adverts.select(*keep), ["sim_scores"])
+        load, compact, names = self.load, self.compact, schema.names
 
         def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = functools.cache(load)
             for batch in batches:
-                parsed = list(model()(batch["text_to_parse"].to_pylist()))
-                if len(parsed) != batch.num_rows:
-                    raise ValueError(f"The model parsed {len(parsed)} of {batch.num_rows} texts")
-                found = [
-                    pa.array([len(chunks) for chunks in parsed], pa.int32()),
-                    pa.array([[c[0] for c in chunks] for chunks in parsed], pa.list_(pa.string())),
-                    pa.array([[c[1] for c in chunks] for chunks in parsed], pa.list_(pa.float64())),
-                ]
-                yield pa.record_batch([*batch.columns[:-1], *found], names=names)
-
-        def labelled(chunk: Column, score: Column) -> Column:
-            return F.struct(chunk_label(chunk, self.compact).alias("label"), score.alias("score"))
-
-        entries = F.filter(
-            F.zip_with("noun_chunks", "sim_scores", labelled),
-            lambda entry: (entry.label != "") & reaches(entry.score, min_sim),
-        )
-        return (
-            texts.mapInArrow(parse, schema)
-            .withColumn("entries", entries)
-            .withColumn("noun_chunks", F.col("entries.label"))
-            .withColumn("sim_scores", F.col("entries.score"))
-            .drop("entries")
-        )
+                *kept, texts = batch.columns
+                parsed = list(model()(texts.fill_null("").to_pylist()))
+                if len(parsed) != len(texts):
+                    raise ValueError(f"The model parsed {len(parsed)} of {len(texts)} texts")
+                yield pa.record_batch([*kept, *_as_columns(parsed, compact, min_sim)], names=names)
+
+        texts = adverts.select(*keep, F.col("full_text").alias("text_to_parse"))
+        return texts.mapInArrow(parse, schema)
+
+
+def _as_columns(parsed: Sequence[ScoredChunks], compact: bool, min_sim: float) -> list[pa.Array]:
+    """A model's findings as ``n_chunks_total``, ``noun_chunks`` and ``sim_scores``."""
+    totals = [len(chunks) for chunks in parsed]
+    chunks = list(itertools.chain.from_iterable(parsed))
+    coded = pa.array([text for text, _ in chunks], pa.string()).dictionary_encode()
+    labels = chunk_labels(lower_case(coded.dictionary), compact).take(coded.indices)
+    scores = pa.array([score for _, score in chunks], pa.float64())
+    is_chunk = pc.and_(pc.not_equal(labels, ""), pc.greater_equal(scores, min_sim))
+    places = np.flatnonzero(as_mask(is_chunk.fill_null(False)))
+    offsets = np.searchsorted(places, np.cumsum([0, *totals]))
+    lists = [as_lists(column.take(places), offsets) for column in (labels, scores)]
+    return [pa.array(totals, pa.int32()), *lists]
 
 
 def spacy_model(name: str, target: str = TARGET_WORD) -> Callable[[], LanguageModel]:
@@ -98,22 +104,15 @@ def spacy_model(name: str, target: str = TARGET_WORD) -> Callable[[], LanguageMo
     return load
 
 
-# English words that open a noun phrase, and those after which the next word is a verb.
-DETERMINERS = frozenset("a an the this that these those my your his her its our their".split())
-VERB_CUES = frozenset("i we you they to will ll would can could may must should be been".split())
-
-
-def shallow_chunks(text: str, function_words: frozenset[str]) -> Iterator[list[str]]:
-    """Noun phrases by a shallow grammar: an optional determiner, then words that are not verbs."""
-    chunk: list[str] = []
-    previous = ""
-    for token in re.findall(r"(?:[^\W_]|[\u0300-\u036f])+|[^ ]", f"{text.lower()}."):
-        if token[0].isalnum() and token not in function_words and previous not in VERB_CUES:
-            chunk += [previous, token] if previous in DETERMINERS else [token]
-        elif chunk:
-            yield chunk
-            chunk = []
-        previous = token
+def shallow_chunks(words: Sequence[str]) -> list[list[str]]:
+    """The noun phrases in a run of words: an optional determiner, then words that are not verbs."""
+    chunks: list[list[str]] = [[]]
+    for previous, word in zip(["", *words], words):
+        if word in DETERMINERS or word in VERB_CUES or previous in VERB_CUES:
+            chunks.append([])
+        else:
+            chunks[-1] += [previous, word] if previous in DETERMINERS else [word]
+    return [chunk for chunk in chunks if chunk]
 
 
 def shallow_model(
@@ -121,14 +120,18 @@ def shallow_model(
 ) -> Callable[[], LanguageModel]:
     """A loader for a small built-in chunker, for trying this route where no parser is installed."""
     vectors, wanted = model.broadcast, model.target_vectors([target])
-    function_words = frozenset(stop_words) | DETERMINERS | VERB_CUES
+    breaks = pa.array(sorted(set(stop_words) - DETERMINERS - VERB_CUES), pa.string())
 
     def parse(texts: Sequence[str]) -> Iterator[ScoredChunks]:
-        parsed = [list(shallow_chunks(text, function_words)) for text in texts]
-        together = pa.array(list(itertools.chain.from_iterable(parsed)), pa.list_(pa.string()))
+        runs = split_phrases(pa.array(texts, pa.string()), breaks)
+        coded = runs.flatten().dictionary_encode()
+        per_run = [shallow_chunks(run.split(" ")) for run in coded.dictionary.to_pylist()]
+        together = pa.array(list(itertools.chain.from_iterable(per_run)), pa.list_(pa.string()))
         similarity = cosines(together, *vectors.value, wanted)[:, 0]
         scores = iter(np.where(np.isnan(similarity), None, similarity))
-        for chunks in parsed:
-            yield [(" ".join(chunk), next(scores)) for chunk in chunks]
+        scored = [[(" ".join(chunk), next(scores)) for chunk in chunks] for chunks in per_run]
+        codes = coded.indices.to_numpy().tolist()
+        for start, end in itertools.pairwise(runs.offsets.to_pylist()):
+            yield [chunk for code in codes[start:end] for chunk in scored[code]]
 
     return lambda: parse

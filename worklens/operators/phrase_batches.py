@@ -68,10 +68,10 @@ def split_phrases(texts: pa.Array, stop_words: pa.Array) -> pa.ListArray:
 
 
 def chunk_labels(phrases: pa.Array, compact: bool) -> pa.Array:
-    """``worklens.functions.text.chunk_label`` for phrases that come from ``split_phrases``."""
+    """``worklens.functions.text.chunk_label`` for phrases that are in lower case already."""
     if compact:
-        return pc.utf8_slice_codeunits(phrases, 0, COMPACT_LABEL_LENGTH)
-    return pc.utf8_trim(pc.replace_substring_regex(phrases, DIGITS, ""), " ")
+        return pc.utf8_slice_codeunits(pc.utf8_trim_whitespace(phrases), 0, COMPACT_LABEL_LENGTH)
+    return pc.utf8_trim_whitespace(pc.replace_substring_regex(phrases, DIGITS, ""))
 
 
 def cosines(

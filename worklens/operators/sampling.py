@@ -18,8 +18,7 @@ from worklens.settings import SEED
 from worklens.sources.adverts import ROW_KEY
 from worklens.sources.scratch import materialise
 
-# A shuffled order is cut into this many slices of equal size, each numbered by a task of its own.
-_SLICES = 16_384
+_SLICES_PER_CORE = 16
 
 
 def sample_rows(
@@ -48,8 +47,13 @@ def sample_strata(
 
 
 def _in_slices(rows: DataFrame, key: str, seed: int, within: Sequence[str]) -> DataFrame:
-    """Add each row's random ``slice``, the ``rows_before`` that slice and its ``group_size``."""
-    sliced = rows.withColumn("slice", integer_draw(_SLICES, "shuffle", seed, *within, key))
+    """Add each row's ``slice`` of the shuffled order, the ``rows_before`` it and ``group_size``.
+
+    Slices are ranges of the draw that orders the rows, so their number changes no row's turn. Each
+    can then be numbered by a task of its own. The windows here hold one count per slice.
+    """
+    slices = _SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    sliced = rows.withColumn("slice", integer_draw(slices, "shuffle", seed, *within, key))
     sizes = sliced.groupBy(*within, "slice").count()
     group = Window.partitionBy(*within)
     offsets = sizes.select(

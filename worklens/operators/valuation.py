@@ -30,7 +30,11 @@ TOTAL_SHARE, CATEGORY_SUM = "total_share", "category_sum"
 
 def with_accounts(sectors: DataFrame, accounts: DataFrame) -> DataFrame:
     """The sector rows that have accounts, with the one benchmark year's amounts for every year."""
-    return sectors.join(accounts, "sic_code")
+    # Accounts have no null code. A plain equality would still make Spark test for one, and work
+    # out the sector of every advert before they are counted in order to do so.
+    matches = F.col("sic_code").eqNullSafe(F.col("accounts_code"))
+    accounts = accounts.withColumnRenamed("sic_code", "accounts_code")
+    return sectors.join(accounts, matches).drop("accounts_code")
 
 
 def with_latest_accounts(sectors: DataFrame, yearly_accounts: DataFrame) -> DataFrame:

@@ -20,16 +20,21 @@ def for_extraction(
 ) -> DataFrame:
     """Arrange freshly read adverts so that extraction and its write need no further shuffle.
 
-    If the result goes into folders ``below_year``, the texts are gathered now, while they are
-    smaller than their chunks will be. Otherwise nothing moves, unless the input is too small to
-    occupy every core. ``tasks`` asks for that many equal parts instead, which suits a language
-    model that takes far longer over a text than reading it does.
+    If the result goes into folders ``below_year``, the texts are gathered and sorted now, while
+    they are fewer and smaller than their chunks will be. Otherwise nothing moves, unless the input
+    is too small to occupy the cores. ``tasks`` asks for that many equal parts, which suits a
+    language model that takes far longer over a text than reading it does.
     """
-    if tasks:
-        return adverts.repartitionByRange(tasks, "year", *below_year, ROW_KEY)
-    if below_year:
-        return gathered(adverts, below_year)
     cores = adverts.sparkSession.sparkContext.defaultParallelism
-    if adverts.rdd.getNumPartitions() <= cores // 2:
-        return adverts.repartition(cores, ROW_KEY)
-    return adverts
+    splits = adverts.rdd.getNumPartitions()
+    if not below_year:
+        spread = tasks or splits <= cores // 2
+        return adverts.repartition(tasks or cores, ROW_KEY) if spread else adverts
+
+    # Splitting folders by size only evens out an input that keeps every core busy several times
+    # over. A smaller one is cut into equal ranges, for which it is sampled first.
+    if tasks or splits <= 2 * cores:
+        arranged = adverts.repartitionByRange(tasks or cores, "year", *below_year, ROW_KEY)
+    else:
+        arranged = gathered(adverts, below_year)
+    return arranged.sortWithinPartitions("year", *below_year)

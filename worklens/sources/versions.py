@@ -28,8 +28,12 @@ from worklens.sources.files import Files, join
 _POINTERS = "_latest"
 _MARKER = "_COMPLETE.json"
 
-# Opening files is what a small write into many folders spends its time on, so it stays parallel.
-_PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
+# On a local or mounted disk Hadoop gives every file a checksum file. Parquet has its own checksums,
+# and creating files is most of the cost of a write into thousands of folders.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 # Unless this is limited, Spark lists every partition folder in a task of its own.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -103,8 +107,7 @@ class VersionedTable:
         name = f"version={dated_name()}"
         written = Observation()
         writer = frame.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
-        with session_defaults(frame.sparkSession, _PARALLEL_WRITE if len(partition_by) > 1 else {}):
-            writer.parquet(join(self.path, name))
+        writer.options(**_NO_CHECKSUM_FILES).parquet(join(self.path, name))
         return Draft(name, frame.schema, written.get["rows"])
 
     def read_draft(self, draft: Draft) -> DataFrame:

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from worklens.operators.chunks import count_reaching, packed_chunks
 from worklens.operators.extraction import Extractor
 from worklens.settings import AVAILABLE_YEARS
-from worklens.sources.adverts import dated_in
 from worklens.sources.files import join
-from worklens.sources.layout import gathered
-from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS
+from worklens.sources.layout import for_extraction
 from worklens.streaming.runner import Inbox, StreamingJob, start_query
 from worklens.streaming.sinks import BatchTable
 
@@ -29,11 +27,10 @@ def start_extraction(
     table = BatchTable(spark, join(output, _TABLE))
 
     def append(adverts: DataFrame, batch_id: int) -> None:
-        packed = packed_chunks(gathered(adverts, ["month"]), extractor)
+        packed = packed_chunks(for_extraction(adverts, ["month"]), extractor)
         table.append(packed, batch_id, ("year", "month"))
 
-    adverts = dated_in(inbox.read(spark, ADVERT_SCHEMA).select(*WORKING_COLUMNS), years)
-    return StreamingJob(start_query(adverts, append, output, _TABLE))
+    return StreamingJob(start_query(inbox.adverts(spark, years), append, output, _TABLE))
 
 
 def read_extracted(spark: SparkSession, output: str) -> DataFrame:

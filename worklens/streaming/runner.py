@@ -1,6 +1,6 @@
 """Starting and stopping streaming jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from worklens.session import session_defaults
+from worklens.sources.adverts import ROW_KEY, dated_in, parquet_row_key
 from worklens.sources.files import join
+from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS
 
 # There is state for every advert ever seen, which has to live on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -33,6 +35,11 @@ class Inbox:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(str(self.path))
 
+    def adverts(self, spark: SparkSession, years: Sequence[int]) -> DataFrame:
+        """The working columns and ``row_key`` of the arriving adverts dated in the years."""
+        rows = self.read(spark, ADVERT_SCHEMA)
+        return dated_in(rows.select(*WORKING_COLUMNS, parquet_row_key().alias(ROW_KEY)), years)
+
 
 class StreamingJob:
     """One or more running queries, upstream first. Leaving a ``with`` block stops them."""

@@ -19,9 +19,9 @@ from worklens.operators.extraction import Extractor
 from worklens.operators.joins import join_lookup
 from worklens.operators.vocabulary import with_soc4
 from worklens.settings import AVAILABLE_YEARS, ThresholdRules, VocabularyRules
-from worklens.sources.adverts import dated_in
 from worklens.sources.files import Files, join
-from worklens.sources.schema import ADVERT_SCHEMA, CHUNK_SCHEMA, WORKING_COLUMNS
+from worklens.sources.layout import for_extraction
+from worklens.sources.schema import CHUNK_SCHEMA
 from worklens.sources.versions import VersionedTable
 from worklens.streaming.runner import Inbox, StreamingJob, start_query
 from worklens.streaming.sinks import BatchTable
@@ -72,13 +72,13 @@ def start_monthly_indicator(
     Files(spark, output).make_folder(verdicts.path)
 
     def classify(adverts: DataFrame, batch_id: int) -> None:
-        _verdicts(adverts, extractor, vocabulary, rules).write.parquet(verdicts.path, mode="append")
+        found = _verdicts(for_extraction(adverts), extractor, vocabulary, rules)
+        found.write.parquet(verdicts.path, mode="append")
 
-    adverts = dated_in(inbox.read(spark, ADVERT_SCHEMA).select(*WORKING_COLUMNS), years)
-    judged = verdicts.read(spark, StructType.fromDDL(_VERDICTS))
+    classified = verdicts.read(spark, StructType.fromDDL(_VERDICTS))
     return StreamingJob(
-        start_query(adverts, classify, output, "verdicts"),
-        _count_milestones(judged, _MONTHLY_ADVERT_KEY, ("year", "month"), output),
+        start_query(inbox.adverts(spark, years), classify, output, "verdicts"),
+        _count_milestones(classified, _MONTHLY_ADVERT_KEY, ("year", "month"), output),
     )
 
 
