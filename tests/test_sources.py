@@ -66,10 +66,18 @@ def test_files_without_a_working_column_are_rejected_by_name(spark, tmp_path):
     }
 
 
-def test_a_header_wider_than_the_reader_is_an_error(spark, tmp_path):
-    write(tmp_path / "2020/wide.csv", f"a,b,c,{HEADER}\n")
-    with pytest.raises(ValueError, match="wide.csv has over 6 columns"):
-        read_advert_csv(spark, str(tmp_path), max_columns=6)
+def test_a_file_can_have_any_number_of_columns(spark, tmp_path):
+    others = ",".join(f"other_{number}" for number in range(60))
+    write(tmp_path / "2020/wide.csv", f"{others},{HEADER}\n{others},1,,,,text\n")
+    loaded = load_csv_adverts(spark, str(tmp_path))
+    assert rows_of(loaded) == [(2020, "1", None, None, None, "text")]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_only_a_line_without_any_character_is_blank(spark, tmp_path, end):
+    write(tmp_path / "2020/a.csv", end.join(["", HEADER, "", " ", '""', ",", "1", "", ""]))
+    ids = read_advert_csv(spark, str(tmp_path)).records.select("job_id")
+    assert_same_rows(ids, [(" ",), (None,), (None,), ("1",)])
 
 
 def test_converting_again_replaces_the_typed_table(spark, tmp_path):

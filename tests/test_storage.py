@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, files_in, rows_of
 from worklens.operators.deliveries import PRECEDENCE
 from worklens.plans.ingest import apply_load
-from worklens.plans.upkeep import store_features
+from worklens.plans.upkeep import store_features, store_term_sketches
 from worklens.sources import scratch
 from worklens.sources.files import require_inside
-from worklens.sources.schema import CHUNK_SCHEMA
+from worklens.sources.schema import CHUNK_SCHEMA, PACKED_SCHEMA
 from worklens.sources.stages import EMPTY, SKIPPED, WRITTEN, YearlyStage
 from worklens.sources.tables import read_table
 from worklens.sources.versions import VersionedTable
@@ -142,6 +142,14 @@ def test_one_year_of_features_can_be_redone_at_another_threshold(table, tmp_path
     assert_same_rows(stored.select("date", "top_chunks"), [(days[0], ["a"]), (days[2], ["b"])])
 
 
+def test_a_new_year_of_sketches_adds_to_the_stored_ones(table, tmp_path):
+    def uses(year, ids):
+        return table(PACKED_SCHEMA, [(job_id, "2433", year, 1, ["sql"], [0.5]) for job_id in ids])
+
+    store_term_sketches(uses(2024, "abc"), tmp_path, 0.35)
+    assert rows_of(store_term_sketches(uses(2025, "cd"), tmp_path, 0.35, [2025])) == [("sql", 4)]
+
+
 def test_loads_merge_to_the_greatest_row_of_each_id(spark, either_route, table, tmp_path):
     draw = random.Random(6)
     days, texts = [None, date(2020, 1, 1), date(2026, 1, 1)], [None, "", "Z", "a", "￮", "🙂"]

@@ -3,10 +3,10 @@
 A feature votes for a label with weight ``p * ln(p / prior)``, where ``p`` is the label's share of
 the examples that have the feature: its part of the information that the feature carries. The model
 is sparse by definition, since a feature only speaks for labels with a share of ``min_share`` or
-more. That leaves everyday words silent and bounds what each feature brings to the join.
+more. That leaves everyday words silent and bounds what each feature brings to the join. MLlib's
+classifiers would instead hold a dense matrix of all labels by all features on one machine.
 
-Examples are given in long form, as made by ``feature_rows``: one row per distinct ``feature`` and
-one more with a null feature, which stands for the example itself.
+Examples are given in long form, as made by ``feature_rows``.
 """
 
 from collections.abc import Sequence
@@ -19,21 +19,23 @@ from worklens.functions.numbers import percent
 from worklens.operators.joins import join_lookup
 from worklens.sources.scratch import materialise
 
+# Every example has this feature, so its counts are those of the labels.
+_CONSTANT_FEATURE = ""
+
 # Weights are whole numbers, so that their sum does not depend on the order of adding them.
 _WEIGHT_SCALE = 1e9
 
 
 def feature_rows(features: Column) -> Column:
-    """A generator of the ``feature`` rows of an example, from its array of text features."""
-    return F.explode(F.array_union(features, F.array(F.lit(None).cast("string")))).alias("feature")
+    """A generator of one ``feature`` row per distinct entry of an example's array of texts."""
+    return F.explode(F.array_union(features, F.array(F.lit(_CONSTANT_FEATURE)))).alias("feature")
 
 
 @dataclass(frozen=True)
 class VoteModel:
-    """The ``votes`` (feature, label, weight), and the label of an example that gets none."""
+    """A stored table of ``feature``, ``label`` and ``weight``."""
 
     votes: DataFrame
-    commonest_label: str | None
 
     @classmethod
     def train(cls, examples: DataFrame, label: str, min_share: float = 0.05) -> "VoteModel":
@@ -41,36 +43,35 @@ class VoteModel:
 
         There must be few labels, as there are few codes: a window holds one row for each.
         """
-        counts = materialise(examples.groupBy("feature", F.col(label).alias("label")).count())
-        count = F.col("count")
-        labels = counts.where(F.col("feature").isNull())
-        priors = labels.select("label", (count / labels.agg(F.sum(count)).scalar()).alias("prior"))
-        commonest = labels.orderBy(-count, "label").first()
-
-        support = F.col("support")
-        share = count / support
+        count, is_constant = F.col("count"), F.col("feature") == _CONSTANT_FEATURE
+        support = F.sum(count).over(Window.partitionBy("feature"))
+        counts = materialise(
+            examples.groupBy("feature", F.col(label).alias("label"))
+            .count()
+            .withColumns({"support": support, "share": count / support})
+        )
+        priors = counts.where(is_constant).withColumnRenamed("share", "prior")
+
         # One more example is assumed than was seen, which tempers features that were seen once.
-        weight = count / (support + 1) * F.log(share / F.col("prior"))
+        weight = count / (F.col("support") + 1) * F.log(F.col("share") / F.col("prior"))
         votes = (
-            counts.dropna(subset="feature")
-            .withColumn("support", F.sum(count).over(Window.partitionBy("feature")))
-            .where(share >= min_share)
-            .join(priors, "label")
+            counts.where(~is_constant & (F.col("share") >= min_share))
+            .join(priors.select("label", "prior"), "label")
             .select("feature", "label", (weight * _WEIGHT_SCALE).cast("long").alias("weight"))
             .where(F.col("weight") > 0)
         )
-        return cls(materialise(votes), commonest and commonest.label)
+        # A vote of no weight gives the commonest label to an example that gets no other.
+        commonest = priors.orderBy(-count, "label").limit(1).select("feature", "label", F.lit(0))
+        return cls(materialise(votes.union(commonest)))
 
     def predict(self, examples: DataFrame, key: Sequence[str], prediction: str) -> DataFrame:
-        """Each example's ``key`` and the label with the most weight; ties go to the smaller one."""
-        # The row that stands for an example gives it a vote of no weight for the commonest label.
-        default = examples.sparkSession.range(1).select(
-            F.lit(None).cast("string"), F.lit(self.commonest_label).cast("string"), F.lit(0)
-        )
-        feature_or_null = {"feature": F.struct("feature")}
-        votes = self.votes.union(default).withColumns(feature_or_null)
+        """Each example's ``key`` and the label with the most weight; ties go to the smaller one.
+
+        The label is null if the model was trained on nothing.
+        """
         return (
-            join_lookup(examples.withColumns(feature_or_null), votes, ["feature"])
+            join_lookup(examples, self.votes, ["feature"], "left")
+            .where(F.col("label").isNotNull() | (F.col("feature") == _CONSTANT_FEATURE))
             .groupBy(*key, "label")
             .agg(F.sum("weight").alias("weight"))
             .groupBy(*key)

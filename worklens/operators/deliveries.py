@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.operators.joins import fits_broadcast
+from worklens.sources.scratch import materialise
 
 # The row that is greatest in these columns, in turn, is an advert's current one. Null is lowest.
 PRECEDENCE = ("run_id", "posting_id", "date", "soc_2020", "job_title", "full_text")
@@ -26,11 +27,12 @@ def current_rows(adverts: DataFrame) -> DataFrame:
 def merge_load(current: DataFrame, load: DataFrame) -> DataFrame:
     """Insert a load's new ids into a table of current rows, and replace the rows it outdates.
 
-    Neither the order of loads nor a repeated load changes the result. If the load's ids are few
-    enough to broadcast, the stored rows of all other ids pass through without a shuffle.
+    Neither the order of loads nor a repeated load changes the result. The ids alone show which
+    stored rows are contested. If those are few enough to broadcast, all other stored rows pass
+    through without a shuffle.
     """
     load = load.select(*current.columns)
-    ids = load.select("job_id").dropna()
+    ids = materialise(current.select("job_id").join(load.select("job_id").distinct(), "job_id"))
     if not fits_broadcast(ids):
         return current_rows(current.unionByName(load))
     untouched = current.join(F.broadcast(ids), "job_id", "left_anti")

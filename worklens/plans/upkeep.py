@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from worklens.operators.classification import summarise
 from worklens.operators.features import chunk_features
 from worklens.operators.reshaping import stacked
+from worklens.operators.sketches import estimate_term_counts, yearly_term_sketches
 from worklens.plans.dictionary import PACKED_STAGE, run_packed_extraction
 from worklens.plans.options import Inputs, RunOptions
 from worklens.reporting import report
@@ -54,6 +55,18 @@ def store_features(
     return stage.read()
 
 
+def store_term_sketches(
+    packed: DataFrame, path: str, min_sim: float, years: Sequence[int] | None = None
+) -> DataFrame:
+    """Store a sketch per term and year, and estimate each term's adverts from all stored ones.
+
+    With ``years`` only those are read and sketched, so a new year needs no recount of the others.
+    """
+    stage = YearlyStage(packed.sparkSession, path)
+    report("sketches written", stage.replace(yearly_term_sketches(packed, min_sim), years))
+    return estimate_term_counts(stage.read())
+
+
 def last_two_versions(spark: SparkSession, path: str) -> DataFrame:
     """The yearly counts of published advert flags, for the ``reading`` latest and previous."""
     table = VersionedTable(spark, path)

@@ -7,7 +7,6 @@ from worklens.operators.anchors import grow_anchors
 from worklens.operators.intensity import term_spread
 from worklens.operators.league_tables import leading_terms, word_cloud_weights
 from worklens.operators.quality import coverage
-from worklens.operators.sketches import estimate_term_counts, yearly_term_sketches
 from worklens.operators.sweeps import revision_after, sweep_vocabularies
 from worklens.operators.variants import group_variants
 from worklens.operators.vocabulary import (
@@ -21,11 +20,11 @@ from worklens.operators.vocabulary import (
     with_gold_score,
 )
 from worklens.operators.word_model import WordModel
+from worklens.plans.upkeep import store_term_sketches
 from worklens.queries.tables import VOCABULARY_RULES, Tables
 from worklens.reporting import report
 from worklens.settings import ANCHOR_SETS, AVAILABLE_YEARS, VocabularyRules
 from worklens.sources.scratch import materialise, new_folder
-from worklens.sources.stages import published_by_year
 
 
 def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,9 +41,8 @@ def anchor_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_term_frequency(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each term's adverts, estimated from stored yearly sketches that a new year only adds to."""
-    sketches = yearly_term_sketches(Tables(spark, folder).packed, VOCABULARY_RULES.min_sim)
-    stored = published_by_year(sketches, output or new_folder(spark, "sketches"))
-    return estimate_term_counts(stored)
+    output = output or new_folder(spark, "sketches")
+    return store_term_sketches(Tables(spark, folder).packed, output, VOCABULARY_RULES.min_sim)
 
 
 def learn_vocabulary(

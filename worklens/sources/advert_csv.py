@@ -8,7 +8,7 @@ A file whose fields can hold line breaks cannot be split, so each file is parsed
 parsed records are stored as Parquet, which spreads all later work evenly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +24,9 @@ from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS, converted
 from worklens.sources.scratch import materialise, with_row_ids
 from worklens.sources.years import union_all, year_folders
 
-MAX_COLUMNS = 64
+# Files are read for this many columns and a few more, and again for more if a header is wider.
+_USUAL_WIDTH = 32
+_SPARE_COLUMNS = 8
 
 
 @dataclass(frozen=True)
@@ -48,26 +50,14 @@ class CsvAdverts:
 
 
 def read_advert_csv(
-    spark: SparkSession,
-    root: str,
-    years: Sequence[int] = AVAILABLE_YEARS,
-    max_columns: int = MAX_COLUMNS,
+    spark: SparkSession, root: str, years: Sequence[int] = AVAILABLE_YEARS
 ) -> CsvAdverts:
     """Parse the CSV folders of the years into typed rows.
 
     Columns are found by name, ignoring case. Quoted fields may hold commas, line breaks and doubled
-    quotes. Backslashes are ordinary and nothing is trimmed. Empty and missing fields are null. A
-    header with more than ``max_columns`` names is an error.
+    quotes. Backslashes are ordinary and nothing is trimmed. Empty and missing fields are null.
     """
-    parsed = with_row_ids(_by_position(spark, root, years, max_columns + 1))
-    headers = materialise(
-        parsed.groupBy("folder_year", "file").agg(
-            F.min("row_id").alias("header_id"), F.min_by("names", "row_id").alias("names")
-        )
-    )
-    too_wide = headers.where(F.array_size("names") > max_columns).first()
-    if too_wide:
-        raise ValueError(f"{too_wide.file} has over {max_columns} columns; raise max_columns")
+    parsed, headers = _parse(spark, year_folders(spark, root, years), _USUAL_WIDTH)
 
     def position(name: Column) -> Column:
         return F.zeroifnull(F.array_position("names", upper_case(name))).cast("int") - 1
@@ -96,11 +86,29 @@ def _field(index: int) -> Column:
     return F.expr(f"nullif(get(fields, positions[{index}]), '')")
 
 
-def _by_position(spark: SparkSession, root: str, years: Sequence[int], width: int) -> DataFrame:
+def _parse(
+    spark: SparkSession, folders: Mapping[int, str], width: int
+) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: all records, numbered in file order, and each file's first record."""
+    records = with_row_ids(_by_position(spark, folders, width + _SPARE_COLUMNS))
+    headers = materialise(
+        records.groupBy("folder_year", "file").agg(
+            F.min("row_id").alias("header_id"),
+            F.min_by("names", "row_id").alias("names"),
+            F.min_by("last", "row_id").alias("last"),
+        )
+    )
+    if headers.where(F.col("last") >= width).isEmpty():
+        return records, headers
+    return _parse(spark, folders, 8 * width)
+
+
+def _by_position(spark: SparkSession, folders: Mapping[int, str], width: int) -> DataFrame:
     """Every record's ``fields`` in file order, and as ``names`` too if it could be a header.
 
     Records are split at LF, because Spark's own detection of CRLF rewrites the line breaks inside
-    quoted texts as well. The CR that this leaves on an unquoted last field is removed here.
+    quoted texts as well. The CR that this leaves on an unquoted ``last`` field is removed here. A
+    last field that was quoted for no other reason than a final CR looks the same, and loses it too.
     """
     columns = [f"field_{position}" for position in range(width)]
     reader = spark.read.schema(", ".join(f"{name} string" for name in columns)).options(
@@ -113,7 +121,7 @@ def _by_position(spark: SparkSession, root: str, years: Sequence[int], width: in
             f"array({', '.join(columns)}) AS fields",
             f"greatest({', '.join(f'nvl2({c}, {n}, -1)' for n, c in enumerate(columns))}) AS last",
         )
-        for year, folder in year_folders(spark, root, years).items()
+        for year, folder in folders.items()
     )
     last_field = F.regexp_replace(F.get("fields", "last"), r'\A([^",\r\n]*+)\r\z', "$1")
     fields = F.array_append(F.slice("fields", 1, F.greatest("last", F.lit(0))), last_field)
@@ -122,6 +130,6 @@ def _by_position(spark: SparkSession, root: str, years: Sequence[int], width: in
     could_be_header = F.exists("fields", lambda field: field.rlike(names_a_column))
     return (
         records.where(~is_blank_line)
-        .select("folder_year", "file", fields.alias("fields"))
+        .select("folder_year", "file", "last", fields.alias("fields"))
         .withColumn("names", F.when(could_be_header, F.transform("fields", upper_case)))
     )

@@ -1,11 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import functools
-import re
 import tempfile
 import uuid
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +10,8 @@ from worklens.sources.files import Files, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -23,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="worklens-"))
     return context.getCheckpointDir()
@@ -34,9 +33,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return join(shared_folder(spark), f"worklens-{label}-{uuid.uuid4().hex}")
 
 
-@functools.cache
-def _scratch_folder(context: SparkContext, parent: str) -> str:
-    return Files(SparkSession(context), parent).make_temporary_folder(parent)
+def _scratch_folder(spark: SparkSession) -> str:
+    """This application's own folder within the shared one."""
+    application = spark.sparkContext.applicationId
+    if application not in _scratch_folders:
+        parent = shared_folder(spark)
+        _scratch_folders[application] = Files(spark, parent).make_temporary_folder(parent)
+    return _scratch_folders[application]
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def materialise(frame: DataFrame) -> DataFrame:
     read only the columns they need.
     """
     spark = frame.sparkSession
-    path = join(_scratch_folder(spark.sparkContext, shared_folder(spark)), uuid.uuid4().hex)
+    path = join(_scratch_folder(spark), uuid.uuid4().hex)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
