@@ -122,7 +122,7 @@ def test_the_census_job_redoes_only_what_a_change_affects(spark, inputs, tmp_pat
     assert list(tmp_path.glob("chunks/*/year=2023/date=2023-06-01/*.parquet"))
     assert {"sic_code": "U"} in second.reports["sectors without accounts"]
     assert len(second.reports["economy totals"]) == 4
-    assert names_in(tmp_path / "charts") == CHARTS | {"sensitivity"}
+    assert names_in(tmp_path / "charts") == CHARTS | {"sensitivity", "leading_adverts"}
 
     looser = run(2024, threshold.ThresholdMethod(ThresholdRules(min_chunks=2)))
     assert [written(looser, stage) for stage in stages] == [[], [], [2024], [2024], [2024]]

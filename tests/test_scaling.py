@@ -1,14 +1,18 @@
 """Properties of the plans that small inputs would never show in the results."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.compare import plan_of, rows_of
 from worklens.operators.chunks import packed_chunks
 from worklens.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
+from worklens.operators.phrase_batches import split_words
 from worklens.queries import adverts, occupations
 from worklens.queries.tables import Tables
 from worklens.session import session_defaults
@@ -82,3 +86,13 @@ def test_a_month_with_most_of_the_rows_is_not_written_by_one_task(spark):
     }
     with session_defaults(spark, small_tasks):
         assert share_of_largest_task(gathered(rows, ["month"])) < 0.5
+
+
+def test_code_for_the_workers_runs_where_the_package_is_not_installed(tmp_path):
+    program = (
+        "import pickle, sys, pyarrow; sys.modules['worklens'] = None;"
+        "print(pickle.load(sys.stdin.buffer)(pyarrow.array(['A b'])).to_pylist())"
+    )
+    sent = cloudpickle.dumps(split_words)
+    printed = subprocess.check_output([sys.executable, "-c", program], input=sent, cwd=tmp_path)
+    assert printed.strip() == b"[['a', 'b']]"

@@ -37,12 +37,16 @@ def _extractor(spark: SparkSession, given: Given) -> Extractor:
     return load_extractor(spark, _inputs(given), _options(given).target)
 
 
-def _run(job: Callable[..., JobResult], preset: object, spark: SparkSession, given: Given):
+def _run(
+    job: Callable[..., JobResult], preset: object, spark: SparkSession, given: Given
+) -> DataFrame:
     method = overridden(preset, given)
     return job(spark, _inputs(given), given["output"], method, _options(given)).table
 
 
-def _stream(start: Callable[..., StreamingJob], spark: SparkSession, given: Given, *settings):
+def _stream(
+    start: Callable[..., StreamingJob], spark: SparkSession, given: Given, *settings: object
+) -> None:
     inbox = Inbox(given["inbox"], given.get("files_per_batch"))
     with start(spark, inbox, given["output"], *settings) as job:
         if given.get("once"):

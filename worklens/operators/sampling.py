@@ -8,7 +8,7 @@ import datetime
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worklens.functions.codes import lookup
@@ -46,44 +46,52 @@ def sample_strata(
     return rows.where(F.col(by).isNotNull() & (uniform_draw("stratum", seed, by, key) < chance))
 
 
-def _in_slices(rows: DataFrame, key: str, seed: int, within: Sequence[str]) -> DataFrame:
-    """Add each row's ``slice`` of the shuffled order, the ``rows_before`` it and ``group_size``.
+class _Shuffle:
+    """A random order of distinct keys, ``within`` each group, that no single task has to sort.
 
-    Slices are ranges of the draw that orders the rows, so their number changes no row's turn. Each
-    can then be numbered by a task of its own. The windows here hold one count per slice.
+    Rows are ordered by a draw. Equal ranges of the draw are slices, and a row's turn is the number
+    of rows in earlier slices plus its place in its own. The number of slices changes no turn.
     """
-    slices = _SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    sliced = rows.withColumn("slice", integer_draw(slices, "shuffle", seed, *within, key))
-    sizes = sliced.groupBy(*within, "slice").count()
-    group = Window.partitionBy(*within)
-    offsets = sizes.select(
-        *within,
-        "slice",
-        (F.sum("count").over(group.orderBy("slice")) - F.col("count")).alias("rows_before"),
-        F.sum("count").over(group).alias("group_size"),
-    )
-    return join_lookup(sliced, materialise(offsets), [*within, "slice"])
-
 
-def _with_turn(sliced: DataFrame, key: str, seed: int, within: Sequence[str]) -> DataFrame:
-    """Add each row's ``turn``, from 0, in the shuffled order of its group."""
-    draw = uniform_draw("shuffle", seed, *within, key)
-    in_slice = F.row_number().over(Window.partitionBy(*within, "slice").orderBy(draw, key))
-    return sliced.withColumn("turn", F.col("rows_before") + in_slice - 1)
+    def __init__(self, spark: SparkSession, key: str, seed: int, within: Sequence[str] = ()):
+        self.within = list(within)
+        draw = uniform_draw("shuffle", seed, *within, key)
+        self.slice = F.floor(draw * _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+        self.place = F.row_number().over(Window.partitionBy(*within, "slice").orderBy(draw, key))
+
+    def slices(self, rows: DataFrame) -> DataFrame:
+        """Each slice's ``rows_before`` and ``group_size``. A window holds one row per slice."""
+        group, count = Window.partitionBy(*self.within), F.col("count")
+        sizes = rows.groupBy(*self.within, self.slice.alias("slice")).count()
+        return sizes.select(
+            *self.within,
+            "slice",
+            (F.sum(count).over(group.orderBy("slice")) - count).alias("rows_before"),
+            F.sum(count).over(group).alias("group_size"),
+        )
+
+    def with_turn(self, rows: DataFrame, slices: DataFrame, distinct: bool = False) -> DataFrame:
+        """The rows that fall into the given slices, each with its ``turn`` from 0."""
+        on = [*self.within, "slice"]
+        sliced = join_lookup(rows.withColumn("slice", self.slice), materialise(slices), on)
+        sliced = sliced.distinct() if distinct else sliced
+        return sliced.withColumn("turn", F.col("rows_before") + self.place - 1)
 
 
 def sample_ids_per_year(adverts: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
     """All rows of an exact fraction, rounded up, of each year's distinct non-null ``job_id``."""
-    ids = adverts.select("year", "job_id").dropna().distinct()
+    ids = adverts.select("year", "job_id").dropna()
+    shuffle = _Shuffle(adverts.sparkSession, "job_id", seed, within=["year"])
     wanted = F.ceil(F.col("group_size") * F.lit(Decimal(str(fraction))))
-    candidates = _in_slices(ids, "job_id", seed, ["year"]).where(F.col("rows_before") < wanted)
-    chosen = _with_turn(candidates, "job_id", seed, ["year"]).where(F.col("turn") < wanted)
+    first_slices = shuffle.slices(ids.distinct()).where(F.col("rows_before") < wanted)
+    chosen = shuffle.with_turn(ids, first_slices, distinct=True).where(F.col("turn") < wanted)
     return join_lookup(adverts, materialise(chosen.select(*ids.columns)), ids.columns, "left_semi")
 
 
 def in_random_order(rows: DataFrame, seed: int = SEED, key: str = ROW_KEY) -> DataFrame:
     """Number the rows from 0 as ``turn``, in shuffled order, without one task seeing them all."""
-    return _with_turn(_in_slices(rows, key, seed, []), key, seed, []).select(*rows.columns, "turn")
+    shuffle = _Shuffle(rows.sparkSession, key, seed)
+    return shuffle.with_turn(rows, shuffle.slices(rows)).select(*rows.columns, "turn")
 
 
 def deal_codes(

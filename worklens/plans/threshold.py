@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from worklens.operators.chunks import long_chunks
 from worklens.operators.classification import COUNTS, SHARES, flag_by_threshold, summarise
 from worklens.operators.features import chunk_counts, chunk_features
+from worklens.operators.league_tables import leading_adverts
 from worklens.operators.sectors import allocate, checked_fingerprint, unvalued_sectors
 from worklens.operators.valuation import (
     category_totals,
@@ -68,7 +69,8 @@ def run_census_job(
     weights_used = checked_fingerprint(weights)
 
     reduce = partial(chunk_features if method.list_chunks else chunk_counts, min_sim=rules.min_sim)
-    features = run.stage("features", _extract(run), reduce, (rules.min_sim, method.list_chunks))
+    chunks = _extract(run)
+    features = run.stage("features", chunks, reduce, (rules.min_sim, method.list_chunks))
     categories = run.stage("categories", features, partial(flag_by_threshold, rules=rules), rules)
     occupations = run.stage("occupations", categories, summarise)
     allocated = run.stage("sectors", occupations, partial(allocate, weights=weights), weights_used)
@@ -83,6 +85,8 @@ def run_census_job(
         summary = occupations.read(run.years)
         publish_charts(run, summary, valuation, category_totals(), "investment_share_gva_sector")
         run.publish("charts/sensitivity", markup_scenarios(valuation, pricing.markups))
+        examples = leading_adverts(chunks.read([options.audit_year]), rules.min_sim)
+        run.publish("charts/leading_adverts", examples)
     return run.finish(valuation)
 
 

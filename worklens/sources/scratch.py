@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from worklens.reporting import report
 from worklens.sources.files import Files, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for outputs whose place the caller leaves open."""
-    return join(shared_folder(spark), f"worklens-{label}-{uuid.uuid4().hex}")
+    folder = join(shared_folder(spark), f"worklens-{label}-{uuid.uuid4().hex}")
+    report("output folder", folder)
+    return folder
 
 
 def _scratch_folder(spark: SparkSession) -> str:

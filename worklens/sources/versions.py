@@ -26,6 +26,7 @@ from worklens.session import session_defaults
 from worklens.sources.files import Files, join
 
 _POINTERS = "_latest"
+_POINTER_NAME = re.compile(r"[0-9]{10}\.json")
 _MARKER = "_COMPLETE.json"
 
 # On a local or mounted disk Hadoop gives every file a checksum file. Parquet has its own checksums,
@@ -87,6 +88,7 @@ class VersionedTable:
         self.spark = spark
         self.path = str(path)
         self._files = Files(spark, self.path)
+        self._numbers: list[int] = []
 
     def publish(
         self,
@@ -172,8 +174,13 @@ class VersionedTable:
         return rows.select(*schema.names)
 
     def _pointer_numbers(self) -> list[int]:
-        names = self._files.names_in(join(self.path, _POINTERS))
-        return [int(name[:10]) for name in names if re.fullmatch(r"[0-9]{10}\.json", name)]
+        """Pointers are listed once. After that, as in a long stream, only new ones are sought."""
+        if not self._numbers:
+            names = self._files.names_in(join(self.path, _POINTERS))
+            self._numbers = [int(name[:10]) for name in names if _POINTER_NAME.fullmatch(name)]
+        while self._numbers and self._files.exists(self._pointer(self._numbers[-1] + 1)):
+            self._numbers.append(self._numbers[-1] + 1)
+        return self._numbers
 
     def _pointer(self, number: int) -> str:
         return join(self.path, _POINTERS, f"{number:010d}.json")
