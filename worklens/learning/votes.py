@@ -48,12 +48,10 @@ class VoteModel:
         counts = materialise(
             examples.groupBy("feature", F.col(label).alias("label"))
             .count()
-            .withColumns({"support": support, "share": count / support})
+            .withColumn("share", count / support)
         )
         priors = counts.where(is_constant).withColumnRenamed("share", "prior")
-
-        # One more example is assumed than was seen, which tempers features that were seen once.
-        weight = count / (F.col("support") + 1) * F.log(F.col("share") / F.col("prior"))
+        weight = F.col("share") * F.log(F.col("share") / F.col("prior"))
         votes = (
             counts.where(~is_constant & (F.col("share") >= min_share))
             .join(priors.select("label", "prior"), "label")
