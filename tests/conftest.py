@@ -14,6 +14,8 @@ from tests.odd_rows import write_emptied, write_with_odd_rows
 from worklens.operators.joins import BROADCAST_LIMIT_SETTING
 from worklens.session import session_defaults
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -23,6 +25,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
+        # Thousands of short queries never repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -39,9 +39,19 @@ def test_extraction_reads_only_its_columns_and_years_and_shuffles_nothing(spark,
     assert shuffles(packed) == 0
 
 
-def test_an_input_that_fills_the_cluster_is_not_moved_for_extraction(spark):
-    rows = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert shuffles(for_extraction(rows.toDF("row_key"))) == 0
+@pytest.mark.parametrize(
+    "day, below_year, expected",
+    [("id % 500", [], 0), ("id div 200", ["day"], 0), ("id % 500", ["day"], 1)],
+)
+def test_a_large_input_is_moved_only_to_avoid_many_tiny_files(spark, day, below_year, expected):
+    rows = spark.range(0, 50_000, numPartitions=3 * spark.sparkContext.defaultParallelism)
+    rows = rows.selectExpr("id AS row_key", "2024 AS year", f"{day} AS day")
+    assert shuffles(for_extraction(rows, below_year)) == expected
+
+
+def test_a_day_with_most_adverts_is_shared_among_the_tasks_asked_for(spark):
+    rows = spark.range(9000).selectExpr("id AS row_key", "2024 AS year", "least(id, 3000) AS day")
+    assert share_of_largest_task(for_extraction(rows, ["day"], tasks=6)) < 0.25
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,8 @@
 """Streaming jobs against their batch counterparts, with a crash between any two batches."""
 
-from datetime import date
+import os
+import time
+from datetime import date, timedelta
 from functools import partial
 
 import pyarrow as pa
@@ -26,7 +28,8 @@ from worklens.streaming.sinks import BatchTable
 def deliver(spark, tmp_path, monkeypatch):
     """Hands a job one file at a time, and yields all rows so far once it has caught up.
 
-    Each batch is first stored and then fails, which makes Spark repeat it after the restart.
+    Each file is stamped a month before the last. Each batch is first stored and then fails, which
+    makes Spark repeat it after the restart.
     """
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
@@ -39,6 +42,8 @@ def deliver(spark, tmp_path, monkeypatch):
     def run(start, parts):
         for number, part in enumerate(parts):
             pq.write_table(part, inbox / f"{number}.parquet")
+            stamp = time.time() - timedelta(days=30 * number).total_seconds()
+            os.utime(inbox / f"{number}.parquet", (stamp, stamp))
             with monkeypatch.context() as patch, pytest.raises(Exception, match="part of the test"):
                 patch.setattr(BatchTable, "publish", publish_and_crash)
                 with start(spark, Inbox(str(inbox)), output) as job:

@@ -12,6 +12,12 @@ from worklens.cli.commands import COMMANDS
 from worklens.cli.flags import add_flags
 from worklens.reporting import log
 
+# A batch job needs no web page, and recording where each column was made slows planning down.
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one sub-command for each of ``COMMANDS``, described by its docstring."""
@@ -35,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("worklens").config("spark.ui.enabled", False).getOrCreate()
+    spark = SparkSession.builder.appName("worklens").config(map=_SESSION_SETTINGS).getOrCreate()
     try:
         result = given.pop("run")(spark, given)
     except (ValueError, FileNotFoundError) as refusal:

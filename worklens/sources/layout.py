@@ -3,9 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from worklens.sources.adverts import ROW_KEY
 
+# Output files are acceptable if they average a few megabytes, or if there are few of them anyway.
+_MIN_ADVERTS_PER_FILE = 20_000
+_FEW_FILES = 600
+
 
 def gathered(rows: DataFrame, below_year: Sequence[str]) -> DataFrame:
     """Bring together the rows of each output folder, so that it gets few files of even size.
@@ -18,18 +23,19 @@ def gathered(rows: DataFrame, below_year: Sequence[str]) -> DataFrame:
 def for_extraction(
     adverts: DataFrame, below_year: Sequence[str] = (), tasks: int | None = None
 ) -> DataFrame:
-    """Arrange freshly read adverts so that extraction and its write need no further shuffle.
+    """Arrange freshly read adverts for an extraction and for a write into folders ``below_year``.
 
-    If the result goes into folders ``below_year``, the texts are gathered and sorted now, while
-    they are fewer and smaller than their chunks will be. Otherwise nothing moves, unless the input
-    is too small to occupy the cores. ``tasks`` asks for that many equal parts, which suits a
-    language model that takes far longer over a text than reading it does.
+    Usually nothing moves. Texts are shuffled, once, only if they are too few to occupy the cores,
+    if writing from where they are would leave many tiny files, or if the caller asks for a number
+    of ``tasks``, as suits a language model that takes far longer over a text than reading it does.
     """
     cores = adverts.sparkSession.sparkContext.defaultParallelism
     splits = adverts.rdd.getNumPartitions()
+    must_spread = bool(tasks) or splits <= cores // 2
     if not below_year:
-        spread = tasks or splits <= cores // 2
-        return adverts.repartition(tasks or cores, ROW_KEY) if spread else adverts
+        return adverts.repartition(tasks or cores, ROW_KEY) if must_spread else adverts
+    if not must_spread and not _is_scattered(adverts, below_year):
+        return adverts
 
     # Splitting folders by size only evens out an input that keeps every core busy several times
     # over. A smaller one is cut into equal ranges, for which it is sampled first.
@@ -38,3 +44,11 @@ def for_extraction(
     else:
         arranged = gathered(adverts, below_year)
     return arranged.sortWithinPartitions("year", *below_year)
+
+
+def _is_scattered(adverts: DataFrame, below_year: Sequence[str]) -> bool:
+    """Whether a file for each task and folder would be too many. This reads only the dates."""
+    in_task = adverts.withColumn("task", F.spark_partition_id())
+    sizes = in_task.groupBy("task", "year", *below_year).count()
+    files, mean_size = sizes.agg(F.count("*"), F.avg("count")).first()
+    return files > _FEW_FILES and mean_size < _MIN_ADVERTS_PER_FILE

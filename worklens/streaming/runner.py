@@ -30,10 +30,11 @@ class Inbox:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows as a stream with the declared schema."""
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        # By default Spark would skip a file that is stamped a week before the newest one.
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(str(self.path))
+        return reader.schema(schema).parquet(str(self.path))
 
     def adverts(self, spark: SparkSession, years: Sequence[int]) -> DataFrame:
         """The working columns and ``row_key`` of the arriving adverts dated in the years."""
