@@ -19,7 +19,7 @@ _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseP
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session that, like a cluster, tries a failed task again."""
+    """A local session that tries a failed task again, and refuses any join without keys."""
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.ui.enabled", "false")
@@ -28,6 +28,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Thousands of short queries never repay the JVM's optimising compiler.
         .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

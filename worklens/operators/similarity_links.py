@@ -62,7 +62,7 @@ def _cell_members(points: DataFrame, min_cosine: float, tile_size: int) -> DataF
     """Each point as ``resident`` of its nearest pivot's ``cell``, and as a visitor of others."""
     count = points.count()
     if count <= tile_size:
-        return points.withColumns({"cell": F.lit(0), "resident": F.lit(True)})
+        return materialise(points.withColumns({"cell": F.lit(0), "resident": F.lit(True)}))
     wanted = min(_PIVOTS_PER_TILE * count // tile_size, MAX_PIVOTS)
     chosen = points.orderBy(F.xxhash64("node")).limit(wanted).select("vector").toArrow()
     pivots = points.sparkSession.sparkContext.broadcast(

@@ -1,8 +1,9 @@
 """Helpers around the caller's Spark session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -23,5 +24,7 @@ def fresh_session(spark: SparkSession) -> SparkSession:
     """A session with the caller's settings, but with none of its views or functions."""
     fresh = spark.newSession()
     for name, value in spark.conf.getAll.items() - fresh.conf.getAll.items():
-        fresh.conf.set(name, value)
+        # Spark refuses only the settings of the application, which all its sessions share anyway.
+        with suppress(AnalysisException):
+            fresh.conf.set(name, value)
     return fresh

@@ -23,6 +23,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
+        return self._system.isDirectory(self._path(path))
+
     def qualified(self, path: str) -> str:
         """The path as an absolute URI, with ``.`` and ``..`` resolved."""
         return self._system.makeQualified(self._path(path)).toString()

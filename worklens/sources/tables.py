@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worklens.sources.files import join
+from worklens.sources.files import Files, join
 from worklens.sources.versions import VersionedTable
 
 
@@ -21,4 +21,5 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A plain Parquet table, or the latest version of a published one, never all its versions."""
     table = VersionedTable(spark, path)
-    return table.read() if table.latest() else spark.read.parquet(table.path)
+    is_published = Files(spark, table.path).is_folder(table.path) and table.latest()
+    return table.read() if is_published else spark.read.parquet(table.path)
