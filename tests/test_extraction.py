@@ -103,6 +103,16 @@ def test_a_very_long_text_is_read_to_its_end(either_route, vectors, adverts):
     assert_same_rows(found, [(50_002, ["sql"], [0.6])])
 
 
+def test_bytes_that_are_not_utf8_end_a_phrase(either_route, vectors, table):
+    # The text is corrupted on purpose.
+    texts = table("raw binary", [(b"SQL\xff\xfedata",)]).selectExpr("string(raw) AS full_text")
+    model = WordModel(vectors)
+    found = PhraseExtractor(STOP_WORDS, model).extract(texts, [])
+    assert_same_rows(found, [(2, ["sql", "data"], [0.6, 1.0])])
+    scored = model.with_cosines(texts, "full_text", ["data sql"])
+    assert_same_rows(scored.select("cosines"), [([1.0],)])
+
+
 @pytest.mark.parametrize("target", ["unknown", "nothing"])
 def test_a_target_without_a_vector_scores_nothing(either_route, vectors, adverts, target):
     extractor = PhraseExtractor(STOP_WORDS, WordModel(vectors), target)

@@ -1,10 +1,12 @@
 """Samples, shuffles and estimates: their sizes, their errors, and that they repeat."""
 
+import itertools
 import math
 from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,12 +43,17 @@ def test_a_sample_is_a_repeatable_tenth_of_each_stratum(spark, odd_tables, query
     assert_same_rows(query(spark, odd_tables), sample)
 
 
-def test_exact_copies_are_drawn_one_by_one(spark, tiny_tables, tmp_path):
-    copies = Tables(spark, tiny_tables)["adverts"].limit(1)
-    copies = copies.withColumn("copy", F.explode(F.array_repeat(F.lit(0), 5000))).drop("copy")
-    copies.write.parquet(str(tmp_path / "adverts.parquet"))
-    rows = Tables(spark, str(tmp_path)).all_adverts
-    assert is_about_a_tenth(sampling.sample_rows(rows, 0.1).count(), 5000)
+def test_copies_are_drawn_one_by_one_wherever_the_table_lies(spark, tiny_tables, tmp_path):
+    copies = pq.read_table(f"{tiny_tables}/adverts.parquet").take([0] * 100)
+    for place, part in itertools.product(("here", "there"), range(3)):
+        folder = tmp_path / place / "adverts.parquet" / f"part={part}"
+        folder.mkdir(parents=True)
+        pq.write_table(copies, folder / "rows.parquet")
+    here, there = (
+        set(rows_of(Tables(spark, tmp_path / place).all_adverts.select("row_key")))
+        for place in ("here", "there")
+    )
+    assert len(here) == 300 and here == there
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_the_partitioning(spark):

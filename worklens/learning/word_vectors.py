@@ -6,6 +6,7 @@ the texts, after which the work depends on the number of distinct words alone. S
 would instead keep the whole model on one machine.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALS
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.text import words
+from worklens.operators.joins import join_lookup
 from worklens.operators.sampling import in_random_order
 from worklens.settings import SEED
 from worklens.sources.scratch import materialise
@@ -23,42 +25,42 @@ _CELLS_PER_BLOCK = 2_000_000
 
 
 def neighbour_counts(adverts: DataFrame, stop_words: Sequence[str], window: int) -> DataFrame:
-    """How often ``neighbour`` comes within ``window`` words after ``word``, without stop words.
+    """The ``count`` of each ``neighbour`` within ``window`` words after a ``word``.
 
-    The row of a word with a null neighbour counts the word itself.
+    Stop words are left out, and the end of a text is a null neighbour. Every occurrence has exactly
+    one neighbour that is ``adjacent``, so that column adds up to the word's own count.
     """
     content = F.filter(words(F.col("full_text")), lambda word: ~word.isin(list(stop_words)))
-    sequence, length = F.col("sequence"), F.array_size("sequence")
-    steps = [f"step_{step}" for step in range(window + 1)]
-    shifted = [F.slice(sequence, step + 1, length).alias(name) for step, name in enumerate(steps)]
-    partners = F.array(F.lit(None).cast("string"), *steps[1:])
+    step = F.col("step")
     return (
-        adverts.select(content.alias("sequence"))
-        .select(F.inline_outer(F.arrays_zip(*shifted)))
-        .select(F.col(steps[0]).alias("word"), F.posexplode(partners).alias("step", "neighbour"))
-        .where(F.col("word").isNotNull() & ((F.col("step") == 0) | F.col("neighbour").isNotNull()))
-        .groupBy("word", "neighbour")
-        .count()
+        adverts.select(content.alias("words"))
+        .select("words", F.posexplode_outer("words").alias("index", "word"))
+        .withColumn("step", F.explode(F.lit(list(range(1, window + 1)))))
+        .groupBy("word", F.get("words", F.col("index") + step).alias("neighbour"))
+        .agg(F.count("*").alias("count"), F.count_if(step == 1).alias("adjacent"))
+        .dropna(subset="word")
     )
 
 
 def _associations(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The positive mutual information of each word (``row``) and context (``column``)."""
     count = F.col("count")
-    numbered = (
-        counts.join(lexicon.select("word", F.col("id").alias("first")), "word")
-        .join(lexicon.select(F.col("word").alias("neighbour"), "id"), "neighbour")
-        .select(count, F.posexplode(F.array("first", "id")).alias("side", "row"), "first", "id")
-        .withColumn("column", F.when(F.col("side") == 0, F.col("id")).otherwise(F.col("first")))
-    )
-    cells = materialise(numbered.groupBy("row", "column").agg(F.sum(count).alias("count")))
+    for side in ("word", "neighbour"):
+        ids = lexicon.select(F.col("word").alias(side), F.col("id").alias(f"{side}_id"))
+        counts = join_lookup(counts, ids, [side])
+    both_ways = [
+        F.struct(F.col(row).alias("row"), F.col(column).alias("column"))
+        for row, column in itertools.permutations(["word_id", "neighbour_id"])
+    ]
+    pairs = counts.select(F.inline(F.array(*both_ways)), count)
+    cells = materialise(pairs.groupBy("row", "column").agg(F.sum(count).alias("count")))
     margins = materialise(cells.groupBy("row").agg(F.sum(count).alias("margin")))
+
     smoothed = F.pow("margin", F.lit(_CONTEXT_SMOOTHING))
-    chance = smoothed / margins.agg(F.sum(smoothed)).scalar()
+    chance = smoothed / margins.agg(F.sum(smoothed)).first()[0]
     contexts = margins.select(F.col("row").alias("column"), chance.alias("chance"))
     return (
-        cells.join(margins, "row")
-        .join(contexts, "column")
+        join_lookup(join_lookup(cells, margins, ["row"]), contexts, ["column"])
         .select("row", "column", F.log(count / F.col("margin") / F.col("chance")).alias("strength"))
         .where(F.col("strength") > 0)
     )
@@ -78,12 +80,10 @@ def train_vectors(
     A word that keeps no company more often than by chance gets a vector of zeros.
     """
     counts = materialise(neighbour_counts(adverts, stop_words, window))
-    common = counts.where(F.col("neighbour").isNull() & (F.col("count") >= min_occurrences))
-    lexicon = materialise(
-        in_random_order(common, seed, key="word").select(
-            "word", F.col("count").alias("occurrences"), F.col("turn").cast("int").alias("id")
-        )
-    )
+    occurrences = counts.groupBy("word").agg(F.sum("adjacent").alias("occurrences"))
+    common = materialise(occurrences.where(F.col("occurrences") >= min_occurrences))
+    numbered = in_random_order(common, seed, key="word")
+    lexicon = materialise(numbered.select(*common.columns, F.col("turn").cast("int").alias("id")))
     matrix = materialise(_associations(counts, lexicon))
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dimensions)
     cells = matrix.count()

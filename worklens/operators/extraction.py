@@ -120,7 +120,7 @@ class PhraseExtractor:
                 lists = [as_lists(column.take(codes[places]), offsets) for column in columns]
                 yield pa.record_batch([*kept, found.value_lengths(), *lists], names=names)
 
-        texts = adverts.select(*keep, F.col("full_text").alias("text_to_split"))
+        texts = adverts.select(*keep, F.make_valid_utf8("full_text").alias("text_to_split"))
         return texts.mapInArrow(extract_chunks, schema)
 
     def _score_by_join(

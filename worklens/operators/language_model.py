@@ -62,7 +62,7 @@ class LanguageModelExtractor:
                     raise ValueError(f"The model parsed {len(parsed)} of {len(texts)} texts")
                 yield pa.record_batch([*kept, *_as_columns(parsed, compact, min_sim)], names=names)
 
-        texts = adverts.select(*keep, F.col("full_text").alias("text_to_parse"))
+        texts = adverts.select(*keep, F.make_valid_utf8("full_text").alias("text_to_parse"))
         return texts.mapInArrow(parse, schema)
 
 

@@ -96,7 +96,7 @@ class WordModel:
             offsets = np.arange(len(batch) + 1) * len(target_vectors)
             return as_lists(pa.array(scores.ravel(), from_pandas=True), offsets)
 
-        return texts.withColumn("cosines", cosines_to_targets(column))
+        return texts.withColumn("cosines", cosines_to_targets(F.make_valid_utf8(column)))
 
     def _cosines_by_join(self, texts: DataFrame, column: str, targets: np.ndarray) -> DataFrame:
         vector, length = F.col("vector"), F.col("vector_length")

@@ -19,7 +19,7 @@ from worklens.functions.codes import text_list
 from worklens.functions.text import upper_case
 from worklens.operators.joins import join_lookup
 from worklens.settings import AVAILABLE_YEARS
-from worklens.sources.adverts import ROW_KEY
+from worklens.sources.adverts import ROW_KEY, stored_row_key
 from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS, converted
 from worklens.sources.scratch import materialise, with_row_ids
 from worklens.sources.years import union_all, year_folders
@@ -69,7 +69,7 @@ def read_advert_csv(
     layouts = headers.where(accepted).select("file", "header_id", positions)
 
     record = F.col("row_id") - F.col("header_id")
-    row_key = F.xxhash64("folder_year", F.substring_index("file", "/", -1), record)
+    row_key = stored_row_key(root, "file", record)
     typed = [
         converted(_field(index), StringType(), field.dataType).alias(field.name)
         for index, field in enumerate(ADVERT_SCHEMA)

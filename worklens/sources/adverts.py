@@ -1,6 +1,7 @@
 """The multi-year advert table."""
 
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,19 @@ from worklens.sources.tables import read_parquet
 ROW_KEY = "row_key"
 
 
-def parquet_row_key() -> Column:
-    """A hash of where a row is stored, on which random draws can be based.
+def stored_row_key(root: str, file: Column | str, index: Column | str) -> Column:
+    """A hash of a row's place below a root folder, on which random draws can be based.
 
-    It tells exact copies apart without a shuffle, and does not depend on how Spark splits the
-    files into tasks.
+    It tells exact copies apart without a shuffle, and depends neither on where the root lies nor on
+    how Spark splits the files into tasks.
     """
-    return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    from_root = F.substr(file, F.instr(file, f"/{PurePosixPath(root).name}"))
+    return F.xxhash64(from_root, index)
+
+
+def parquet_row_key(root: str) -> Column:
+    """The ``stored_row_key`` of rows that are being read from a Parquet table."""
+    return stored_row_key(root, "_metadata.file_path", "_metadata.row_index")
 
 
 def read_adverts(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +38,7 @@ def read_adverts(spark: SparkSession, path: str) -> DataFrame:
     adverts = require_columns(read_parquet(spark, path), WORKING_COLUMNS, str(path))
     stored_as = adverts.select("date").schema[0].dataType
     return adverts.withColumns(
-        {"date": converted(F.col("date"), stored_as, DateType()), ROW_KEY: parquet_row_key()}
+        {"date": converted(F.col("date"), stored_as, DateType()), ROW_KEY: parquet_row_key(path)}
     )
 
 

@@ -38,8 +38,8 @@ class Inbox:
 
     def adverts(self, spark: SparkSession, years: Sequence[int]) -> DataFrame:
         """The working columns and ``row_key`` of the arriving adverts dated in the years."""
-        rows = self.read(spark, ADVERT_SCHEMA)
-        return dated_in(rows.select(*WORKING_COLUMNS, parquet_row_key().alias(ROW_KEY)), years)
+        row_key = parquet_row_key(self.path).alias(ROW_KEY)
+        return dated_in(self.read(spark, ADVERT_SCHEMA).select(*WORKING_COLUMNS, row_key), years)
 
 
 class StreamingJob:
