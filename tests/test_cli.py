@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,7 @@ from worklens.cli.commands import COMMANDS
 from worklens.cli.flags import FLAGS, overridden
 from worklens.plans.dictionary import POLISHED
 from worklens.queries import adverts_sql, jobs_sql
+from worklens.queries.catalogue import QUERIES
 from worklens.queries.tables import Tables
 from worklens.settings import BROAD_ANCHORS, Markups
 from worklens.sources.tables import read_table
@@ -103,3 +106,10 @@ def test_a_question_is_shown_and_published(spark, run, tiny_tables, tmp_path, ca
 def test_a_refusal_is_a_message_and_an_exit_status(run, tmp_path, caplog):
     assert run(f"census --output {tmp_path} --years 1999") == 1
     assert "Not available: [1999]" in caplog.text
+
+
+def test_the_documentation_lists_exactly_the_questions_and_all_commands():
+    root = Path(__file__).parents[1]
+    listed = re.findall(r"^\| `(\w+)`", (root / "docs/questions.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(QUERIES)
+    assert all(f"`{name}`" in (root / "README.md").read_text() for name in COMMANDS)

@@ -60,7 +60,7 @@ def test_weights_leave_out_industries_without_a_group(weights):
 
 def test_weights_that_lose_adverts_are_refused(weights):
     with pytest.raises(ValueError, match="1137"):
-        sectors.checked_fingerprint(weights.where("sic_code <> 'U'"))
+        sectors.require_whole_weights(weights.where("sic_code <> 'U'"))
 
 
 def test_allocation_spreads_counts_and_then_takes_shares(occupations, weights):

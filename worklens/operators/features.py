@@ -31,7 +31,7 @@ def text_features(
     keep = ["job_id", "soc_2020", "date", "year", "month"]
     count = F.array_size("sim_scores")
     total = F.aggregate("sim_scores", F.lit(0.0), lambda so_far, score: so_far + score)
-    # A chunk's rank and index share one integer, which sorts several times faster than a pair.
+    # A chunk's rank and index share one integer, which Spark sorts faster than a pair.
     ranked = F.transform(
         "sim_scores", lambda score, index: index - at_nine_decimals(score).cast("long") * _INDEXES
     )

@@ -42,14 +42,15 @@ def weight_sums(weights: DataFrame) -> DataFrame:
     return weights.groupBy("soc4").agg(F.round(F.sum("weight"), 9).alias("sum_weight"))
 
 
-def checked_fingerprint(weights: DataFrame) -> int:
-    """A hash by which a rerun knows the same weights again.
-
-    It stops instead if allocating with them would create or lose part of an occupation.
-    """
-    wrong = weight_sums(weights).where(~F.col("sum_weight").isin(0, 1)).take(5)
+def require_whole_weights(weights: DataFrame) -> None:
+    """Stop if allocating with these weights would create or lose part of an occupation."""
+    wrong = weight_sums(weights).where(~F.col("sum_weight").isin(0, 1)).first()
     if wrong:
-        raise ValueError(f"Census weights do not sum to 1, for example {dict(wrong)}")
+        raise ValueError(f"The census weights of {wrong.soc4} sum to {wrong.sum_weight}, not to 1")
+
+
+def weights_fingerprint(weights: DataFrame) -> int:
+    """A hash by which a rerun knows the same weights again."""
     return weights.agg(F.bit_xor(F.xxhash64("soc4", "sic_code", "weight"))).first()[0] or 0
 
 

@@ -13,7 +13,12 @@ from worklens.operators.chunks import long_chunks
 from worklens.operators.classification import COUNTS, SHARES, flag_by_threshold, summarise
 from worklens.operators.features import chunk_counts, chunk_features
 from worklens.operators.league_tables import leading_adverts
-from worklens.operators.sectors import allocate, checked_fingerprint, unvalued_sectors
+from worklens.operators.sectors import (
+    allocate,
+    require_whole_weights,
+    unvalued_sectors,
+    weights_fingerprint,
+)
 from worklens.operators.valuation import (
     category_totals,
     markup_scenarios,
@@ -66,7 +71,8 @@ def run_census_job(
     run, rules, pricing = Run(spark, inputs, output, options), method.rules, method.pricing
     accounts = run.accounts(pricing.benchmark_year, pricing.unit)
     weights = run.weights(strict=True)
-    weights_used = checked_fingerprint(weights)
+    require_whole_weights(weights)
+    weights_used = weights_fingerprint(weights)
 
     reduce = partial(chunk_features if method.list_chunks else chunk_counts, min_sim=rules.min_sim)
     chunks = _extract(run)
