@@ -1,5 +1,6 @@
 """Learning a vocabulary and classifying with it, on cases worked out by hand or by brute force."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -15,7 +16,7 @@ from worklens.operators.sketches import estimate_term_counts, yearly_term_sketch
 from worklens.operators.vocabulary import advert_totals, learn_terms, polish_terms
 from worklens.operators.word_model import WordModel
 from worklens.queries import vocabulary as queries
-from worklens.queries.vocabulary_sql import TERM_FREQUENCY
+from worklens.queries.vocabulary_sql import TERM_FREQUENCY, learned, terms_per_advert
 from worklens.settings import SMALL_INPUT_RULES, STRICT_ANCHORS, ThresholdRules
 from worklens.sources.schema import CHUNK_SCHEMA, PACKED_SCHEMA
 
@@ -31,15 +32,15 @@ def test_both_thresholds_are_inclusive(table):
         advert(n, "2433" if n < 5 else "7111", ["work", *(t for t in users if n in users[t])])
         for n in range(100)
     ]
-    learned = learn_terms(table(PACKED_SCHEMA, rows), SMALL_INPUT_RULES)
-    assert_same_rows(learned, [("sql", 16.0, 0.5, 5), ("etl", 10.0, 0.5, 10)])
+    vocabulary = learn_terms(table(PACKED_SCHEMA, rows), SMALL_INPUT_RULES)
+    assert_same_rows(vocabulary, [("sql", 16.0, 0.5, 5), ("etl", 10.0, 0.5, 10)])
 
 
 def test_a_ratio_of_exactly_ten_is_not_lost_to_rounding(table):
     assert (5 / 9) / (5 / 90) != 10
     rows = [advert(n, "4152" if n < 9 else "7111", ["etl" if n < 5 else "work"]) for n in range(90)]
-    learned = learn_terms(table(PACKED_SCHEMA, rows), SMALL_INPUT_RULES)
-    assert_same_rows(learned, [("etl", 10.0, 0.5, 5)])
+    vocabulary = learn_terms(table(PACKED_SCHEMA, rows), SMALL_INPUT_RULES)
+    assert_same_rows(vocabulary, [("etl", 10.0, 0.5, 5)])
 
 
 def test_the_polish_keeps_terms_close_to_any_gold_term(either_route, table):
@@ -98,8 +99,8 @@ def anchors_by_brute_force(rows):
     common = {term for term in set.union(*adverts.values()) if ids(term) >= 5}
     jobs = Counter(code for _, _, code in adverts)
     while True:
-        learned = {term for term in common if any(is_specific(term, codes) for codes in groups)}
-        intensive = Counter(key[2] for key, terms in adverts.items() if len(terms & learned) >= 3)
+        chosen = {term for term in common if any(is_specific(term, codes) for codes in groups)}
+        intensive = Counter(key[2] for key, terms in adverts.items() if len(terms & chosen) >= 3)
         new = {code for code, n in jobs.items() if 10 <= n <= 2 * intensive[code]} - joined.keys()
         if not new:
             return [(code, step, jobs[code], intensive[code]) for code, step in joined.items()]
@@ -122,6 +123,24 @@ def test_anchors_grow_along_a_chain_until_nothing_changes(either_route, table):
     assert_same_rows(grow_anchors(table(PACKED_SCHEMA, rows), SMALL_INPUT_RULES), expected)
 
 
+def test_anchors_grow_as_if_the_vocabulary_were_relearned_each_time(spark, odd_tables):
+    groups = dict(STRICT_ANCHORS)
+    joined = {code: 0 for codes in groups.values() for code in codes}
+    for step in itertools.count(1):
+        sql = f"""
+        SELECT soc4, count(*), count(*) FILTER (unique_data_terms >= 3)
+        FROM ({terms_per_advert(learned(anchors=groups))}) GROUP BY soc4
+        """
+        counts = {code: (jobs, intensive) for code, jobs, intensive in sql_rows(sql, odd_tables)}
+        new = {code for code, (jobs, n) in counts.items() if 10 <= jobs <= 2 * n} - joined.keys()
+        if not new:
+            break
+        joined |= dict.fromkeys(new, step)
+        groups |= {code: [code] for code in new}
+    expected = [(code, step, *counts[code]) for code, step in joined.items()]
+    assert_same_rows(queries.expand_anchors(spark, odd_tables), expected)
+
+
 def test_without_adverts_the_anchors_stay_as_given(spark, empty_tables):
     expected = [(code, 0, 0, 0) for codes in STRICT_ANCHORS.values() for code in codes]
     assert_same_rows(queries.expand_anchors(spark, empty_tables), expected)

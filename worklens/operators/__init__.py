@@ -1 +1,20 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Functions from DataFrames to DataFrames, in the order in which the jobs use them.
+
+Text to chunks:
+    ``extraction``, ``language_model``, ``word_model``, ``phrase_batches``, ``chunks``, ``features``
+Chunks to counts:
+    ``vocabulary``, ``classification``
+Counts to money:
+    ``sectors``, ``raking``, ``valuation``
+Reports:
+    ``intensity``, ``league_tables``, ``attribution``, ``quality``, ``audit``
+Trying out the method:
+    ``sweeps``, ``calibration``, ``uncertainty``, ``anchors``, ``variants``, ``sampling``
+Keeping data current:
+    ``deliveries``, ``sketches``
+Building blocks:
+    ``joins``, ``ranking``, ``reshaping``, ``similarity_links``, ``components``
+
+Most only build a plan. Those that measure a lookup, iterate or use a result twice run Spark jobs
+when they are called, and keep what they need in ``spark.checkpoint.dir``.
+"""

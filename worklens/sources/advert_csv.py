@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 from worklens.functions.codes import text_list
 from worklens.functions.text import upper_case
 from worklens.operators.joins import join_lookup
+from worklens.session import session_defaults
 from worklens.settings import AVAILABLE_YEARS
 from worklens.sources.adverts import ROW_KEY, stored_row_key
 from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS, converted
@@ -28,6 +29,9 @@ from worklens.sources.years import union_all, year_folders
 _USUAL_WIDTH = 32
 _SPARE_COLUMNS = 8
 
+# Deliveries can be very small. By default a task would take 32 of them, and store a tiny file.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "128KB"}
+
 
 @dataclass(frozen=True)
 class CsvAdverts:
@@ -59,13 +63,11 @@ def read_advert_csv(
     """
     parsed, headers = _parse(spark, year_folders(spark, root, years), _USUAL_WIDTH)
 
-    def position(name: Column) -> Column:
-        return F.zeroifnull(F.array_position("names", upper_case(name))).cast("int") - 1
-
-    missing = F.filter(text_list(WORKING_COLUMNS), lambda name: position(name) < 0)
+    required = text_list(WORKING_COLUMNS)
+    missing = F.filter(required, lambda _, index: _positions(WORKING_COLUMNS)[index] < 0)
     headers = headers.withColumn("missing_columns", missing)
     accepted = F.array_size("missing_columns") == 0
-    positions = F.transform(text_list(ADVERT_SCHEMA.names), position).alias("positions")
+    positions = _positions(ADVERT_SCHEMA.names).alias("positions")
     layouts = headers.where(accepted).select("file", "header_id", positions)
 
     record = F.col("row_id") - F.col("header_id")
@@ -81,6 +83,14 @@ def read_advert_csv(
     )
 
 
+def _positions(columns: Sequence[str]) -> Column:
+    """Where each column first stands among a header's ``names``, from 0; -1 if it is absent."""
+    return F.transform(
+        text_list(column.upper() for column in columns),
+        lambda name: F.zeroifnull(F.array_position("names", name)).cast("int") - 1,
+    )
+
+
 def _field(index: int) -> Column:
     """The text of the schema's column at an index; null if it is empty or the file lacks it."""
     return F.expr(f"nullif(get(fields, positions[{index}]), '')")
@@ -90,7 +100,8 @@ def _parse(
     spark: SparkSession, folders: Mapping[int, str], width: int
 ) -> tuple[DataFrame, DataFrame]:
     """Two stored tables: all records, numbered in file order, and each file's first record."""
-    records = with_row_ids(_by_position(spark, folders, width + _SPARE_COLUMNS))
+    with session_defaults(spark, _MANY_FILES_PER_TASK):
+        records = with_row_ids(_by_position(spark, folders, width + _SPARE_COLUMNS))
     headers = materialise(
         records.groupBy("folder_year", "file").agg(
             F.min("row_id").alias("header_id"),
