@@ -11,7 +11,7 @@ from worklens.cli import build_parser, main
 from worklens.cli.commands import COMMANDS
 from worklens.cli.flags import FLAGS, overridden
 from worklens.plans.dictionary import POLISHED
-from worklens.queries import adverts_sql, jobs_sql
+from worklens.queries import adverts_sql, jobs_sql, vocabulary_sql
 from worklens.queries.catalogue import QUERIES
 from worklens.queries.tables import Tables
 from worklens.settings import BROAD_ANCHORS, Markups
@@ -103,6 +103,15 @@ def test_a_question_is_shown_and_published(spark, run, tiny_tables, tmp_path, ca
     assert_matches_sql(read_table(spark, tmp_path), adverts_sql.CODE_PROFILE, tiny_tables)
 
 
+def test_a_question_takes_its_own_rules_and_no_others(spark, run, odd_tables, tmp_path, caplog):
+    question = f"query --name learn_vocabulary --tables {odd_tables} --output {tmp_path}"
+    assert run(f"{question} --min-adverts 20 --min-sim 0.5") == 0
+    expected = vocabulary_sql.learned(min_sim=0.5, min_adverts=20)
+    assert_matches_sql(read_table(spark, tmp_path), expected, odd_tables)
+    assert run(f"{question} --min-chunks 2") == 1
+    assert "learn_vocabulary has no setting min_chunks" in caplog.text
+
+
 def test_a_refusal_is_a_message_and_an_exit_status(run, tmp_path, caplog):
     assert run(f"census --output {tmp_path} --years 1999") == 1
     assert "Not available: [1999]" in caplog.text

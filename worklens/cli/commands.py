@@ -1,5 +1,6 @@
 """The commands. Each turns the given flags into a job's settings, and returns its main table."""
 
+import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -47,7 +48,8 @@ def _run(
 def _stream(
     start: Callable[..., StreamingJob], spark: SparkSession, given: Given, *settings: object
 ) -> None:
-    inbox = Inbox(given["inbox"], given.get("files_per_batch"))
+    interval = 0 if given.get("once") else given.get("interval_seconds", 60)
+    inbox = Inbox(given["inbox"], given.get("files_per_batch"), interval)
     with start(spark, inbox, given["output"], *settings) as job:
         if given.get("once"):
             job.catch_up()
@@ -141,9 +143,23 @@ def stream_vocabulary(spark: SparkSession, given: Given) -> DataFrame:
     return vocabulary.read_vocabulary(spark, given["output"])
 
 
+def _question_settings(question: Callable[..., DataFrame], given: Given) -> dict[str, object]:
+    """A question's arguments from the flags. A flag that it cannot take is refused."""
+    parameters = inspect.signature(question).parameters
+    flags = given.keys() - {"name", "tables", "output"}
+    settings = {name: given[name] for name in flags & parameters.keys()}
+    if "rules" in parameters:
+        settings["rules"] = overridden(parameters["rules"].default, given)
+        flags -= vars(settings["rules"]).keys()
+    if unused := sorted(flags - settings.keys()):
+        raise ValueError(f"{question.__name__} has no setting {', '.join(unused)}")
+    return settings
+
+
 def run_query(spark: SparkSession, given: Given) -> DataFrame:
     """Answer a ready-made question over a folder of tables, and publish it if given an output."""
-    result = QUERIES[given["name"]](spark, given["tables"])
+    question = QUERIES[given["name"]]
+    result = question(spark, given["tables"], **_question_settings(question, given))
     return published(result, given["output"]) if "output" in given else result
 
 
@@ -164,11 +180,12 @@ _TEXT = (*_MODEL, "adverts", "advert_format", *_YEARS, *_SAMPLE, *_RESUME)
 _LEARNING = ("anchors", "min_sim", "min_adverts", "min_relative_frequency")
 _DICTIONARY = ("method", *_LEARNING, "other_minimums", "min_gold", "polish_vectors", "min_terms")
 _THRESHOLDS = ("anchors", "min_sim", "min_chunks")
+_RULES = (*_LEARNING, "min_terms", "min_chunks")
 _ACCOUNTS = ("supply_use", "benchmark_year", "charts")
 _MARKUPS = ("census", "census_label_column", *_ACCOUNTS, "unit", "markups")
 _AUDITED = (*_MARKUPS, "basis", "audit_year")
 _RATES = (*_THRESHOLDS, "top_chunks", "debug_fraction", *_ACCOUNTS, "scenarios")
-_BATCHES = ("files_per_batch", "once")
+_BATCHES = ("files_per_batch", "interval_seconds", "once")
 _STREAM = ("inbox", "output")
 
 COMMANDS = {
@@ -190,5 +207,5 @@ COMMANDS = {
         (*_STREAM, "vocabulary"),
     ),
     "stream-vocabulary": Command(stream_vocabulary, (*_LEARNING, *_BATCHES), _STREAM),
-    "query": Command(run_query, ("output",), ("name", "tables")),
+    "query": Command(run_query, (*_RULES, "output"), ("name", "tables")),
 }

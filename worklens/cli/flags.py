@@ -90,6 +90,7 @@ FLAGS = {
     # Other commands.
     "load_name": {"metavar": "NAME", "help": "a name for this load; repeating it is harmless"},
     "files_per_batch": _number(int, "work off a backlog this many files at a time"),
+    "interval_seconds": _number(int, "look for new files this often, instead of every minute"),
     "once": _switch("stop when everything that has arrived is processed"),
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
 }

@@ -1,6 +1,7 @@
 """Ready-made questions over a folder of Parquet tables, each a function of ``(spark, folder)``.
 
-Those that store something take an ``output`` path as well, and otherwise use a new folder under
+Those that learn or classify also take their ``rules``; the default vocabulary rules suit small
+inputs. Those that store something take an ``output`` path, and otherwise use a new folder under
 ``spark.checkpoint.dir``. Beside each module, ``<module>_sql.py`` states the same results in
-DuckDB's SQL, independently of the Spark code, and the tests compare the two.
+DuckDB's SQL, and the tests compare the two.
 """

@@ -10,8 +10,8 @@ from worklens.operators.chunks import long_chunks
 from worklens.operators.classification import advert_terms, summarise
 from worklens.operators.uncertainty import agreement, sampling_errors
 from worklens.operators.variants import effect_of_grouping, group_variants
-from worklens.operators.word_model import WordModel
-from worklens.queries.tables import THRESHOLD_RULES, VOCABULARY_RULES, Tables
+from worklens.queries.tables import Tables
+from worklens.settings import CHUNK_COUNT_RULES, SMALL_INPUT_RULES, VocabularyRules
 from worklens.sources.scratch import materialise
 
 
@@ -30,39 +30,50 @@ def calibrate_thresholds(
     return matching_thresholds(tables.chunks, extracted, min_sims)
 
 
-def tag_terms(spark: SparkSession, folder: str) -> DataFrame:
+def tag_terms(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """The vocabulary terms that each archived advert uses, which explain its classification."""
     tables = Tables(spark, folder)
-    return advert_terms(tables.packed, tables.polished_vocabulary, VOCABULARY_RULES.min_sim)
+    return advert_terms(tables.packed, tables.polished_vocabulary(rules), rules.min_sim)
 
 
-def term_group_effect(spark: SparkSession, folder: str) -> DataFrame:
+def term_group_effect(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """How many adverts a year stay intensive when variants of a term count only once."""
     tables = Tables(spark, folder)
-    model = WordModel(tables["word_vectors"])
-    groups = materialise(group_variants(tables.vocabulary, model, tables.stop_words))
-    return effect_of_grouping(tables.packed, groups, VOCABULARY_RULES)
+    groups = group_variants(tables.vocabulary(rules), tables.word_model, tables.stop_words)
+    return effect_of_grouping(tables.packed, materialise(groups), rules)
 
 
-def method_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def method_agreement(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """How often the vocabulary and the chunk count reach the same verdict on an advert."""
     tables = Tables(spark, folder)
-    return agreement(tables.packed, tables.vocabulary_flags(), THRESHOLD_RULES)
+    return agreement(tables.packed, tables.vocabulary_flags(rules), CHUNK_COUNT_RULES)
 
 
-def sector_contributions(spark: SparkSession, folder: str) -> DataFrame:
+def sector_contributions(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """What each occupation adds to each sector's intensive share."""
     tables = Tables(spark, folder)
-    return contributions_to_sectors(summarise(tables.vocabulary_flags()), tables.weights())
+    return contributions_to_sectors(summarise(tables.vocabulary_flags(rules)), tables.weights())
 
 
-def intensity_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+def intensity_decomposition(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """Each year's change in the intensive share, split into changed jobs and a changed job mix."""
-    return shift_share(summarise(Tables(spark, folder).vocabulary_flags()))
+    return shift_share(summarise(Tables(spark, folder).vocabulary_flags(rules)))
 
 
-def valuation_errors(spark: SparkSession, folder: str) -> DataFrame:
+def valuation_errors(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """Standard errors for each sector's intensive share and investment, in millions."""
     tables = Tables(spark, folder)
-    occupations = summarise(tables.vocabulary_flags())
+    occupations = summarise(tables.vocabulary_flags(rules))
     return sampling_errors(occupations, tables.weights(), tables.accounts())

@@ -4,7 +4,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worklens.operators.word_model import WordModel
 from worklens.plans.capitalised import run_capitalised_job
 from worklens.plans.comparison import compare_all_methods
 from worklens.plans.dictionary import BROAD, POLISHED, STRICT, run_dictionary_job
@@ -68,14 +67,16 @@ def capitalised_job(spark: SparkSession, folder: str, output: str | None = None)
     return run_capitalised_job(spark, Inputs.in_folder(folder), output).table
 
 
-def compare_methods(spark: SparkSession, folder: str) -> DataFrame:
+def compare_methods(
+    spark: SparkSession, folder: str, min_adverts: int = _SMALL_MINIMUM
+) -> DataFrame:
     """The headline figures of all six methods side by side, in millions."""
     tables = Tables(spark, folder)
     return compare_all_methods(
         tables.texts(),
         tables.extractor(),
-        WordModel(tables["polish_vectors"]),
+        tables.polish_model,
         census_cells(tables["census"]),
         tables.accounts(),
-        _SMALL_MINIMUM,
+        min_adverts,
     )

@@ -16,7 +16,7 @@ from worklens.operators.valuation import CATEGORY_SUM, value_at_markups, with_ac
 from worklens.operators.word_model import WordModel
 from worklens.queries.tables import Tables
 from worklens.reporting import report
-from worklens.settings import AVAILABLE_YEARS, TARGET_WORD
+from worklens.settings import AVAILABLE_YEARS, SMALL_INPUT_RULES, TARGET_WORD, VocabularyRules
 from worklens.sources.scratch import materialise, new_folder
 from worklens.sources.versions import published
 
@@ -40,18 +40,22 @@ def impute_occupation(spark: SparkSession, folder: str) -> DataFrame:
     return predictions
 
 
-def learn_work_category(spark: SparkSession, folder: str) -> DataFrame:
+def learn_work_category(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """A predicted category for intensive adverts outside the anchors, and for the held-out ones."""
     tables = Tables(spark, folder)
-    predictions = impute_categories(tables.packed, tables.vocabulary_flags(), HELD_OUT_YEAR)
+    predictions = impute_categories(tables.packed, tables.vocabulary_flags(rules), HELD_OUT_YEAR)
     predictions = materialise(predictions)
     report("category accuracy", accuracy(predictions, "category", "predicted_category"))
     return predictions
 
 
-def value_learned_categories(spark: SparkSession, folder: str) -> DataFrame:
+def value_learned_categories(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """All data work valued by kind, in millions, with predicted categories outside the anchors."""
     tables = Tables(spark, folder)
-    flagged = with_learned_categories(tables.packed, materialise(tables.vocabulary_flags()))
+    flagged = with_learned_categories(tables.packed, materialise(tables.vocabulary_flags(rules)))
     sectors = allocate(summarise(flagged), tables.weights())
     return value_at_markups(with_accounts(sectors, tables.accounts()), basis=CATEGORY_SUM)

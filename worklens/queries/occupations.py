@@ -10,8 +10,14 @@ from worklens.operators.league_tables import leading_adverts, leading_occupation
 from worklens.operators.reshaping import category_rows
 from worklens.operators.sweeps import sweep_thresholds
 from worklens.queries.adverts import TRIAL_FRACTION
-from worklens.queries.tables import THRESHOLD_RULES, Tables
-from worklens.settings import AUDIT_YEAR
+from worklens.queries.tables import Tables
+from worklens.settings import (
+    AUDIT_YEAR,
+    CHUNK_COUNT_RULES,
+    SMALL_INPUT_RULES,
+    ThresholdRules,
+    VocabularyRules,
+)
 from worklens.sources.adverts import dated_in
 from worklens.sources.scratch import new_folder
 from worklens.sources.stages import published_by_year
@@ -21,19 +27,28 @@ CONCEPTS = ("data", "safety", "repairs")
 _PLACE = ("ranking", "year", "position", "soc4")
 
 
-def classify_by_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+def classify_by_vocabulary(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """Every archived advert, flagged as intensive if it uses three different vocabulary terms."""
-    return Tables(spark, folder).vocabulary_flags()
+    return Tables(spark, folder).vocabulary_flags(rules)
 
 
-def dictionary_occupation_summary(spark: SparkSession, folder: str) -> DataFrame:
+def dictionary_occupation_summary(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """The count and share of intensive adverts per year and occupation, by the vocabulary."""
-    return summarise(Tables(spark, folder).vocabulary_flags())
+    return summarise(Tables(spark, folder).vocabulary_flags(rules))
 
 
-def classify_by_threshold(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def classify_by_threshold(
+    spark: SparkSession,
+    folder: str,
+    rules: ThresholdRules = CHUNK_COUNT_RULES,
+    output: str | None = None,
+) -> DataFrame:
     """Every advert with a data-like chunk, intensive if it has three; published by year."""
-    flagged = Tables(spark, folder).threshold_flags()
+    flagged = Tables(spark, folder).threshold_flags(rules)
     flagged = flagged.select(
         "date", "job_id", "soc_2020", "soc4", "year", "month", "n_chunks_data", *FLAGS
     )
@@ -41,29 +56,41 @@ def classify_by_threshold(spark: SparkSession, folder: str, output: str | None =
 
 
 def threshold_occupation_summary(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    rules: ThresholdRules = CHUNK_COUNT_RULES,
+    output: str | None = None,
 ) -> DataFrame:
     """The count and share of intensive adverts per year and occupation, by chunk counts."""
-    summary = summarise(Tables(spark, folder).threshold_flags())
+    summary = summarise(Tables(spark, folder).threshold_flags(rules))
     return published_by_year(summary, output or new_folder(spark, "occupations"))
 
 
-def top_occupations(spark: SparkSession, folder: str) -> DataFrame:
+def top_occupations(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """Each year's twenty leading occupations, by share and by number of intensive adverts."""
-    leaders = leading_occupations(dictionary_occupation_summary(spark, folder))
+    leaders = leading_occupations(dictionary_occupation_summary(spark, folder, rules))
     return leaders.select(*_PLACE, "total_jobs", "any_data_intensive_jobs", "total_data_share")
 
 
-def top_occupation_categories(spark: SparkSession, folder: str) -> DataFrame:
+def top_occupation_categories(
+    spark: SparkSession, folder: str, rules: ThresholdRules = CHUNK_COUNT_RULES
+) -> DataFrame:
     """The leading occupations by chunk counts, as labelled category rows for stacked charts."""
-    leaders = leading_occupations(summarise(Tables(spark, folder).threshold_flags()))
+    leaders = leading_occupations(summarise(Tables(spark, folder).threshold_flags(rules)))
     return category_rows(leaders, _PLACE)
 
 
-def top_adverts(spark: SparkSession, folder: str, year: int = AUDIT_YEAR) -> DataFrame:
+def top_adverts(
+    spark: SparkSession,
+    folder: str,
+    rules: ThresholdRules = CHUNK_COUNT_RULES,
+    year: int = AUDIT_YEAR,
+) -> DataFrame:
     """The ten adverts of a year that read most like data work, with their chunks."""
     chunks = dated_in(Tables(spark, folder).chunks, [year])
-    return leading_adverts(chunks, THRESHOLD_RULES.min_sim).select(
+    return leading_adverts(chunks, rules.min_sim).select(
         "position", "job_id", "date", "soc_2020", "avg_sim_data", "n_chunks_data", "top_chunks"
     )
 
@@ -73,28 +100,38 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return sweep_thresholds(Tables(spark, folder).chunks, (0.01, 0.35, 0.45, 0.50), (1, 2, 3, 5))
 
 
-def monthly_intensity(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_intensity(
+    spark: SparkSession, folder: str, rules: ThresholdRules = CHUNK_COUNT_RULES
+) -> DataFrame:
     """Each occupation's monthly intensive share, with a trailing twelve-month figure."""
-    return monthly_series(Tables(spark, folder).threshold_flags())
+    return monthly_series(Tables(spark, folder).threshold_flags(rules))
 
 
-def regional_intensity(spark: SparkSession, folder: str) -> DataFrame:
+def regional_intensity(
+    spark: SparkSession, folder: str, rules: ThresholdRules = CHUNK_COUNT_RULES
+) -> DataFrame:
     """The intensive share by district, region and country, straight from the text."""
     tables = Tables(spark, folder)
-    return by_area(tables.texts(), tables.extractor(), THRESHOLD_RULES)
+    return by_area(tables.texts(), tables.extractor(), rules)
 
 
 def concept_intensity(
-    spark: SparkSession, folder: str, targets: Sequence[str] = CONCEPTS
+    spark: SparkSession,
+    folder: str,
+    rules: ThresholdRules = CHUNK_COUNT_RULES,
+    targets: Sequence[str] = CONCEPTS,
 ) -> DataFrame:
     """The same measure for several target words, to compare data work with other kinds of work."""
     tables = Tables(spark, folder)
-    return by_concept(tables.texts(), tables.extractor(), targets, THRESHOLD_RULES)
+    return by_concept(tables.texts(), tables.extractor(), targets, rules)
 
 
 def sampled_intensity(
-    spark: SparkSession, folder: str, fraction: float = TRIAL_FRACTION
+    spark: SparkSession,
+    folder: str,
+    rules: ThresholdRules = CHUNK_COUNT_RULES,
+    fraction: float = TRIAL_FRACTION,
 ) -> DataFrame:
     """A quick estimate of each year's intensive share, for which only a sample is scored."""
     tables = Tables(spark, folder)
-    return estimate_from_sample(tables.adverts, tables.extractor(), THRESHOLD_RULES, fraction)
+    return estimate_from_sample(tables.adverts, tables.extractor(), rules, fraction)

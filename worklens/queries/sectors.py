@@ -9,6 +9,13 @@ from worklens.operators.raking import rake_to_census
 from worklens.operators.sectors import allocate, allocation_losses, merge_sections
 from worklens.operators.valuation import with_accounts
 from worklens.queries.tables import Tables
+from worklens.settings import (
+    ANY_SIGNAL_RULES,
+    CHUNK_COUNT_RULES,
+    SMALL_INPUT_RULES,
+    ThresholdRules,
+    VocabularyRules,
+)
 from worklens.sources.scratch import materialise, new_folder
 from worklens.sources.stages import published_by_year
 
@@ -28,38 +35,53 @@ def weight_sum_check(spark: SparkSession, folder: str) -> DataFrame:
     return extreme_weight_sums(Tables(spark, folder).weights(strict=True))
 
 
-def sector_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def sector_summary(
+    spark: SparkSession,
+    folder: str,
+    rules: VocabularyRules = SMALL_INPUT_RULES,
+    output: str | None = None,
+) -> DataFrame:
     """The vocabulary's occupation counts spread over industry groups, published by year."""
-    sectors = Tables(spark, folder).vocabulary_sectors()
+    sectors = Tables(spark, folder).vocabulary_sectors(rules)
     return published_by_year(sectors, output or new_folder(spark, "sectors"))
 
 
-def rule_sector_summary(spark: SparkSession, folder: str) -> DataFrame:
+def rule_sector_summary(
+    spark: SparkSession, folder: str, rules: ThresholdRules = ANY_SIGNAL_RULES
+) -> DataFrame:
     """Intensive adverts per industry section, taken from the occupation's first digit."""
-    return Tables(spark, folder).rule_sections()
+    return Tables(spark, folder).rule_sections(rules)
 
 
-def regroup_shares(spark: SparkSession, folder: str) -> DataFrame:
+def regroup_shares(
+    spark: SparkSession, folder: str, rules: ThresholdRules = ANY_SIGNAL_RULES
+) -> DataFrame:
     """Those sections merged into the groups of the national accounts."""
-    return merge_sections(Tables(spark, folder).rule_sections())
+    return merge_sections(Tables(spark, folder).rule_sections(rules))
 
 
-def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_codes(
+    spark: SparkSession, folder: str, rules: ThresholdRules = CHUNK_COUNT_RULES
+) -> DataFrame:
     """The occupations and sectors that fall out before valuation, and their adverts."""
     tables = Tables(spark, folder)
-    occupations = materialise(summarise(tables.threshold_flags()))
+    occupations = materialise(summarise(tables.threshold_flags(rules)))
     return allocation_losses(occupations, tables.weights(), tables.accounts())
 
 
-def intensity_trend(spark: SparkSession, folder: str) -> DataFrame:
+def intensity_trend(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """The yearly intensive share, over all occupations and over the valued sectors only."""
     tables = Tables(spark, folder)
-    occupations = materialise(summarise(tables.vocabulary_flags()))
+    occupations = materialise(summarise(tables.vocabulary_flags(rules)))
     valued = with_accounts(allocate(occupations, tables.weights()), tables.accounts())
     return yearly_trend({"occupations": occupations, "valued_sectors": valued})
 
 
-def rake_allocation(spark: SparkSession, folder: str) -> DataFrame:
+def rake_allocation(
+    spark: SparkSession, folder: str, rules: ThresholdRules = CHUNK_COUNT_RULES
+) -> DataFrame:
     """The allocation fitted to the census's industry mix, keeping each occupation's adverts."""
     tables = Tables(spark, folder)
-    return rake_to_census(summarise(tables.threshold_flags()), tables.weights())
+    return rake_to_census(summarise(tables.threshold_flags(rules)), tables.weights())

@@ -1,4 +1,4 @@
-"""The tables of one folder, and the intermediate results that many queries start from."""
+"""The tables of one folder, and the intermediate results that many questions start from."""
 
 from collections.abc import Sequence
 from functools import cached_property
@@ -17,7 +17,7 @@ from worklens.operators.sectors import (
 )
 from worklens.operators.vocabulary import learn_terms, polish_terms
 from worklens.operators.word_model import WordModel
-from worklens.settings import ANY_SIGNAL_RULES, BENCHMARK_YEAR, SMALL_INPUT_RULES, ThresholdRules
+from worklens.settings import BENCHMARK_YEAR, ThresholdRules, VocabularyRules
 from worklens.sources.accounts import benchmark_accounts
 from worklens.sources.adverts import dated_in, read_adverts
 from worklens.sources.census import census_cells
@@ -25,9 +25,6 @@ from worklens.sources.layout import for_extraction
 from worklens.sources.scratch import materialise
 from worklens.sources.tables import read_table, table_path
 
-VOCABULARY_RULES = SMALL_INPUT_RULES
-THRESHOLD_RULES = ThresholdRules()
-
 
 class Tables:
     """A folder with ``adverts.parquet`` and the other tables that the README lists."""
@@ -48,10 +45,6 @@ class Tables:
         """The adverts dated in the available years."""
         return dated_in(self.all_adverts)
 
-    def texts(self, below_year: Sequence[str] = ()) -> DataFrame:
-        """``adverts``, arranged for an extraction and for a write into folders ``below_year``."""
-        return for_extraction(self.adverts, below_year)
-
     @cached_property
     def packed(self) -> DataFrame:
         """The archive of parsed adverts with one row per advert."""
@@ -67,9 +60,23 @@ class Tables:
         """The words that end a phrase."""
         return stop_word_list(self["stop_words"])
 
+    @cached_property
+    def word_model(self) -> WordModel:
+        """The word model that scores phrases."""
+        return WordModel(self["word_vectors"])
+
+    @cached_property
+    def polish_model(self) -> WordModel:
+        """The word model that checks a learned vocabulary."""
+        return WordModel(self["polish_vectors"])
+
+    def texts(self, below_year: Sequence[str] = ()) -> DataFrame:
+        """``adverts``, arranged for an extraction and for a write into folders ``below_year``."""
+        return for_extraction(self.adverts, below_year)
+
     def extractor(self, compact: bool = False) -> PhraseExtractor:
         """Phrase splitting, scored with the folder's word vectors."""
-        return PhraseExtractor(self.stop_words, WordModel(self["word_vectors"]), compact=compact)
+        return PhraseExtractor(self.stop_words, self.word_model, compact=compact)
 
     def weights(self, strict: bool = False) -> DataFrame:
         """Each occupation's spread over the industry groups."""
@@ -79,31 +86,32 @@ class Tables:
         """The national accounts of one year."""
         return benchmark_accounts(self["supply_use"], year, unit)
 
-    @cached_property
-    def vocabulary(self) -> DataFrame:
-        """The vocabulary of the packed archive, stored."""
-        return materialise(learn_terms(self.packed, VOCABULARY_RULES))
+    def vocabulary(self, rules: VocabularyRules) -> DataFrame:
+        """Learn and store the vocabulary of the packed archive."""
+        return materialise(learn_terms(self.packed, rules))
 
-    @cached_property
-    def polished_vocabulary(self) -> DataFrame:
-        """The vocabulary of the packed archive after the polish, stored."""
-        learned = learn_terms(self.packed, VOCABULARY_RULES)
-        return materialise(polish_terms(learned, WordModel(self["polish_vectors"])))
+    def polished_vocabulary(self, rules: VocabularyRules) -> DataFrame:
+        """Learn, polish and store the vocabulary of the packed archive."""
+        return materialise(polish_terms(learn_terms(self.packed, rules), self.polish_model))
 
-    def vocabulary_flags(self) -> DataFrame:
+    def vocabulary_flags(self, rules: VocabularyRules) -> DataFrame:
         """The adverts of the packed archive, classified by its polished vocabulary."""
-        return flag_by_vocabulary(self.packed, self.polished_vocabulary, VOCABULARY_RULES)
+        return flag_by_vocabulary(self.packed, self.polished_vocabulary(rules), rules)
 
-    def vocabulary_sectors(self) -> DataFrame:
+    def vocabulary_sectors(self, rules: VocabularyRules) -> DataFrame:
         """``vocabulary_flags`` counted per year and spread over the industry groups."""
-        return allocate(summarise(self.vocabulary_flags()), self.weights())
+        return allocate(summarise(self.vocabulary_flags(rules)), self.weights())
 
-    def threshold_flags(self, rules: ThresholdRules = THRESHOLD_RULES) -> DataFrame:
+    def threshold_flags(self, rules: ThresholdRules) -> DataFrame:
         """The adverts of the chunk archive, classified by their number of data-like chunks."""
         return flag_by_threshold(chunk_counts(self.chunks, rules.min_sim), rules)
 
-    def rule_sections(self) -> DataFrame:
-        """The rows of the packed archive per section, intensive if they have any signal."""
-        signals = count_reaching("sim_scores", ANY_SIGNAL_RULES.min_sim)
+    def threshold_sectors(self, rules: ThresholdRules) -> DataFrame:
+        """``threshold_flags`` counted per year and spread by the strict weights."""
+        return allocate(summarise(self.threshold_flags(rules)), self.weights(strict=True))
+
+    def rule_sections(self, rules: ThresholdRules) -> DataFrame:
+        """The rows of the packed archive, classified one by one and counted per section."""
+        signals = count_reaching("sim_scores", rules.min_sim)
         features = self.packed.withColumn("n_chunks_data", signals)
-        return summarise_sections(with_section(flag_by_threshold(features, ANY_SIGNAL_RULES)))
+        return summarise_sections(with_section(flag_by_threshold(features, rules)))

@@ -14,9 +14,9 @@ from worklens.operators.extraction import Extractor
 from worklens.operators.features import chunk_features, features_per_year, text_features
 from worklens.operators.language_model import LanguageModelExtractor, shallow_model
 from worklens.operators.quality import text_stage_counts
-from worklens.operators.word_model import WordModel
-from worklens.queries.tables import THRESHOLD_RULES, Tables
+from worklens.queries.tables import Tables
 from worklens.reporting import report
+from worklens.settings import CHUNK_COUNT_RULES, ThresholdRules
 from worklens.sources.schema import CHUNK_SCHEMA
 from worklens.sources.scratch import new_folder
 from worklens.sources.stages import published_by_year
@@ -65,7 +65,7 @@ def extract_with_language_model(
     """
     tables = Tables(spark, folder)
     if extractor is None:
-        model = shallow_model(tables.stop_words, WordModel(tables["word_vectors"]))
+        model = shallow_model(tables.stop_words, tables.word_model)
         extractor = LanguageModelExtractor(model)
     return long_chunks(tables.texts(), extractor).select(*CHUNK_SCHEMA.names)
 
@@ -84,18 +84,25 @@ def explode_chunks(spark: SparkSession, folder: str) -> DataFrame:
     return unpack(Tables(spark, folder).packed)
 
 
-def reduce_chunks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def reduce_chunks(
+    spark: SparkSession,
+    folder: str,
+    rules: ThresholdRules = CHUNK_COUNT_RULES,
+    output: str | None = None,
+) -> DataFrame:
     """One feature row per archived advert that has a data-like chunk, stored by year."""
-    features = chunk_features(Tables(spark, folder).chunks, THRESHOLD_RULES.min_sim)
+    features = chunk_features(Tables(spark, folder).chunks, rules.min_sim)
     stored = published_by_year(features, output or new_folder(spark, "features"))
     report("features", features_per_year(stored))
     return stored
 
 
-def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stage_counts(
+    spark: SparkSession, folder: str, rules: ThresholdRules = CHUNK_COUNT_RULES
+) -> DataFrame:
     """What enters and leaves each text stage, per year and overall."""
     tables = Tables(spark, folder)
-    return text_stage_counts(tables.texts(), tables.extractor(), THRESHOLD_RULES.min_sim)
+    return text_stage_counts(tables.texts(), tables.extractor(), rules.min_sim)
 
 
 def similarity_quantiles(spark: SparkSession, folder: str) -> DataFrame:

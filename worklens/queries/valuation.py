@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from worklens.operators.classification import summarise
+from worklens.operators.classification import flag_by_vocabulary, summarise
 from worklens.operators.reshaping import year_matrix
 from worklens.operators.sectors import allocate, merge_sections, unvalued_sectors
 from worklens.operators.valuation import (
@@ -22,30 +22,46 @@ from worklens.operators.valuation import (
 from worklens.plans.review import write_audit
 from worklens.queries.tables import Tables
 from worklens.reporting import report
-from worklens.settings import BENCHMARK_YEAR, Markups
+from worklens.settings import (
+    ANY_SIGNAL_RULES,
+    BENCHMARK_YEAR,
+    CHUNK_COUNT_RULES,
+    SMALL_INPUT_RULES,
+    Markups,
+    ThresholdRules,
+    VocabularyRules,
+)
 from worklens.sources.accounts import AMOUNTS, yearly_accounts
 from worklens.sources.scratch import materialise, new_folder
 
 
 def value_total_share(
-    spark: SparkSession, folder: str, year: int = BENCHMARK_YEAR, markups: Markups = Markups()
+    spark: SparkSession,
+    folder: str,
+    rules: VocabularyRules = SMALL_INPUT_RULES,
+    year: int = BENCHMARK_YEAR,
+    markups: Markups = Markups(),
 ) -> DataFrame:
     """All data-intensive work per sector and year, in single units, at one year's accounts."""
     tables = Tables(spark, folder)
-    priced = with_accounts(tables.vocabulary_sectors(), tables.accounts(year, "units"))
+    priced = with_accounts(tables.vocabulary_sectors(rules), tables.accounts(year, "units"))
     return value_at_markups(priced, markups, TOTAL_SHARE)
 
 
-def dictionary_economy_series(spark: SparkSession, folder: str) -> DataFrame:
+def dictionary_economy_series(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """The headline of the vocabulary method: the economy's yearly investment, in single units."""
-    return economy_totals(value_total_share(spark, folder), markup_totals())
+    return economy_totals(value_total_share(spark, folder, rules), markup_totals())
 
 
-def value_with_yearly_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def value_with_yearly_accounts(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """Each year's data work, in millions, at that year's accounts or the latest earlier ones."""
     tables = Tables(spark, folder)
     accounts = yearly_accounts(tables["supply_use"])
-    priced = with_latest_accounts(tables.vocabulary_sectors(), accounts)
+    priced = with_latest_accounts(tables.vocabulary_sectors(rules), accounts)
     return value_at_markups(priced, basis=TOTAL_SHARE, by=("year", "accounts_year")).select(
         "year",
         "sic_code",
@@ -57,44 +73,56 @@ def value_with_yearly_accounts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sector_year_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def sector_year_matrix(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """Sector-by-year tables of intensity, volume and investment over value added, for heat maps."""
     tables = Tables(spark, folder)
-    priced = with_accounts(tables.vocabulary_sectors(), tables.accounts())
+    priced = with_accounts(tables.vocabulary_sectors(rules), tables.accounts())
     valued = value_at_markups(priced, basis=TOTAL_SHARE, by=("year", "any_data_intensive_jobs"))
     measures = ("total_data_share", "any_data_intensive_jobs", "inv_share_gva_sector")
     return year_matrix(valued, measures)
 
 
-def value_components(spark: SparkSession, folder: str) -> DataFrame:
+def value_components(
+    spark: SparkSession, folder: str, rules: ThresholdRules = CHUNK_COUNT_RULES
+) -> DataFrame:
     """Data entry, database and analytics work per sector and year, at a low and a sector markup."""
     tables = Tables(spark, folder)
-    sectors, accounts = materialise(_threshold_sectors(tables)), tables.accounts()
+    sectors, accounts = materialise(tables.threshold_sectors(rules)), tables.accounts()
     report("sectors without accounts", unvalued_sectors(sectors, accounts))
     return value_categories(with_accounts(sectors, accounts))
 
 
-def economy_series(spark: SparkSession, folder: str) -> DataFrame:
+def economy_series(
+    spark: SparkSession, folder: str, rules: ThresholdRules = CHUNK_COUNT_RULES
+) -> DataFrame:
     """The headline series: investment per year and scenario, and as a share of value added."""
     tables = Tables(spark, folder)
-    priced = with_accounts(_threshold_sectors(tables), tables.accounts())
+    priced = with_accounts(tables.threshold_sectors(rules), tables.accounts())
     return markup_series(value_categories(priced))
 
 
-def markup_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+def markup_sensitivity(
+    spark: SparkSession, folder: str, rules: ThresholdRules = CHUNK_COUNT_RULES
+) -> DataFrame:
     """The valuation under low, central and sector markups, per sector and for the economy."""
     tables = Tables(spark, folder)
-    return markup_scenarios(with_accounts(_threshold_sectors(tables), tables.accounts()))
+    return markup_scenarios(with_accounts(tables.threshold_sectors(rules), tables.accounts()))
 
 
-def value_capitalised(spark: SparkSession, folder: str) -> DataFrame:
+def value_capitalised(
+    spark: SparkSession, folder: str, rules: ThresholdRules = ANY_SIGNAL_RULES
+) -> DataFrame:
     """The part of the pay for data work that counts as investment, per sector and year."""
-    return value_at_rates(_priced_by_rule(Tables(spark, folder)))
+    return value_at_rates(_priced_by_rule(Tables(spark, folder), rules))
 
 
-def capitalisation_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+def capitalisation_sensitivity(
+    spark: SparkSession, folder: str, rules: ThresholdRules = ANY_SIGNAL_RULES
+) -> DataFrame:
     """The economy's investment per year under Low, Central and High rates, in report order."""
-    return capitalisation_series(_priced_by_rule(Tables(spark, folder)))
+    return capitalisation_series(_priced_by_rule(Tables(spark, folder), rules))
 
 
 def alpha_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,16 +130,22 @@ def alpha_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return markup_bounds(Tables(spark, folder).weights())
 
 
-def audit_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def audit_snapshot(
+    spark: SparkSession,
+    folder: str,
+    rules: VocabularyRules = SMALL_INPUT_RULES,
+    output: str | None = None,
+) -> DataFrame:
     """The column names and first rows of each result on the way to ``value_total_share``."""
     tables = Tables(spark, folder)
-    occupations = materialise(summarise(tables.vocabulary_flags()))
+    vocabulary = tables.polished_vocabulary(rules)
+    occupations = materialise(summarise(flag_by_vocabulary(tables.packed, vocabulary, rules)))
     weights = materialise(tables.weights())
     sectors = materialise(allocate(occupations, weights))
     priced = with_accounts(sectors, tables.accounts(unit="units"))
     audit = write_audit(
         output or new_folder(spark, "audit"),
-        vocabulary=tables.polished_vocabulary,
+        vocabulary=vocabulary,
         weights=weights,
         occupations=occupations,
         sectors=sectors,
@@ -120,9 +154,5 @@ def audit_snapshot(spark: SparkSession, folder: str, output: str | None = None)
     return audit.drop("audited_at")
 
 
-def _threshold_sectors(tables: Tables) -> DataFrame:
-    return allocate(summarise(tables.threshold_flags()), tables.weights(strict=True))
-
-
-def _priced_by_rule(tables: Tables) -> DataFrame:
-    return with_accounts(merge_sections(tables.rule_sections()), tables.accounts())
+def _priced_by_rule(tables: Tables, rules: ThresholdRules) -> DataFrame:
+    return with_accounts(merge_sections(tables.rule_sections(rules)), tables.accounts())

@@ -13,43 +13,50 @@ from worklens.operators.vocabulary import (
     TermCounts,
     advert_totals,
     count_by_anchor,
-    learn_terms,
     overall_frequencies,
     polish_terms,
     relative_frequencies,
     with_gold_score,
 )
-from worklens.operators.word_model import WordModel
 from worklens.plans.upkeep import store_term_sketches
-from worklens.queries.tables import VOCABULARY_RULES, Tables
+from worklens.queries.tables import Tables
 from worklens.reporting import report
-from worklens.settings import ANCHOR_SETS, AVAILABLE_YEARS, VocabularyRules
+from worklens.settings import ANCHOR_SETS, AVAILABLE_YEARS, SMALL_INPUT_RULES, VocabularyRules
 from worklens.sources.scratch import materialise, new_folder
 
 
-def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
+def term_frequency(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """In how many adverts each data-like term occurs, all years pooled."""
-    counts = TermCounts.of(Tables(spark, folder).packed, VOCABULARY_RULES.min_sim, scopes={})
+    counts = TermCounts.of(Tables(spark, folder).packed, rules.min_sim, scopes={})
     return overall_frequencies(counts)
 
 
-def anchor_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
+def anchor_term_frequency(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """How much more common each term is in each anchor group than among all adverts."""
-    counts = count_by_anchor(Tables(spark, folder).packed, VOCABULARY_RULES)
-    return relative_frequencies(counts, VOCABULARY_RULES.anchors)
+    counts = count_by_anchor(Tables(spark, folder).packed, rules)
+    return relative_frequencies(counts, rules.anchors)
 
 
-def approx_term_frequency(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def approx_term_frequency(
+    spark: SparkSession,
+    folder: str,
+    rules: VocabularyRules = SMALL_INPUT_RULES,
+    output: str | None = None,
+) -> DataFrame:
     """Each term's adverts, estimated from stored yearly sketches that a new year only adds to."""
     output = output or new_folder(spark, "sketches")
-    return store_term_sketches(Tables(spark, folder).packed, output, VOCABULARY_RULES.min_sim)
+    return store_term_sketches(Tables(spark, folder).packed, output, rules.min_sim)
 
 
 def learn_vocabulary(
-    spark: SparkSession, folder: str, rules: VocabularyRules = VOCABULARY_RULES
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
 ) -> DataFrame:
     """The terms that are at least ten times as common in an anchor group as overall."""
-    vocabulary = materialise(learn_terms(Tables(spark, folder).packed, rules))
+    vocabulary = Tables(spark, folder).vocabulary(rules)
     report("vocabulary size", vocabulary.count())
     return vocabulary
 
@@ -58,33 +65,42 @@ def gold_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct chunk's closest match among the core data words, in the second word model."""
     tables = Tables(spark, folder)
     terms = tables.packed.select(F.explode("noun_chunks").alias("noun_chunk")).dropna().distinct()
-    return with_gold_score(terms, WordModel(tables["polish_vectors"]))
+    return with_gold_score(terms, tables.polish_model)
 
 
-def polish_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+def polish_vocabulary(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """The learned terms that are also close to a core data word."""
     tables = Tables(spark, folder)
-    polished = materialise(polish_terms(tables.vocabulary, WordModel(tables["polish_vectors"])))
-    report("vocabulary size", {"learned": tables.vocabulary.count(), "polished": polished.count()})
+    learned = tables.vocabulary(rules)
+    polished = materialise(polish_terms(learned, tables.polish_model))
+    report("vocabulary size", {"learned": learned.count(), "polished": polished.count()})
     return polished
 
 
-def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_report(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """How many rows have an unusable occupation code, and how many adverts carry any signal."""
     packed = Tables(spark, folder).packed
-    return coverage(packed, advert_totals(packed, VOCABULARY_RULES))
+    return coverage(packed, advert_totals(packed, rules))
 
 
-def top_terms(spark: SparkSession, folder: str) -> DataFrame:
+def top_terms(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """The most frequent and the most specific terms of the polished vocabulary."""
-    return leading_terms(Tables(spark, folder).polished_vocabulary).select(
+    return leading_terms(Tables(spark, folder).polished_vocabulary(rules)).select(
         "ranking", "position", "noun_chunk", "global_count", "relative_share", "gold_sim_score"
     )
 
 
-def term_weights(spark: SparkSession, folder: str) -> DataFrame:
+def term_weights(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """The hundred most specific terms with their weights, for a word cloud."""
-    return word_cloud_weights(Tables(spark, folder).polished_vocabulary)
+    return word_cloud_weights(Tables(spark, folder).polished_vocabulary(rules))
 
 
 def vocabulary_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,24 +108,31 @@ def vocabulary_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return sweep_vocabularies(Tables(spark, folder).packed, ANCHOR_SETS, (0.35, 0.50), (5, 500))
 
 
-def vocabulary_revision(spark: SparkSession, folder: str) -> DataFrame:
+def vocabulary_revision(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """How adding the last available year to the learning revises the figures of every year."""
-    return revision_after(Tables(spark, folder).packed, AVAILABLE_YEARS[-2], VOCABULARY_RULES)
+    return revision_after(Tables(spark, folder).packed, AVAILABLE_YEARS[-2], rules)
 
 
-def term_diffusion(spark: SparkSession, folder: str) -> DataFrame:
+def term_diffusion(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """Each vocabulary term over the years, as it spreads beyond the anchor occupations."""
     tables = Tables(spark, folder)
-    return term_spread(tables.packed, tables.vocabulary, VOCABULARY_RULES)
+    return term_spread(tables.packed, tables.vocabulary(rules), rules)
 
 
-def expand_anchors(spark: SparkSession, folder: str) -> DataFrame:
+def expand_anchors(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """The anchor occupations, and all further ones that their vocabulary leads to."""
-    return grow_anchors(Tables(spark, folder).packed, VOCABULARY_RULES)
+    return grow_anchors(Tables(spark, folder).packed, rules)
 
 
-def group_term_variants(spark: SparkSession, folder: str) -> DataFrame:
+def group_term_variants(
+    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+) -> DataFrame:
     """The vocabulary in groups of terms that mean the same, so that each can count once."""
     tables = Tables(spark, folder)
-    model = WordModel(tables["word_vectors"])
-    return group_variants(tables.vocabulary, model, tables.stop_words)
+    return group_variants(tables.vocabulary(rules), tables.word_model, tables.stop_words)

@@ -118,5 +118,8 @@ class ThresholdRules:
 # For thousands rather than millions of adverts, where no term reaches the production minimum.
 SMALL_INPUT_RULES = VocabularyRules(min_adverts=5)
 
+# The census method counts data-like chunks.
+CHUNK_COUNT_RULES = ThresholdRules()
+
 # The capitalised method takes any data-like chunk as evidence.
 ANY_SIGNAL_RULES = ThresholdRules(min_sim=0.01, min_chunks=1)

@@ -30,7 +30,7 @@ def start_extraction(
         packed = packed_chunks(for_extraction(adverts, ["month"]), extractor)
         table.append(packed, batch_id, ("year", "month"))
 
-    return StreamingJob(start_query(inbox.adverts(spark, years), append, output, _TABLE))
+    return StreamingJob(start_query(inbox.adverts(spark, years), append, inbox, output, _TABLE))
 
 
 def read_extracted(spark: SparkSession, output: str) -> DataFrame:

@@ -23,10 +23,15 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files arrive. ``files_per_batch`` spreads out a backlog."""
+    """A folder in which Parquet files arrive.
+
+    ``files_per_batch`` spreads out a backlog. The folder is looked at every ``interval_seconds``,
+    or without a pause if that is 0.
+    """
 
     path: str
     files_per_batch: int | None = None
+    interval_seconds: int = 0
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows as a stream with the declared schema."""
@@ -71,9 +76,10 @@ class StreamingJob:
 
 
 def start_query(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], output: str, name: str
+    rows: DataFrame, store: Callable[[DataFrame, int], None], inbox: Inbox, output: str, name: str
 ) -> StreamingQuery:
     """Hand each batch of new or updated rows to ``store``, which must tolerate a repeated batch."""
     writer = rows.writeStream.outputMode("update").foreachBatch(store)
+    writer = writer.trigger(processingTime=f"{inbox.interval_seconds} seconds")
     with session_defaults(rows.sparkSession, _STATE_ON_DISK):
         return writer.option("checkpointLocation", join(output, "checkpoints", name)).start()

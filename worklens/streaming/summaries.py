@@ -46,7 +46,7 @@ def start_occupation_summary(
         .agg((F.count("*") >= rules.min_chunks).alias("intensive"))
         .withColumns({"year": F.year("date"), "soc4": soc4_prefix(F.col("soc_2020"))})
     )
-    return StreamingJob(_count_milestones(adverts, ADVERT_KEY, ("year", "soc4"), output))
+    return StreamingJob(_count_milestones(adverts, ADVERT_KEY, ("year", "soc4"), inbox, output))
 
 
 def start_monthly_indicator(
@@ -77,8 +77,8 @@ def start_monthly_indicator(
 
     classified = verdicts.read(spark, StructType.fromDDL(_VERDICTS))
     return StreamingJob(
-        start_query(inbox.adverts(spark, years), classify, output, "verdicts"),
-        _count_milestones(classified, _MONTHLY_ADVERT_KEY, ("year", "month"), output),
+        start_query(inbox.adverts(spark, years), classify, inbox, output, "verdicts"),
+        _count_milestones(classified, _MONTHLY_ADVERT_KEY, ("year", "month"), inbox, output),
     )
 
 
@@ -102,7 +102,7 @@ def _verdicts(
 
 
 def _count_milestones(
-    adverts: DataFrame, key: Sequence[str], by: Sequence[str], output: str
+    adverts: DataFrame, key: Sequence[str], by: Sequence[str], inbox: Inbox, output: str
 ) -> StreamingQuery:
     """Count a stream in which an advert can come many times, ``intensive`` or not yet."""
     summary = BatchTable(adverts.sparkSession, join(output, _SUMMARY))
@@ -124,4 +124,4 @@ def _count_milestones(
     def update(batch: DataFrame, batch_id: int) -> None:
         summary.add_to_totals(batch, batch_id, by, with_share)
 
-    return start_query(increments, update, output, _SUMMARY)
+    return start_query(increments, update, inbox, output, _SUMMARY)

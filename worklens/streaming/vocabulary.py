@@ -41,7 +41,7 @@ def start_vocabulary_upkeep(
         counts.add_to_totals(batch, batch_id, ["noun_chunk"])
         vocabulary.replace(select_vocabulary(TermCounts.from_table(counts.read()), rules), batch_id)
 
-    return StreamingJob(start_query(increments, update, output, _VOCABULARY))
+    return StreamingJob(start_query(increments, update, inbox, output, _VOCABULARY))
 
 
 def read_vocabulary(spark: SparkSession, output: str) -> DataFrame:
