@@ -6,9 +6,12 @@ from collections import Counter
 from datetime import date
 
 import pytest
+import regex
 
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from worklens.learning.imputation import impute_occupations
+from worklens.learning.votes import CONSTANT_FEATURE
+from worklens.learning.word_counts import neighbour_counts, word_features
 from worklens.learning.word_vectors import train_vectors
 from worklens.operators.word_model import WordModel
 from worklens.queries import models
@@ -16,11 +19,47 @@ from worklens.queries.adverts_sql import SOC4_DIGITS
 from worklens.queries.occupations_sql import VOCABULARY_FLAGS
 from worklens.queries.text_sql import WORD, lowered
 from worklens.queries.valuation_sql import TOTAL_SHARE_VALUATION
+from worklens.session import session_defaults
 from worklens.sources.tables import read_table
 
 ADVERTS = "job_id string, date date, soc_2020 string, job_title string, full_text string"
 EARLY, HELD_OUT = date(2024, 12, 31), date(2025, 1, 1)
 
+TEXTS = ["SQL, the sql and DATA.", None, "", "the", " ; ", "one", "ΟΔΟΣ\ndata  sql2 data", "data"] * 3
+
+
+@pytest.fixture
+def small_batches(spark):
+    with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        yield
+
+
+def words_of(text):
+    return regex.findall(WORD, (text or "").lower())
+
+
+@pytest.mark.parametrize("texts", [TEXTS, [None, "the"]])
+def test_neighbours_are_counted_within_each_text(table, small_batches, texts):
+    expected = Counter()
+    for text in texts:
+        words = [word for word in words_of(text) if word != "the"]
+        for place, word in enumerate(words, start=1):
+            expected.update((word, neighbour) for neighbour in [None, *words[place : place + 3]])
+    adverts = table("full_text string", [(text,) for text in texts]).coalesce(1)
+    counts = neighbour_counts(adverts, ["the"], window=3)
+    assert_same_rows(counts, [(*pair, count) for pair, count in expected.items()])
+
+
+def test_a_word_is_a_feature_once_per_row_and_column(table, small_batches):
+    rows = [("ab"[n % 3 :] or None, TEXTS[n - 1], text) for n, text in enumerate(TEXTS)]
+    expected = Counter()
+    for label, title, text in rows:
+        features = {f"title:{w}" for w in words_of(title)} | {f"text:{w}" for w in words_of(text)}
+        expected.update((label, feature) for feature in {CONSTANT_FEATURE, *features})
+    examples = table("label string, title string, text string", rows).coalesce(1)
+    counts = word_features(examples, "label", ["title", "text"]).groupBy("label", "feature").sum()
+    assert_same_rows(counts, [(*pair, count) for pair, count in expected.items()])
+
 
 def test_occupations_are_predicted_from_wording_alone(either_route, table):
     training = [("t", EARLY, "6135", "Carer", "the care home")] * 3

@@ -6,30 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.codes import soc4_digits
-from worklens.functions.text import words
 from worklens.learning.votes import VoteModel, feature_rows
+from worklens.learning.word_counts import word_features
 from worklens.operators.classification import FLAGS, YEARLY_ADVERT_KEY
 from worklens.operators.joins import join_lookup
 from worklens.operators.vocabulary import with_soc4
 from worklens.settings import CATEGORIES
 from worklens.sources.scratch import materialise, with_row_ids
 
+_WORDING = ("job_title", "full_text")
+
 
 def impute_occupations(adverts: DataFrame, first_held_out_year: int) -> DataFrame:
     """Learn ``soc4`` from titles and texts, and give every other row a ``predicted_soc4``.
 
     The training rows are those that have a usable code and are dated before the held-out years.
     """
-    title_words = F.transform(words(F.col("job_title")), lambda w: F.concat(F.lit("title:"), w))
-    features = feature_rows(F.concat(title_words, words(F.col("full_text"))))
     adverts = adverts.withColumn("soc4", soc4_digits(F.col("soc_2020")))
     early = F.col("date") < datetime.date(first_held_out_year, 1, 1)
     for_training = F.col("date").isNotNull() & early & F.col("soc4").isNotNull()
-    model = VoteModel.train(adverts.where(for_training).select("soc4", features), "soc4")
+    model = VoteModel.train(word_features(adverts.where(for_training), "soc4", _WORDING), "soc4")
 
     shown = ["job_id", "date", "soc_2020", "soc4"]
-    others = with_row_ids(adverts.where(~for_training).select(*shown, "job_title", "full_text"))
-    predictions = model.predict(others.select("row_id", features), ["row_id"], "predicted_soc4")
+    others = with_row_ids(adverts.where(~for_training).select(*shown, *_WORDING))
+    features = word_features(others, "row_id", _WORDING)
+    predictions = model.predict(features, ["row_id"], "predicted_soc4")
     return others.join(predictions, "row_id").select(*shown, "predicted_soc4")
 
 
@@ -58,7 +59,8 @@ def impute_categories(
     for_training = F.col("category").isNotNull()
     if first_held_out_year is not None:
         for_training &= F.col("year") < first_held_out_year
-    model = VoteModel.train(examples.where(for_training), "category")
+    tallies = examples.where(for_training).withColumn("count", F.lit(1))
+    model = VoteModel.train(tallies, "category")
     return model.predict(examples.where(~for_training), [*key, "category"], "predicted_category")
 
 

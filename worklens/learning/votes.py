@@ -6,7 +6,7 @@ is sparse by definition, since a feature only speaks for labels with a share of
 more. That leaves everyday words silent and bounds what each feature brings to the join. MLlib's
 classifiers would instead hold a dense matrix of all labels by all features on one machine.
 
-Examples are given in long form, as made by ``feature_rows``.
+Examples are given in long form, with one row for each of their features.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ from worklens.operators.joins import join_lookup
 from worklens.sources.scratch import materialise
 
 # Every example has this feature, so its counts are those of the labels.
-_CONSTANT_FEATURE = ""
+CONSTANT_FEATURE = ""
 
 # Weights are whole numbers, so that their sum does not depend on the order of adding them.
 _WEIGHT_SCALE = 1e9
@@ -28,7 +28,7 @@ _WEIGHT_SCALE = 1e9
 
 def feature_rows(features: Column) -> Column:
     """A generator of one ``feature`` row per distinct entry of an example's array of texts."""
-    return F.explode(F.array_union(features, F.array(F.lit(_CONSTANT_FEATURE)))).alias("feature")
+    return F.explode(F.array_union(features, F.array(F.lit(CONSTANT_FEATURE)))).alias("feature")
 
 
 @dataclass(frozen=True)
@@ -38,16 +38,16 @@ class VoteModel:
     votes: DataFrame
 
     @classmethod
-    def train(cls, examples: DataFrame, label: str, min_share: float = 0.05) -> "VoteModel":
-        """Count how often each feature comes with each value of the column ``label``.
+    def train(cls, tallies: DataFrame, label: str, min_share: float = 0.05) -> "VoteModel":
+        """Learn from the ``count`` of examples with each ``feature`` and value of ``label``.
 
         There must be few labels, as there are few codes: a window holds one row for each.
         """
-        count, is_constant = F.col("count"), F.col("feature") == _CONSTANT_FEATURE
+        count, is_constant = F.col("count"), F.col("feature") == CONSTANT_FEATURE
         support = F.sum(count).over(Window.partitionBy("feature"))
         counts = materialise(
-            examples.groupBy("feature", F.col(label).alias("label"))
-            .count()
+            tallies.groupBy("feature", F.col(label).alias("label"))
+            .agg(F.sum(count).alias("count"))
             .withColumn("share", count / support)
         )
         priors = counts.where(is_constant).withColumnRenamed("share", "prior")
@@ -69,7 +69,7 @@ class VoteModel:
         """
         return (
             join_lookup(examples, self.votes, ["feature"], "left")
-            .where(F.col("label").isNotNull() | (F.col("feature") == _CONSTANT_FEATURE))
+            .where(F.col("label").isNotNull() | (F.col("feature") == CONSTANT_FEATURE))
             .groupBy(*key, "label")
             .agg(F.sum("weight").alias("weight"))
             .groupBy(*key)

@@ -13,7 +13,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.functions.text import words
+from worklens.learning.word_counts import neighbour_counts
 from worklens.operators.joins import join_lookup
 from worklens.operators.sampling import in_random_order
 from worklens.settings import SEED
@@ -24,24 +24,6 @@ _CONTEXT_SMOOTHING = 0.75
 _CELLS_PER_BLOCK = 2_000_000
 
 
-def neighbour_counts(adverts: DataFrame, stop_words: Sequence[str], window: int) -> DataFrame:
-    """The ``count`` of each ``neighbour`` within ``window`` words after a ``word``.
-
-    Stop words are left out, and the end of a text is a null neighbour. Every occurrence has exactly
-    one neighbour that is ``adjacent``, so that column adds up to the word's own count.
-    """
-    content = F.filter(words(F.col("full_text")), lambda word: ~word.isin(list(stop_words)))
-    step = F.col("step")
-    return (
-        adverts.select(content.alias("words"))
-        .select("words", F.posexplode_outer("words").alias("index", "word"))
-        .withColumn("step", F.explode(F.lit(list(range(1, window + 1)))))
-        .groupBy("word", F.get("words", F.col("index") + step).alias("neighbour"))
-        .agg(F.count("*").alias("count"), F.count_if(step == 1).alias("adjacent"))
-        .dropna(subset="word")
-    )
-
-
 def _associations(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The positive mutual information of each word (``row``) and context (``column``)."""
     count = F.col("count")
@@ -80,8 +62,8 @@ def train_vectors(
     A word that keeps no company more often than by chance gets a vector of zeros.
     """
     counts = materialise(neighbour_counts(adverts, stop_words, window))
-    occurrences = counts.groupBy("word").agg(F.sum("adjacent").alias("occurrences"))
-    common = materialise(occurrences.where(F.col("occurrences") >= min_occurrences))
+    is_common_word = F.col("neighbour").isNull() & (F.col("count") >= min_occurrences)
+    common = counts.where(is_common_word).select("word", F.col("count").alias("occurrences"))
     numbered = in_random_order(common, seed, key="word")
     lexicon = materialise(numbered.select(*common.columns, F.col("turn").cast("int").alias("id")))
     matrix = materialise(_associations(counts, lexicon))

@@ -5,6 +5,8 @@ faster: words and phrases repeat heavily, so every string operation runs on a ba
 values and the rest works on their integer codes.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,33 +39,60 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern_regex(lower_case(texts), _BETWEEN_WORDS)
 
 
+class CodedTexts(NamedTuple):
+    """A batch of lower-cased texts as ``codes``, which are positions in its ``lexicon``.
+
+    The words of all texts stand in one row, with ``PHRASE_BREAK`` wherever there is punctuation.
+    Each text begins at its entry of ``starts``, and the last entry ends the last text.
+    """
+
+    lexicon: pa.Array
+    codes: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "CodedTexts":
+        """Cut the texts at spaces, and then each distinct token into words and breaks."""
+        tokens = pc.split_pattern(texts.cast(pa.string()).fill_null(""), " ")
+        coded_tokens = tokens.flatten().dictionary_encode()
+
+        lowered = lower_case(coded_tokens.dictionary)
+        marked = pc.replace_substring_regex(lowered, _BETWEEN_WORDS, f" {PHRASE_BREAK} ")
+        pieces = pc.split_pattern(marked, " ")
+        filled = np.flatnonzero(as_mask(pc.not_equal(pieces.flatten(), "")))
+        coded_pieces = pieces.flatten().take(filled).dictionary_encode()
+
+        per_token = as_lists(coded_pieces.indices, np.searchsorted(filled, pieces.offsets))
+        per_token = per_token.take(coded_tokens.indices)
+        starts = per_token.offsets.take(tokens.offsets).to_numpy()
+        return cls(coded_pieces.dictionary, per_token.flatten().to_numpy(), starts)
+
+    def breaks(self, stop_words: pa.Array) -> np.ndarray:
+        """For each of ``codes``, whether it is punctuation or a stop word."""
+        is_break = pc.or_(pc.is_in(self.lexicon, stop_words), pc.equal(self.lexicon, PHRASE_BREAK))
+        return as_mask(is_break).take(self.codes)
+
+    def words(self, stop_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of all other words in order, and for each the number of its text."""
+        is_word = ~self.breaks(stop_words)
+        owners = np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
+        return self.codes[is_word], owners[is_word]
+
+
 def split_phrases(texts: pa.Array, stop_words: pa.Array) -> pa.ListArray:
     """Each text's phrases, as ``worklens.functions.text.phrases`` defines them."""
-    tokens = pc.split_pattern(texts.cast(pa.string()).fill_null(""), " ")
-    coded_tokens = tokens.flatten().dictionary_encode()
-
-    # Punctuation cuts each distinct token into pieces: words, and breaks between them.
-    lowered = lower_case(coded_tokens.dictionary)
-    marked = pc.replace_substring_regex(lowered, _BETWEEN_WORDS, f" {PHRASE_BREAK} ")
-    pieces = pc.split_pattern(marked, " ")
-    filled = np.flatnonzero(as_mask(pc.not_equal(pieces.flatten(), "")))
-    coded_pieces = pieces.flatten().take(filled).dictionary_encode()
-    lexicon = coded_pieces.dictionary
-    is_break = as_mask(pc.or_(pc.is_in(lexicon, stop_words), pc.equal(lexicon, PHRASE_BREAK)))
-
-    # The pieces of all texts in a row. A phrase starts after a break or at the start of a text.
-    per_token = as_lists(coded_pieces.indices, np.searchsorted(filled, pieces.offsets))
-    per_token = per_token.take(coded_tokens.indices)
-    codes = per_token.flatten().to_numpy()
-    text_starts = per_token.offsets.take(tokens.offsets).to_numpy()
-    breaks = is_break.take(codes)
+    coded = CodedTexts.of(texts)
+    breaks = coded.breaks(stop_words)
+
+    # A phrase starts after a break or at the start of a text.
     starts_phrase = np.append(True, breaks)
-    starts_phrase[text_starts] = True
+    starts_phrase[coded.starts] = True
 
     word_places = np.flatnonzero(~breaks)
     first_words = np.flatnonzero(starts_phrase[word_places])
-    runs = as_lists(lexicon.take(codes[word_places]), np.append(first_words, len(word_places)))
-    first_phrases = np.searchsorted(word_places[first_words], text_starts)
+    words = coded.lexicon.take(coded.codes[word_places])
+    runs = as_lists(words, np.append(first_words, len(words)))
+    first_phrases = np.searchsorted(word_places[first_words], coded.starts)
     return as_lists(pc.binary_join(runs, " "), first_phrases)
 
 

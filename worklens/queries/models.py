@@ -17,6 +17,7 @@ from worklens.operators.word_model import WordModel
 from worklens.queries.tables import Tables
 from worklens.reporting import report
 from worklens.settings import AVAILABLE_YEARS, SMALL_INPUT_RULES, TARGET_WORD, VocabularyRules
+from worklens.sources.layout import for_extraction
 from worklens.sources.scratch import materialise, new_folder
 from worklens.sources.versions import published
 
@@ -26,7 +27,7 @@ HELD_OUT_YEAR = AVAILABLE_YEARS[-1]
 def train_word_vectors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn and publish word vectors; returns each word's occurrences and similarity to "data"."""
     tables = Tables(spark, folder)
-    learned = materialise(train_vectors(tables.all_adverts, tables.stop_words))
+    learned = materialise(train_vectors(for_extraction(tables.all_adverts), tables.stop_words))
     vectors = published(learned.select("word", "vector"), output or new_folder(spark, "vectors"))
     scored = WordModel(vectors).with_cosines(learned.drop("vector"), "word", [TARGET_WORD])
     # Twelve decimals are more than the vectors hold, and make the target's own score exactly 1.
@@ -35,7 +36,8 @@ def train_word_vectors(spark: SparkSession, folder: str, output: str | None = No
 
 def impute_occupation(spark: SparkSession, folder: str) -> DataFrame:
     """A predicted occupation for every advert row that has no usable code or is held out."""
-    predictions = materialise(impute_occupations(Tables(spark, folder).all_adverts, HELD_OUT_YEAR))
+    adverts = for_extraction(Tables(spark, folder).all_adverts)
+    predictions = materialise(impute_occupations(adverts, HELD_OUT_YEAR))
     report("occupation accuracy", accuracy(predictions, "soc4", "predicted_soc4"))
     return predictions
 

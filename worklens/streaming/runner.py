@@ -13,11 +13,13 @@ from worklens.sources.files import join
 from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS
 
 # There is state for every advert ever seen, which has to live on disk rather than on the heap.
+# Counting its rows for the progress report would cost a read before every write.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -19,6 +19,7 @@ from worklens.operators.extraction import Extractor
 from worklens.operators.joins import join_lookup
 from worklens.operators.vocabulary import with_soc4
 from worklens.settings import AVAILABLE_YEARS, ThresholdRules, VocabularyRules
+from worklens.sources.adverts import ROW_KEY
 from worklens.sources.files import Files, join
 from worklens.sources.layout import for_extraction
 from worklens.sources.schema import CHUNK_SCHEMA
@@ -66,7 +67,7 @@ def start_monthly_indicator(
     """
     frozen = VersionedTable(spark, join(output, "vocabulary"))
     if frozen.latest() is None:
-        frozen.publish(learn())
+        frozen.publish(learn().dropDuplicates(["noun_chunk"]))
     vocabulary = frozen.read()
     verdicts = Inbox(join(output, "verdicts"))
     Files(spark, output).make_folder(verdicts.path)
@@ -86,18 +87,16 @@ def _verdicts(
     adverts: DataFrame, extractor: Extractor, vocabulary: DataFrame, rules: VocabularyRules
 ) -> DataFrame:
     """One row per advert: whether any one of its rows uses enough different terms by itself."""
-    rows = extractor.extract(with_soc4(adverts), _MONTHLY_ADVERT_KEY, rules.min_sim)
-    # Rows of one advert with the same chunks get the same verdict, so they can share an identity.
-    wording = F.sha2(F.to_json("noun_chunks"), 256).alias("wording")
-    terms = vocabulary.select("noun_chunk", F.col("noun_chunk").alias("term"))
-    chunks = rows.select(*_MONTHLY_ADVERT_KEY, wording, "noun_chunks")
-    chunks = chunks.withColumn("noun_chunk", F.explode_outer("noun_chunks"))
+    row = (*_MONTHLY_ADVERT_KEY, ROW_KEY)
+    chunk = F.explode_outer(F.array_distinct("noun_chunks")).alias("noun_chunk")
+    chunks = extractor.extract(with_soc4(adverts), row, rules.min_sim).select(*row, chunk)
+    terms = vocabulary.select("noun_chunk", F.lit(True).alias("is_term"))
     return (
         join_lookup(chunks, terms, ["noun_chunk"], "left")
-        .groupBy(*_MONTHLY_ADVERT_KEY, "wording")
-        .agg(F.count_distinct("term").alias("terms"))
+        .groupBy(*row)
+        .agg((F.count("is_term") >= rules.min_terms).alias("intensive"))
         .groupBy(*_MONTHLY_ADVERT_KEY)
-        .agg((F.max("terms") >= rules.min_terms).alias("intensive"))
+        .agg(F.bool_or("intensive").alias("intensive"))
     )
 
 
