@@ -11,12 +11,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, files_in, rows_of
-from worklens.operators.deliveries import PRECEDENCE
+from worklens.operators.deliveries import PRECEDENCE, UNDATED
 from worklens.plans.ingest import apply_load
 from worklens.plans.upkeep import store_features, store_term_sketches
 from worklens.sources import scratch
 from worklens.sources.files import require_inside
-from worklens.sources.schema import CHUNK_SCHEMA, PACKED_SCHEMA
+from worklens.sources.schema import ADVERT_SCHEMA, CHUNK_SCHEMA, PACKED_SCHEMA, conform
 from worklens.sources.stages import EMPTY, SKIPPED, WRITTEN, YearlyStage
 from worklens.sources.tables import read_table
 from worklens.sources.versions import VersionedTable
@@ -168,6 +168,25 @@ def test_loads_merge_to_the_greatest_row_of_each_id(spark, either_route, table,
     assert_same_rows(set_aside, [row for row in rows[::3] if row[0] is None])
 
 
+def test_a_load_rewrites_only_the_years_that_gain_or_lose_a_row(
+    spark, either_route, table, tmp_path
+):
+    def load(run_id, years):
+        rows = [(job_id, run_id, year and date(year, 1, 1)) for job_id, year in years.items()]
+        rows = conform(table("job_id string, run_id string, date date", rows), ADVERT_SCHEMA)
+        current = apply_load(rows, run_id, tmp_path)
+        return dict(rows_of(current.select("job_id", F.year("date"))))
+
+    stage = YearlyStage(spark, tmp_path / "current")
+    load("a", {"stays": 2020, "moves": 2021, "undated": None})
+    before = stage.stored()
+    expected = {"stays": 2020, "moves": 2022, "undated": None}
+    assert load("b", {"moves": 2022, None: 2020}) == expected
+    assert load("c", {}) == expected
+    unchanged = {year: entry == before.get(year) for year, entry in stage.stored().items()}
+    assert unchanged == {UNDATED: True, 2020: True, 2022: False}
+
+
 @pytest.mark.parametrize("path", ["root/../other", "root-2", "."])
 def test_a_path_outside_the_root_is_refused(spark, tmp_path, path):
     require_inside(spark, f"file:{tmp_path}/root/out", tmp_path / "root")

@@ -1,5 +1,7 @@
 """One current row per advert, as corrected and repeated deliveries arrive."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,32 +11,52 @@ from worklens.sources.scratch import materialise
 # The row that is greatest in these columns, in turn, is an advert's current one. Null is lowest.
 PRECEDENCE = ("run_id", "posting_id", "date", "soc_2020", "job_title", "full_text")
 
+# The ``year`` of current rows that have no date.
+UNDATED = 0
+
+
+@dataclass(frozen=True)
+class MergedYears:
+    """The ``years`` that a load can change, and all their current ``rows`` after it."""
+
+    years: list[int]
+    rows: DataFrame
+
+
+def _with_year(adverts: DataFrame) -> DataFrame:
+    return adverts.withColumn("year", F.coalesce(F.year("date"), F.lit(UNDATED)))
+
 
 def current_rows(adverts: DataFrame) -> DataFrame:
-    """The current row of each non-null ``job_id``.
+    """The current row of each non-null ``job_id``, with the ``year`` of its date.
 
     It is a maximum rather than a window, so each task passes on just one row for an id however
     often that id was delivered.
     """
-    return (
-        adverts.where(F.col("job_id").isNotNull())
+    return _with_year(
+        adverts.dropna(subset="job_id")
         .groupBy("job_id")
         .agg(F.max(F.struct(*PRECEDENCE)).alias("current"))
         .select("job_id", "current.*")
     )
 
 
-def merge_load(current: DataFrame, load: DataFrame) -> DataFrame:
-    """Insert a load's new ids into a table of current rows, and replace the rows it outdates.
+def merge_load(current: DataFrame, load: DataFrame) -> MergedYears:
+    """Insert a load's new ids into a table of ``current_rows``, and replace the rows it outdates.
 
     Neither the order of loads nor a repeated load changes the result. The ids alone show which
-    stored rows are contested. If those are few enough to broadcast, all other stored rows pass
-    through without a shuffle.
+    stored rows are contested, so no text is read from a year that has none and gets no new row. If
+    the contested ids are few enough to broadcast, the other stored rows are not shuffled either.
     """
-    load = load.select(*current.columns)
-    ids = materialise(current.select("job_id").join(load.select("job_id").distinct(), "job_id"))
-    if not fits_broadcast(ids):
-        return current_rows(current.unionByName(load))
-    untouched = current.join(F.broadcast(ids), "job_id", "left_anti")
-    contested = current.join(F.broadcast(ids), "job_id", "left_semi")
-    return untouched.unionByName(current_rows(contested.unionByName(load)))
+    load = _with_year(load.dropna(subset="job_id")).select(*current.columns)
+    resent = current.join(load.select("job_id").distinct(), "job_id")
+    resent = materialise(resent.select("job_id", "year"))
+    one_row_per_year = resent.select("year").union(load.select("year")).distinct()
+    years = sorted(row.year for row in one_row_per_year.collect())
+
+    stored = current.where(F.col("year").isin(years))
+    if not fits_broadcast(resent):
+        return MergedYears(years, current_rows(stored.unionByName(load)))
+    uncontested = stored.join(F.broadcast(resent), "job_id", "left_anti")
+    contested = stored.join(F.broadcast(resent), "job_id", "left_semi")
+    return MergedYears(years, uncontested.unionByName(current_rows(contested.unionByName(load))))

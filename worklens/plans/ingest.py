@@ -12,6 +12,7 @@ from worklens.sources.advert_csv import read_advert_csv
 from worklens.sources.adverts import rows_per_year
 from worklens.sources.files import join, require_inside
 from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS
+from worklens.sources.stages import YearlyStage
 from worklens.sources.versions import VersionedTable, published
 
 
@@ -41,6 +42,7 @@ def convert_csv_adverts(
 def apply_load(load: DataFrame, name: str, output: str) -> DataFrame:
     """Merge a load of adverts into ``output/current`` and return that table.
 
+    The table is stored by year of posting, and only the years that the load touches are rewritten.
     Rows without a ``job_id`` cannot be merged and are set aside in ``output/without_id/<name>``,
     so applying the load of that name again doubles nothing.
     """
@@ -49,9 +51,16 @@ def apply_load(load: DataFrame, name: str, output: str) -> DataFrame:
     require_inside(spark, aside.path, join(output, "without_id"))
     without_id = aside.publish(load.where(F.col("job_id").isNull()))
 
-    table = VersionedTable(spark, join(output, "current"))
-    merged = merge_load(table.read(), load) if table.latest() else current_rows(load)
-    current = table.publish(merged, notes={"load": name})
-    counts = {"current_adverts": current.rows_written, "set_aside": without_id.rows_written}
-    report(f"load {name}", counts)
-    return table.read()
+    table = YearlyStage(spark, join(output, "current"))
+    if table.stored():
+        merged = merge_load(table.read(), load)
+        rewritten = table.replace(merged.rows, merged.years)
+    else:
+        rewritten = table.replace(current_rows(load))
+    figures = {
+        "current_adverts": sum(year.rows for year in table.stored().values()),
+        "years_rewritten": list(rewritten),
+        "set_aside": without_id.rows_written,
+    }
+    report(f"load {name}", figures)
+    return table.read().drop("year")
