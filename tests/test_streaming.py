@@ -2,6 +2,7 @@
 
 import os
 import time
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -107,6 +108,22 @@ def test_an_advert_counts_once_and_needs_its_terms_in_one_row(spark, table, tiny
         assert_same_rows(summaries.read_summary(spark, output), [(2020, 3, *figures)])
 
 
+@pytest.mark.parametrize(
+    "start, rules",
+    [
+        (summaries.start_occupation_summary, ThresholdRules()),
+        (vocabulary.start_vocabulary_upkeep, SMALL_INPUT_RULES),
+    ],
+)
+def test_a_restart_under_another_threshold_is_refused(spark, tmp_path, start, rules):
+    (tmp_path / "inbox").mkdir()
+    inbox, output = Inbox(str(tmp_path / "inbox")), str(tmp_path / "output")
+    with start(spark, inbox, output, rules) as job:
+        job.catch_up()
+    with pytest.raises(ValueError, match=f"started with {{'min_sim': {rules.min_sim}}}"):
+        start(spark, inbox, output, replace(rules, min_sim=0.9))
+
+
 def test_a_sink_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
     sink = BatchTable(spark, tmp_path)
     sink.append(spark.range(1), batch_id=5)

@@ -1,5 +1,6 @@
 """Starting and stopping streaming jobs."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from worklens.session import session_defaults
 from worklens.sources.adverts import ROW_KEY, dated_in, parquet_row_key
-from worklens.sources.files import join
+from worklens.sources.files import Files, join
 from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS
 
+_CHECKPOINTS = "checkpoints"
+
 # There is state for every advert ever seen, which has to live on disk rather than on the heap.
 # Counting its rows for the progress report would cost a read before every write.
 _STATE_ON_DISK = {
@@ -77,6 +80,19 @@ class StreamingJob:
         self.stop()
 
 
+def require_same_settings(spark: SparkSession, output: str, name: str, **settings: object) -> None:
+    """Record a query's settings on its first start, and refuse a restart under others.
+
+    Its state and totals would otherwise mix rows that were counted by different rules.
+    """
+    files, path = Files(spark, output), join(output, _CHECKPOINTS, f"{name}.json")
+    if not files.exists(path):
+        files.create_json(path, settings)
+    recorded, given = files.read_json(path), json.loads(json.dumps(settings))
+    if changed := {key: recorded.get(key) for key in given if given[key] != recorded.get(key)}:
+        raise ValueError(f"{output} was started with {changed}. Other settings need a new folder")
+
+
 def start_query(
     rows: DataFrame, store: Callable[[DataFrame, int], None], inbox: Inbox, output: str, name: str
 ) -> StreamingQuery:
@@ -84,4 +100,4 @@ def start_query(
     writer = rows.writeStream.outputMode("update").foreachBatch(store)
     writer = writer.trigger(processingTime=f"{inbox.interval_seconds} seconds")
     with session_defaults(rows.sparkSession, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", join(output, "checkpoints", name)).start()
+        return writer.option("checkpointLocation", join(output, _CHECKPOINTS, name)).start()

@@ -24,7 +24,7 @@ from worklens.sources.files import Files, join
 from worklens.sources.layout import for_extraction
 from worklens.sources.schema import CHUNK_SCHEMA
 from worklens.sources.versions import VersionedTable
-from worklens.streaming.runner import Inbox, StreamingJob, start_query
+from worklens.streaming.runner import Inbox, StreamingJob, require_same_settings, start_query
 from worklens.streaming.sinks import BatchTable
 
 _SUMMARY = "summary"
@@ -41,6 +41,8 @@ def start_occupation_summary(
     spark: SparkSession, inbox: Inbox, output: str, rules: ThresholdRules = ThresholdRules()
 ) -> StreamingJob:
     """Keep the share per year and occupation current as chunk rows arrive, however far apart."""
+    thresholds = {"min_sim": rules.min_sim, "min_chunks": rules.min_chunks}
+    require_same_settings(spark, output, _SUMMARY, **thresholds)
     adverts = (
         data_like(inbox.read(spark, CHUNK_SCHEMA), rules.min_sim)
         .groupBy(*ADVERT_KEY)
@@ -65,6 +67,7 @@ def start_monthly_indicator(
     One query classifies the arriving adverts, and a second counts its verdicts. A verdict that is
     written twice after a failure still counts once.
     """
+    require_same_settings(spark, output, _SUMMARY, min_sim=rules.min_sim, min_terms=rules.min_terms)
     frozen = VersionedTable(spark, join(output, "vocabulary"))
     if frozen.latest() is None:
         frozen.publish(learn().dropDuplicates(["noun_chunk"]))

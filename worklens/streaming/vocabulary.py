@@ -16,7 +16,7 @@ from worklens.settings import Anchors, VocabularyRules
 from worklens.sources.files import join
 from worklens.sources.schema import PACKED_SCHEMA
 from worklens.sources.versions import VersionedTable
-from worklens.streaming.runner import Inbox, StreamingJob, start_query
+from worklens.streaming.runner import Inbox, StreamingJob, require_same_settings, start_query
 from worklens.streaming.sinks import BatchTable
 
 _VOCABULARY = "vocabulary"
@@ -30,7 +30,11 @@ def start_vocabulary_upkeep(
     The table of term counts grows by each batch's increments, and the vocabulary is selected from
     it anew, so terms can enter and leave. The state store remembers which adverts have counted
     towards which term, so one that returns adds its scores but not its id.
+
+    The counts rest on the anchors and on ``min_sim``. The other rules may change between starts.
     """
+    anchors = {name: sorted(codes) for name, codes in rules.anchors.items()}
+    require_same_settings(spark, output, _VOCABULARY, anchors=anchors, min_sim=rules.min_sim)
     counts = BatchTable(spark, join(output, "term_counts"))
     vocabulary = BatchTable(spark, join(output, _VOCABULARY))
     uses = term_uses(inbox.read(spark, PACKED_SCHEMA), rules.min_sim)
