@@ -18,7 +18,9 @@ from worklens.operators.components import lowest_connected
 from worklens.operators.phrase_batches import as_lists, as_mask
 from worklens.sources.scratch import materialise
 
-TILE_SIZE = 2048
+# A vector is shuffled once for each tile it is in, so tiles are large and are worked in strips.
+TILE_SIZE = 16_384
+_ROWS_PER_STRIP = 64
 
 # Pivots are broadcast, so their number is limited. Fewer make the search slower, never incomplete.
 MAX_PIVOTS = 2048
@@ -36,23 +38,32 @@ def similarity_links(points: DataFrame, min_cosine: float, tile_size: int = TILE
     if not 0 < min_cosine <= 1:
         raise ValueError(f"The minimum cosine must be above 0 and at most 1, not {min_cosine}")
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        coded = tile["node"].combine_chunks().dictionary_encode()
-        nodes, codes = coded.dictionary, coded.indices.to_numpy()
-        unit = _unit_rows(tile["vector"].combine_chunks())
-        is_row = as_mask(tile["is_row"].combine_chunks())
-        left, right = np.nonzero(unit[is_row] @ unit[~is_row].T >= min_cosine)
-        roots = lowest_connected(len(nodes), codes[is_row][left], codes[~is_row][right])
-        linked = np.flatnonzero(roots != np.arange(len(nodes)))
-        return pa.table({"node": nodes.take(linked), "other": nodes.take(roots[linked])})
-
     tiles = _tiles(_cell_members(points, min_cosine, tile_size), tile_size)
     return tiles.groupBy("cell", "tile_row", "tile_column").applyInArrow(
-        link_tile, "node string, other string"
+        lambda tile: _link_tile(tile, min_cosine), "node string, other string"
     )
 
 
+def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """Link each node to the lowest that the tile's close rows and columns connect it with."""
+    tile = tile.sort_by("node")
+    coded = tile["node"].combine_chunks().dictionary_encode()
+    nodes, codes = coded.dictionary, coded.indices.to_numpy()
+    unit = _unit_rows(tile["vector"].combine_chunks())
+    is_row = as_mask(tile["is_row"].combine_chunks())
+    rows, columns, column_codes = np.flatnonzero(is_row), unit[~is_row].T, codes[~is_row]
+
+    roots = np.arange(len(nodes))
+    for start in range(0, len(rows), _ROWS_PER_STRIP):
+        strip = rows[start : start + _ROWS_PER_STRIP]
+        close = np.flatnonzero(unit[strip] @ columns >= min_cosine)
+        row, column = np.divmod(close, len(column_codes))
+        one, other = roots[codes[strip[row]]], roots[column_codes[column]]
+        roots = lowest_connected(len(nodes), one, other)[roots]
+    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.table({"node": nodes.take(linked), "other": nodes.take(roots[linked])})
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
