@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, files_in
+from worklens.operators.chunks import ADVERT_KEY
 from worklens.plans import capitalised, dictionary, threshold
 from worklens.plans.options import Inputs, RunOptions
 from worklens.plans.upkeep import resume_extraction
@@ -126,6 +127,10 @@ def test_the_census_job_redoes_only_what_a_change_affects(spark, inputs, tmp_pat
 
     looser = run(2024, threshold.ThresholdMethod(ThresholdRules(min_chunks=2)))
     assert [written(looser, stage) for stage in stages] == [[], [], [2024], [2024], [2024]]
+    run(2024, threshold.ThresholdMethod(keep_silent=True))
+    adverts = read_table(spark, tmp_path / "chunks").where("year = 2024").select(*ADVERT_KEY)
+    counted = read_table(spark, tmp_path / "occupations").where("year = 2024")
+    assert_same_rows(counted.groupBy().sum("total_jobs"), [(adverts.distinct().count(),)])
     run(2024, threshold.ThresholdMethod(list_chunks=True))
     assert "top_chunks" in read_table(spark, tmp_path / "features").columns
 

@@ -2,7 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-from worklens.session import fresh_session, session_defaults
+import pytest
+
+from worklens.session import SHUFFLE_PARTITIONS, fresh_session, session_defaults, shuffles_sized_for
+from worklens.sources.files import Files
 
 
 def test_defaults_yield_to_the_callers_settings_and_are_undone(spark):
@@ -20,3 +23,22 @@ def test_a_fresh_session_keeps_settings_but_no_views(spark):
     assert fresh.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
     assert not fresh.catalog.dropTempView("left_over")
     assert spark.catalog.dropTempView("left_over")
+
+
+@pytest.mark.parametrize("input_bytes, expected", [(0, None), (2**40, 8192), (2**47, 65_536)])
+def test_shuffles_grow_with_the_input_unless_the_caller_sized_them(spark, input_bytes, expected):
+    with shuffles_sized_for(spark, input_bytes):
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
+    unsized = spark.newSession()
+    unsized.conf.unset(SHUFFLE_PARTITIONS)
+    with shuffles_sized_for(unsized, input_bytes):
+        partitions = int(unsized.conf.get(SHUFFLE_PARTITIONS))
+    assert partitions == (expected or spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("name, expected", [("", 7), ("a/one", 3), ("a/t*", 4), ("absent", 0)])
+def test_the_size_of_an_input_covers_all_its_files(spark, tmp_path, name, expected):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a/one").write_text("123")
+    (tmp_path / "a/two").write_text("1234")
+    assert Files(spark, tmp_path).size(str(tmp_path / name)) == expected

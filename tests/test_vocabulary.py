@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from worklens.operators.anchors import grow_anchors
 from worklens.operators.classification import flag_by_threshold, flag_by_vocabulary
-from worklens.operators.features import chunk_counts
+from worklens.operators.features import chunk_counts, chunk_features
 from worklens.operators.quality import coverage
 from worklens.operators.sketches import estimate_term_counts, yearly_term_sketches
 from worklens.operators.vocabulary import advert_totals, learn_terms, polish_terms
@@ -74,6 +74,19 @@ def test_a_threshold_counts_repeats_and_drops_adverts_without_a_signal(table):
     assert_same_rows(flagged.select("job_id", "soc4", "data_entry"), [("1", "4112", 1)])
 
 
+def test_silent_adverts_can_be_kept_with_no_evidence(table):
+    scores = {"1": [0.5, 0.1, 0.5, 0.8], "2": [0.44, float("nan"), None]}
+    rows = [(job_id, None, None, "a", score) for job_id in scores for score in scores[job_id]]
+    chunks = table(CHUNK_SCHEMA, rows)
+    listed = chunk_features(chunks, 0.45, keep_silent=True)
+    assert_same_rows(
+        listed.select("job_id", "n_chunks_data", "avg_sim_data", "top_sims"),
+        [("1", 3, 0.6, [0.8, 0.5, 0.5]), ("2", 0, None, [])],
+    )
+    counted = chunk_counts(chunks, 0.45, keep_silent=True)
+    assert_same_rows(counted, listed.select(*counted.columns))
+
+
 def test_coverage_rounds_an_exact_half_up(table):
     rows = [advert(0, "4152", ["a"])] + [advert(1, None, ["a"])] * 799
     packed = table(PACKED_SCHEMA, rows)

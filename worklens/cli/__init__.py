@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 import worklens
-from worklens.cli.commands import COMMANDS
+from worklens.cli.commands import COMMANDS, sized_for_input
 from worklens.cli.flags import add_flags
 from worklens.reporting import log
 
@@ -43,9 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName("worklens").config(map=_SESSION_SETTINGS).getOrCreate()
     try:
-        result = given.pop("run")(spark, given)
+        with sized_for_input(spark, given):
+            given.pop("run")(spark, given).show(truncate=40)
     except (ValueError, FileNotFoundError) as refusal:
         log.error("%s", refusal)
         return 1
-    result.show(truncate=40)
     return 0

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,10 @@ from worklens.plans import capitalised, design, dictionary, ingest, threshold, u
 from worklens.plans.options import Inputs, JobResult, RunOptions
 from worklens.plans.run import load_extractor
 from worklens.queries.catalogue import QUERIES
+from worklens.session import shuffles_sized_for
 from worklens.settings import ThresholdRules, VocabularyRules
 from worklens.sources.adverts import read_adverts
+from worklens.sources.files import Files
 from worklens.sources.tables import read_table
 from worklens.sources.versions import published
 from worklens.sources.years import resolve_years
@@ -38,6 +41,17 @@ def _extractor(spark: SparkSession, given: Given) -> Extractor:
     return load_extractor(spark, _inputs(given), _options(given).target)
 
 
+def sized_for_input(spark: SparkSession, given: Given) -> AbstractContextManager[None]:
+    """Size a batch command's shuffles by its adverts, or by its output if it starts from there.
+
+    A stream keeps its first number of partitions for good, so that choice is left to the user.
+    """
+    if "inbox" in given:
+        return nullcontext()
+    paths = [given.get("adverts") or given.get("tables"), given.get("output")]
+    return shuffles_sized_for(spark, max(Files(spark, path).size(path) for path in paths if path))
+
+
 def _run(
     job: Callable[..., JobResult], preset: object, spark: SparkSession, given: Given
 ) -> DataFrame:
@@ -180,6 +194,7 @@ _TEXT = (*_MODEL, "adverts", "advert_format", *_YEARS, *_SAMPLE, *_RESUME)
 _LEARNING = ("anchors", "min_sim", "min_adverts", "min_relative_frequency")
 _DICTIONARY = ("method", *_LEARNING, "other_minimums", "min_gold", "polish_vectors", "min_terms")
 _THRESHOLDS = ("anchors", "min_sim", "min_chunks")
+_CHUNK_COUNTS = (*_THRESHOLDS, "keep_silent")
 _RULES = (*_LEARNING, "min_terms", "min_chunks")
 _ACCOUNTS = ("supply_use", "benchmark_year", "charts")
 _MARKUPS = ("census", "census_label_column", *_ACCOUNTS, "unit", "markups")
@@ -190,12 +205,12 @@ _STREAM = ("inbox", "output")
 
 COMMANDS = {
     "dictionary": Command(run_dictionary, (*_TEXT, *_DICTIONARY, "vocabulary", *_AUDITED)),
-    "census": Command(run_census, (*_TEXT, *_THRESHOLDS, "list_chunks", *_MARKUPS)),
+    "census": Command(run_census, (*_TEXT, *_CHUNK_COUNTS, "list_chunks", *_MARKUPS)),
     "capitalised": Command(run_capitalised, (*_TEXT, *_RATES)),
     "band": Command(run_band, (*_TEXT, *_RATES)),
     "extract-packed": Command(extract_packed, _TEXT),
     "extract-chunks": Command(extract_chunks, _TEXT),
-    "value-chunks": Command(value_chunks, ("tables", "root", *_YEARS, *_THRESHOLDS, *_AUDITED)),
+    "value-chunks": Command(value_chunks, ("tables", "root", *_YEARS, *_CHUNK_COUNTS, *_AUDITED)),
     "convert-csv": Command(convert_csv, _YEARS, ("adverts", "output")),
     "merge": Command(merge, (), ("adverts", "load_name", "output")),
     "design": Command(make_design, ("seed",), ("adverts", "output")),

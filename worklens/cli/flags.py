@@ -78,6 +78,7 @@ FLAGS = {
     "other_minimums": {**_number(int, "further values of --min-adverts to report"), "nargs": "+"},
     "min_relative_frequency": _number(float, "how much commoner a term must be among anchors"),
     "min_gold": _number(float, "the cosine with a core data word that a term must reach"),
+    "keep_silent": _switch("count adverts without a data-like chunk in the denominator too"),
     "list_chunks": _switch("store each advert's data-like chunks with its features"),
     "top_chunks": _number(int, "the chunks to keep for each advert"),
     "debug_fraction": _number(float, "also store all chunks of this share of the adverts"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.dates import calendar_columns
-from worklens.functions.numbers import at_nine_decimals
+from worklens.functions.numbers import at_nine_decimals, reaches
 from worklens.operators.chunks import ADVERT_KEY, data_like
 from worklens.operators.extraction import Extractor
 from worklens.settings import ANY_SIGNAL_RULES
@@ -53,21 +53,31 @@ def text_features(
     )
 
 
-def chunk_counts(chunks: DataFrame, min_sim: float) -> DataFrame:
-    """The count and mean score of each advert's data-like chunk rows; no row if it has none.
+def _evidence(chunks: DataFrame, min_sim: float, keep_silent: bool) -> DataFrame:
+    """The data-like chunk rows and, with ``keep_silent``, the others without chunk and score."""
+    if not keep_silent:
+        return data_like(chunks, min_sim)
+    counts = reaches(F.col("sim_data"), min_sim)
+    blanked = {name: F.when(counts, F.col(name)) for name in ("noun_chunk", "sim_data")}
+    return chunks.withColumns(blanked)
 
-    Both are combined before the shuffle, so an id shared by a great many rows costs nothing extra.
+
+def chunk_counts(chunks: DataFrame, min_sim: float, keep_silent: bool = False) -> DataFrame:
+    """The count and mean score of each advert's data-like chunk rows.
+
+    A silent advert, which has none, gets a row only with ``keep_silent``. Both figures are combined
+    before the shuffle, so an id shared by a great many rows costs nothing extra.
     """
     return (
-        data_like(chunks, min_sim)
+        _evidence(chunks, min_sim, keep_silent)
         .groupBy(*ADVERT_KEY)
-        .agg(F.count("*").alias("n_chunks_data"), F.avg("sim_data").alias("avg_sim_data"))
+        .agg(F.count("sim_data").alias("n_chunks_data"), F.avg("sim_data").alias("avg_sim_data"))
         .withColumns(calendar_columns())
         .select(*ADVERT_KEY, "year", "month", "n_chunks_data", "avg_sim_data")
     )
 
 
-def chunk_features(chunks: DataFrame, min_sim: float) -> DataFrame:
+def chunk_features(chunks: DataFrame, min_sim: float, keep_silent: bool = False) -> DataFrame:
     """``chunk_counts`` with all the chunks and scores listed, best first, ties by chunk.
 
     Equal chunks travel as one entry with a count and are only repeated in the finished row. That
@@ -80,13 +90,13 @@ def chunk_features(chunks: DataFrame, min_sim: float) -> DataFrame:
         return F.flatten(F.transform("runs", lambda each: F.array_repeat(each[field], each.times)))
 
     return (
-        data_like(chunks, min_sim)
+        _evidence(chunks, min_sim, keep_silent)
         .groupBy(*ADVERT_KEY, "noun_chunk", "sim_data")
-        .count()
+        .agg(F.count(score).alias("count"))
         .groupBy(*ADVERT_KEY)
         .agg(
             F.sum(times).alias("n_chunks_data"),
-            (F.sum(score * times) / F.sum(times)).alias("avg_sim_data"),
+            F.try_divide(F.sum(score * times), F.sum(times)).alias("avg_sim_data"),
             F.sort_array(F.collect_list(run)).alias("runs"),
         )
         .withColumns(calendar_columns())

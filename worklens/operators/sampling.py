@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from worklens.functions.codes import lookup
 from worklens.functions.draws import integer_draw, uniform_draw
 from worklens.operators.joins import join_lookup
+from worklens.session import SHUFFLE_PARTITIONS
 from worklens.settings import SEED
 from worklens.sources.adverts import ROW_KEY
 from worklens.sources.scratch import materialise
 
-_SLICES_PER_CORE = 16
+_SLICES_PER_TASK = 16
 
 
 def sample_rows(
@@ -56,7 +57,8 @@ class _Shuffle:
     def __init__(self, spark: SparkSession, key: str, seed: int, within: Sequence[str] = ()):
         self.within = list(within)
         draw = uniform_draw("shuffle", seed, *within, key)
-        self.slice = F.floor(draw * _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+        tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        self.slice = F.floor(draw * _SLICES_PER_TASK * tasks)
         self.place = F.row_number().over(Window.partitionBy(*within, "slice").orderBy(draw, key))
 
     def slices(self, rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from worklens.plans.review import publish_charts, write_audit
 from worklens.plans.run import Run
 from worklens.settings import BROAD_ANCHORS, GOLD_TERMS, MIN_GOLD_SCORE, VocabularyRules
 from worklens.sources.files import join
+from worklens.sources.schema import require_columns
 from worklens.sources.stages import YearlyStage
 from worklens.sources.tables import read_table
 
@@ -90,6 +91,7 @@ def run_dictionary_job(
         vocabulary = _learn(run, packed, method)
     else:
         vocabulary = read_table(spark, inputs.vocabulary)
+        require_columns(vocabulary, ("noun_chunk", "global_count"), "the vocabulary")
     flagged = flag_at_minimums(packed, vocabulary, method.rules, method.minimums)
     occupations = run.publish("occupations", summarise(flagged, (*_BY, "soc4")))
     sectors = run.publish("sectors", allocate(occupations, weights, _BY))

@@ -1,7 +1,7 @@
 """The threshold jobs: count each advert's data-like chunks, allocate by census, apply markups.
 
-Adverts without any data-like chunk are left out of the denominator here, which makes these jobs'
-shares higher than those of the other methods.
+By default, adverts without any data-like chunk are left out of the denominator here, which makes
+these jobs' shares higher than those of the other methods.
 """
 
 from dataclasses import dataclass, field
@@ -43,12 +43,15 @@ CHUNK_STAGE = "chunks"
 class ThresholdMethod:
     """A way to classify adverts by their chunk scores, and to price the result.
 
+    With ``keep_silent`` shares are of all adverts that have a chunk, be it data-like or not.
+
     With ``list_chunks`` the stored features also list each advert's data-like chunks. No figure
     needs them, and an id that a great many rows share would make one very long row.
     """
 
     rules: ThresholdRules = field(default_factory=ThresholdRules)
     pricing: Pricing = field(default_factory=Pricing)
+    keep_silent: bool = False
     list_chunks: bool = False
 
 
@@ -74,9 +77,13 @@ def run_census_job(
     require_whole_weights(weights)
     weights_used = weights_fingerprint(weights)
 
-    reduce = partial(chunk_features if method.list_chunks else chunk_counts, min_sim=rules.min_sim)
+    reduce = partial(
+        chunk_features if method.list_chunks else chunk_counts,
+        min_sim=rules.min_sim,
+        keep_silent=method.keep_silent,
+    )
     chunks = _extract(run)
-    features = run.stage("features", chunks, reduce, (rules.min_sim, method.list_chunks))
+    features = run.stage("features", chunks, reduce, (reduce.keywords, method.list_chunks))
     categories = run.stage("categories", features, partial(flag_by_threshold, rules=rules), rules)
     occupations = run.stage("occupations", categories, summarise)
     allocated = run.stage("sectors", occupations, partial(allocate, weights=weights), weights_used)
@@ -120,7 +127,7 @@ def run_valuation_phase(
     accounts = run.accounts(pricing.benchmark_year, pricing.unit)
     weights = run.weights()
 
-    flagged = flag_by_threshold(chunk_counts(chunks, rules.min_sim), rules)
+    flagged = flag_by_threshold(chunk_counts(chunks, rules.min_sim, method.keep_silent), rules)
     occupations = run.publish("occupations", summarise(flagged))
     sectors = run.publish("sectors", allocate(occupations, weights))
     priced = with_accounts(sectors, accounts)

@@ -1,11 +1,18 @@
 """Helpers around the caller's Spark session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# No shuffle is much larger than the stored input. Beyond the maximum, shuffle blocks would get too
+# small to fetch efficiently, and it is better for tasks to spill.
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+_MAX_SHUFFLE_PARTITIONS = 2**16
+
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -20,6 +27,13 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def shuffles_sized_for(spark: SparkSession, input_bytes: int) -> AbstractContextManager[None]:
+    """Give shuffles enough partitions for an input of that size, unless the caller has set them."""
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    return session_defaults(spark, {SHUFFLE_PARTITIONS: str(partitions)})
+
+
 def fresh_session(spark: SparkSession) -> SparkSession:
     """A session with the caller's settings, but with none of its views or functions."""
     fresh = spark.newSession()

@@ -27,6 +27,11 @@ class Files:
         """Whether there is a folder at the path."""
         return self._system.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of all files that a path or pattern names or holds; 0 if there are none."""
+        matches = self._system.globStatus(self._path(path)) or []
+        return sum(self._system.getContentSummary(each.getPath()).getLength() for each in matches)
+
     def qualified(self, path: str) -> str:
         """The path as an absolute URI, with ``.`` and ``..`` resolved."""
         return self._system.makeQualified(self._path(path)).toString()

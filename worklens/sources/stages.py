@@ -69,7 +69,8 @@ class YearlyStage:
             kept = {year: entry for year, entry in self.stored().items() if year not in years}
             frame = frame.where(F.col("year").isin(list(years)))
         draft = self.table.write_draft(frame, self.partition_by)
-        rows = dict(self.table.read_draft(draft).groupBy("year").count().collect())
+        read_back = self.table.read_folders(self.table.partitions_of(draft), draft.schema)
+        rows = dict(read_back.groupBy("year").count().collect())
         if None in rows:
             raise ValueError(f"{rows[None]} rows for {self.table.path} have no year")
         fresh = {

@@ -89,6 +89,7 @@ class VersionedTable:
         self.path = str(path)
         self._files = Files(spark, self.path)
         self._numbers: list[int] = []
+        self._last_read: dict[tuple, DataFrame] = {}
 
     def publish(
         self,
@@ -116,6 +117,11 @@ class VersionedTable:
         """The rows of a draft as they were stored."""
         return self.read_folders([draft.name], draft.schema)
 
+    def partitions_of(self, draft: Draft) -> list[str]:
+        """The folders of a draft's first partition column, for ``read_folders``."""
+        names = self._files.names_in(join(self.path, draft.name))
+        return [join(draft.name, name) for name in names if "=" in name]
+
     def complete(
         self,
         draft: Draft,
@@ -164,14 +170,22 @@ class VersionedTable:
         return self.read_folders(folders, parts[0].schema)
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """One scan over the named version folders, or over partition folders within them."""
+        """One scan over the named version folders, or over partition folders within them.
+
+        Folders never change, so those that were just read back need not be listed again.
+        """
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
+        key = (frozenset(folders), schema)
+        if key not in self._last_read:
+            self._last_read = {key: self._scan(folders, schema)}
+        return self._last_read[key].select(*schema.names)
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         cores = self.spark.sparkContext.defaultParallelism
         with session_defaults(self.spark, {_LISTING_TASKS: str(cores)}):
-            rows = reader.parquet(*(join(self.path, folder) for folder in folders))
-        return rows.select(*schema.names)
+            return reader.parquet(*(join(self.path, folder) for folder in folders))
 
     def _pointer_numbers(self) -> list[int]:
         """Pointers are listed once. After that, as in a long stream, only new ones are sought."""
