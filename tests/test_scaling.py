@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import plan_of, rows_of
 from worklens.operators.chunks import packed_chunks
-from worklens.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
+from worklens.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup, split_by_keys
 from worklens.operators.phrase_batches import split_words
 from worklens.queries import adverts, occupations
 from worklens.queries.tables import Tables
@@ -82,6 +82,16 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(no_broadcast, table, how):
     assert Counter(rows_of(salted)) == Counter(rows_of(rows.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("limit, most_strangers", [(0, 9000), (12_800, 900), (2**27, 0)])
+def test_a_key_filter_passes_every_match_and_few_other_rows(spark, limit, most_strangers):
+    rows, lookup = spark.range(10_000), spark.range(1000).select(F.col("id").cast("int"))
+    with session_defaults(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        passed, stopped = map(rows_of, split_by_keys(rows, lookup, ["id"]))
+    assert sorted(passed + stopped) == rows_of(rows)
+    assert set(rows_of(lookup)) <= set(passed)
+    assert len(passed) <= 1000 + most_strangers
+
+
 def test_a_salted_join_shares_out_a_common_key(spark, no_broadcast):
     rows = spark.range(0, 8000, numPartitions=16).select(F.sign("id").cast("long").alias("id"))
     with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):

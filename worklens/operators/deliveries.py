@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.operators.joins import fits_broadcast
+from worklens.operators.joins import split_by_keys
 from worklens.sources.scratch import materialise
 
 # The row that is greatest in these columns, in turn, is an advert's current one. Null is lowest.
@@ -45,8 +45,8 @@ def merge_load(current: DataFrame, load: DataFrame) -> MergedYears:
     """Insert a load's new ids into a table of ``current_rows``, and replace the rows it outdates.
 
     Neither the order of loads nor a repeated load changes the result. The ids alone show which
-    stored rows are contested, so no text is read from a year that has none and gets no new row. If
-    the contested ids are few enough to broadcast, the other stored rows are not shuffled either.
+    stored rows are contested, so no text is read from a year that has none and gets no new row. In
+    the other years, most rows that are not contested pass through without a shuffle.
     """
     load = _with_year(load.dropna(subset="job_id")).select(*current.columns)
     resent = current.join(load.select("job_id").distinct(), "job_id")
@@ -55,8 +55,5 @@ def merge_load(current: DataFrame, load: DataFrame) -> MergedYears:
     years = sorted(row.year for row in one_row_per_year.collect())
 
     stored = current.where(F.col("year").isin(years))
-    if not fits_broadcast(resent):
-        return MergedYears(years, current_rows(stored.unionByName(load)))
-    uncontested = stored.join(F.broadcast(resent), "job_id", "left_anti")
-    contested = stored.join(F.broadcast(resent), "job_id", "left_semi")
-    return MergedYears(years, uncontested.unionByName(current_rows(contested.unionByName(load))))
+    contested, settled = split_by_keys(stored, resent, ["job_id"])
+    return MergedYears(years, settled.unionByName(current_rows(contested.unionByName(load))))

@@ -2,7 +2,8 @@
 
 Vocabularies, word models and lists of ids are usually small, but nothing bounds them. So a lookup
 is measured first. Within the limit it is broadcast and the large table is not shuffled at all.
-Beyond it both are shuffled, with every key salted so that a common one is shared among tasks.
+Beyond it only a bitmap of its keys is broadcast, which stops most rows that have no match. The rest
+are shuffled, with every key salted so that a common one is shared among tasks.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,9 @@ _SALTS = 8
 # What a row of a broadcast hash table takes besides its values.
 _ROW_OVERHEAD_BYTES = 48
 
+# A row of a bitmap is two 64-bit integers: its number and its bits.
+_BITMAP_ROW_BYTES = 16 + _ROW_OVERHEAD_BYTES
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be sent to every executor."""
@@ -33,6 +37,27 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= broadcast_limit(table.sparkSession)
 
 
+def split_by_keys(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a match in a lookup of any size, and those that surely have none.
+
+    No row is shuffled. The test is a Bloom filter with one hash function, whose bitmap never
+    exceeds the broadcast limit: more keys only make it let more rows through.
+    """
+    bitmap_rows = max(broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES, 1)
+    # Equal keys hash alike only if they have the same type on both sides.
+    common_types = rows.select(*on).union(lookup.select(*on)).schema
+    key = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common_types))
+    number = F.pmod(F.shiftright(key, 6), F.lit(bitmap_rows))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+
+    bitmap = lookup.groupBy(number.alias("bitmap_row")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    is_set = (number == F.col("bitmap_row")) & (bit.bitwiseAND(F.col("bitmap_bits")) != 0)
+    bitmap = F.broadcast(bitmap)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -42,6 +67,8 @@ def join_lookup(
     """Join ``rows``, in which one key may be very common, with a stored ``lookup``."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if how in ("inner", "left_semi"):
+        rows, _ = split_by_keys(rows, lookup, on)
     # Unlike a hash of the row, the partition number also parts exact copies.
     salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(_SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
