@@ -20,7 +20,13 @@ from worklens.settings import SMALL_INPUT_RULES, ThresholdRules
 from worklens.sources.tables import read_table
 
 POLISHED = replace(dictionary.POLISHED, rules=SMALL_INPUT_RULES)
-CHARTS = {"intensity_trend", "leading_occupations", "economy_series", "sector_heat_maps"}
+CHARTS = {
+    "intensity_trend",
+    "leading_occupations",
+    "economy_series",
+    "sector_series",
+    "sector_heat_maps",
+}
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +64,22 @@ def names_in(folder: Path):
     return {path.name for path in folder.iterdir() if not path.name.startswith(".")}
 
 
+def assert_charts_show_the_results(spark, output: Path):
+    valuation, sectors, series, heat_maps = (
+        read_table(spark, output / name)
+        for name in ("valuation", "sectors", "charts/sector_series", "charts/sector_heat_maps")
+    )
+    assert_same_rows(
+        series.where("scenario = 'low'").select("year", "sic_code", "total_investment"),
+        valuation.select("year", "sic_code", "total_investment_low"),
+    )
+    valued = sectors.join(valuation, ["year", "sic_code"], "left_semi").where("year = 2024")
+    assert_same_rows(
+        heat_maps.where("measure = 'any_data_intensive_jobs'").select("sic_code", "y2024"),
+        valued.select("sic_code", "any_data_intensive_jobs"),
+    )
+
+
 def test_the_dictionary_job_from_first_run_to_rerun(spark, inputs, folder, tmp_path):
     def run(tables, **options):
         options = RunOptions(**options)
@@ -67,7 +89,7 @@ def test_the_dictionary_job_from_first_run_to_rerun(spark, inputs, folder, tmp_p
     assert written(first, "packed_chunks") == [2023, 2024]
     assert first.reports["years without stored chunks"] == [2020, 2021, 2022, 2025]
     assert list(tmp_path.glob("packed_chunks/*/year=2024/month=6/*.parquet"))
-    assert names_in(tmp_path / "charts") == CHARTS | {"leading_terms", "word_cloud"}
+    assert names_in(tmp_path / "charts") == CHARTS | {"markup_bounds", "leading_terms", "word_cloud"}
     assert read_table(spark, tmp_path / "audit").where("position = 1").count() == 5
 
     (report,) = tmp_path.glob("reports/*.json")
@@ -124,6 +146,7 @@ def test_the_census_job_redoes_only_what_a_change_affects(spark, inputs, tmp_pat
     assert {"sic_code": "U"} in second.reports["sectors without accounts"]
     assert len(second.reports["economy totals"]) == 4
     assert names_in(tmp_path / "charts") == CHARTS | {"sensitivity", "leading_adverts"}
+    assert_charts_show_the_results(spark, tmp_path)
 
     looser = run(2024, threshold.ThresholdMethod(ThresholdRules(min_chunks=2)))
     assert [written(looser, stage) for stage in stages] == [[], [], [2024], [2024], [2024]]

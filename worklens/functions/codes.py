@@ -36,15 +36,19 @@ SECTION_OF_MAJOR_GROUP = {
 }
 
 
+def _constant(value: dict | list, data_type: str) -> Column:
+    """A literal that reaches the JVM as one text, not with a call for each of its entries."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def lookup(table: Mapping[str, str | float], key: Column, value_type: str = "string") -> Column:
     """The value that a short Python mapping holds for a key, null if it has none."""
-    constant = F.from_json(F.lit(json.dumps(dict(table))), f"map<string, {value_type}>")
-    return F.try_element_at(constant, key)
+    return F.try_element_at(_constant(dict(table), f"map<string, {value_type}>"), key)
 
 
 def text_list(values: Iterable[str]) -> Column:
     """A constant array of texts."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    return _constant(list(values), "array<string>")
 
 
 def _first_match(text: Column, pattern: str) -> Column:

@@ -145,12 +145,15 @@ def sum_over_sectors(
 
 
 def economy_totals(
-    valued: DataFrame, scenarios: Mapping[str, Column], otherwise: float | None = None
+    valued: DataFrame,
+    scenarios: Mapping[str, Column],
+    otherwise: float | None = None,
+    by: Sequence[str] = ("year",),
 ) -> DataFrame:
-    """``sum_over_sectors`` per year and ``scenario``, given each one's investment in a sector."""
+    """``sum_over_sectors`` for each ``scenario``, given each one's investment in a sector."""
     cases = {name: {"investment": investment} for name, investment in scenarios.items()}
-    rows = valued.select("year", "gva_basic_prices", labelled_rows("scenario", cases))
-    return sum_over_sectors(rows, ("year", "scenario"), otherwise)
+    rows = valued.select(*by, "gva_basic_prices", labelled_rows("scenario", cases))
+    return sum_over_sectors(rows, (*by, "scenario"), otherwise)
 
 
 def markup_totals() -> dict[str, Column]:

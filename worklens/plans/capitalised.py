@@ -115,11 +115,6 @@ def _priced_sectors(run: Run, method: CapitalisedMethod) -> DataFrame:
     sections = run.stage("sections", sectioned, summarise_sections)
     priced = with_accounts(merge_sections(sections.read(run.years)), accounts)
     if run.options.charts:
-        publish_charts(
-            run,
-            occupations.read(run.years),
-            value_at_rates(priced, method.scenarios["Central"]),
-            capitalised_totals(method.scenarios),
-            "data_investment_share_of_gva",
-        )
+        investment = capitalised_totals(method.scenarios)
+        publish_charts(run, occupations.read(run.years), priced, investment)
     return priced

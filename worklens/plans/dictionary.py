@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from worklens.operators.chunks import packed_chunks
 from worklens.operators.classification import flag_at_minimums, summarise
+from worklens.operators.league_tables import leading_terms, word_cloud_weights
 from worklens.operators.quality import coverage
 from worklens.operators.sectors import allocate
 from worklens.operators.valuation import (
     TOTAL_SHARE,
+    markup_bounds,
     markup_totals,
     value_at_markups,
     with_accounts,
@@ -112,13 +114,15 @@ def run_dictionary_job(
     )
     if options.charts:
         minimum = method.rules.min_adverts
+        terms = vocabulary.where(F.col("global_count") >= minimum)
         publish_charts(
             run,
             occupations.where(F.col("min_adverts") == minimum),
             valuation.where(F.col("min_adverts") == minimum),
             markup_totals(),
-            "inv_share_gva_sector",
-            vocabulary.where(F.col("global_count") >= minimum),
+            markup_bounds=markup_bounds(weights, pricing.markups),
+            leading_terms=leading_terms(terms),
+            word_cloud=word_cloud_weights(terms),
         )
     return run.finish(valuation)
 

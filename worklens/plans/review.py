@@ -5,13 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worklens.functions.numbers import percent
 from worklens.operators.audit import AuditedTable, audit_rows
 from worklens.operators.intensity import yearly_trend
-from worklens.operators.league_tables import (
-    leading_occupations,
-    leading_terms,
-    word_cloud_weights,
-)
+from worklens.operators.league_tables import leading_occupations
 from worklens.operators.ranking import highest_first
 from worklens.operators.reshaping import category_rows, year_matrix
 from worklens.operators.valuation import economy_totals
@@ -46,25 +43,29 @@ def write_audit(
 def publish_charts(
     run: Run,
     occupations: DataFrame,
-    valuation: DataFrame,
+    valued: DataFrame,
     investment: Mapping[str, Column],
-    share_of_gva: str,
-    vocabulary: DataFrame | None = None,
+    **further_charts: DataFrame,
 ) -> None:
     """Publish one table per chart below ``charts``, ready for any plotting tool.
 
-    ``investment`` gives each scenario's amount in a row of ``valuation``, and ``share_of_gva``
-    names the column for the heat map.
+    ``valued`` has the sector rows that have accounts, and ``investment`` gives each scenario's
+    amount in such a row.
     """
+    heat = {
+        "total_data_share": F.col("total_data_share"),
+        "any_data_intensive_jobs": F.col("total_jobs") * F.col("total_data_share") / 100,
+    }
+    for scenario, amount in investment.items():
+        heat[f"share_of_gva_{scenario.lower()}"] = percent(amount, "gva_basic_prices")
+    sectors = valued.withColumns(heat)
     place = ("ranking", "year", "position", "soc4")
     charts = {
-        "intensity_trend": yearly_trend({"occupations": occupations}),
+        "intensity_trend": yearly_trend({"occupations": occupations, "valued_sectors": sectors}),
         "leading_occupations": category_rows(leading_occupations(occupations), place),
-        "economy_series": economy_totals(valuation, investment),
-        "sector_heat_maps": year_matrix(valuation, ("total_data_share", share_of_gva), run.years),
+        "economy_series": economy_totals(valued, investment),
+        "sector_series": economy_totals(valued, investment, by=("year", "sic_code")),
+        "sector_heat_maps": year_matrix(sectors, list(heat), run.years),
     }
-    if vocabulary is not None:
-        charts["leading_terms"] = leading_terms(vocabulary)
-        charts["word_cloud"] = word_cloud_weights(vocabulary)
-    for name, rows in charts.items():
+    for name, rows in (charts | further_charts).items():
         run.publish(f"charts/{name}", rows)

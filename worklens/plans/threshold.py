@@ -95,11 +95,14 @@ def run_census_job(
     valuation = run.publish("valuation", value_categories(priced, pricing.markups))
     run.report("economy totals", markup_series(valuation))
     if options.charts:
-        summary = occupations.read(run.years)
-        publish_charts(run, summary, valuation, category_totals(), "investment_share_gva_sector")
-        run.publish("charts/sensitivity", markup_scenarios(valuation, pricing.markups))
-        examples = leading_adverts(chunks.read([options.audit_year]), rules.min_sim)
-        run.publish("charts/leading_adverts", examples)
+        publish_charts(
+            run,
+            occupations.read(run.years),
+            valuation,
+            category_totals(),
+            sensitivity=markup_scenarios(valuation, pricing.markups),
+            leading_adverts=leading_adverts(chunks.read([options.audit_year]), rules.min_sim),
+        )
     return run.finish(valuation)
 
 
@@ -143,7 +146,7 @@ def run_valuation_phase(
         year=options.audit_year,
     )
     if options.charts:
-        publish_charts(run, occupations, valuation, markup_totals(), "inv_share_gva_sector")
+        publish_charts(run, occupations, valuation, markup_totals())
     return run.finish(valuation)
 
 
