@@ -9,10 +9,12 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows, rows_of
 from worklens.plans.ingest import convert_csv_adverts, load_csv_adverts
+from worklens.session import session_defaults
 from worklens.sources.accounts import read_accounts
 from worklens.sources.advert_csv import read_advert_csv
 from worklens.sources.adverts import dated_in, read_adverts, rows_per_year
 from worklens.sources.census import read_census
+from worklens.sources.large_csv import split_files
 from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS, conform
 from worklens.sources.years import UnavailableYears, pool_years, resolve_years
 
@@ -25,7 +27,13 @@ def write(path, content):
     return str(path)
 
 
-def test_random_csv_files_come_back_exactly(spark, either_route, tmp_path):
+@pytest.fixture
+def small_blocks(spark):
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "100KB"}):
+        yield
+
+
+def test_random_csv_files_come_back_exactly(spark, either_route, small_blocks, tmp_path):
     draw, expected = random.Random(5), []
     pieces = ["a", "job_id", " ", ",", '"', "\\", "\n", "\r\n", "\r ", "\t", "é", "#", "x" * 900]
 
@@ -51,6 +59,27 @@ def test_random_csv_files_come_back_exactly(spark, either_route, tmp_path):
     files = read_advert_csv(spark, str(tmp_path))
     assert files.rejected_files.isEmpty()
     assert_same_rows(files.records.select("folder_year", *WORKING_COLUMNS), expected)
+    split = read_advert_csv(spark, str(tmp_path), split_over_bytes=3000)
+    assert_same_rows(split.records, files.records)
+
+
+def test_a_record_can_span_several_blocks_of_a_large_file(spark, small_blocks, tmp_path):
+    records = [HEADER, '1,,,,"' + 'a "" ,\r\n\n' * 30_000 + '"', "2,,,,b\r", '"",,,,"\n"']
+    write(tmp_path / "large.csv", "\ufeff" + "\n\n".join(records))
+    write(tmp_path / "small.csv", HEADER)
+    split = split_files(spark, {2020: str(tmp_path)}, over_bytes=1000)
+    assert split.misquoted == []
+    assert_same_rows(split.records.select("row_id", "text"), enumerate(records, start=1))
+
+
+def test_a_large_file_with_a_stray_quote_is_read_from_start_to_end(spark, tmp_path):
+    bodies = {"sound": '1,,,,"a\nb"', "stray": '2,,,,5" nail\n3,,,,6" nail', "open": '4,,,,"a\nb'}
+    for name, body in bodies.items():
+        write(tmp_path / "2020" / name, f"{HEADER}\n{body}\n")
+    misquoted = split_files(spark, {2020: str(tmp_path / "2020")}, over_bytes=0).misquoted
+    assert {file.rpartition("/")[2] for file in misquoted} == {"stray", "open"}
+    split = read_advert_csv(spark, str(tmp_path), split_over_bytes=0)
+    assert_same_rows(split.records, read_advert_csv(spark, str(tmp_path)).records)
 
 
 def test_files_without_a_working_column_are_rejected_by_name(spark, tmp_path):
@@ -74,9 +103,10 @@ def test_a_file_can_have_any_number_of_columns(spark, tmp_path):
 
 
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
-def test_only_a_line_without_any_character_is_blank(spark, tmp_path, end):
+@pytest.mark.parametrize("limit", [None, 0])
+def test_only_a_line_without_any_character_is_blank(spark, tmp_path, end, limit):
     write(tmp_path / "2020/a.csv", end.join(["", HEADER, "", " ", '""', ",", "1", "", ""]))
-    ids = read_advert_csv(spark, str(tmp_path)).records.select("job_id")
+    ids = read_advert_csv(spark, str(tmp_path), split_over_bytes=limit).records.select("job_id")
     assert_same_rows(ids, [(" ",), (None,), (None,), ("1",)])
 
 

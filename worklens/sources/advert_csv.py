@@ -4,8 +4,9 @@ Spark's CSV reader applies one header to all files, which would silently shift t
 others. So all files are parsed once by position, and each record is then joined with the layout
 that the first record of its own file gives. The cost does not depend on the number of layouts.
 
-A file whose fields can hold line breaks cannot be split, so each file is parsed by one task. The
-parsed records are stored as Parquet, which spreads all later work evenly.
+Fields can hold line breaks, so Spark gives each file to one task. A file that would keep the others
+waiting is cut into records first; see ``worklens.sources.large_csv``. The parsed records are stored
+as Parquet, which spreads all later work evenly.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,11 +19,14 @@ from pyspark.sql.types import StringType
 from worklens.functions.codes import text_list
 from worklens.functions.text import upper_case
 from worklens.operators.joins import join_lookup
+from worklens.reporting import report
 from worklens.session import session_defaults
 from worklens.settings import AVAILABLE_YEARS
 from worklens.sources.adverts import ROW_KEY, stored_row_key
+from worklens.sources.files import Files
+from worklens.sources.large_csv import split_files
 from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS, converted
-from worklens.sources.scratch import materialise, with_row_ids
+from worklens.sources.scratch import materialise
 from worklens.sources.years import union_all, year_folders
 
 # Files are read for this many columns and a few more, and again for more if a header is wider.
@@ -32,6 +36,14 @@ _SPARE_COLUMNS = 8
 # Deliveries can be very small. By default a task would take 32 of them, and store a tiny file.
 _MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "128KB"}
 
+# Cutting a file up costs several times as much as parsing it. That pays only for a large file with
+# several times one core's share of all the bytes.
+_ALWAYS_WHOLE_BYTES = 2**30
+_SHARES_READ_WHOLE = 4
+
+# Records end at LF, because Spark's own detection of CRLF rewrites line breaks in quoted texts too.
+_DIALECT = {"escape": '"', "lineSep": "\n", "inputBufferSize": "65536"}
+
 
 @dataclass(frozen=True)
 class CsvAdverts:
@@ -54,14 +66,21 @@ class CsvAdverts:
 
 
 def read_advert_csv(
-    spark: SparkSession, root: str, years: Sequence[int] = AVAILABLE_YEARS
+    spark: SparkSession,
+    root: str,
+    years: Sequence[int] = AVAILABLE_YEARS,
+    split_over_bytes: int | None = None,
 ) -> CsvAdverts:
     """Parse the CSV folders of the years into typed rows.
 
     Columns are found by name, ignoring case. Quoted fields may hold commas, line breaks and doubled
     quotes. Backslashes are ordinary and nothing is trimmed. Empty and missing fields are null.
+
+    Files above ``split_over_bytes`` are shared among tasks. By default these are the files of over
+    1 GiB that would keep one core busy long after the others have finished.
     """
-    parsed, headers = _parse(spark, year_folders(spark, root, years), _USUAL_WIDTH)
+    files = _CsvFiles(spark, year_folders(spark, root, years), split_over_bytes)
+    parsed, headers = _parse(files, _USUAL_WIDTH)
 
     required = text_list(WORKING_COLUMNS)
     missing = F.filter(required, lambda _, index: _positions(WORKING_COLUMNS)[index] < 0)
@@ -96,12 +115,52 @@ def _field(index: int) -> Column:
     return F.expr(f"nullif(get(fields, positions[{index}]), '')")
 
 
-def _parse(
-    spark: SparkSession, folders: Mapping[int, str], width: int
-) -> tuple[DataFrame, DataFrame]:
+class _CsvFiles:
+    """The files of yearly folders, of which the oversized ones are cut into records at once."""
+
+    def __init__(self, spark: SparkSession, folders: Mapping[int, str], limit: int | None):
+        self.spark, self._folders = spark, folders
+        self._is_read_whole, self._cut_records = F.lit(True), None
+        size = sum(Files(spark, folder).size(folder) for folder in folders.values())
+        if limit is None:
+            share = size // spark.sparkContext.defaultParallelism
+            limit = max(_ALWAYS_WHOLE_BYTES, _SHARES_READ_WHOLE * share)
+        if size > limit:
+            split = split_files(spark, folders, limit)
+            report("large files that stray quotes keep from being split", split.misquoted)
+            is_misquoted = F.col("_metadata.file_path").isin(split.misquoted)
+            self._is_read_whole = (F.col("_metadata.file_size") <= limit) | is_misquoted
+            self._cut_records = split.records
+
+    def records(self, columns: Sequence[str]) -> DataFrame:
+        """Each record's ``fields``, the place of the ``last`` filled one, and a ``row_id``.
+
+        The ids of a file's records are consecutive. Blank lines are no records.
+        """
+        schema = ", ".join(f"{name} string" for name in columns)
+        filled = (f"nvl2({name}, {place}, -1)" for place, name in enumerate(columns))
+        fields = f"array({', '.join(columns)}) AS fields", f"greatest({', '.join(filled)}) AS last"
+        reader = self.spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
+        whole = union_all(
+            reader.csv(folder, schema)
+            .where(self._is_read_whole)
+            .selectExpr(f"{year} AS folder_year", "_metadata.file_path AS file", *fields)
+            for year, folder in self._folders.items()
+        )
+        is_blank_line = (F.col("last") == 0) & (F.get("fields", 0) == "\r")
+        whole = whole.where(~is_blank_line).withColumn("row_id", F.monotonically_increasing_id())
+        if self._cut_records is None:
+            return whole
+        cut = self._cut_records.withColumn("parsed", F.from_csv("text", schema, _DIALECT))
+        cut = cut.select("*", "parsed.*").selectExpr("folder_year", "file", "row_id", *fields)
+        return whole.unionByName(cut)
+
+
+def _parse(files: _CsvFiles, width: int) -> tuple[DataFrame, DataFrame]:
     """Two stored tables: all records, numbered in file order, and each file's first record."""
-    with session_defaults(spark, _MANY_FILES_PER_TASK):
-        records = with_row_ids(_by_position(spark, folders, width + _SPARE_COLUMNS))
+    columns = [f"field_{position}" for position in range(width + _SPARE_COLUMNS)]
+    with session_defaults(files.spark, _MANY_FILES_PER_TASK):
+        records = materialise(_tidied(files.records(columns)))
     headers = materialise(
         records.groupBy("folder_year", "file").agg(
             F.min("row_id").alias("header_id"),
@@ -111,36 +170,18 @@ def _parse(
     )
     if headers.where(F.col("last") >= width).isEmpty():
         return records, headers
-    return _parse(spark, folders, 8 * width)
+    return _parse(files, 8 * width)
 
 
-def _by_position(spark: SparkSession, folders: Mapping[int, str], width: int) -> DataFrame:
-    """Every record's ``fields`` in file order, and as ``names`` too if it could be a header.
+def _tidied(records: DataFrame) -> DataFrame:
+    """Records with their ``fields`` up to the last, and as ``names`` too if they could be a header.
 
-    Records are split at LF, because Spark's own detection of CRLF rewrites the line breaks inside
-    quoted texts as well. The CR that this leaves on an unquoted ``last`` field is removed here. A
-    last field that was quoted for no other reason than a final CR looks the same, and loses it too.
+    The CR that a CRLF leaves on an unquoted last field is removed here. A last field that was
+    quoted for no other reason than a final CR looks the same, and loses it too.
     """
-    columns = [f"field_{position}" for position in range(width)]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in columns)).options(
-        multiLine=True, escape='"', lineSep="\n", recursiveFileLookup=True, inputBufferSize=2**16
-    )
-    records = union_all(
-        reader.csv(folder).selectExpr(
-            f"{year} AS folder_year",
-            "_metadata.file_path AS file",
-            f"array({', '.join(columns)}) AS fields",
-            f"greatest({', '.join(f'nvl2({c}, {n}, -1)' for n, c in enumerate(columns))}) AS last",
-        )
-        for year, folder in folders.items()
-    )
     last_field = F.regexp_replace(F.get("fields", "last"), r'\A([^",\r\n]*+)\r\z', "$1")
     fields = F.array_append(F.slice("fields", 1, F.greatest("last", F.lit(0))), last_field)
-    is_blank_line = (F.col("last") == 0) & (F.get("fields", 0) == "\r")
     names_a_column = rf"(?i)\A({'|'.join(WORKING_COLUMNS)})\z"
     could_be_header = F.exists("fields", lambda field: field.rlike(names_a_column))
-    return (
-        records.where(~is_blank_line)
-        .select("folder_year", "file", "last", fields.alias("fields"))
-        .withColumn("names", F.when(could_be_header, F.transform("fields", upper_case)))
-    )
+    names = F.when(could_be_header, F.transform("fields", upper_case))
+    return records.withColumn("fields", fields).withColumn("names", names)

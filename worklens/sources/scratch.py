@@ -11,7 +11,7 @@ from worklens.sources.files import Files, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch_folders: dict[str, str] = {}
+_scratch_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,11 +38,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def _scratch_folder(spark: SparkSession) -> str:
     """This application's own folder within the shared one."""
-    application = spark.sparkContext.applicationId
-    if application not in _scratch_folders:
-        parent = shared_folder(spark)
-        _scratch_folders[application] = Files(spark, parent).make_temporary_folder(parent)
-    return _scratch_folders[application]
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _scratch_folders:
+        _scratch_folders[key] = Files(spark, parent).make_temporary_folder(parent)
+    return _scratch_folders[key]
 
 
 def materialise(frame: DataFrame) -> DataFrame:
