@@ -89,7 +89,8 @@ def test_the_dictionary_job_from_first_run_to_rerun(spark, inputs, folder, tmp_p
     assert written(first, "packed_chunks") == [2023, 2024]
     assert first.reports["years without stored chunks"] == [2020, 2021, 2022, 2025]
     assert list(tmp_path.glob("packed_chunks/*/year=2024/month=6/*.parquet"))
-    assert names_in(tmp_path / "charts") == CHARTS | {"markup_bounds", "leading_terms", "word_cloud"}
+    own_charts = {"markup_bounds", "leading_terms", "word_cloud"}
+    assert names_in(tmp_path / "charts") == CHARTS | own_charts
     assert read_table(spark, tmp_path / "audit").where("position = 1").count() == 5
 
     (report,) = tmp_path.glob("reports/*.json")

@@ -25,7 +25,8 @@ from worklens.sources.tables import read_table
 ADVERTS = "job_id string, date date, soc_2020 string, job_title string, full_text string"
 EARLY, HELD_OUT = date(2024, 12, 31), date(2025, 1, 1)
 
-TEXTS = ["SQL, the sql and DATA.", None, "", "the", " ; ", "one", "ΟΔΟΣ\ndata  sql2 data", "data"] * 3
+TEXTS = ["SQL, the sql and DATA.", None, "", "the", " ; ", "one", "ΟΔΟΣ\ndata  sql2 data", "data"]
+TEXTS *= 3
 
 
 @pytest.fixture
