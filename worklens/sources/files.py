@@ -55,6 +55,10 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that this run has itself named and made."""
+        self._system.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(target):

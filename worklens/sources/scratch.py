@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,9 @@ from worklens.sources.files import Files, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_local_folders: dict[str, str] = {}
 _scratch_folders: dict[tuple[str, str], str] = {}
+_tables_of_block: ContextVar[list[str] | None] = ContextVar("tables_of_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,10 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="worklens-"))
-    return context.getCheckpointDir()
+    if context.applicationId not in _local_folders:
+        _local_folders[context.applicationId] = tempfile.mkdtemp(prefix="worklens-")
+    return _local_folders[context.applicationId]
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -36,8 +42,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    """This application's own folder within the shared one."""
+def scratch_folder(spark: SparkSession) -> str:
+    """This application's own folder within the shared one, which is removed when it ends."""
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     if key not in _scratch_folders:
@@ -46,17 +52,47 @@ def _scratch_folder(spark: SparkSession) -> str:
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once, into a Parquet table that lasts as long as the application.
+    """Compute a DataFrame once, into a Parquet table in the shared folder.
 
     Unlike a cache, the table survives the loss of executors and cuts the lineage, and later steps
-    read only the columns they need.
+    read only the columns they need. It lasts to the end of the enclosing ``temporary_tables``
+    block, or else of the application.
     """
-    spark = frame.sparkSession
-    path = join(_scratch_folder(spark), uuid.uuid4().hex)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, _new_table_path(frame.sparkSession))
+
+
+def materialise_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the tables that it stored on the way."""
+    path = _new_table_path(spark)
+    with temporary_tables(spark):
+        return _store(build(), path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialised within a block when it ends."""
+    made: list[str] = []
+    token = _tables_of_block.set(made)
+    try:
+        yield
+    finally:
+        _tables_of_block.reset(token)
+        for path in made:
+            Files(spark, path).remove_own(path)
 
 
 def with_row_ids(frame: DataFrame, name: str = "row_id") -> DataFrame:
     """Give every row its own id, and store the rows so that no retried task can renumber them."""
     return materialise(frame.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    path = join(scratch_folder(spark), uuid.uuid4().hex)
+    if (made := _tables_of_block.get()) is not None:
+        made.append(path)
+    return path
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
