@@ -169,10 +169,10 @@ def _records(pages: DataFrame) -> DataFrame:
     responses = responses.unionByName(firsts.dropDuplicates(["key"]))
     revisits = join_lookup(index, repeated, ["key"]).where("row_id != first.row_id")
     own_id = F.unhex(F.md5(F.concat_ws(":", F.hex("key"), "page_id", "row_id"))).alias("record_id")
-    return responses.withColumnRenamed("key", "record_id").unionByName(
-        revisits.select(own_id, "page_id", "url", "sha1", "size", F.col("key").alias("original")),
-        allowMissingColumns=True,
-    )
+    revisits = revisits.select(own_id, "page_id", "url", "sha1", "size", "key")
+    revisits = revisits.withColumnRenamed("key", "original").withColumn("payload", F.lit(b""))
+    responses = responses.withColumnRenamed("key", "record_id")
+    return responses.unionByName(revisits, allowMissingColumns=True)
 
 
 def _open_store(uri: str) -> tuple[FileSystem, str]:
