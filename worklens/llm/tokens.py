@@ -144,8 +144,11 @@ class Encoder:
 
     def _starts(self, block: Block, first_bytes: np.ndarray) -> np.ndarray:
         """Where pre-tokens start. A special string is one, and parts the text around it."""
-        matches = self._special.finditer(block.data) if self._special else ()
-        special = np.searchsorted(first_bytes, [match.span() for match in matches]).reshape(-1, 2)
+        spans = []
+        if self._special and self._special.search(block.data):
+            texts = pairwise(np.append(first_bytes, len(block.data))[block.edges].tolist())
+            spans = [m.span() for text in texts for m in self._special.finditer(block.data, *text)]
+        special = np.searchsorted(first_bytes, spans).reshape(-1, 2)
         edges = block.edges.copy()
         edges[special] = True
         starts = _starts_pre_token(block.points, self._kinds[block.points], edges)
