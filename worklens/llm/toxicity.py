@@ -129,8 +129,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row, its ``doc_id`` and a ``score`` from 0 to 1. Nothing is shuffled.
 
-    Texts are scored whole. A null or empty one gets the score of the intercept. Null ids and
-    repeated rows stay, and other columns are ignored.
+    Texts are scored whole. One that is null or has no words scores 0. Null ids and repeated rows
+    stay, and other columns are ignored.
     """
     return docs.select(doc_id(), model.score(docs.sparkSession).alias("score"))
 
@@ -182,7 +182,7 @@ def _scores(words: Lists, weights: np.ndarray, learning: Learning) -> np.ndarray
     found = _distinct(owners, features, texts)
     terms = weights[found.values] * _values(found.values, learning)
     margins = np.bincount(found.owners(), terms, texts) * _damping(words)
-    return _probability(margins + weights[learning.intercept])
+    return _probability(margins + weights[learning.intercept]) * (words.sizes > 0)
 
 
 def _fit(batches: Iterator[pa.RecordBatch], learning: Learning) -> Iterator[pa.RecordBatch]:
