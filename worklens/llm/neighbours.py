@@ -133,19 +133,27 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return lists_of(rows["vector"]).values.reshape(len(rows), -1)
 
 
+def _within_ball(vectors: np.ndarray) -> np.ndarray:
+    """The vectors, scaled so that the longest has length 1."""
+    vectors = vectors / np.abs(vectors).max()
+    return vectors / np.linalg.norm(vectors, axis=1).max()
+
+
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Give all vectors unit length through one more coordinate (Bachrach et al., 2014).
+    """Project the vectors stereographically onto a sphere. The added coordinate grows with length.
 
-    Queries have 0 there, so the nearest point is the vector with the largest inner product.
+    This Möbius map brings long vectors together, so a graph of the images leads a search to the
+    largest inner products (Zhou et al., 2019). Vectors of equal length keep their angles.
     """
-    vectors = vectors / np.abs(vectors).max()
+    vectors = _within_ball(vectors)
+    vectors = vectors / (np.median(np.linalg.norm(vectors, axis=1)) or 1)
     squares = (vectors * vectors).sum(axis=1, keepdims=True)
-    return np.hstack([vectors, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+    return np.hstack([2 * vectors, squares - 1]) / (squares + 1)
 
 
-def _as_queries(vectors: np.ndarray) -> np.ndarray:
+def _directions(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return np.pad(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), ((0, 0), (0, 1)))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _build_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
@@ -153,7 +161,7 @@ def _build_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
     vectors, vector_of = np.unique(_matrix(rows), axis=0, return_inverse=True)
     points = _on_sphere(vectors)
     draws = np.random.default_rng(0).random(len(points))
-    draws[np.argsort(points[:, -1], kind="stable")[: ENTRY_POINTS // 2]] -= 1
+    draws[np.argsort(-points[:, -1], kind="stable")[: ENTRY_POINTS // 2]] -= 1
     order = np.argsort(draws)
     graph = build_graph(points[order], shape)
 
@@ -174,14 +182,14 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, propose: _Proposer
         return _FOUND.empty_table()
     nodes = nodes.sort_by("node")
     vectors, ids, edges = _matrix(nodes), lists_of(nodes["vec_ids"]), lists_of(nodes["neighbours"])
-    points, id_counts = _on_sphere(vectors), np.minimum(ids.sizes, k + 1)
+    points, id_counts = _within_ball(vectors), np.minimum(ids.sizes, k + 1)
     graph = np.full((len(nodes), edges.sizes.max()), NONE, np.int32)
     graph[np.arange(graph.shape[1]) < edges.sizes[:, None]] = edges.values
 
     asked, found = _matrix(queries), []
     query_ids, draws = queries["vec_id"].to_numpy(), queries["draw"].to_numpy()
     for batch in in_batches(np.arange(len(queries))):
-        proposed = propose(points, graph, _as_queries(asked[batch]))
+        proposed = propose(points, graph, _directions(asked[batch]))
         query, node = batch[np.nonzero(proposed != NONE)[0]], proposed[proposed != NONE]
         score = np.repeat((asked[query] * vectors[node]).sum(axis=1), id_counts[node])
         query = np.repeat(query, id_counts[node])

@@ -1,15 +1,14 @@
 """The search graph of one shard (Subramanya et al., "DiskANN", 2019), built a batch at a time.
 
-Points have unit length, so the nearest is the one with the largest inner product. A graph is a
-table with a row of neighbours per point, padded with ``NONE``.
+Nearest means having the largest inner product. A graph is built on points of unit length, and can
+be searched with any that are no longer. It is a table with a row of neighbours per point, padded
+with ``NONE``.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from worklens.llm.arrays import starts_run
-
 NONE = -1
 
 # Every search starts from the first few points.
@@ -159,6 +158,7 @@ def _attach_strays(points: np.ndarray, graph: np.ndarray, beam: int) -> None:
         nearest, _ = beam_search(points, graph[:, :-1], points[strays], beam)
         for stray, host in zip(strays, nearest[:, 0]):
             graph[stray, -1], graph[host, -1] = graph[host, -1], stray
+    graph[(graph[:, :-1] == graph[:, -1:]).any(axis=1), -1] = NONE
 
 
 def in_batches(nodes: np.ndarray) -> list[np.ndarray]:
