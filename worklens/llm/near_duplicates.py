@@ -41,8 +41,9 @@ class Nearness:
 
     ``similarity`` is 1 minus the word edits per word of the longer text. Each of the ``tables``
     keeps ``picks`` shingles of ``shingle_words`` words. With the defaults, a link between texts
-    that also share that fraction of their shingles, in order, is missed less than once in a million.
-    Evenly scattered edits spoil more shingles, and are found less surely close to the threshold.
+    that also share that fraction of the longer one's shingles, as all with that Jaccard similarity
+    do, is missed less than once in a million. Scattered edits spoil more shingles than words; such
+    a link is found only if one text leads a bucket of the other.
     """
 
     similarity: float = 0.8
