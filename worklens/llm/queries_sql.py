@@ -18,6 +18,7 @@ WITH turns AS (
 )
 SELECT conv_id, part, len(turns) AS n_turns, n_copies, array_to_string(list_transform(
     turns[part * 4096 + 1 : (part + 1) * 4096],
-    said -> '<|im_start|>' || said[1] || chr(10) || said[2] || '<|im_end|>' || chr(10)), '') AS text
+    lambda said: '<|im_start|>' || said[1] || chr(10) || said[2] || '<|im_end|>' || chr(10)
+), '') AS text
 FROM parts
 """
