@@ -4,23 +4,37 @@ import json
 import logging
 from typing import Any
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 
 log = logging.getLogger("worklens")
 
-LOGGED_ROWS = 200
-
 
 def report(title: str, figures: Any) -> Any:
-    """Log figures under a title and return them as plain Python values.
+    """Log figures under a title and return them, whole, as plain Python values.
 
-    A DataFrame is meant to be a summary, such as one row per year. The log shows no more than
-    ``LOGGED_ROWS`` of its rows, and says so if there are more.
+    A DataFrame must be a summary with a row per year or code. A list that grows with the data is
+    published instead, and reported by its ``worklens.sources.versions.VersionedTable.summary``.
     """
     if isinstance(figures, DataFrame):
-        rows = figures.orderBy(*figures.columns).take(LOGGED_ROWS + 1)
-        if len(rows) > LOGGED_ROWS:
-            title = f"{title} (the first {LOGGED_ROWS} rows)"
-        figures = [row.asDict(recursive=True) for row in rows[:LOGGED_ROWS]]
+        rows = figures.repartition(1).sortWithinPartitions(*figures.columns).collect()
+        figures = [row.asDict(recursive=True) for row in rows]
     log.info("%s: %s", title, json.dumps(figures, default=str, ensure_ascii=False))
     return figures
+
+
+class Observed:
+    """Aggregates that are taken while ``rows`` are read for something else, to spare a scan."""
+
+    def __init__(self, frame: DataFrame, **figures: Column):
+        self._frame, self._observation = frame, Observation()
+        self._figures = [figure.alias(name) for name, figure in figures.items()]
+        self.rows = frame.observe(self._observation, *self._figures)
+
+    def figures(self) -> dict[str, Any]:
+        """The aggregates by name. Call it after the first action that reads all ``rows``."""
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # Spark drops the observation from a plan when it finds that no row will come of it.
+            return self._frame.agg(*self._figures).first().asDict()

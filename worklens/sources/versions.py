@@ -29,6 +29,9 @@ _POINTERS = "_latest"
 _POINTER_NAME = re.compile(r"[0-9]{10}\.json")
 _MARKER = "_COMPLETE.json"
 
+# One pointer in this many lists all folders of an appended table, so no reader opens more.
+_MAX_POINTERS_READ = 16
+
 # On a local or mounted disk Hadoop gives every file a checksum file. Parquet has its own checksums,
 # and creating files is most of the cost of a write into thousands of folders.
 _NO_CHECKSUM_FILES = {
@@ -134,17 +137,20 @@ class VersionedTable:
         path = join(self.path, draft.name)
         if rows_read_back != draft.rows:
             raise OSError(f"Wrote {draft.rows} rows to {path} but read back {rows_read_back}")
+        number = max(self._pointer_numbers(), default=0) + 1
+        folders = [draft.name] if folders is None else list(folders)
+        if append and number % _MAX_POINTERS_READ == 0:
+            folders, append = folders + self._contents()[0], False
         version = Version(
             path=path,
             written_at=utc_now().isoformat(),
             rows_written=draft.rows,
-            folders=[draft.name] if folders is None else list(folders),
+            folders=folders,
             appended=append,
             columns=draft.schema.jsonValue(),
             notes=notes or {},
         )
         self._files.create_json(join(path, _MARKER), {"written_at": version.written_at})
-        number = max(self._pointer_numbers(), default=0) + 1
         self._files.create_json(self._pointer(number), dataclasses.asdict(version))
         return version
 
@@ -159,6 +165,18 @@ class VersionedTable:
 
     def read(self, back: int = 0) -> DataFrame:
         """The rows of the latest complete version, or of the one ``back`` steps before it."""
+        return self.read_folders(*self._contents(back))
+
+    def read_added(self) -> DataFrame:
+        """Only the rows that the latest version wrote itself."""
+        latest = self.latest()
+        return self.read_folders([latest.path.rpartition("/")[2]], latest.schema)
+
+    def summary(self) -> dict[str, Any]:
+        """Where the table is and how many rows it has, for a report that cannot list them all."""
+        return {"path": self.path, "rows": self.read().count()}
+
+    def _contents(self, back: int = 0) -> tuple[list[str], StructType]:
         parts: list[Version] = []
         for number in self._pointer_numbers()[::-1][back:]:
             parts.append(self._version(number))
@@ -166,8 +184,7 @@ class VersionedTable:
                 break
         if not parts:
             raise FileNotFoundError(f"{self.path} has fewer than {back + 1} complete versions")
-        folders = [folder for part in parts for folder in part.folders]
-        return self.read_folders(folders, parts[0].schema)
+        return [folder for part in parts for folder in part.folders], parts[0].schema
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """One scan over the named version folders, or over partition folders within them.
