@@ -1,9 +1,11 @@
 """Phrase splitting and scoring, against a plain loop over the characters."""
 
+import os
 import random
 import sys
 import types
 import unicodedata
+import uuid
 from datetime import date
 
 import numpy as np
@@ -12,13 +14,15 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.errors import PythonException
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from worklens.operators.chunks import long_chunks, packed_chunks, unpack
-from worklens.operators.extraction import PhraseExtractor
+from worklens.operators.extraction import PhraseExtractor, stop_word_list
 from worklens.operators.features import text_features
-from worklens.operators.language_model import LanguageModelExtractor, shallow_model, spacy_model
+from worklens.operators.joins import BROADCAST_LIMIT_SETTING
+from worklens.operators.language_model import LanguageModelExtractor, spacy_model
 from worklens.operators.phrase_batches import split_phrases
 from worklens.operators.word_model import WordModel
+from worklens.session import session_defaults
 from worklens.sources.adverts import dated_in
 
 VECTORS = {
@@ -97,6 +101,35 @@ def test_random_texts_give_the_chunks_of_the_loop(either_route, vectors, adverts
     assert_same_rows(extractor.extract(adverts(*texts), ["job_id"]), expected)
 
 
+def test_both_routes_give_the_same_chunks_for_every_code_point(spark, vectors, adverts):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    rows = adverts(*("data" + " sql".join(characters[first::4000]) for first in range(4000)))
+
+    def extracted():
+        found = PhraseExtractor(STOP_WORDS, WordModel(vectors)).extract(rows, ["job_id"])
+        scores = "aggregate(sim_scores, 0D, (total, score) -> total + score)"
+        return rows_of(found.selectExpr("job_id", "n_chunks_total", "xxhash64(noun_chunks)", scores))
+
+    with session_defaults(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        by_join = extracted()
+    assert_same_rows(extracted(), by_join)
+
+
+def test_a_large_model_of_mostly_unused_words_shuffles_no_phrase(spark, vectors, adverts):
+    unused = spark.range(5000).selectExpr("concat('w', id)", "array(1F, 2F, float(id))")
+    rows = adverts("SQL team and paper, w7", None)
+    expected = rows_of(PhraseExtractor(STOP_WORDS, WordModel(vectors.union(unused))).extract(rows, []))
+    with session_defaults(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        model = WordModel(vectors.union(unused))
+        found = PhraseExtractor(STOP_WORDS, model).extract(rows, [])
+    assert not model.fits_in_tasks and "Exchange" not in plan_of(found)
+    assert_same_rows(found, expected)
+
+
+def test_stop_words_are_limited_by_their_bytes_and_not_their_number(spark):
+    assert len(stop_word_list(spark.range(150_000).selectExpr("string(id) AS word"))) == 150_000
+
+
 def test_a_very_long_text_is_read_to_its_end(either_route, vectors, adverts):
     text = "team " * 50_000 + ". " + "team, " * 50_000 + "sql"
     found = PhraseExtractor(STOP_WORDS, WordModel(vectors)).extract(adverts(text), [], min_sim=0.5)
@@ -158,20 +191,27 @@ def test_a_supplied_model_finds_the_chunks_and_spark_cleans_them(adverts):
 
     rows = adverts("The 3 Reports\n|no vector?|42|SQL", None)
     assert_same_rows(
-        LanguageModelExtractor(load).extract(rows, ["job_id"]),
+        LanguageModelExtractor(load, "bars").extract(rows, ["job_id"]),
         [("0", 4, ["the  reports", "sql"], [0.14, 0.03]), ("1", 1, [], [])],
     )
 
 
 def test_a_model_that_skips_a_text_fails_the_job(adverts):
     with pytest.raises(PythonException, match="parsed 0 of 1 texts"):
-        LanguageModelExtractor(lambda: lambda texts: []).extract(adverts("sql"), []).count()
+        LanguageModelExtractor(lambda: lambda texts: [], "lazy").extract(adverts("sql"), []).count()
 
 
-def test_the_built_in_chunker_keeps_articles_and_drops_verbs(vectors, adverts):
-    extractor = LanguageModelExtractor(shallow_model(STOP_WORDS, WordModel(vectors)))
-    found = extractor.extract(adverts("You will manage the SQL with our team."), [])
-    assert rows_of(found) == [(2, ["the sql", "our team"], [0.6, 0.0])]
+def test_a_worker_loads_the_model_once_for_all_its_tasks(spark):
+    def load():
+        # The model gives away its process as a score, and which load it is as a chunk.
+        stamp = uuid.uuid4().hex, float(os.getpid())
+        return lambda texts: [[stamp] for _ in texts]
+
+    extractor, tasks = LanguageModelExtractor(load, "stamps", compact=True), 100
+    texts = spark.range(0, tasks, numPartitions=tasks).selectExpr("'x' AS full_text")
+    found = [row for _ in range(2) for row in rows_of(extractor.extract(texts, []))]
+    loads, workers = ({row[column][0] for row in found} for column in (1, 2))
+    assert len(loads) == len(workers) < tasks
 
 
 def test_a_spacy_pipeline_gets_whole_texts_and_gives_spans(monkeypatch):

@@ -3,11 +3,13 @@
 import math
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from worklens.functions import codes, dates, numbers, text
+from worklens.functions import codes, dates, numbers
+from worklens.operators.phrase_batches import chunk_labels, lower_case
 
 
 @pytest.fixture
@@ -99,10 +101,15 @@ def test_ratios_are_compared_exactly_beyond_64_bits(evaluate):
     evaluate(tenfold, {10**12: True, 10**12 - 1: False}, "long")
 
 
-def test_a_label_loses_digits_and_outer_space_but_not_inner_space(evaluate):
-    evaluate(text.chunk_label, {"\tThe 3 SQL 2019 servers\n": "the  sql  servers", "42": ""})
+def labels_of(phrases, compact):
+    return dict(zip(phrases, chunk_labels(lower_case(pa.array(list(phrases))), compact).to_pylist()))
 
 
-def test_a_compact_label_keeps_digits_and_is_cut_by_code_points(evaluate):
+def test_a_label_loses_digits_and_outer_space_but_not_inner_space():
+    expected = {"\tThe 3 SQL 2019 servers\n": "the  sql  servers", "42": ""}
+    assert labels_of(expected, compact=False) == expected
+
+
+def test_a_compact_label_keeps_digits_and_is_cut_by_code_points():
     expected = {"SQL 2019": "sql 2019", "𝐚" * 99 + " b": "𝐚" * 99 + " "}
-    evaluate(lambda phrase: text.chunk_label(phrase, compact=True), expected)
+    assert labels_of(expected, compact=True) == expected

@@ -1,52 +1,10 @@
-"""Words and phrases."""
+"""Tidying codes and labels. Words and phrases are in ``worklens.operators.phrase_batches``."""
 
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What words are made of: Unicode letters, marks and decimal digits.
-WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}"
-DIGITS = r"\p{Nd}+"
-
-# Stands for whatever ends a phrase while a text is being split. It cannot be part of a word.
-PHRASE_BREAK = ";"
-
-COMPACT_LABEL_LENGTH = 100
-
-
-def words(text: Column) -> Column:
-    """The lower-cased words of a text, in order. A null text has none."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(f"[{WORD_CHARACTERS}]+"), 0)
-
-
-def phrases(text: Column, stop_words: Sequence[str]) -> Column:
-    """The lower-cased phrases of a text, in order. A null text has none.
-
-    A phrase is a longest run of words, other than stop words, with only spaces between them. This
-    is the candidate step of RAKE (Rose, Engel, Cramer and Cowley, 2010).
-    """
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    marked = F.regexp_replace(lowered, f"[^ {WORD_CHARACTERS}]+", f" {PHRASE_BREAK} ")
-    tokens = F.transform(
-        F.split(marked, " +"),
-        lambda token: F.when(token.isin(list(stop_words)), PHRASE_BREAK).otherwise(token),
-    )
-    return F.array_remove(F.split(F.trim(F.array_join(tokens, " ")), f" ?{PHRASE_BREAK} ?"), "")
-
-
-def chunk_label(phrase: Column, compact: bool = False) -> Column:
-    """The form in which a phrase is stored: lower case, without digits or outer white space.
-
-    The compact form keeps digits and limits the label's length instead. Either way the score
-    belongs to the whole phrase.
-    """
-    kept = phrase if compact else F.regexp_replace(phrase, DIGITS, "")
-    label = F.lower(F.regexp_replace(kept, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
-    return F.substring(label, 1, COMPACT_LABEL_LENGTH) if compact else label
-
 
 def upper_case(code: Column) -> Column:
     """A code in upper case. ASCII skips Spark's Unicode tables, which take seconds to load."""

@@ -1,8 +1,9 @@
 """From advert text to chunks: phrases scored by how close they are to a target word."""
 
+import hashlib
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
@@ -12,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
-from worklens.functions.text import chunk_label, phrases
-from worklens.operators.joins import join_lookup
+from worklens.operators.joins import DEFAULT_BROADCAST_LIMIT, broadcast_limit, join_lookup
 from worklens.operators.phrase_batches import (
     as_lists,
     as_mask,
@@ -25,12 +25,14 @@ from worklens.operators.word_model import WordModel
 from worklens.settings import TARGET_WORD
 from worklens.sources.scratch import materialise, with_row_ids
 
-MAX_STOP_WORDS = 100_000
-
 
 class Extractor(Protocol):
     """Anything that finds and scores the chunks of advert texts."""
 
+    @property
+    def settings(self) -> dict[str, object]:
+        """Plain values that change whenever the chunks or their scores may change."""
+
     def extract(
         self, adverts: DataFrame, keep: Sequence[str], min_sim: float = -math.inf
     ) -> DataFrame:
@@ -52,21 +54,25 @@ def extracted_schema(kept: DataFrame, score_columns: Sequence[str]) -> StructTyp
 
 
 def stop_word_list(stop_words: DataFrame) -> tuple[str, ...]:
-    """The ``word`` column of a stop-word table, which is checked to be short."""
-    rows = stop_words.select("word").dropna().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"A table of over {MAX_STOP_WORDS} words is not a list of stop words")
-    return tuple(sorted({row.word for row in rows}))
+    """The ``word`` column of a stop-word table.
+
+    Every task needs all of it, so it must be within the broadcast limit or that limit's default.
+    """
+    words = stop_words.select("word").dropna()
+    limit = max(broadcast_limit(words.sparkSession), DEFAULT_BROADCAST_LIMIT)
+    if words.agg(F.zeroifnull(F.sum(F.octet_length("word") + 4))).first()[0] > limit:
+        raise ValueError(f"The stop words are over the broadcast limit of {limit} bytes")
+    return tuple(sorted(words.toArrow()["word"].unique().to_pylist()))
 
 
 @dataclass(frozen=True)
 class PhraseExtractor:
     """Splits texts at punctuation and stop words, and scores the phrases with a word model.
 
-    If the model can be broadcast, each task works through its own adverts in Arrow batches and
-    nothing is shuffled. Otherwise each distinct phrase is scored once, by joins and built-in
-    functions alone. Both give the same rows. ``compact`` chooses the form of the labels; see
-    ``worklens.functions.text.chunk_label``.
+    If the model, or the part of it that the texts use, can be broadcast, each task works through
+    its own adverts in Arrow batches and no text is shuffled. Otherwise each distinct phrase is
+    scored once, by a join. Both split and label with the same code. ``compact`` chooses the form of
+    the labels; see ``worklens.operators.phrase_batches.chunk_labels``.
     """
 
     stop_words: Sequence[str]
@@ -74,6 +80,16 @@ class PhraseExtractor:
     target: str = TARGET_WORD
     compact: bool = False
 
+    @property
+    def settings(self) -> dict[str, object]:
+        """See ``Extractor.settings``."""
+        return {
+            "stop_words": hashlib.sha256(repr(sorted(self.stop_words)).encode()).hexdigest()[:16],
+            "model": self.model.fingerprint,
+            "target": self.target,
+            "compact": self.compact,
+        }
+
     def extract(
         self, adverts: DataFrame, keep: Sequence[str], min_sim: float = -math.inf
     ) -> DataFrame:
@@ -92,15 +108,17 @@ class PhraseExtractor:
         A chunk stays if any of its scores reaches ``min_sim``. A target without a vector has null
         scores.
         """
-        score = self._score_in_tasks if self.model.fits_in_tasks else self._score_by_join
-        return score(adverts, list(keep), targets, min_sim)
+        vectors = dict(zip(targets, self.model.target_vectors(list(targets.values()))))
+        fitted = replace(self, model=self.model.for_texts(adverts, "full_text"))
+        score = fitted._score_in_tasks if fitted.model.fits_in_tasks else fitted._score_by_join
+        return score(adverts, list(keep), vectors, min_sim)
 
     def _score_in_tasks(
-        self, adverts: DataFrame, keep: list[str], targets: Mapping[str, str], min_sim: float
+        self, adverts: DataFrame, keep: list[str], targets: Mapping[str, np.ndarray], min_sim: float
     ) -> DataFrame:
         model, compact = self.model.broadcast, self.compact
         stop_words = pa.array(self.stop_words, pa.string())
-        target_vectors = self.model.target_vectors(list(targets.values()))
+        target_vectors = np.array(list(targets.values()))
         schema = extracted_schema(adverts.select(*keep), list(targets))
         names = schema.names
 
@@ -124,16 +142,19 @@ class PhraseExtractor:
         return texts.mapInArrow(extract_chunks, schema)
 
     def _score_by_join(
-        self, adverts: DataFrame, keep: list[str], targets: Mapping[str, str], min_sim: float
+        self, adverts: DataFrame, keep: list[str], targets: Mapping[str, np.ndarray], min_sim: float
     ) -> DataFrame:
-        found = phrases(F.col("full_text"), self.stop_words)
-        rows = with_row_ids(adverts.select(*keep, found.alias("phrases")))
+        stop_words, compact = pa.array(self.stop_words, pa.string()), self.compact
+        split = F.arrow_udf(lambda texts: split_phrases(texts, stop_words), "array<string>")
+        label = F.arrow_udf(lambda phrases: chunk_labels(phrases, compact), "string")
+
+        found = split(F.make_valid_utf8("full_text")).alias("phrases")
+        rows = with_row_ids(adverts.select(*keep, found))
         occurrences = rows.select("row_id", F.posexplode("phrases").alias("position", "phrase"))
-        distinct = materialise(occurrences.select("phrase").distinct())
+        distinct = occurrences.select("phrase").distinct().withColumn("label", label("phrase"))
+        scored = self.model.cosines_by_join(distinct, "phrase", np.array(list(targets.values())))
         chunks = materialise(
-            self.model.with_cosines(distinct, "phrase", list(targets.values()))
-            .withColumn("label", chunk_label(F.col("phrase"), self.compact))
-            .where((F.col("label") != "") & (F.array_max("cosines") >= min_sim))
+            scored.where((F.col("label") != "") & (F.array_max("cosines") >= min_sim))
         )
         entry = F.struct(
             "position",

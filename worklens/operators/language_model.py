@@ -1,10 +1,8 @@
 """Chunks found by a language model that the caller supplies, in place of plain phrase splitting."""
 
-import functools
 import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.operators.extraction import extracted_schema
-from worklens.operators.phrase_batches import (
-    as_lists,
-    as_mask,
-    chunk_labels,
-    cosines,
-    lower_case,
-    split_phrases,
-)
-from worklens.operators.word_model import WordModel
+from worklens.operators.phrase_batches import as_lists, as_mask, chunk_labels, lower_case
 from worklens.settings import TARGET_WORD
+from worklens.workers import PerWorker
 
 ScoredChunks = Sequence[tuple[str, float | None]]
 """The noun chunks of one text in order, each with its similarity, or None if it has no vector."""
@@ -30,34 +21,32 @@ ScoredChunks = Sequence[tuple[str, float | None]]
 LanguageModel = Callable[[Sequence[str]], Iterable[ScoredChunks]]
 """Parses a batch of texts and gives one result for each."""
 
-# English words that open a noun phrase, and those after which the next word is a verb.
-DETERMINERS = frozenset("a an the this that these those my your his her its our their".split())
-VERB_CUES = frozenset("i we you they to will ll would can could may must should be been".split())
 
-
-@dataclass(frozen=True)
 class LanguageModelExtractor:
     """An ``Extractor`` that runs a language model in the tasks.
 
-    ``load`` is called once per task, on the executor, so the model need not be serialisable. Its
-    errors fail the task rather than lose adverts.
+    ``load`` is called once in each Python worker, for all its tasks, so the model need not be
+    serialisable. Its errors fail the task rather than lose adverts. The ``name`` must change with
+    the model or its target word: stored results are matched to the model by it.
     """
 
-    load: Callable[[], LanguageModel]
-    compact: bool = False
+    def __init__(self, load: Callable[[], LanguageModel], name: str, compact: bool = False):
+        self.settings: dict[str, object] = {"model": name, "compact": compact}
+        self._load, self._compact = load, compact
+        self._models: PerWorker[LanguageModel] | None = None
 
     def extract(
         self, adverts: DataFrame, keep: Sequence[str], min_sim: float = -math.inf
     ) -> DataFrame:
         """See ``Extractor.extract``."""
         schema = extracted_schema(adverts.select(*keep), ["sim_scores"])
-        load, compact, names = self.load, self.compact, schema.names
+        self._models = self._models or PerWorker(adverts.sparkSession, self._load)
+        models, compact, names = self._models, self._compact, schema.names
 
         def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = functools.cache(load)
             for batch in batches:
                 *kept, texts = batch.columns
-                parsed = list(model()(texts.fill_null("").to_pylist()))
+                parsed = list(models.get()(texts.fill_null("").to_pylist()))
                 if len(parsed) != len(texts):
                     raise ValueError(f"The model parsed {len(parsed)} of {len(texts)} texts")
                 yield pa.record_batch([*kept, *_as_columns(parsed, compact, min_sim)], names=names)
@@ -104,34 +93,8 @@ def spacy_model(name: str, target: str = TARGET_WORD) -> Callable[[], LanguageMo
     return load
 
 
-def shallow_chunks(words: Sequence[str]) -> list[list[str]]:
-    """The noun phrases in a run of words: an optional determiner, then words that are not verbs."""
-    chunks: list[list[str]] = [[]]
-    for previous, word in zip(["", *words], words):
-        if word in DETERMINERS or word in VERB_CUES or previous in VERB_CUES:
-            chunks.append([])
-        else:
-            chunks[-1] += [previous, word] if previous in DETERMINERS else [word]
-    return [chunk for chunk in chunks if chunk]
-
-
-def shallow_model(
-    stop_words: Iterable[str], model: WordModel, target: str = TARGET_WORD
-) -> Callable[[], LanguageModel]:
-    """A loader for a small built-in chunker, for trying this route where no parser is installed."""
-    vectors, wanted = model.broadcast, model.target_vectors([target])
-    breaks = pa.array(sorted(set(stop_words) - DETERMINERS - VERB_CUES), pa.string())
-
-    def parse(texts: Sequence[str]) -> Iterator[ScoredChunks]:
-        runs = split_phrases(pa.array(texts, pa.string()), breaks)
-        coded = runs.flatten().dictionary_encode()
-        per_run = [shallow_chunks(run.split(" ")) for run in coded.dictionary.to_pylist()]
-        together = pa.array(list(itertools.chain.from_iterable(per_run)), pa.list_(pa.string()))
-        similarity = cosines(together, *vectors.value, wanted)[:, 0]
-        scores = iter(np.where(np.isnan(similarity), None, similarity))
-        scored = [[(" ".join(chunk), next(scores)) for chunk in chunks] for chunks in per_run]
-        codes = coded.indices.to_numpy().tolist()
-        for start, end in itertools.pairwise(runs.offsets.to_pylist()):
-            yield [chunk for code in codes[start:end] for chunk in scored[code]]
-
-    return lambda: parse
+def spacy_extractor(
+    name: str, target: str = TARGET_WORD, compact: bool = False
+) -> LanguageModelExtractor:
+    """An extractor for the spaCy pipeline of that name."""
+    return LanguageModelExtractor(spacy_model(name, target), f"{name} for {target}", compact)

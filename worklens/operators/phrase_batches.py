@@ -1,8 +1,8 @@
 """Splitting and scoring one Arrow batch of texts inside a task.
 
-These give the same results as the expressions in ``worklens.functions.text``, several times
-faster: words and phrases repeat heavily, so every string operation runs on a batch's distinct
-values and the rest works on their integer codes.
+This is the only place that decides what a word is, so every plan splits texts alike. Words and
+phrases repeat heavily, so each string operation runs on a batch's distinct values and the rest works
+on their integer codes.
 """
 
 from typing import NamedTuple
@@ -11,7 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from worklens.functions.text import COMPACT_LABEL_LENGTH, DIGITS, PHRASE_BREAK, WORD_CHARACTERS
+# What words are made of: Unicode letters, marks and decimal digits.
+WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}"
+DIGITS = r"\p{Nd}+"
+
+# Stands for whatever ends a phrase while a text is being split. It cannot be part of a word.
+PHRASE_BREAK = ";"
+
+COMPACT_LABEL_LENGTH = 100
 
 _BETWEEN_WORDS = f"[^{WORD_CHARACTERS}]+"
 
@@ -80,7 +87,11 @@ class CodedTexts(NamedTuple):
 
 
 def split_phrases(texts: pa.Array, stop_words: pa.Array) -> pa.ListArray:
-    """Each text's phrases, as ``worklens.functions.text.phrases`` defines them."""
+    """The lower-cased phrases of each text, in order. A null text has none.
+
+    A phrase is a longest run of words, other than stop words, with only spaces between them. This
+    is the candidate step of RAKE (Rose, Engel, Cramer and Cowley, 2010).
+    """
     coded = CodedTexts.of(texts)
     breaks = coded.breaks(stop_words)
 
@@ -97,7 +108,11 @@ def split_phrases(texts: pa.Array, stop_words: pa.Array) -> pa.ListArray:
 
 
 def chunk_labels(phrases: pa.Array, compact: bool) -> pa.Array:
-    """``worklens.functions.text.chunk_label`` for phrases that are in lower case already."""
+    """The form in which lower-cased phrases are stored: without digits or outer white space.
+
+    The compact form keeps digits and limits the label's length instead. Either way the score
+    belongs to the whole phrase.
+    """
     if compact:
         return pc.utf8_slice_codeunits(pc.utf8_trim_whitespace(phrases), 0, COMPACT_LABEL_LENGTH)
     return pc.utf8_trim_whitespace(pc.replace_substring_regex(phrases, DIGITS, ""))

@@ -1,10 +1,11 @@
 """Similarity of texts under a table of word vectors.
 
 A text's vector is the sum of its known words' vectors. A model that is measured to be small enough
-is broadcast, so scoring needs no shuffle. A larger one is joined instead.
+is broadcast, so scoring needs no shuffle. A larger one is cut down to the words that occur, and is
+joined only if it is still too large.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -14,11 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from worklens.functions.text import words
 from worklens.operators.joins import broadcast_limit, join_lookup
-from worklens.operators.phrase_batches import as_lists, cosines, split_words
+from worklens.operators.phrase_batches import CodedTexts, as_lists, cosines, split_words
 from worklens.sources.schema import require_columns
-from worklens.sources.scratch import with_row_ids
+from worklens.sources.scratch import materialise, with_row_ids
 
 
 def dot(left: Column, right: Column) -> Column:
@@ -35,12 +35,14 @@ class WordModel:
         self.vectors = vectors.select("word", "vector").dropna().where(F.col("word") != "")
         number_bytes = 4 if dict(self.vectors.dtypes)["vector"] == "array<float>" else 8
         length = F.array_size("vector")
-        shortest, longest, size = self.vectors.agg(
-            F.min(length), F.max(length), F.sum(length * number_bytes + F.octet_length("word") + 4)
+        size = F.sum(length * number_bytes + F.octet_length("word") + 4)
+        shortest, longest, size, fingerprint = self.vectors.agg(
+            F.min(length), F.max(length), size, F.bit_xor(F.xxhash64("word", "vector"))
         ).first()
         if shortest != longest:
             raise ValueError(f"Word vectors differ in length, from {shortest} to {longest}")
         self.dimensions: int = longest or 0
+        self.fingerprint: int = fingerprint or 0
         self.fits_in_tasks: bool = (size or 0) <= broadcast_limit(vectors.sparkSession)
 
     @cached_property
@@ -50,6 +52,18 @@ class WordModel:
             raise ValueError("This word model is over the broadcast limit")
         return self.vectors.sparkSession.sparkContext.broadcast(self._fetch(self.vectors))
 
+    def for_texts(self, texts: DataFrame, column: str) -> "WordModel":
+        """A model that scores these texts alike: this one if it is small, else its words in use."""
+        if self.fits_in_tasks:
+            return self
+
+        def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"word": CodedTexts.of(batch[0]).lexicon})
+
+        used = texts.select(F.make_valid_utf8(column).alias("text")).mapInArrow(words_of, "word string")
+        return WordModel(materialise(self.vectors.join(used.distinct(), "word", "left_semi")))
+
     def _fetch(self, vectors: DataFrame) -> tuple[pa.Array, np.ndarray]:
         table = vectors.toArrow()
         numbers = table["vector"].combine_chunks().flatten().to_numpy()
@@ -76,7 +90,10 @@ class WordModel:
         """Add the ``vector`` of the text in ``column``, by a join; null if no word is known."""
         # Words travel with an id, since a copy of its text for each would grow with its square.
         rows = with_row_ids(texts, "text_id")
-        occurrences = rows.select("text_id", F.explode(words(F.col(column))).alias("word"))
+        words = F.arrow_udf(lambda batch: split_words(batch), "array<string>")
+        occurrences = rows.select(
+            "text_id", F.explode_outer(words(F.make_valid_utf8(column))).alias("word")
+        )
         content = occurrences.where(~F.col("word").isin(list(stop_words)))
         sums = ", ".join(f"sum(double(vector[{index}]))" for index in range(self.dimensions))
         vector = F.expr(f"array({sums})").cast("array<double>").alias("vector")
@@ -87,7 +104,7 @@ class WordModel:
         """Add ``cosines``: one per target, null where either vector is missing or zero."""
         target_vectors = self.target_vectors(targets)
         if not self.fits_in_tasks:
-            return self._cosines_by_join(texts, column, target_vectors)
+            return self.cosines_by_join(texts, column, target_vectors)
         model = self.broadcast
 
         @F.arrow_udf("array<double>")
@@ -98,7 +115,8 @@ class WordModel:
 
         return texts.withColumn("cosines", cosines_to_targets(F.make_valid_utf8(column)))
 
-    def _cosines_by_join(self, texts: DataFrame, column: str, targets: np.ndarray) -> DataFrame:
+    def cosines_by_join(self, texts: DataFrame, column: str, targets: np.ndarray) -> DataFrame:
+        """``with_cosines`` for the given ``target_vectors``, without any broadcast."""
         vector, length = F.col("vector"), F.col("vector_length")
         scores = [
             F.try_divide(dot(vector, F.lit(target)), length * float(np.linalg.norm(target)))

@@ -12,7 +12,7 @@ from worklens.operators.chunks import (
 )
 from worklens.operators.extraction import Extractor
 from worklens.operators.features import chunk_features, features_per_year, text_features
-from worklens.operators.language_model import LanguageModelExtractor, shallow_model
+from worklens.operators.language_model import spacy_extractor
 from worklens.operators.quality import text_stage_counts
 from worklens.queries.tables import Tables
 from worklens.reporting import report
@@ -56,18 +56,17 @@ def job_features_compact(spark: SparkSession, folder: str, output: str | None =
 
 
 def extract_with_language_model(
-    spark: SparkSession, folder: str, extractor: Extractor | None = None
+    spark: SparkSession, folder: str, language_model: str | Extractor | None = None
 ) -> DataFrame:
     """Grammatical noun chunks and their similarity to "data", one row per occurrence.
 
-    Pass ``LanguageModelExtractor(spacy_model(name))`` or a model of your own. The default is the
-    built-in shallow chunker, scored with the folder's word vectors.
+    The caller supplies the model: the name of a spaCy pipeline, or a ``LanguageModelExtractor``.
     """
-    tables = Tables(spark, folder)
-    if extractor is None:
-        model = shallow_model(tables.stop_words, tables.word_model)
-        extractor = LanguageModelExtractor(model)
-    return long_chunks(tables.texts(), extractor).select(*CHUNK_SCHEMA.names)
+    if language_model is None:
+        raise ValueError("This question needs a language model")
+    if isinstance(language_model, str):
+        language_model = spacy_extractor(language_model)
+    return long_chunks(Tables(spark, folder).texts(), language_model).select(*CHUNK_SCHEMA.names)
 
 
 def debug_chunks(
