@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import shutil
 from collections import Counter
 from datetime import date, timedelta
 
@@ -43,12 +44,12 @@ def test_a_sample_is_a_repeatable_tenth_of_each_stratum(spark, odd_tables, query
     assert_same_rows(query(spark, odd_tables), sample)
 
 
-def test_copies_are_drawn_one_by_one_wherever_the_table_lies(spark, tiny_tables, tmp_path):
+def test_copies_are_drawn_one_by_one_wherever_the_files_lie(spark, tiny_tables, tmp_path):
     copies = pq.read_table(f"{tiny_tables}/adverts.parquet").take([0] * 100)
     for place, part in itertools.product(("here", "there"), range(3)):
         folder = tmp_path / place / "adverts.parquet" / f"part={part}"
         folder.mkdir(parents=True)
-        pq.write_table(copies, folder / "rows.parquet")
+        pq.write_table(copies, folder / f"rows {place}%.parquet")
     here, there = (
         set(rows_of(Tables(spark, tmp_path / place).all_adverts.select("row_key")))
         for place in ("here", "there")
@@ -56,6 +57,12 @@ def test_copies_are_drawn_one_by_one_wherever_the_table_lies(spark, tiny_tables,
     assert len(here) == 300 and here == there
 
 
+def test_a_renamed_file_gives_the_same_sample(spark, tiny_tables, tmp_path):
+    (tmp_path / "adverts.parquet").mkdir()
+    shutil.copy(f"{tiny_tables}/adverts.parquet", tmp_path / "adverts.parquet/renamed.parquet")
+    assert_same_rows(*(adverts.sample_uniform(spark, folder) for folder in (tiny_tables, tmp_path)))
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_the_partitioning(spark):
     rows = spark.range(2000)
     sample = rows_of(sampling.sample_rows(rows, 0.1, key="id"))

@@ -1,8 +1,8 @@
 """Adverts delivered as CSV files, in one folder per year, under headers that differ by file.
 
 Spark's CSV reader applies one header to all files, which would silently shift the columns of the
-others. So all files are parsed once by position, and each record is then joined with the layout
-that the first record of its own file gives. The cost does not depend on the number of layouts.
+others. So Spark only finds the records, whose fields are then split in one pass however many they
+are. Each record is joined with the layout that the first record of its own file gives.
 
 Fields can hold line breaks, so Spark gives each file to one task. A file that would keep the others
 waiting is cut into records first; see ``worklens.sources.large_csv``. The parsed records are stored
@@ -12,7 +12,7 @@ as Parquet, which spreads all later work evenly.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -29,10 +29,6 @@ from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS, converted
 from worklens.sources.scratch import materialise
 from worklens.sources.years import union_all, year_folders
 
-# Files are read for this many columns and a few more, and again for more if a header is wider.
-_USUAL_WIDTH = 32
-_SPARE_COLUMNS = 8
-
 # Deliveries can be very small. By default a task would take 32 of them, and store a tiny file.
 _MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "128KB"}
 
@@ -42,7 +38,19 @@ _ALWAYS_WHOLE_BYTES = 2**30
 _SHARES_READ_WHOLE = 4
 
 # Records end at LF, because Spark's own detection of CRLF rewrites line breaks in quoted texts too.
-_DIALECT = {"escape": '"', "lineSep": "\n", "inputBufferSize": "65536"}
+_DIALECT = {"escape": '"', "lineSep": "\n", "inputBufferSize": "65536", "multiLine": "true"}
+
+# Spark hands over a record as it was written, quotes and all, only if it does not fit the schema.
+# This schema asks for a lone date in a format that no text file holds.
+_AS_WRITTEN = "misfit date, text string"
+_NEVER_FITS = {
+    "columnNameOfCorruptRecord": "text",
+    "dateFormat": "'\0'yyyy",
+    "enableDateTimeParsingFallback": "false",
+}
+
+# A field with the comma after it: quoted by the rules, or else anything up to that comma.
+_FIELD = r'("(?:[^"]++|"")*+"(?=,)|[^,]*+),'
 
 
 @dataclass(frozen=True)
@@ -80,17 +88,17 @@ def read_advert_csv(
     1 GiB that would keep one core busy long after the others have finished.
     """
     files = _CsvFiles(spark, year_folders(spark, root, years), split_over_bytes)
-    parsed, headers = _parse(files, _USUAL_WIDTH)
+    parsed, headers = _parse(files)
 
     required = text_list(WORKING_COLUMNS)
     missing = F.filter(required, lambda _, index: _positions(WORKING_COLUMNS)[index] < 0)
     headers = headers.withColumn("missing_columns", missing)
     accepted = F.array_size("missing_columns") == 0
     positions = _positions(ADVERT_SCHEMA.names).alias("positions")
-    layouts = headers.where(accepted).select("file", "header_id", positions)
+    layouts = headers.where(accepted).select("file", "file_rank", "header_id", positions)
 
     record = F.col("row_id") - F.col("header_id")
-    row_key = stored_row_key(root, "file", record)
+    row_key = stored_row_key(F.struct("folder_year", "file_rank"), record)
     typed = [
         converted(_field(index), StringType(), field.dataType).alias(field.name)
         for index, field in enumerate(ADVERT_SCHEMA)
@@ -132,56 +140,45 @@ class _CsvFiles:
             self._is_read_whole = (F.col("_metadata.file_size") <= limit) | is_misquoted
             self._cut_records = split.records
 
-    def records(self, columns: Sequence[str]) -> DataFrame:
-        """Each record's ``fields``, the place of the ``last`` filled one, and a ``row_id``.
+    def records(self) -> DataFrame:
+        """Each record's ``text`` without its line end, and a ``row_id``.
 
         The ids of a file's records are consecutive. Blank lines are no records.
         """
-        schema = ", ".join(f"{name} string" for name in columns)
-        filled = (f"nvl2({name}, {place}, -1)" for place, name in enumerate(columns))
-        fields = f"array({', '.join(columns)}) AS fields", f"greatest({', '.join(filled)}) AS last"
-        reader = self.spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
+        reader = self.spark.read.options(**_DIALECT, **_NEVER_FITS, recursiveFileLookup=True)
+        text = """coalesce(text, string(misfit), '""') AS text"""
         whole = union_all(
-            reader.csv(folder, schema)
+            reader.csv(folder, _AS_WRITTEN)
             .where(self._is_read_whole)
-            .selectExpr(f"{year} AS folder_year", "_metadata.file_path AS file", *fields)
+            .selectExpr(f"{year} AS folder_year", "_metadata.file_path AS file", text)
             for year, folder in self._folders.items()
         )
-        is_blank_line = (F.col("last") == 0) & (F.get("fields", 0) == "\r")
-        whole = whole.where(~is_blank_line).withColumn("row_id", F.monotonically_increasing_id())
+        whole = whole.withColumn("text", F.ltrim("text", F.lit("\n"))).where(F.length("text") > 0)
+        whole = whole.withColumn("row_id", F.monotonically_increasing_id())
         if self._cut_records is None:
             return whole
-        cut = self._cut_records.withColumn("parsed", F.from_csv("text", schema, _DIALECT))
-        cut = cut.select("*", "parsed.*").selectExpr("folder_year", "file", "row_id", *fields)
-        return whole.unionByName(cut)
+        without_line_end = F.regexp_replace("text", r"\r\z", "")
+        return whole.unionByName(self._cut_records.withColumn("text", without_line_end))
 
 
-def _parse(files: _CsvFiles, width: int) -> tuple[DataFrame, DataFrame]:
-    """Two stored tables: all records, numbered in file order, and each file's first record."""
-    columns = [f"field_{position}" for position in range(width + _SPARE_COLUMNS)]
+def _parse(files: _CsvFiles) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: the ``fields`` of all records, and the ``names`` in each file's first."""
+    written = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(_FIELD), 1)
+    records = files.records().withColumn("fields", F.transform(written, _unquoted)).drop("text")
+    names_a_column = rf"(?i)\A({'|'.join(WORKING_COLUMNS)})\z"
+    could_be_header = F.exists("fields", lambda field: field.rlike(names_a_column))
+    names = F.when(could_be_header, F.transform("fields", upper_case))
     with session_defaults(files.spark, _MANY_FILES_PER_TASK):
-        records = materialise(_tidied(files.records(columns)))
-    headers = materialise(
-        records.groupBy("folder_year", "file").agg(
-            F.min("row_id").alias("header_id"),
-            F.min_by("names", "row_id").alias("names"),
-            F.min_by("last", "row_id").alias("last"),
-        )
+        records = materialise(records.withColumn("names", names))
+    headers = records.groupBy("folder_year", "file").agg(
+        F.min("row_id").alias("header_id"),
+        F.min_by("names", "row_id").alias("names"),
+        F.row_number().over(Window.partitionBy("folder_year").orderBy("file")).alias("file_rank"),
     )
-    if headers.where(F.col("last") >= width).isEmpty():
-        return records, headers
-    return _parse(files, 8 * width)
-
+    return records, materialise(headers)
 
-def _tidied(records: DataFrame) -> DataFrame:
-    """Records with their ``fields`` up to the last, and as ``names`` too if they could be a header.
 
-    The CR that a CRLF leaves on an unquoted last field is removed here. A last field that was
-    quoted for no other reason than a final CR looks the same, and loses it too.
-    """
-    last_field = F.regexp_replace(F.get("fields", "last"), r'\A([^",\r\n]*+)\r\z', "$1")
-    fields = F.array_append(F.slice("fields", 1, F.greatest("last", F.lit(0))), last_field)
-    names_a_column = rf"(?i)\A({'|'.join(WORKING_COLUMNS)})\z"
-    could_be_header = F.exists("fields", lambda field: field.rlike(names_a_column))
-    names = F.when(could_be_header, F.transform("fields", upper_case))
-    return records.withColumn("fields", fields).withColumn("names", names)
+def _unquoted(field: Column) -> Column:
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,8 +1,8 @@
 """The multi-year advert table."""
 
 from collections.abc import Sequence
-from pathlib import PurePosixPath
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -15,19 +15,31 @@ from worklens.sources.tables import read_parquet
 ROW_KEY = "row_key"
 
 
-def stored_row_key(root: str, file: Column | str, index: Column | str) -> Column:
-    """A hash of a row's place below a root folder, on which random draws can be based.
+def stored_row_key(file: Column | str, index: Column) -> Column:
+    """A number for the row at an index of a file, on which random draws can be based.
 
-    It tells exact copies apart without a shuffle, and depends neither on where the root lies nor on
-    how Spark splits the files into tasks.
+    It tells exact copies apart without a shuffle, and does not depend on how Spark splits the files
+    into tasks. Neighbouring rows have neighbouring numbers.
     """
-    from_root = F.substr(file, F.instr(file, f"/{PurePosixPath(root).name}"))
-    return F.xxhash64(from_root, index)
+    return F.shiftright(F.xxhash64(file), 1) + index
 
 
-def parquet_row_key(root: str) -> Column:
-    """The ``stored_row_key`` of rows that are being read from a Parquet table."""
-    return stored_row_key(root, "_metadata.file_path", "_metadata.row_index")
+def _with_row_keys(rows: DataFrame) -> DataFrame:
+    """Give the rows of a Parquet table their ``row_key``.
+
+    A file counts by its rank in the table, so moving, renaming or republishing changes no draw. The
+    ranks are broadcast, and are far smaller than the list of files that Spark already holds.
+    """
+    files, index = sorted(rows.inputFiles()), F.col("_metadata.row_index")
+    if len(files) <= 1:
+        return rows.withColumn(ROW_KEY, stored_row_key(F.lit(0).cast("long"), index))
+    # Spark's list spells an empty authority out, and its column of paths does not.
+    paths = [path.replace(":///", ":/", 1) for path in files]
+    ranks = rows.sparkSession.createDataFrame(pa.table({"path": paths, "rank": range(len(paths))}))
+    ranks = F.broadcast(ranks.selectExpr("xxhash64(path) AS file_hash", "rank AS file_rank"))
+    placed = rows.withColumns({"file_hash": F.xxhash64("_metadata.file_path"), ROW_KEY: index})
+    row_key = stored_row_key(F.coalesce("file_rank", "file_hash"), F.col(ROW_KEY))
+    return placed.join(ranks, "file_hash", "left").withColumn(ROW_KEY, row_key).drop(*ranks.columns)
 
 
 def read_adverts(spark: SparkSession, path: str) -> DataFrame:
@@ -37,9 +49,7 @@ def read_adverts(spark: SparkSession, path: str) -> DataFrame:
     """
     adverts = require_columns(read_parquet(spark, path), WORKING_COLUMNS, str(path))
     stored_as = adverts.select("date").schema[0].dataType
-    return adverts.withColumns(
-        {"date": converted(F.col("date"), stored_as, DateType()), ROW_KEY: parquet_row_key(path)}
-    )
+    return _with_row_keys(adverts).withColumn("date", converted(F.col("date"), stored_as, DateType()))
 
 
 def dated_in(rows: DataFrame, years: Sequence[int] = AVAILABLE_YEARS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from worklens.functions.codes import leading_code, text_list, title_after_code
 from worklens.functions.numbers import parse_count
-from worklens.sources.tables import read_table
+from worklens.sources.tables import read_under_own_headers
 
 # An industry's column is headed by its number and title, or simply named like sic_62.
 _TITLED_HEADER = re.compile(r"(?P<sic2>[0-9]{2})\s*(?P<title>.*)", re.DOTALL)
@@ -16,7 +16,7 @@ _PLAIN_HEADER = re.compile(r"sic_(?P<sic2>[0-9]{2})(?P<title>)")
 
 def read_census(spark: SparkSession, path: str, label_column: str | None = None) -> DataFrame:
     """The cells of a census matrix stored as CSV or Parquet; see ``census_cells``."""
-    return census_cells(read_table(spark, path), label_column)
+    return census_cells(read_under_own_headers(spark, path), label_column)
 
 
 def census_cells(matrix: DataFrame, label_column: str | None = None) -> DataFrame:
@@ -28,20 +28,24 @@ def census_cells(matrix: DataFrame, label_column: str | None = None) -> DataFram
     label_column = label_column or matrix.columns[0]
     if label_column not in matrix.columns:
         raise ValueError(f"The census has no column {label_column!r}")
+    label_place = matrix.columns.index(label_column)
     headers = {
-        name: _TITLED_HEADER.fullmatch(name) or _PLAIN_HEADER.fullmatch(name)
-        for name in matrix.columns
-        if name != label_column
+        f"cell_{place}": _TITLED_HEADER.fullmatch(name) or _PLAIN_HEADER.fullmatch(name)
+        for place, name in enumerate(matrix.columns)
     }
+    # Headers may repeat, so cells are addressed by their place.
+    matrix = matrix.toDF(*headers)
+    del headers[f"cell_{label_place}"]
     industries = {name: header for name, header in headers.items() if header}
     if not industries:
         raise ValueError("No census column is headed by a two-digit industry")
 
-    label, position = F.expr(_as_text(label_column)), F.col("position")
+    label, position = F.col(f"cell_{label_place}").cast("string"), F.col("position")
+    as_text = ", ".join(f"string({name})" for name in industries)
     occupations = matrix.select(
         leading_code(label, 4).alias("soc4"),
         title_after_code(label, 4).alias("soc_title"),
-        F.expr(f"array({', '.join(map(_as_text, industries))})").alias("cells"),
+        F.expr(f"array({as_text})").alias("cells"),
     ).dropna(subset="soc4")
     return occupations.select("*", F.posexplode_outer("cells").alias("position", "cell")).select(
         "soc4",
@@ -50,8 +54,3 @@ def census_cells(matrix: DataFrame, label_column: str | None = None) -> DataFram
         text_list(header["title"] for header in industries.values())[position].alias("sic_title"),
         parse_count(F.col("cell")).alias("workers"),
     )
-
-
-def _as_text(column: str) -> str:
-    """SQL for a column's text, whatever dots, quotes or backticks its name holds."""
-    return f"CAST(`{column.replace('`', '``')}` AS STRING)"

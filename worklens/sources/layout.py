@@ -2,15 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from worklens.operators.joins import fits_broadcast
+from worklens.reporting import Observed
 from worklens.sources.adverts import ROW_KEY
+from worklens.sources.scratch import materialise
 
 # Output files are acceptable if they average a few megabytes, or if there are few of them anyway.
 _MIN_ADVERTS_PER_FILE = 20_000
 _FEW_FILES = 600
 
+# A stretch is 2**17 neighbouring rows of a file. It writes to a folder itself if it has at least
+# this share of its rows there, so to no more than 128 folders.
+_STRETCH_BITS = 17
+_WELL_FILLED = 1 / 128
+
 
 def gathered(rows: DataFrame, below_year: Sequence[str]) -> DataFrame:
     """Bring together the rows of each output folder, so that it gets few files of even size.
@@ -25,17 +33,18 @@ def for_extraction(
 ) -> DataFrame:
     """Arrange freshly read adverts for an extraction and for a write into folders ``below_year``.
 
-    Usually nothing moves. Texts are shuffled, once, only if they are too few to occupy the cores,
-    if writing from where they are would leave many tiny files, or if the caller asks for a number
-    of ``tasks``, as suits a language model that takes far longer over a text than reading it does.
+    Usually nothing moves, or only the late rows that would leave many tiny files. All texts are
+    shuffled, once, only if they are in no order of time, if they are too few to occupy the cores,
+    or if the caller asks for a number of ``tasks``, as suits a language model that takes far longer
+    over a text than reading it does.
     """
     cores = adverts.sparkSession.sparkContext.defaultParallelism
     splits = adverts.rdd.getNumPartitions()
     must_spread = bool(tasks) or splits <= cores // 2
     if not below_year:
         return adverts.repartition(tasks or cores, ROW_KEY) if must_spread else adverts
-    if not must_spread and not _is_scattered(adverts, below_year):
-        return adverts
+    if not must_spread and (mostly_unmoved := _gather_strays(adverts, below_year)) is not None:
+        return mostly_unmoved
 
     # Splitting folders by size only evens out an input that keeps every core busy several times
     # over. A smaller one is cut into equal ranges, for which it is sampled first.
@@ -46,9 +55,30 @@ def for_extraction(
     return arranged.sortWithinPartitions("year", *below_year)
 
 
-def _is_scattered(adverts: DataFrame, below_year: Sequence[str]) -> bool:
-    """Whether a file for each task and folder would be too many. This reads only the dates."""
-    in_task = adverts.withColumn("task", F.spark_partition_id())
-    sizes = in_task.groupBy("task", "year", *below_year).count()
-    files, mean_size = sizes.agg(F.count("*"), F.avg("count")).first()
-    return files > _FEW_FILES and mean_size < _MIN_ADVERTS_PER_FILE
+def _gather_strays(adverts: DataFrame, below_year: Sequence[str]) -> DataFrame | None:
+    """Move only the rows that lie far from the others of their folder; None if most of them do.
+
+    One scan of the dates decides that.
+    """
+    folder, stretch = F.hash("year", *below_year), F.shiftright(ROW_KEY, _STRETCH_BITS)
+    place = {"task": F.spark_partition_id(), "stretch": stretch, "folder": folder}
+    cells = materialise(adverts.withColumns(place).groupBy(*place).count())
+    files, rows = cells.agg(F.count_distinct("task", "folder"), F.sum("count")).first()
+    if files <= _FEW_FILES or rows >= files * _MIN_ADVERTS_PER_FILE:
+        return adverts
+
+    size = F.sum("count")
+    share = size / F.sum(size).over(Window.partitionBy("stretch"))
+    filled = cells.groupBy("stretch", "folder").agg(size.alias("count"), share.alias("share"))
+    filled = filled.where(F.col("share") >= _WELL_FILLED).groupBy("stretch")
+    filled = filled.agg(F.collect_list("folder").alias("own_folders"), size.alias("count"))
+    staying = Observed(filled, rows=F.zeroifnull(size))
+    own_folders = materialise(staying.rows).drop("count")
+    if 2 * staying.figures()["rows"] < rows or not fits_broadcast(own_folders):
+        return None
+
+    placed = adverts.withColumn("stretch", stretch).join(F.broadcast(own_folders), "stretch", "left")
+    stays = F.array_contains("own_folders", folder).eqNullSafe(True)
+    strays = gathered(placed.where(~stays).select(*adverts.columns), below_year)
+    unmoved = placed.where(stays).select(*adverts.columns)
+    return unmoved.union(strays.sortWithinPartitions("year", *below_year))

@@ -13,9 +13,24 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A CSV table with all cells as text if the path ends in ``.csv``, else ``read_parquet``."""
-    if str(path).rstrip("/").lower().endswith((".csv", ".csv.gz")):
-        return spark.read.csv(str(path), header=True, multiLine=True, escape='"')
-    return read_parquet(spark, path)
+    return _read_csv(spark, path, header=True) if _is_csv(path) else read_parquet(spark, path)
+
+
+def read_under_own_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_table``, but without Spark's new names for headers that differ only in case."""
+    table = read_table(spark, path)
+    headers = _read_csv(spark, path, header=False).first() if _is_csv(path) else None
+    if headers is None:
+        return table
+    return table.toDF(*(own or given for own, given in zip(headers, table.columns, strict=True)))
+
+
+def _is_csv(path: str) -> bool:
+    return str(path).rstrip("/").lower().endswith((".csv", ".csv.gz"))
+
+
+def _read_csv(spark: SparkSession, path: str, header: bool) -> DataFrame:
+    return spark.read.csv(str(path), header=header, multiLine=True, escape='"')
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from worklens.operators.extraction import Extractor
 from worklens.settings import AVAILABLE_YEARS
 from worklens.sources.files import join
 from worklens.sources.layout import for_extraction
-from worklens.streaming.runner import Inbox, StreamingJob, start_query
+from worklens.streaming.runner import Inbox, StreamingJob, require_same_settings, start_query
 from worklens.streaming.sinks import BatchTable
 
 _TABLE = "packed_chunks"
@@ -24,6 +24,7 @@ def start_extraction(
     years: Sequence[int] = AVAILABLE_YEARS,
 ) -> StreamingJob:
     """Append one packed row, by year and month, for each arriving advert row dated in the years."""
+    require_same_settings(spark, output, _TABLE, years=list(years), **extractor.settings)
     table = BatchTable(spark, join(output, _TABLE))
 
     def append(adverts: DataFrame, batch_id: int) -> None:

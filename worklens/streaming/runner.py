@@ -5,13 +5,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from worklens.session import session_defaults
-from worklens.sources.adverts import ROW_KEY, dated_in, parquet_row_key
+from worklens.sources.adverts import ROW_KEY, dated_in, stored_row_key
 from worklens.sources.files import Files, join
 from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS
+from worklens.sources.scratch import temporary_tables
 
 _CHECKPOINTS = "checkpoints"
 
@@ -48,7 +50,7 @@ class Inbox:
 
     def adverts(self, spark: SparkSession, years: Sequence[int]) -> DataFrame:
         """The working columns and ``row_key`` of the arriving adverts dated in the years."""
-        row_key = parquet_row_key(self.path).alias(ROW_KEY)
+        row_key = stored_row_key("_metadata.file_path", F.col("_metadata.row_index")).alias(ROW_KEY)
         return dated_in(self.read(spark, ADVERT_SCHEMA).select(*WORKING_COLUMNS, row_key), years)
 
 
@@ -97,7 +99,12 @@ def start_query(
     rows: DataFrame, store: Callable[[DataFrame, int], None], inbox: Inbox, output: str, name: str
 ) -> StreamingQuery:
     """Hand each batch of new or updated rows to ``store``, which must tolerate a repeated batch."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(store)
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            store(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_and_tidy)
     writer = writer.trigger(processingTime=f"{inbox.interval_seconds} seconds")
     with session_defaults(rows.sparkSession, _STATE_ON_DISK):
         return writer.option("checkpointLocation", join(output, _CHECKPOINTS, name)).start()

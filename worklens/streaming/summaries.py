@@ -67,7 +67,8 @@ def start_monthly_indicator(
     One query classifies the arriving adverts, and a second counts its verdicts. A verdict that is
     written twice after a failure still counts once.
     """
-    require_same_settings(spark, output, _SUMMARY, min_sim=rules.min_sim, min_terms=rules.min_terms)
+    thresholds = {"min_sim": rules.min_sim, "min_terms": rules.min_terms, "years": list(years)}
+    require_same_settings(spark, output, _SUMMARY, **thresholds, **extractor.settings)
     frozen = VersionedTable(spark, join(output, "vocabulary"))
     if frozen.latest() is None:
         frozen.publish(learn().dropDuplicates(["noun_chunk"]))
