@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 from tests.compare import assert_same_rows, rows_of
 from worklens.plans.ingest import convert_csv_adverts, load_csv_adverts
 from worklens.session import session_defaults
+from worklens.sources import advert_csv
 from worklens.sources.accounts import read_accounts
 from worklens.sources.advert_csv import read_advert_csv
 from worklens.sources.adverts import dated_in, read_adverts, rows_per_year
 from worklens.sources.census import read_census
 from worklens.sources.large_csv import split_files
 from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS, conform
+from worklens.sources.tables import read_table
 from worklens.sources.years import UnavailableYears, pool_years, resolve_years
 
 HEADER = ",".join(WORKING_COLUMNS)
@@ -36,6 +38,7 @@ def small_blocks(spark):
 def test_random_csv_files_come_back_exactly(spark, either_route, small_blocks, tmp_path):
     draw, expected = random.Random(5), []
     pieces = ["a", "job_id", " ", ",", '"', "\\", "\n", "\r\n", "\r ", "\t", "é", "#", "x" * 900]
+    pieces += ["\r"]
 
     def line(fields):
         bare = [not set(field) & set(',"\r\n') and draw.random() < 0.7 for field in fields]
@@ -102,6 +105,36 @@ def test_a_file_can_have_any_number_of_columns(spark, tmp_path):
     assert rows_of(loaded) == [(2020, "1", None, None, None, "text")]
 
 
+def test_a_column_behind_unnamed_ones_is_found_in_one_parse(spark, tmp_path, monkeypatch):
+    records, parses = advert_csv._CsvFiles.records, []
+    monkeypatch.setattr(advert_csv._CsvFiles, "records", lambda f: parses.append(f) or records(f))
+    for gap in (36, 700):
+        header = HEADER.replace(",full_text", "," * gap + ",full_text")
+        write(tmp_path / f"2020/{gap}.csv", f"{header}\n{gap},,,{',' * gap},text\n")
+    loaded = load_csv_adverts(spark, str(tmp_path)).select("job_id", "full_text")
+    assert_same_rows(loaded, [("36", "text"), ("700", "text")])
+    assert len(parses) == 1
+
+
+def test_every_rejected_file_is_listed(spark, tmp_path, caplog):
+    for number in range(251):
+        write(tmp_path / f"in/2020/{number}.csv", "job_id\n1\n")
+    with caplog.at_level("INFO", "worklens"):
+        load_csv_adverts(spark, str(tmp_path / "in"), output=str(tmp_path / "out"))
+    assert f'{{"path": "{tmp_path}/out/rejected_files", "rows": 251}}' in caplog.text
+    assert read_table(spark, tmp_path / "out/rejected_files").distinct().count() == 251
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("limit", [None, 0])
+def test_a_quoted_carriage_return_at_the_end_survives(spark, tmp_path, end, limit):
+    texts = ['"\r"', '"abc\r"', "abc", '"abc\r"']
+    write(tmp_path / "2020/last.csv", end.join([HEADER, *(f",,,,{text}" for text in texts)]))
+    write(tmp_path / "2020/only.csv", end.join([f"full_text,{HEADER}", *texts]))
+    found = read_advert_csv(spark, str(tmp_path), split_over_bytes=limit).records
+    assert_same_rows(found.select("full_text"), [(text.strip('"'),) for text in texts] * 2)
+
+
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 @pytest.mark.parametrize("limit", [None, 0])
 def test_only_a_line_without_any_character_is_blank(spark, tmp_path, end, limit):
@@ -132,6 +165,12 @@ def test_the_census_keeps_punctuation_in_its_headers(spark, tmp_path):
     ]
 
 
+def test_census_headers_that_differ_only_in_case_keep_their_titles(spark, tmp_path):
+    path = write(tmp_path / "census.csv", "\ufeffJob,01 Farm,,01 FARM,01 Farm\n2433 A,1,2,3,4\n")
+    cells = read_census(spark, path, "Job").select("sic_title", "workers")
+    assert rows_of(cells) == [("Farm", 1), ("FARM", 3), ("Farm", 4)]
+
+
 def test_the_accounts_are_read_for_one_year_in_either_unit(spark, tmp_path):
     content = (
         "\ufeffyear,Name,SIC_Code,GVA_basic_prices,COMP_EMP\n"

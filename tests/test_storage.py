@@ -15,7 +15,7 @@ from worklens.operators.deliveries import PRECEDENCE, UNDATED
 from worklens.plans.ingest import apply_load
 from worklens.plans.upkeep import store_features, store_term_sketches
 from worklens.sources import scratch
-from worklens.sources.files import require_inside
+from worklens.sources.files import Files, require_inside
 from worklens.sources.schema import ADVERT_SCHEMA, CHUNK_SCHEMA, PACKED_SCHEMA, conform
 from worklens.sources.stages import EMPTY, SKIPPED, WRITTEN, YearlyStage
 from worklens.sources.tables import read_table
@@ -77,6 +77,16 @@ def test_appended_versions_add_up_since_the_last_full_one(spark, versions):
     assert_same_rows(versions.read(back=1), [(1,), (2,)])
 
 
+def test_reading_an_appended_table_opens_few_pointers(spark, versions, monkeypatch):
+    for start in range(34):
+        versions.complete(versions.write_draft(spark.range(start, start + 1, 1, 1)), 1, append=True)
+    read_json, opened = Files.read_json, []
+    monkeypatch.setattr(Files, "read_json", lambda *call: opened.append(call) or read_json(*call))
+    assert_same_rows(versions.read(back=3), spark.range(31))
+    assert len(opened) == 16
+    assert_same_rows(versions.read(), spark.range(34))
+
+
 def test_a_task_that_dies_half_way_neither_loses_nor_doubles_rows(spark, versions):
     def dies_the_first_time(batches):
         yield from batches
@@ -115,6 +125,7 @@ def test_an_interrupted_stage_resumes_at_the_unfinished_year(stage, two_months_o
     actions = stage.refresh(two_months_of, years)
     assert actions == {2020: SKIPPED, 2021: SKIPPED, 2022: WRITTEN, 2025: EMPTY}
     assert_same_rows(stage.read(), two_months_of(years))
+    assert stage.refresh(pytest.fail, years) == actions | {2022: SKIPPED}
 
 
 def test_a_year_is_redone_if_forced_or_if_its_settings_or_input_changed(
@@ -168,23 +179,27 @@ def test_loads_merge_to_the_greatest_row_of_each_id(spark, either_route, table,
     assert_same_rows(set_aside, [row for row in rows[::3] if row[0] is None])
 
 
-def test_a_load_rewrites_only_the_years_that_gain_or_lose_a_row(
+def test_a_load_rewrites_only_the_months_that_gain_or_lose_a_row(
     spark, either_route, table, tmp_path
 ):
-    def load(run_id, years):
-        rows = [(job_id, run_id, year and date(year, 1, 1)) for job_id, year in years.items()]
+    def load(run_id, months):
+        rows = [(job_id, run_id, month and date(2020, month, 1)) for job_id, month in months.items()]
         rows = conform(table("job_id string, run_id string, date date", rows), ADVERT_SCHEMA)
         current = apply_load(rows, run_id, tmp_path)
-        return dict(rows_of(current.select("job_id", F.year("date"))))
+        return dict(rows_of(current.select("job_id", F.month("date"))))
 
-    stage = YearlyStage(spark, tmp_path / "current")
-    load("a", {"stays": 2020, "moves": 2021, "undated": None})
+    stage = YearlyStage(spark, tmp_path / "current", unit="month")
+    first = {"stays": 1, "moves": 2, "undated": None}
+    load("a", first)
     before = stage.stored()
-    expected = {"stays": 2020, "moves": 2022, "undated": None}
-    assert load("b", {"moves": 2022, None: 2020}) == expected
-    assert load("c", {}) == expected
-    unchanged = {year: entry == before.get(year) for year, entry in stage.stored().items()}
-    assert unchanged == {UNDATED: True, 2020: True, 2022: False}
+    expected = {"stays": 1, "moves": 3, "undated": None}
+    assert load("b", {"moves": 3, None: 1}) == expected
+    unchanged = {month: entry == before.get(month) for month, entry in stage.stored().items()}
+    assert unchanged == {UNDATED: True, 202001: True, 202003: False}
+
+    files = files_in(tmp_path / "current")
+    assert load("c", {}) == load("a", first) == expected
+    assert files_in(tmp_path / "current") == files
 
 
 @pytest.mark.parametrize("path", ["root/../other", "root-2", "."])
@@ -200,6 +215,19 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_only_the_result_outlives_the_tables_it_was_made_from(spark):
+    earlier, steps = scratch.materialise(spark.range(3)), []
+
+    def build():
+        step = scratch.materialise(earlier.where("id > 0"))
+        steps.extend(step.inputFiles())
+        return step.where("id > 1")
+
+    assert rows_of(scratch.materialise_result(spark, build)) == [(2,)]
+    assert steps and not any(Files(spark, file).exists(file) for file in steps)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = types.SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

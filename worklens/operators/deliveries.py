@@ -5,55 +5,63 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.operators.joins import split_by_keys
+from worklens.operators.joins import join_lookup
 from worklens.sources.scratch import materialise
 
 # The row that is greatest in these columns, in turn, is an advert's current one. Null is lowest.
 PRECEDENCE = ("run_id", "posting_id", "date", "soc_2020", "job_title", "full_text")
 
-# The ``year`` of current rows that have no date.
+# A month is a number such as 202406. This is that of the rows without a date.
 UNDATED = 0
 
 
 @dataclass(frozen=True)
-class MergedYears:
-    """The ``years`` that a load can change, and all their current ``rows`` after it."""
+class MergedMonths:
+    """The ``months`` that a load changes, and all their current ``rows`` after it."""
 
-    years: list[int]
+    months: list[int]
     rows: DataFrame
 
 
-def _with_year(adverts: DataFrame) -> DataFrame:
-    return adverts.withColumn("year", F.coalesce(F.year("date"), F.lit(UNDATED)))
-
-
 def current_rows(adverts: DataFrame) -> DataFrame:
-    """The current row of each non-null ``job_id``, with the ``year`` of its date.
+    """The current row of each non-null ``job_id``, with the ``month`` of its date.
 
     It is a maximum rather than a window, so each task passes on just one row for an id however
     often that id was delivered.
     """
-    return _with_year(
+    return (
         adverts.dropna(subset="job_id")
         .groupBy("job_id")
         .agg(F.max(F.struct(*PRECEDENCE)).alias("current"))
         .select("job_id", "current.*")
+        .withColumn("month", F.coalesce(F.year("date") * 100 + F.month("date"), F.lit(UNDATED)))
     )
 
 
-def merge_load(current: DataFrame, load: DataFrame) -> MergedYears:
+def merge_load(current: DataFrame, load: DataFrame) -> MergedMonths:
     """Insert a load's new ids into a table of ``current_rows``, and replace the rows it outdates.
 
-    Neither the order of loads nor a repeated load changes the result. The ids alone show which
-    stored rows are contested, so no text is read from a year that has none and gets no new row. In
-    the other years, most rows that are not contested pass through without a shuffle.
+    Neither the order of loads nor a repeated load changes the result. The rows that really win are
+    found first, for which texts are read only from the months that hold a resent id. A month
+    changes only if it gains or loses a row, so a repeated load changes none.
     """
-    load = _with_year(load.dropna(subset="job_id")).select(*current.columns)
-    resent = current.join(load.select("job_id").distinct(), "job_id")
-    resent = materialise(resent.select("job_id", "year"))
-    one_row_per_year = resent.select("year").union(load.select("year")).distinct()
-    years = sorted(row.year for row in one_row_per_year.collect())
-
-    stored = current.where(F.col("year").isin(years))
-    contested, settled = split_by_keys(stored, resent, ["job_id"])
-    return MergedYears(years, settled.unionByName(current_rows(contested.unionByName(load))))
+    offered = materialise(current_rows(load))
+    resent = join_lookup(current["job_id", "month"], offered.select("job_id"), ["job_id"])
+    resent = materialise(resent)
+    rivals = current.where(F.col("month").isin(_months_in(resent, "month")))
+    rivals = join_lookup(rivals, resent.select("job_id"), ["job_id"]).select(
+        "job_id", F.struct(*PRECEDENCE).alias("rival"), F.col("month").alias("rival_month")
+    )
+    wins = F.isnull("rival") | (F.struct(*PRECEDENCE) > F.col("rival"))
+    winners = offered.join(rivals, "job_id", "left").where(wins)
+    winners = materialise(winners.select("job_id", "month", "rival_month"))
+
+    months, ids = _months_in(winners, "month", "rival_month"), winners.select("job_id")
+    settled = join_lookup(current.where(F.col("month").isin(months)), ids, ["job_id"], "left_anti")
+    gained = join_lookup(offered, ids, ["job_id"]).hint("rebalance", "month")
+    return MergedMonths(months, settled.unionByName(gained))
+
+
+def _months_in(rows: DataFrame, *columns: str) -> list[int]:
+    one_row_per_month = rows.select(F.explode(F.array(*columns))).dropna().distinct()
+    return sorted(month for (month,) in one_row_per_month.collect())

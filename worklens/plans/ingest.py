@@ -12,17 +12,24 @@ from worklens.sources.advert_csv import read_advert_csv
 from worklens.sources.adverts import rows_per_year
 from worklens.sources.files import join, require_inside
 from worklens.sources.schema import ADVERT_SCHEMA, WORKING_COLUMNS
+from worklens.sources.scratch import new_folder, temporary_tables
 from worklens.sources.stages import YearlyStage
 from worklens.sources.versions import VersionedTable, published
 
 
 def load_csv_adverts(
-    spark: SparkSession, root: str, years: Sequence[int] = AVAILABLE_YEARS
+    spark: SparkSession,
+    root: str,
+    years: Sequence[int] = AVAILABLE_YEARS,
+    output: str | None = None,
 ) -> DataFrame:
-    """The ``folder_year`` and working columns of every record with a text in yearly CSV folders."""
+    """The ``folder_year`` and working columns of every record with a text in yearly CSV folders.
+
+    Rejected files are listed in ``output/rejected_files``, by default in a new shared folder.
+    """
     files = read_advert_csv(spark, root, years)
     adverts = files.with_text().select("folder_year", *WORKING_COLUMNS)
-    report("rejected files", files.rejected_files)
+    _list_rejected(files.rejected_files, output or new_folder(spark, "csv-load"))
     report("rows loaded", rows_per_year(adverts, "folder_year"))
     return adverts
 
@@ -35,14 +42,20 @@ def convert_csv_adverts(
     Each rejected file is listed with its missing columns in ``output/rejected_files``.
     """
     files = read_advert_csv(spark, root, years)
-    report("rejected files", published(files.rejected_files, join(output, "rejected_files")))
+    _list_rejected(files.rejected_files, output)
     return published(files.records.select(*ADVERT_SCHEMA.names), join(output, "adverts"))
 
 
+def _list_rejected(files: DataFrame, output: str) -> None:
+    table = VersionedTable(files.sparkSession, join(output, "rejected_files"))
+    table.publish(files)
+    report("rejected files", table.summary())
+
+
 def apply_load(load: DataFrame, name: str, output: str) -> DataFrame:
     """Merge a load of adverts into ``output/current`` and return that table.
 
-    The table is stored by year of posting, and only the years that the load touches are rewritten.
+    The table is stored by month of posting, and only months that gain or lose a row are rewritten.
     Rows without a ``job_id`` cannot be merged and are set aside in ``output/without_id/<name>``,
     so applying the load of that name again doubles nothing.
     """
@@ -51,16 +64,16 @@ def apply_load(load: DataFrame, name: str, output: str) -> DataFrame:
     require_inside(spark, aside.path, join(output, "without_id"))
     without_id = aside.publish(load.where(F.col("job_id").isNull()))
 
-    table = YearlyStage(spark, join(output, "current"))
-    if table.stored():
-        merged = merge_load(table.read(), load)
-        rewritten = table.replace(merged.rows, merged.years)
-    else:
-        rewritten = table.replace(current_rows(load))
+    table, rewritten = YearlyStage(spark, join(output, "current"), unit="month"), {}
+    with temporary_tables(spark):
+        if not table.stored():
+            rewritten = table.replace(current_rows(load).hint("rebalance", "month"))
+        elif (merged := merge_load(table.read(), load)).months:
+            rewritten = table.replace(merged.rows, merged.months)
     figures = {
-        "current_adverts": sum(year.rows for year in table.stored().values()),
-        "years_rewritten": list(rewritten),
+        "current_adverts": sum(month.rows for month in table.stored().values()),
+        "months_rewritten": list(rewritten),
         "set_aside": without_id.rows_written,
     }
     report(f"load {name}", figures)
-    return table.read().drop("year")
+    return table.read().drop("month")

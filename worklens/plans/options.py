@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from worklens.operators.extraction import Extractor
 from worklens.operators.valuation import CATEGORY_SUM, TOTAL_SHARE
 from worklens.settings import (
     AUDIT_YEAR,
@@ -34,7 +35,8 @@ class Inputs:
 
     ``adverts`` is a Parquet table or, with ``advert_format="csv"``, a folder of yearly CSV
     folders. The census and the supply and use table are CSV if their paths end in ``.csv``.
-    ``language_model`` names a spaCy pipeline to use instead of stop words and word vectors.
+    ``language_model`` is the name of a spaCy pipeline, or an extractor of your own, to use instead
+    of stop words and word vectors.
     ``vocabulary`` is one from an earlier run, for the dictionary job to use instead of learning.
     """
 
@@ -46,7 +48,7 @@ class Inputs:
     supply_use: str | None = None
     advert_format: str = "parquet"
     census_label_column: str | None = None
-    language_model: str | None = None
+    language_model: str | Extractor | None = None
     vocabulary: str | None = None
 
     def __post_init__(self) -> None:
@@ -74,8 +76,8 @@ class RunOptions:
         target: The word that chunks are scored against.
         force: Redo the years and stages that are already stored.
         root: A folder that the output must lie in.
-        years_per_write: Finish the extraction this many years at a time, so that an interruption
-            loses less, at the price of more scans.
+        years_per_write: The years that are extracted and committed together. More than one saves
+            scans of an input that is not in order of time, but an interruption loses them all.
         extraction_tasks: The number of tasks for the extraction, if size is a poor guide to it.
         audit_year: The year whose summaries the audit shows.
         charts: Also publish the small tables behind the usual charts.
@@ -89,7 +91,7 @@ class RunOptions:
     target: str = TARGET_WORD
     force: bool = False
     root: str | None = None
-    years_per_write: int | None = None
+    years_per_write: int = 1
     extraction_tasks: int | None = None
     audit_year: int = AUDIT_YEAR
     charts: bool = False

@@ -1,6 +1,7 @@
 """What all jobs share: reading their inputs, and a folder of stages, results and reports."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,14 @@ from pyspark.sql import functions as F
 
 from worklens import reporting
 from worklens.operators.extraction import Extractor, PhraseExtractor, stop_word_list
-from worklens.operators.language_model import LanguageModelExtractor, spacy_model
+from worklens.operators.language_model import spacy_extractor
 from worklens.operators.sampling import sample_rows, sample_strata
 from worklens.operators.sectors import occupation_weights
 from worklens.operators.word_model import WordModel
 from worklens.plans.options import Inputs, JobResult, RunOptions
 from worklens.sources.accounts import read_accounts
 from worklens.sources.advert_csv import read_advert_csv
-from worklens.sources.adverts import ROW_KEY, dated_in, read_adverts, rows_per_year
+from worklens.sources.adverts import ROW_KEY, dated_in, read_adverts
 from worklens.sources.census import read_census
 from worklens.sources.files import Files, join, require_inside
 from worklens.sources.layout import for_extraction
@@ -30,8 +31,10 @@ def load_extractor(
     spark: SparkSession, inputs: Inputs, target: str, compact: bool = False
 ) -> Extractor:
     """The language model that the inputs name, or else phrase splitting with their word model."""
-    if inputs.language_model:
-        return LanguageModelExtractor(spacy_model(inputs.language_model, target), compact)
+    if isinstance(inputs.language_model, str):
+        return spacy_extractor(inputs.language_model, target, compact)
+    if inputs.language_model is not None:
+        return inputs.language_model
     stop_words = stop_word_list(read_table(spark, inputs.path("stop_words")))
     model = WordModel(read_table(spark, inputs.path("word_vectors")))
     return PhraseExtractor(stop_words, model, target, compact)
@@ -49,6 +52,8 @@ class Run:
         self.options = options
         self.years = resolve_years(options.years, options.available_years)
         self.reports: dict[str, Any] = {}
+        self._rejected_files = YearlyStage(spark, join(self.output, "rejected_files"))
+        self._parquet_adverts = cache(lambda: read_adverts(spark, inputs.path("adverts")))
 
     def report(self, title: str, figures: Any) -> None:
         """Log figures and keep them for the run's report."""
@@ -73,14 +78,22 @@ class Run:
         compact: bool = False,
         settings: object = None,
     ) -> YearlyStage:
-        """A stage that reads advert text. If all years are stored, no input is even opened."""
+        """A stage that reads advert text, and keeps each year as soon as it is extracted.
+
+        The model is loaded once for all years. If all are stored, no input is even opened.
+        """
         inputs, options = self.inputs, self.options
+        extractor = cache(lambda: load_extractor(self.spark, inputs, options.target, compact))
+        loads: list[reporting.Observed] = []
 
         def build(years: Sequence[int]) -> DataFrame:
             adverts = for_extraction(self._adverts(years), below_year, options.extraction_tasks)
-            return extract(adverts, load_extractor(self.spark, inputs, options.target, compact))
+            counts = {str(year): F.count_if(F.col("year") == year) for year in years}
+            loads.append(reporting.Observed(adverts, **counts))
+            return extract(loads[-1].rows, extractor())
 
-        sources = (inputs.adverts, inputs.stop_words, inputs.word_vectors, inputs.language_model)
+        model = getattr(inputs.language_model, "settings", inputs.language_model)
+        sources = (inputs.adverts, inputs.stop_words, inputs.word_vectors, model)
         sampling = (float(options.sample_fraction), options.stratified, options.seed)
         stage = YearlyStage(self.spark, join(self.output, name), below_year)
         actions = stage.refresh(
@@ -90,6 +103,10 @@ class Run:
             settings=(*map(str, sources), *sampling, options.target, compact, settings),
             years_per_write=options.years_per_write,
         )
+        if loaded := {year: rows for load in loads for year, rows in load.figures().items()}:
+            self.report("rows loaded", loaded | {"all": sum(loaded.values())})
+        if loaded and self._rejected_files.table.latest():
+            self.report("rejected files", self._rejected_files.table.summary())
         self.report(name, actions)
         return stage
 
@@ -130,18 +147,12 @@ class Run:
         return read_accounts(self.spark, self.inputs.path("supply_use"), year, unit)
 
     def _adverts(self, years: Sequence[int]) -> DataFrame:
-        if self.inputs.advert_format == "csv":
-            adverts = self._csv_adverts(years)
-        else:
-            adverts = read_adverts(self.spark, self.inputs.path("adverts"))
-        adverts = dated_in(adverts, years)
+        is_csv = self.inputs.advert_format == "csv"
+        adverts = dated_in(self._csv_adverts(years) if is_csv else self._parquet_adverts(), years)
         fraction, seed = self.options.sample_fraction, self.options.seed
         if self.options.stratified and fraction < 1:
-            adverts = sample_strata(adverts, "soc_2020", fraction, seed)
-        else:
-            adverts = sample_rows(adverts, fraction, seed)
-        self.report(f"rows loaded for {years[0]}-{years[-1]}", rows_per_year(adverts))
-        return adverts
+            return sample_strata(adverts, "soc_2020", fraction, seed)
+        return sample_rows(adverts, fraction, seed)
 
     def _csv_adverts(self, years: Sequence[int]) -> DataFrame:
         root = self.inputs.path("adverts")
@@ -149,7 +160,6 @@ class Run:
         if not delivered:
             return self.spark.createDataFrame([], ADVERT_SCHEMA).withColumn(ROW_KEY, F.lit(0))
         files = read_advert_csv(self.spark, root, delivered)
-        rejected = YearlyStage(self.spark, join(self.output, "rejected_files"))
-        rejected.replace(files.rejected_files.withColumnRenamed("folder_year", "year"), delivered)
-        self.report("rejected files", rejected.read(self.years))
+        rejected = files.rejected_files.withColumnRenamed("folder_year", "year")
+        self._rejected_files.replace(rejected, delivered)
         return files.well_filed()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.sources.files import join
+from worklens.sources.scratch import temporary_tables
 from worklens.sources.versions import VersionedTable
 
 SKIPPED, WRITTEN, EMPTY = "skipped", "written", "empty"
@@ -22,23 +23,29 @@ class StoredYear:
     basis: str
 
 
-def _year_folders(stored: Mapping[int, StoredYear]) -> list[str]:
-    return [join(stored[year].version, f"year={year}") for year in sorted(stored)]
+def _with_rows(years: Mapping[int, StoredYear]) -> dict[int, StoredYear]:
+    return {year: entry for year, entry in years.items() if entry.rows}
 
 
 class YearlyStage:
     """A versioned table whose pointer names the latest version of each year separately.
 
     One Spark write can cover many years, yet any year can be replaced later without touching the
-    files of the others. ``below_year`` names further partition columns.
+    files of the others. ``below_year`` names further partition columns. A table that changes in
+    smaller parts names another whole-number column as its ``unit``, which then plays the year.
     """
 
-    def __init__(self, spark: SparkSession, path: str, below_year: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, below_year: Sequence[str] = (), unit: str = "year"
+    ):
         self.table = VersionedTable(spark, path)
-        self.partition_by = ("year", *below_year)
+        self.unit, self.partition_by = unit, (unit, *below_year)
 
     def stored(self) -> dict[int, StoredYear]:
         """The years that have rows."""
+        return _with_rows(self._finished())
+
+    def _finished(self) -> dict[int, StoredYear]:
         latest = self.table.latest()
         years = latest.notes.get("years", {}) if latest else {}
         return {int(year): StoredYear(**entry) for year, entry in years.items()}
@@ -50,7 +57,7 @@ class YearlyStage:
             raise FileNotFoundError(f"Nothing is stored at {self.table.path}")
         stored = self.stored()
         wanted = stored.keys() if years is None else stored.keys() & set(years)
-        folders = _year_folders({year: stored[year] for year in wanted})
+        folders = self._folders({year: stored[year] for year in wanted})
         return self.table.read_folders(folders, latest.schema)
 
     def replace(
@@ -61,25 +68,25 @@ class YearlyStage:
     ) -> dict[int, int]:
         """Replace the whole of the given years, or of the stage, and return the rows per year.
 
-        A replaced year for which ``frame`` has no rows becomes empty.
+        A replaced year for which ``frame`` has no rows is recorded as empty.
         """
         if years is None:
             kept = {}
         else:
-            kept = {year: entry for year, entry in self.stored().items() if year not in years}
-            frame = frame.where(F.col("year").isin(list(years)))
+            kept = {year: entry for year, entry in self._finished().items() if year not in years}
+            frame = frame.where(F.col(self.unit).isin(list(years)))
         draft = self.table.write_draft(frame, self.partition_by)
         read_back = self.table.read_folders(self.table.partitions_of(draft), draft.schema)
-        rows = dict(read_back.groupBy("year").count().collect())
+        rows = dict(read_back.groupBy(self.unit).count().collect())
         if None in rows:
-            raise ValueError(f"{rows[None]} rows for {self.table.path} have no year")
+            raise ValueError(f"{rows[None]} rows for {self.table.path} have no {self.unit}")
         fresh = {
-            year: StoredYear(draft.name, count, basis[year] if basis else "")
-            for year, count in rows.items()
+            year: StoredYear(draft.name, rows.get(year, 0), basis[year] if basis else "")
+            for year in (rows if years is None else years)
         }
         current = dict(sorted((kept | fresh).items()))
         notes = {"years": {year: dataclasses.asdict(entry) for year, entry in current.items()}}
-        self.table.complete(draft, sum(rows.values()), notes, _year_folders(current))
+        self.table.complete(draft, sum(rows.values()), notes, self._folders(_with_rows(current)))
         return dict(sorted(rows.items()))
 
     def refresh(
@@ -97,9 +104,10 @@ class YearlyStage:
         ``build`` makes the rows of the years it is given. Unless forced, a year is skipped if it
         was stored under the same ``settings`` and from the current version of the stage it comes
         ``after``. All other years are built in one pass; with ``years_per_write`` they are
-        finished a few at a time instead, so that an interruption loses less.
+        finished a few at a time instead, so that an interruption loses less. A year that turned out
+        empty is as finished as any other.
         """
-        stored = self.stored()
+        stored = self._finished()
         sources = {year: entry.version for year, entry in after.stored().items()} if after else {}
         basis = {year: repr((settings, sources.get(year))) for year in years}
         pending = [
@@ -107,14 +115,18 @@ class YearlyStage:
             for year in years
             if force or year not in stored or stored[year].basis != basis[year]
         ]
-        actions = dict.fromkeys(years, SKIPPED)
+        actions = {year: SKIPPED if year in _with_rows(stored) else EMPTY for year in years}
         step = years_per_write or len(years)
         while pending:
             batch, pending = pending[:step], pending[step:]
-            rows = self.replace(build(batch), batch, basis)
+            with temporary_tables(self.table.spark):
+                rows = self.replace(build(batch), batch, basis)
             actions.update({year: WRITTEN if year in rows else EMPTY for year in batch})
         return actions
 
+    def _folders(self, stored: Mapping[int, StoredYear]) -> list[str]:
+        return [join(stored[year].version, f"{self.unit}={year}") for year in sorted(stored)]
+
 
 def published_by_year(frame: DataFrame, path: str, below_year: Sequence[str] = ()) -> DataFrame:
     """Publish all years of a result and return the stored rows."""
