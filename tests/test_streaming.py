@@ -19,7 +19,7 @@ from worklens.operators.vocabulary import learn_terms
 from worklens.queries.tables import Tables
 from worklens.settings import SMALL_INPUT_RULES, ThresholdRules
 from worklens.sources.adverts import dated_in
-from worklens.sources.schema import ADVERT_SCHEMA
+from worklens.sources.schema import ADVERT_SCHEMA, PACKED_SCHEMA
 from worklens.streaming import extraction, summaries, vocabulary
 from worklens.streaming.runner import Inbox
 from worklens.streaming.sinks import BatchTable
@@ -124,6 +124,37 @@ def test_a_restart_under_another_threshold_is_refused(spark, tmp_path, start, ru
         start(spark, inbox, output, replace(rules, min_sim=0.9))
 
 
+@pytest.mark.parametrize("stream", ["extraction", "indicator"])
+def test_a_restart_with_another_target_or_model_is_refused(spark, tiny_tables, tmp_path, stream):
+    (tmp_path / "inbox").mkdir()
+    tables, inbox = Tables(spark, tiny_tables), Inbox(str(tmp_path / "inbox"))
+    terms = partial(spark.sql, "SELECT 'data' AS noun_chunk")
+    starts = {
+        "extraction": extraction.start_extraction,
+        "indicator": partial(summaries.start_monthly_indicator, learn=terms),
+    }
+    start = partial(starts[stream], spark, inbox, str(tmp_path / "output"))
+    with start(tables.extractor()) as job:
+        job.catch_up()
+    with pytest.raises(ValueError, match="started with {'target': 'data'}"):
+        start(replace(tables.extractor(), target="safety"))
+    with pytest.raises(ValueError, match="started with {'model'"):
+        start(replace(tables.extractor(), model=tables.polish_model))
+
+
+def test_a_small_batch_copies_no_counts_of_other_terms(spark, deliver):
+    def arrivals(*rows):
+        records = [dict(zip(PACKED_SCHEMA.names, (*row[:2], 2024, 1, [row[2]], [0.5]))) for row in rows]
+        return pa.Table.from_pylist(records, to_arrow_schema(PACKED_SCHEMA))
+
+    rare_terms = arrivals(*((str(n), "6135", f"term {n % 100}") for n in range(400)))
+    start = partial(vocabulary.start_vocabulary_upkeep, rules=SMALL_INPUT_RULES)
+    *_, (_, output) = deliver(start, [rare_terms, arrivals(("new", "2433", "term 7"))])
+    for name in ("term_counts", "anchor_term_totals"):
+        assert BatchTable(spark, f"{output}/{name}").latest().rows_written == 2
+    assert_same_rows(vocabulary.read_vocabulary(spark, output), [("term 7", 401 / 5, 0.5, 5)])
+
+
 def test_a_sink_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
     sink = BatchTable(spark, tmp_path)
     sink.append(spark.range(1), batch_id=5)

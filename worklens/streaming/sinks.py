@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from worklens.sources.versions import VersionedTable
 
 
+def run_to_end(repeated_batch: DataFrame) -> None:
+    """Compute a batch whose rows are stored already. Its state would otherwise not be saved."""
+    repeated_batch.write.format("noop").mode("append").save()
+
+
 class BatchTable(VersionedTable):
     """A table that gets one version per batch."""
 
@@ -45,8 +50,7 @@ class BatchTable(VersionedTable):
         ``finish`` can derive further columns from the new sums.
         """
         if self.has_batch(batch_id):
-            # The batch must still run to its end, or its state would not be saved.
-            increments.write.format("noop").mode("append").save()
+            run_to_end(increments)
             return
         rows = increments
         if self.latest():

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.functions.codes import anchor_groups
+from worklens.functions.numbers import any_of
+from worklens.operators.joins import join_lookup
 from worklens.operators.vocabulary import (
     EVERYWHERE,
     TermCounts,
@@ -15,9 +17,11 @@ from worklens.operators.vocabulary import (
 from worklens.settings import Anchors, VocabularyRules
 from worklens.sources.files import join
 from worklens.sources.schema import PACKED_SCHEMA
+from worklens.sources.scratch import materialise
 from worklens.sources.versions import VersionedTable
+from worklens.sources.years import union_all
 from worklens.streaming.runner import Inbox, StreamingJob, require_same_settings, start_query
-from worklens.streaming.sinks import BatchTable
+from worklens.streaming.sinks import BatchTable, run_to_end
 
 _VOCABULARY = "vocabulary"
 
@@ -27,8 +31,9 @@ def start_vocabulary_upkeep(
 ) -> StreamingJob:
     """After each batch of packed rows, store the vocabulary of all rows so far.
 
-    The table of term counts grows by each batch's increments, and the vocabulary is selected from
-    it anew, so terms can enter and leave. The state store remembers which adverts have counted
+    Each batch appends its own counts per term. Running totals are kept only for the terms that an
+    anchor group has used, since no other can be chosen, and the vocabulary is selected from them
+    anew, so terms can enter and leave. The state store remembers which adverts have counted
     towards which term, so one that returns adds its scores but not its id.
 
     The counts rest on the anchors and on ``min_sim``. The other rules may change between starts.
@@ -36,14 +41,19 @@ def start_vocabulary_upkeep(
     anchors = {name: sorted(codes) for name, codes in rules.anchors.items()}
     require_same_settings(spark, output, _VOCABULARY, anchors=anchors, min_sim=rules.min_sim)
     counts = BatchTable(spark, join(output, "term_counts"))
+    totals = BatchTable(spark, join(output, "anchor_term_totals"))
     vocabulary = BatchTable(spark, join(output, _VOCABULARY))
     uses = term_uses(inbox.read(spark, PACKED_SCHEMA), rules.min_sim)
     scores = uses.selectExpr("noun_chunk", "1 AS n_uses", "sim_data AS score_sum")
     increments = _first_sightings(uses, rules.anchors).unionByName(scores, allowMissingColumns=True)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        counts.add_to_totals(batch, batch_id, ["noun_chunk"])
-        vocabulary.replace(select_vocabulary(TermCounts.from_table(counts.read()), rules), batch_id)
+        if counts.has_batch(batch_id):
+            run_to_end(batch)
+        counts.append(_summed(batch), batch_id)
+        if not totals.has_batch(batch_id):
+            totals.replace(_anchor_totals(counts, totals, rules.anchors), batch_id)
+        vocabulary.replace(select_vocabulary(TermCounts.from_table(totals.read()), rules), batch_id)
 
     return StreamingJob(start_query(increments, update, inbox, output, _VOCABULARY))
 
@@ -53,6 +63,24 @@ def read_vocabulary(spark: SparkSession, output: str) -> DataFrame:
     return VersionedTable(spark, join(output, _VOCABULARY)).read()
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in counts.drop("noun_chunk").columns]
+    return counts.groupBy("noun_chunk").agg(*sums)
+
+
+def _anchor_totals(counts: BatchTable, totals: BatchTable, anchors: Anchors) -> DataFrame:
+    """The totals after the latest counts. Earlier counts are read only for terms that join now."""
+    added, term = counts.read_added(), ["noun_chunk"]
+    before = totals.read() if totals.latest() else added.limit(0)
+    is_anchored = any_of(F.col(group_scope(name)) > 0 for name in anchors)
+    joining = added.where(is_anchored).select(term).dropna().join(before, term, "left_anti")
+    joining = materialise(joining)
+    parts = [before, added.where(F.isnull("noun_chunk")), added.join(before, term, "left_semi")]
+    if not joining.isEmpty():
+        parts.append(join_lookup(counts.read(), joining, term, "left_semi"))
+    return _summed(union_all(parts))
+
+
 def _first_sightings(uses: DataFrame, anchors: Anchors) -> DataFrame:
     """A row with a 1 in a scope's column whenever an advert first uses a term in that scope.
 
