@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from worklens.operators.components import connected_components
-from worklens.operators.similarity_links import similarity_links
+from worklens.operators.similarity_links import compare_tile, in_tiles, similarity_links
 from worklens.operators.variants import group_variants
 from worklens.operators.word_model import WordModel
 
@@ -47,6 +48,19 @@ def test_links_connect_what_all_pairs_would(table, dimensions, spread, tile_size
     assert components_by_merging(rows_of(links)) == components_by_merging(pairs)
 
 
+@pytest.mark.parametrize("tile_size", [100, 10_000])
+def test_each_pair_is_compared_once_over_several_tasks(spark, tile_size):
+    points = spark.range(900).selectExpr("string(id) AS node", "array(sin(id), cos(id)) AS vector")
+    tiles = in_tiles(points, tile_size).selectExpr("*", "spark_partition_id() AS task").toArrow()
+    compared = 0
+    for task in tiles["task"].unique():
+        tile = tiles.filter(pc.field("task") == task)
+        assert len(tile["tile"].unique()) == 1
+        compared += sum(cosines.size for _, _, cosines in compare_tile(tile))
+    assert len(tiles["task"].unique()) >= max(spark.sparkContext.defaultParallelism, 3)
+    assert compared == 900 * 899 // 2
+
+
 def test_variants_share_their_most_used_term_as_head(either_route, table):
     # Neighbours are 20 degrees apart and linked, although the ends of the chain are not.
     angles = {"sql": 0, "database": 20, "warehouse": 40, "tea": 120, "the": 200}

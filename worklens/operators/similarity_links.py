@@ -1,33 +1,24 @@
 """Linking vectors whose cosine reaches a threshold, exactly and without emitting all pairs.
 
-The unit sphere is divided into cells around pivots, as in ClusterJoin (Das Sarma, He and
-Chaudhuri, 2014). If two close vectors lie in different cells, one of them is within half their
-angle of the border between those cells. So a vector only has to visit the cells whose border is
-that near. Crowded cells are cut into tiles of bounded size, and a tile passes on just enough links
-to connect what it found: fewer than one per vector.
+With dozens of dimensions no exact index saves comparisons, so each pair is compared once, in matrix
+products. The vectors are dealt to blocks, and each two blocks meet in one *tile*. A tile passes on
+just enough links to connect what it found: fewer than one per vector.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.operators.components import lowest_connected
-from worklens.operators.phrase_batches import as_lists, as_mask
-from worklens.sources.scratch import materialise
 
-# A vector is shuffled once for each tile it is in, so tiles are large and are worked in strips.
+# A vector is shuffled once for each block, so blocks are large and are worked in strips.
 TILE_SIZE = 16_384
 _ROWS_PER_STRIP = 64
-
-# Pivots are broadcast, so their number is limited. Fewer make the search slower, never incomplete.
-MAX_PIVOTS = 2048
-_PIVOTS_PER_TILE = 2
-
-# Widens the reach a little, so that rounding error can only add visits.
-_SLACK = 1e-6
+_MAX_TASKS = 2**16
 
 
 def similarity_links(points: DataFrame, min_cosine: float, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -37,86 +28,49 @@ def similarity_links(points: DataFrame, min_cosine: float, tile_size: int = TILE
     """
     if not 0 < min_cosine <= 1:
         raise ValueError(f"The minimum cosine must be above 0 and at most 1, not {min_cosine}")
+    tiles = in_tiles(points, tile_size).groupBy("tile")
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, min_cosine), "node string, other string")
 
-    tiles = _tiles(_cell_members(points, min_cosine, tile_size), tile_size)
-    return tiles.groupBy("cell", "tile_row", "tile_column").applyInArrow(
-        lambda tile: _link_tile(tile, min_cosine), "node string, other string"
-    )
-
-
-def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Link each node to the lowest that the tile's close rows and columns connect it with."""
-    tile = tile.sort_by("node")
-    coded = tile["node"].combine_chunks().dictionary_encode()
-    nodes, codes = coded.dictionary, coded.indices.to_numpy()
-    unit = _unit_rows(tile["vector"].combine_chunks())
-    is_row = as_mask(tile["is_row"].combine_chunks())
-    rows, columns, column_codes = np.flatnonzero(is_row), unit[~is_row].T, codes[~is_row]
-
-    roots = np.arange(len(nodes))
-    for start in range(0, len(rows), _ROWS_PER_STRIP):
-        strip = rows[start : start + _ROWS_PER_STRIP]
-        close = np.flatnonzero(unit[strip] @ columns >= min_cosine)
-        row, column = np.divmod(close, len(column_codes))
-        one, other = roots[codes[strip[row]]], roots[column_codes[column]]
-        roots = lowest_connected(len(nodes), one, other)[roots]
-    linked = np.flatnonzero(roots != np.arange(len(nodes)))
-    return pa.table({"node": nodes.take(linked), "other": nodes.take(roots[linked])})
-
-
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
+def in_tiles(points: DataFrame, tile_size: int) -> DataFrame:
+    """Each point in the ``tile`` where its own ``block`` meets each ``partner`` block.
 
-def _cell_members(points: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
-    """Each point as ``resident`` of its nearest pivot's ``cell``, and as a visitor of others."""
-    count = points.count()
-    if count <= tile_size:
-        return materialise(points.withColumns({"cell": F.lit(0), "resident": F.lit(True)}))
-    wanted = min(_PIVOTS_PER_TILE * count // tile_size, MAX_PIVOTS)
-    chosen = points.orderBy(F.xxhash64("node")).limit(wanted).select("vector").toArrow()
-    pivots = points.sparkSession.sparkContext.broadcast(
-        _unit_rows(chosen["vector"].combine_chunks())
-    )
-    sine_of_half_angle = math.sqrt((1 - min_cosine) / 2)
-
-    @F.arrow_udf("home int, cells array<int>")
-    def cells_in_reach(vectors: pa.Array) -> pa.Array:
-        closeness = _unit_rows(vectors) @ pivots.value.T
-        home = closeness.argmax(axis=1)
-        gaps = np.sqrt(np.maximum(2 - 2 * pivots.value[home] @ pivots.value.T, 0))
-        # Divided by the gap between two pivots, this is the sine of the angle to their border.
-        lead = closeness.max(axis=1, keepdims=True) - closeness
-        owners, cells = np.nonzero(lead <= sine_of_half_angle * gaps + _SLACK)
-        offsets = np.searchsorted(owners, np.arange(len(vectors) + 1))
-        columns = pa.array(home, pa.int32()), as_lists(pa.array(cells, pa.int32()), offsets)
-        return pa.StructArray.from_arrays(columns, ["home", "cells"])
-
-    return materialise(
-        points.withColumn("reach", cells_in_reach("vector"))
-        .withColumn("cell", F.explode_outer("reach.cells"))
-        .select(*points.columns, "cell", (F.col("cell") == F.col("reach.home")).alias("resident"))
-    )
-
-
-def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
-    """Within a cell, let each block of residents (rows) meet each block of members (columns)."""
-    one_row_per_pivot = members.groupBy("cell").agg(
-        F.ceil(F.count_if("resident") / tile_size).alias("row_blocks"),
-        F.ceil(F.count("*") / tile_size).alias("column_blocks"),
+    Blocks have about ``tile_size`` points, or fewer where that is needed to occupy all cores.
+    """
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(points.count() / tile_size), math.ceil(math.sqrt(2 * cores)))
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    return (
+        points.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
+        .repartitionById(min(blocks * (blocks + 1) // 2, _MAX_TASKS), "tile")
     )
-    members = members.join(F.broadcast(one_row_per_pivot.where(F.col("row_blocks") > 0)), "cell")
 
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(blocks))
 
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+def compare_tile(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The cosine of each of a tile's pairs, in arrays of one shape: row, other row and cosine."""
+    unit = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
+    side = tile["block"].to_numpy() - tile["partner"].to_numpy()
+    rows, columns = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+    others = unit[columns]
+    for start in range(0, len(rows), _ROWS_PER_STRIP):
+        strip = rows[start : start + _ROWS_PER_STRIP]
+        if not side.any():
+            # A block meets itself, so each row is compared only with later ones.
+            one, other = (strip[index] for index in np.triu_indices(len(strip), 1))
+            yield one, other, np.einsum("ij,ij->i", unit[one], unit[other])
+            columns, others = columns[len(strip) :], others[len(strip) :]
+        yield tuple(np.broadcast_arrays(strip[:, None], columns, unit[strip] @ others.T))
 
-    def placed(rows: DataFrame, tile_row: Column, tile_column: Column, is_row: bool) -> DataFrame:
-        place = tile_row.alias("tile_row"), tile_column.alias("tile_column")
-        return rows.select("cell", *place, F.lit(is_row).alias("is_row"), "node", "vector")
 
-    as_rows = placed(members.where("resident"), own("row_blocks"), every("column_blocks"), True)
-    return as_rows.union(placed(members, every("row_blocks"), own("column_blocks"), False))
+def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """Link each node to the lowest that the tile's close pairs connect it with."""
+    tile = tile.sort_by("node")
+    roots = np.arange(len(tile))
+    for one, other, cosines in compare_tile(tile):
+        close = np.nonzero(cosines >= min_cosine)
+        roots = lowest_connected(len(tile), roots[one[close]], roots[other[close]])[roots]
+    linked = np.flatnonzero(roots != np.arange(len(tile)))
+    return pa.table({"node": tile["node"].take(linked), "other": tile["node"].take(roots[linked])})
