@@ -13,10 +13,12 @@ import pytest
 
 from tests.compare import assert_same_rows, files_in
 from worklens.operators.chunks import ADVERT_KEY
+from worklens.operators.language_model import LanguageModelExtractor
 from worklens.plans import capitalised, dictionary, threshold
 from worklens.plans.options import Inputs, RunOptions
 from worklens.plans.upkeep import resume_extraction
 from worklens.settings import SMALL_INPUT_RULES, ThresholdRules
+from worklens.sources.adverts import dated_in
 from worklens.sources.tables import read_table
 
 POLISHED = replace(dictionary.POLISHED, rules=SMALL_INPUT_RULES)
@@ -113,6 +115,44 @@ def test_the_dictionary_job_from_first_run_to_rerun(spark, inputs, folder, tmp_p
     assert_same_rows(second.table, first.table.where("year = 2024"))
 
 
+def test_each_minimum_has_an_audit_of_its_own(spark, inputs, tmp_path):
+    method = replace(POLISHED, other_minimums=[500])
+    dictionary.run_dictionary_job(spark, inputs, tmp_path, method, RunOptions(years=2024))
+    audit = read_table(spark, tmp_path / "audit").where("position > 0").collect()
+    for dataset in ("weights", "occupations", "sectors", "valuation"):
+        assert {row.min_adverts for row in audit if row.dataset == dataset} == {5, 500}
+    for row in audit:
+        shown = json.loads(row.row_json)
+        assert shown.get("min_adverts", row.min_adverts) == row.min_adverts
+        assert shown.get("global_count", row.min_adverts) >= row.min_adverts
+
+
+def test_a_default_run_that_fails_in_2023_keeps_the_years_before(spark, tiny_tables, tmp_path):
+    adverts = pq.read_table(f"{tiny_tables}/adverts.parquet")
+    years = pc.year(adverts["date"]).cast("string")
+    pq.write_table(adverts.drop_columns("full_text").append_column("full_text", years), tmp_path / "a")
+
+    def extract(failing_year=None):
+        def parse(texts):
+            if failing_year in texts:
+                raise RuntimeError("This failure is part of the test")
+            return [[("a year", 1.0)] for _ in texts]
+
+        model = LanguageModelExtractor(lambda: parse, "years")
+        inputs = Inputs(adverts=str(tmp_path / "a"), language_model=model)
+        return dictionary.run_packed_extraction(spark, inputs, tmp_path / "out")
+
+    with pytest.raises(Exception, match="part of the test"):
+        extract(failing_year="2023")
+    finished = files_in(tmp_path / "out")
+    resumed = extract()
+    assert written(resumed, "packed_chunks") == [2023, 2024, 2025]
+    assert finished.items() <= files_in(tmp_path / "out").items()
+    expected = dated_in(spark.read.parquet(str(tmp_path / "a")))
+    assert_same_rows(resumed.table["job_id", "year"], expected["job_id", "year"])
+    assert resumed.reports["rows loaded"]["all"] == expected.where("year >= 2023").count()
+
+
 def test_the_dictionary_job_stops_without_chunks_or_sectors(spark, inputs, tmp_path):
     with pytest.raises(ValueError, match="no chunks for any"):
         dictionary.run_dictionary_job(spark, inputs, tmp_path, options=RunOptions(years=2020))
@@ -191,7 +231,9 @@ def test_a_forced_capitalised_job_does_not_count_older_versions(spark, inputs, t
 def test_csv_folders_give_the_same_band_as_parquet(spark, inputs, folder, tmp_path):
     from_csv = replace(inputs, adverts=str(folder / "csv"), advert_format="csv")
     result = capitalised.run_band_job(spark, from_csv, tmp_path / "a")
-    assert [file["missing_columns"] for file in result.reports["rejected files"]] == [["full_text"]]
+    rejected = result.reports["rejected files"]
+    assert rejected["rows"] == 1
+    assert read_table(spark, rejected["path"]).first().missing_columns == ["full_text"]
     assert_same_rows(result.table, capitalised.run_band_job(spark, inputs, tmp_path / "b").table)
     assert_same_rows(result.table, capitalised.run_band_job(spark, from_csv, tmp_path / "a").table)
 

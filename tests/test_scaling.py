@@ -5,6 +5,7 @@ import subprocess
 import sys
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from worklens.operators.phrase_batches import split_words
 from worklens.queries import adverts, occupations
 from worklens.queries.tables import Tables
 from worklens.session import session_defaults
+from worklens.settings import SMALL_INPUT_RULES
 from worklens.sources.layout import for_extraction, gathered
 from worklens.sources.schema import ADVERT_SCHEMA
 
@@ -49,6 +51,24 @@ def test_a_large_input_is_moved_only_to_avoid_many_tiny_files(spark, day, below_
     assert shuffles(for_extraction(rows, below_year)) == expected
 
 
+def test_only_the_late_rows_of_an_input_in_delivery_order_are_moved(spark):
+    day = "if(id % 20 = 0, pmod(hash(id), 400), id div 2000) AS day"
+    rows = spark.range(0, 800_000, numPartitions=3 * spark.sparkContext.defaultParallelism)
+    rows = rows.selectExpr("id AS row_key", "2024 AS year", day)
+    arranged = for_extraction(rows, ["day"])
+    per_task = arranged.mapInArrow(
+        lambda batches: [pa.record_batch({"rows": [sum(map(len, batches))]})], "rows long"
+    )
+    unmoved = sum(size for (size,) in rows_of(per_task)[: rows.rdd.getNumPartitions()])
+    assert 0.94 * 800_000 < unmoved < 800_000
+    assert arranged.count() == arranged.distinct().count() == 800_000
+
+
+def test_classifying_scans_the_packed_rows_once(spark, tiny_tables):
+    flagged = Tables(spark, tiny_tables).vocabulary_flags(SMALL_INPUT_RULES)
+    assert len(re.findall(r"ReadSchema: .*job_id", plan_of(flagged))) == 1
+
+
 def test_a_day_with_most_adverts_is_shared_among_the_tasks_asked_for(spark):
     rows = spark.range(9000).selectExpr("id AS row_key", "2024 AS year", "least(id, 3000) AS day")
     assert share_of_largest_task(for_extraction(rows, ["day"], tasks=6)) < 0.25

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, rows_of, sql_rows
 from worklens.operators.anchors import grow_anchors
 from worklens.operators.classification import flag_by_threshold, flag_by_vocabulary
 from worklens.operators.features import chunk_counts, chunk_features
-from worklens.operators.quality import coverage
+from worklens.operators.quality import coverage, with_row_counts
 from worklens.operators.sketches import estimate_term_counts, yearly_term_sketches
 from worklens.operators.vocabulary import advert_totals, learn_terms, polish_terms
 from worklens.operators.word_model import WordModel
@@ -90,7 +90,8 @@ def test_silent_adverts_can_be_kept_with_no_evidence(table):
 def test_coverage_rounds_an_exact_half_up(table):
     rows = [advert(0, "4152", ["a"])] + [advert(1, None, ["a"])] * 799
     packed = table(PACKED_SCHEMA, rows)
-    report = coverage(packed, advert_totals(packed, SMALL_INPUT_RULES))
+    counted = with_row_counts(packed)
+    report = coverage(counted, advert_totals(counted.rows, SMALL_INPUT_RULES))
     assert rows_of(report) == [(800, 799, 1, 1, 0.13)]
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.codes import soc4_prefix
-from worklens.functions.numbers import percent
-from worklens.operators.joins import join_lookup
+from worklens.functions.numbers import percent, reaches
+from worklens.operators.joins import fits_broadcast, join_lookup
 from worklens.operators.vocabulary import term_uses, with_soc4
 from worklens.settings import CATEGORIES, Anchors, ThresholdRules, VocabularyRules
 
@@ -64,19 +64,32 @@ def count_terms(
     A subset is a condition on the columns of ``vocabulary_uses``, so several vocabularies or
     thresholds share one pass. Adverts that use no term are kept, with zeros.
     """
-    used = (
-        vocabulary_uses(packed, vocabulary, min_sim)
-        .groupBy(*YEARLY_ADVERT_KEY, "noun_chunk")
-        .agg(*(F.bool_or(condition).alias(name) for name, condition in subsets.items()))
-    )
-    adverts = with_soc4(packed).select(*YEARLY_ADVERT_KEY)
+    counts = {name: F.isnotnull("noun_chunk") & condition for name, condition in subsets.items()}
     return (
-        used.unionByName(adverts, allowMissingColumns=True)
+        _uses_and_adverts(packed, vocabulary, min_sim)
+        .groupBy(*YEARLY_ADVERT_KEY, "noun_chunk")
+        .agg(*(F.bool_or(condition).alias(name) for name, condition in counts.items()))
         .groupBy(*YEARLY_ADVERT_KEY)
         .agg(*(F.count_if(name).alias(name) for name in subsets))
     )
 
 
+def _uses_and_adverts(packed: DataFrame, vocabulary: DataFrame, min_sim: float) -> DataFrame:
+    """``vocabulary_uses``, and rows with a null term so that every advert has at least one.
+
+    That takes one scan, unless the uses must be shuffled: a second one then keeps the others out.
+    """
+    adverts = with_soc4(packed)
+    if not fits_broadcast(vocabulary):
+        uses = vocabulary_uses(packed, vocabulary, min_sim)
+        return uses.unionByName(adverts.select(*YEARLY_ADVERT_KEY), allowMissingColumns=True)
+    scores = adverts.select("*", F.posexplode_outer("sim_scores").alias("index", "sim_data"))
+    is_first, is_use = F.zeroifnull("index") == 0, reaches(F.col("sim_data"), min_sim)
+    is_term = F.when(is_use, F.get("noun_chunks", "index")) == F.col("noun_chunk")
+    matched = scores.where(is_first | is_use).join(F.broadcast(vocabulary), is_term, "left")
+    return matched.where(is_first | F.isnotnull("noun_chunk"))
+
+
 def count_side_by_side(
     packed: DataFrame, vocabularies: DataFrame, cases: Mapping[str, VocabularyRules]
 ) -> DataFrame:

@@ -10,22 +10,27 @@ from worklens.functions.dates import in_years, month_number
 from worklens.operators.chunks import ADVERT_KEY, count_reaching
 from worklens.operators.extraction import Extractor
 from worklens.operators.vocabulary import ANY_ANCHOR, EVERYWHERE
+from worklens.reporting import Observed
 from worklens.settings import AVAILABLE_YEARS
 
 # The name of a monthly delivery.
 _RUN_ID = r"\Arun-([0-9]{4})-(0[1-9]|1[0-2])\z"
 
 
-def coverage(packed: DataFrame, totals: Mapping[str, int]) -> DataFrame:
+def with_row_counts(packed: DataFrame) -> Observed:
+    """Packed rows that are counted for ``coverage`` while their terms are."""
+    unparseable = F.count_if(soc4_digits(F.col("soc_2020")).isNull())
+    return Observed(packed, total_rows=F.count("*"), unparseable_rows=unparseable)
+
+
+def coverage(packed: Observed, totals: Mapping[str, int]) -> DataFrame:
     """One row: how many packed rows have no usable code, and how many adverts carry a signal.
 
-    ``totals`` are those of the rows' term counts; see ``worklens.operators.vocabulary``.
+    ``totals`` were counted from ``packed.rows``; see ``worklens.operators.vocabulary``.
     """
-    counts = packed.agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(soc4_digits(F.col("soc_2020")).isNull()).alias("unparseable_rows"),
-        F.lit(totals[EVERYWHERE]).cast("long").alias("valid_adverts"),
-        F.lit(totals[ANY_ANCHOR]).cast("long").alias("valid_anchor_adverts"),
+    valid = {"valid_adverts": totals[EVERYWHERE], "valid_anchor_adverts": totals[ANY_ANCHOR]}
+    counts = packed.rows.sparkSession.range(0, 1, numPartitions=1).select(
+        *(F.lit(n).cast("long").alias(name) for name, n in (packed.figures() | valid).items())
     )
     # Decimal division, so that an exact half is rounded up.
     share = F.try_divide(F.col("valid_adverts").cast("decimal(15,0)") * 100, "total_rows")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from worklens.operators.chunks import packed_chunks
 from worklens.operators.classification import flag_at_minimums, summarise
 from worklens.operators.league_tables import leading_terms, word_cloud_weights
-from worklens.operators.quality import coverage
+from worklens.operators.quality import coverage, with_row_counts
 from worklens.operators.sectors import allocate
 from worklens.operators.valuation import (
     TOTAL_SHARE,
@@ -109,7 +109,7 @@ def run_dictionary_job(
         occupations=occupations,
         sectors=sectors,
         valuation=valuation,
-        by=_BY,
+        minimums=method.minimums,
         year=options.audit_year,
     )
     if options.charts:
@@ -138,8 +138,9 @@ def _learn(run: Run, packed: DataFrame, method: DictionaryMethod) -> DataFrame:
         F.count_if(F.col("global_count") >= minimum).alias(f"terms_in_{minimum}_adverts")
         for minimum in method.minimums
     ]
-    counts = count_by_anchor(packed, rules)
-    run.report("coverage", coverage(packed, counts.totals))
+    scanned = with_row_counts(packed)
+    counts = count_by_anchor(scanned.rows, rules)
+    run.report("coverage", coverage(scanned, counts.totals))
     vocabulary = run.publish("vocabulary", select_vocabulary(counts, rules))
     run.report("vocabulary size", vocabulary.agg(*sizes))
     if method.min_gold is None:

@@ -15,6 +15,7 @@ from worklens.operators.valuation import economy_totals
 from worklens.plans.run import Run
 from worklens.settings import AUDIT_YEAR
 from worklens.sources.versions import published, utc_now
+from worklens.sources.years import union_all
 
 
 def write_audit(
@@ -25,19 +26,32 @@ def write_audit(
     occupations: DataFrame,
     sectors: DataFrame,
     valuation: DataFrame,
-    by: Sequence[str] = ("year",),
+    minimums: Sequence[int] = (),
     year: int = AUDIT_YEAR,
 ) -> DataFrame:
-    """Publish the first rows of each result, the summaries for one year, with ``audited_at``."""
-    in_year = F.col("year") == year
-    tables = {
-        "vocabulary": AuditedTable(vocabulary, ["noun_chunk"], [highest_first("relative_share")]),
-        "weights": AuditedTable(weights, ["soc4", "sic_code"]),
-        "occupations": AuditedTable(occupations.where(in_year), [*by, "soc4"]),
-        "sectors": AuditedTable(sectors.where(in_year), [*by, "sic_code"]),
-        "valuation": AuditedTable(valuation, [*by, "sic_code"]),
-    }
-    return published(audit_rows(tables).withColumn("audited_at", F.lit(utc_now())), path)
+    """Publish the first rows of each result, the summaries for one year, with ``audited_at``.
+
+    Results that hold several ``minimums`` get a whole audit for each, under its ``min_adverts``.
+    """
+
+    def audit(terms: DataFrame | None, chosen: Column) -> DataFrame:
+        in_year = chosen & (F.col("year") == year)
+        tables = {
+            "vocabulary": AuditedTable(terms, ["noun_chunk"], [highest_first("relative_share")]),
+            "weights": AuditedTable(weights, ["soc4", "sic_code"]),
+            "occupations": AuditedTable(occupations.where(in_year), ["year", "soc4"]),
+            "sectors": AuditedTable(sectors.where(in_year), ["year", "sic_code"]),
+            "valuation": AuditedTable(valuation.where(chosen), ["year", "sic_code"]),
+        }
+        return audit_rows(tables)
+
+    def audit_at(minimum: int) -> DataFrame:
+        terms = vocabulary.where(F.col("global_count") >= minimum)
+        rows = audit(terms, F.col("min_adverts") == minimum)
+        return rows.select(F.lit(minimum).alias("min_adverts"), "*")
+
+    rows = union_all(map(audit_at, minimums)) if minimums else audit(vocabulary, F.lit(True))
+    return published(rows.withColumn("audited_at", F.lit(utc_now())), path)
 
 
 def publish_charts(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from worklens.operators.anchors import grow_anchors
 from worklens.operators.intensity import term_spread
 from worklens.operators.league_tables import leading_terms, word_cloud_weights
-from worklens.operators.quality import coverage
+from worklens.operators.quality import coverage, with_row_counts
 from worklens.operators.sweeps import revision_after, sweep_vocabularies
 from worklens.operators.variants import group_variants
 from worklens.operators.vocabulary import (
@@ -83,8 +83,8 @@ def coverage_report(
     spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
 ) -> DataFrame:
     """How many rows have an unusable occupation code, and how many adverts carry any signal."""
-    packed = Tables(spark, folder).packed
-    return coverage(packed, advert_totals(packed, rules))
+    packed = with_row_counts(Tables(spark, folder).packed)
+    return coverage(packed, advert_totals(packed.rows, rules))
 
 
 def top_terms(
