@@ -222,5 +222,7 @@ COMMANDS = {
         (*_STREAM, "vocabulary"),
     ),
     "stream-vocabulary": Command(stream_vocabulary, (*_LEARNING, *_BATCHES), _STREAM),
-    "query": Command(run_query, (*_RULES, "output"), ("name", "tables")),
+    "query": Command(
+        run_query, (*_RULES, "language_model", "min_share", "output"), ("name", "tables")
+    ),
 }

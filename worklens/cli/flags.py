@@ -64,7 +64,7 @@ FLAGS = {
     "seed": _number(int, "the seed of all random draws"),
     "target": {"metavar": "WORD", "help": 'the word to score chunks against, instead of "data"'},
     "force": _switch("redo years and stages that are already stored"),
-    "years_per_write": _number(int, "finish the extraction this many years at a time"),
+    "years_per_write": _number(int, "finish the extraction this many years at a time, not one"),
     "extraction_tasks": _number(int, "spread the extraction over this many tasks"),
     "audit_year": _number(int, "the year whose summaries the audit shows"),
     "charts": _switch("also publish the tables behind the usual charts"),
@@ -78,6 +78,7 @@ FLAGS = {
     "other_minimums": {**_number(int, "further values of --min-adverts to report"), "nargs": "+"},
     "min_relative_frequency": _number(float, "how much commoner a term must be among anchors"),
     "min_gold": _number(float, "the cosine with a core data word that a term must reach"),
+    "min_share": _number(float, "the share of a word's uses from which it votes for a label"),
     "keep_silent": _switch("count adverts without a data-like chunk in the denominator too"),
     "list_chunks": _switch("store each advert's data-like chunks with its features"),
     "top_chunks": _number(int, "the chunks to keep for each advert"),

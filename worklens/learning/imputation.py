@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.codes import soc4_digits
-from worklens.learning.votes import VoteModel, feature_rows
+from worklens.learning.votes import MIN_SHARE, VoteModel, feature_rows
 from worklens.learning.word_counts import word_features
 from worklens.operators.classification import FLAGS, YEARLY_ADVERT_KEY
 from worklens.operators.joins import join_lookup
@@ -17,7 +17,9 @@ from worklens.sources.scratch import materialise, with_row_ids
 _WORDING = ("job_title", "full_text")
 
 
-def impute_occupations(adverts: DataFrame, first_held_out_year: int) -> DataFrame:
+def impute_occupations(
+    adverts: DataFrame, first_held_out_year: int, min_share: float = MIN_SHARE
+) -> DataFrame:
     """Learn ``soc4`` from titles and texts, and give every other row a ``predicted_soc4``.
 
     The training rows are those that have a usable code and are dated before the held-out years.
@@ -25,7 +27,8 @@ def impute_occupations(adverts: DataFrame, first_held_out_year: int) -> DataFram
     adverts = adverts.withColumn("soc4", soc4_digits(F.col("soc_2020")))
     early = F.col("date") < datetime.date(first_held_out_year, 1, 1)
     for_training = F.col("date").isNotNull() & early & F.col("soc4").isNotNull()
-    model = VoteModel.train(word_features(adverts.where(for_training), "soc4", _WORDING), "soc4")
+    tallies = word_features(adverts.where(for_training), "soc4", _WORDING)
+    model = VoteModel.train(tallies, "soc4", min_share)
 
     shown = ["job_id", "date", "soc_2020", "soc4"]
     others = with_row_ids(adverts.where(~for_training).select(*shown, *_WORDING))
@@ -40,7 +43,10 @@ def _category() -> Column:
 
 
 def impute_categories(
-    packed: DataFrame, flagged: DataFrame, first_held_out_year: int | None = None
+    packed: DataFrame,
+    flagged: DataFrame,
+    first_held_out_year: int | None = None,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """Learn the ``category`` of intensive adverts from their chunks, and predict it for the others.
 
@@ -60,7 +66,7 @@ def impute_categories(
     if first_held_out_year is not None:
         for_training &= F.col("year") < first_held_out_year
     tallies = examples.where(for_training).withColumn("count", F.lit(1))
-    model = VoteModel.train(tallies, "category")
+    model = VoteModel.train(tallies, "category", min_share)
     return model.predict(examples.where(~for_training), [*key, "category"], "predicted_category")
 
 

@@ -25,6 +25,9 @@ CONSTANT_FEATURE = ""
 # Weights are whole numbers, so that their sum does not depend on the order of adding them.
 _WEIGHT_SCALE = 1e9
 
+# With this share a feature votes for at most 20 labels, which keeps prediction cheap.
+MIN_SHARE = 0.05
+
 
 def feature_rows(features: Column) -> Column:
     """A generator of one ``feature`` row per distinct entry of an example's array of texts."""
@@ -38,9 +41,10 @@ class VoteModel:
     votes: DataFrame
 
     @classmethod
-    def train(cls, tallies: DataFrame, label: str, min_share: float = 0.05) -> "VoteModel":
+    def train(cls, tallies: DataFrame, label: str, min_share: float = MIN_SHARE) -> "VoteModel":
         """Learn from the ``count`` of examples with each ``feature`` and value of ``label``.
 
+        A feature votes only for labels that have ``min_share`` of its examples; 0 keeps all votes.
         There must be few labels, as there are few codes: a window holds one row for each.
         """
         count, is_constant = F.col("count"), F.col("feature") == CONSTANT_FEATURE

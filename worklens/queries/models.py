@@ -8,7 +8,7 @@ from worklens.learning.imputation import (
     impute_occupations,
     with_learned_categories,
 )
-from worklens.learning.votes import accuracy
+from worklens.learning.votes import MIN_SHARE, accuracy
 from worklens.learning.word_vectors import train_vectors
 from worklens.operators.classification import summarise
 from worklens.operators.sectors import allocate
@@ -34,21 +34,24 @@ def train_word_vectors(spark: SparkSession, folder: str, output: str | None = No
     return scored.select("word", "occurrences", F.round(F.col("cosines")[0], 12).alias("sim_data"))
 
 
-def impute_occupation(spark: SparkSession, folder: str) -> DataFrame:
+def impute_occupation(spark: SparkSession, folder: str, min_share: float = MIN_SHARE) -> DataFrame:
     """A predicted occupation for every advert row that has no usable code or is held out."""
     adverts = for_extraction(Tables(spark, folder).all_adverts)
-    predictions = materialise(impute_occupations(adverts, HELD_OUT_YEAR))
+    predictions = materialise(impute_occupations(adverts, HELD_OUT_YEAR, min_share))
     report("occupation accuracy", accuracy(predictions, "soc4", "predicted_soc4"))
     return predictions
 
 
 def learn_work_category(
-    spark: SparkSession, folder: str, rules: VocabularyRules = SMALL_INPUT_RULES
+    spark: SparkSession,
+    folder: str,
+    rules: VocabularyRules = SMALL_INPUT_RULES,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """A predicted category for intensive adverts outside the anchors, and for the held-out ones."""
     tables = Tables(spark, folder)
-    predictions = impute_categories(tables.packed, tables.vocabulary_flags(rules), HELD_OUT_YEAR)
-    predictions = materialise(predictions)
+    flagged = tables.vocabulary_flags(rules)
+    predictions = materialise(impute_categories(tables.packed, flagged, HELD_OUT_YEAR, min_share))
     report("category accuracy", accuracy(predictions, "category", "predicted_category"))
     return predictions
 
