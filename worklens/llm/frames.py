@@ -6,10 +6,11 @@ text, and returns to the rows by the text's key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from worklens.operators.joins import join_lookup
+from worklens.reporting import Observed
 from worklens.sources.scratch import materialise, with_row_ids
 
 # A row id holds the number of its partition above this many bits.
@@ -43,9 +44,8 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def materialise_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
     """Store a DataFrame, and take aggregates of its rows on the way."""
-    observation = Observation()
-    named = (figure.alias(name) for name, figure in figures.items())
-    return materialise(frame.observe(observation, *named)), Row(**observation.get)
+    observed = Observed(frame, **figures)
+    return materialise(observed.rows), Row(**observed.figures())
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
