@@ -6,7 +6,8 @@ as *fillings* with a number of bins each. Its size depends on the capacity, and
 
 import bisect
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 
@@ -76,7 +77,7 @@ def is_dominated(companions: Filling, waste: int, outside: int) -> bool:
     return bool((stand_ins | several) & outside)
 
 
-def _as_plan(entries: Iterator[tuple[Filling, int]] | list[tuple[Filling, int]]) -> Plan:
+def _as_plan(entries: Iterable[tuple[Filling, int]]) -> Plan:
     plan = Plan()
     for filling, times in entries:
         plan[filling] += times
@@ -87,6 +88,7 @@ class _Search:
     """Depth-first branch and bound. Each node completes the bin of the longest item left."""
 
     _STEPS_PER_NODE = 50
+    _CHOICES_COMPARED = 64
 
     def __init__(self, counts: np.ndarray, steps: int):
         self._counts, self._capacity, self._steps = counts.copy(), len(counts) - 1, steps
@@ -141,8 +143,7 @@ class _Search:
         sums = _SubsetSums(stock, room)
         self._steps -= len(stock)
         for waste in range(room + 1):
-            for companions in sums.making(room - waste):
-                self._steps -= len(companions) + 1
+            for companions in self._plentiful_first(sums.making(room - waste), stock):
                 if self._steps < 0 or total + waste > (self._best - 1 - self._used) * self._capacity:
                     return
                 used_up = sum(1 << n for n, uses in Counter(companions).items() if uses == stock[n])
@@ -151,6 +152,14 @@ class _Search:
                     for times in sorted({self._most_bins(filling), 1}, reverse=True):
                         yield filling, times
 
+    def _plentiful_first(
+        self, choices: Iterator[Filling], stock: dict[int, int]
+    ) -> Iterator[Filling]:
+        """Of every few choices, first those that spare the rare lengths which later bins need."""
+        while few := list(islice(choices, self._CHOICES_COMPARED)):
+            self._steps -= sum(map(len, few)) + len(few)
+            yield from sorted(few, key=lambda choice: sum(1 / stock[length] for length in choice))
+
     def _most_bins(self, filling: Filling) -> int:
         return min(int(self._counts[length]) // uses for length, uses in Counter(filling).items())
 
@@ -168,8 +177,14 @@ class _SubsetSums:
                 sums, left, lot = (sums | sums << lot * length) & mask, left - lot, 2 * lot
             self._reachable.append(sums)
 
-    def making(self, total: int, among: int | None = None) -> Iterator[Filling]:
-        """The choices from the ``among`` shortest lengths that add up to ``total``, longest first."""
+    def making(self, total: int) -> Iterator[Filling]:
+        """All choices that add up to ``total``: those of two items, and then the others."""
+        for short in reversed(self._lengths[: bisect.bisect_right(self._lengths, total // 2)]):
+            if self._stock.get(total - short, 0) > (2 * short == total):
+                yield total - short, short
+        yield from (each for each in self._choices(total, len(self._lengths)) if len(each) != 2)
+
+    def _choices(self, total: int, among: int) -> Iterator[Filling]:
         if total == 0:
             yield ()
             return
@@ -179,4 +194,4 @@ class _SubsetSums:
             length = self._lengths[place]
             for uses in range(min(self._stock[length], total // length), 0, -1):
                 if self._reachable[place] >> (rest := total - uses * length) & 1:
-                    yield from ((length,) * uses + more for more in self.making(rest, place))
+                    yield from ((length,) * uses + more for more in self._choices(rest, place))
