@@ -14,6 +14,10 @@ TURNS = "conv_id long, turn long, role string, text string"
 PLAIN = ChatTemplate("[", "]", ";")
 
 
+def plainly(chat: list[tuple[str, str]]) -> str:
+    return "".join(f"[{role}]{text};" for role, text in chat)
+
+
 @pytest.fixture(scope="module")
 def turns(table):
     return lambda rows: with_clashing_columns(table(TURNS, rows))
@@ -26,7 +30,7 @@ def test_only_conversations_that_nothing_continues_stay(turns, part_turns):
     rows = [(n, n + 3 * at, *turn) for n, chat in enumerate(chats) for at, turn in enumerate(chat)]
     draws.shuffle(rows)
     expected = [
-        (n, part, len(chat), chats.count(chat), "".join(f"[{r}]{t};" for r, t in chat[at:][:part_turns]))
+        (n, part, len(chat), chats.count(chat), plainly(chat[at : at + part_turns]))
         for n, chat in enumerate(chats)
         if chats.index(chat) == n and not any(chat == c[: len(chat)] != c for c in chats)
         for part, at in enumerate(range(0, len(chat), part_turns))

@@ -66,4 +66,5 @@ def test_the_query_marks_the_documents_that_quote_an_item(spark, tiny_tables):
     quoted = [text for _, text in rows_of(read(spark, tiny_tables, "benchmark"))]
     expected = [(number, any(item in text for item in quoted)) for number, text in docs]
     assert any(leaked for _, leaked in expected)
-    assert_same_rows(benchmark_contamination(spark, tiny_tables)["doc_id", "contaminated"], expected)
+    marked = benchmark_contamination(spark, tiny_tables)
+    assert_same_rows(marked["doc_id", "contaminated"], expected)

@@ -22,7 +22,8 @@ def optimal_bins(lengths: list[int], capacity: int) -> int:
         options = []
         for at, length in enumerate(left):
             bins, load = bins_and_last_load(left[:at] + left[at + 1 :])
-            options.append((bins, load + length) if load + length <= capacity else (bins + 1, length))
+            fits = load + length <= capacity
+            options.append((bins, load + length) if fits else (bins + 1, length))
         return min(options, default=(0, capacity))
 
     return bins_and_last_load(tuple(sorted(lengths)))[0]

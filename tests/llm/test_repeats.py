@@ -47,7 +47,8 @@ def test_suffixes_and_common_prefixes_are_those_of_a_plain_sort(stretches, cap,
     text = [symbol for stretch, times in stretches for symbol in stretch * times] + [0]
     suffixes, common = suffix_array(np.array(text, np.uint16), 5, cap, Workspace(None, batch))
     expected = sorted(range(len(text)), key=lambda at: text[at:])
-    shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(expected, expected[1:])]
+    neighbours = zip(expected, expected[1:])
+    shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in neighbours]
     assert suffixes.tolist() == expected
     assert common.tolist() == [0, *(min(size, cap) for size in shared)]
 

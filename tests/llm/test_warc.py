@@ -122,12 +122,13 @@ def test_a_failed_attempt_adds_no_record(spark, tmp_path):
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("a lost task")
 
-    pages = spark.range(0, 3000, 1, 2).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    pages = spark.range(0, 3000, 1, 2).selectExpr("id page_id", "'u' url", "string(id) html")
+    pages = pages.mapInArrow(fail_once, PAGES)
     with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-        write_archives(pages.mapInArrow(fail_once, PAGES), str(tmp_path), ArchiveLayout(file_bytes=10**5))
+        write_archives(pages, str(tmp_path), ArchiveLayout(file_bytes=10**5))
     captures = list_captures(read_chunks(spark, str(tmp_path)))
     assert len(list(tmp_path.glob("*.gz"))) > spark.read.parquet(str(tmp_path / "manifest")).count()
-    assert_same_rows(captures.select(*CAPTURE), [capture(n, str(n), "response") for n in range(3000)])
+    assert_same_rows(captures[CAPTURE], [capture(n, str(n), "response") for n in range(3000)])
 
 
 def test_an_empty_table(spark, table, tmp_path):

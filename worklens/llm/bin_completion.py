@@ -131,7 +131,8 @@ class _Search:
         counts = self._counts
         longest = int(np.flatnonzero(counts)[-1])
         room = self._capacity - longest
-        stock = {n: int(counts[n]) - (n == longest) for n in np.flatnonzero(counts[: room + 1]).tolist()}
+        fitting = np.flatnonzero(counts[: room + 1]).tolist()
+        stock = {length: int(counts[length]) - (length == longest) for length in fitting}
         stock = {length: count for length, count in stock.items() if count}
         if not stock or room in stock:
             # An exact partner, or the lack of any, dominates every other filling.
@@ -144,7 +145,8 @@ class _Search:
         self._steps -= len(stock)
         for waste in range(room + 1):
             for companions in self._plentiful_first(sums.making(room - waste), stock):
-                if self._steps < 0 or total + waste > (self._best - 1 - self._used) * self._capacity:
+                allowed_waste = (self._best - 1 - self._used) * self._capacity - total
+                if self._steps < 0 or waste > allowed_waste:
                     return
                 used_up = sum(1 << n for n, uses in Counter(companions).items() if uses == stock[n])
                 if not is_dominated(companions, waste, to_be_had & ~used_up):

@@ -2,7 +2,7 @@
 
 Many services log the whole history again with each new turn, so most logged conversations are
 snapshots of a longer one. A rolling hash names every prefix of every conversation. An anti-join
-then keeps the conversations whose last hash is no other's proper prefix, and only they are rendered.
+then keeps the conversations whose last hash is no other's proper prefix. Only they are rendered.
 """
 
 from dataclasses import dataclass
@@ -111,9 +111,10 @@ def _prefix_hashes(turns: DataFrame, part_turns: int) -> DataFrame:
 
     parts = Window.partitionBy("conversation").orderBy("part")
     earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
+    before = {half: F.bit_xor(F.bit_xor(half)).over(earlier) for half in _HALVES}
     carried = terms.groupBy(*keys).agg(
         F.max(F.max("n_turns")).over(Window.partitionBy("conversation")).alias("all_turns"),
-        *(F.zeroifnull(F.bit_xor(F.bit_xor(h)).over(earlier)).alias(f"{h}_before") for h in _HALVES),
+        *(F.zeroifnull(total).alias(f"{half}_before") for half, total in before.items()),
     )
     running = terms.withColumns({half: F.bit_xor(half).over(in_part) for half in _HALVES})
     return running.join(carried, keys).select(

@@ -200,7 +200,8 @@ class _Sieve:
     _MAX_BITS, _BITS_PER_HASH, _SHIFTS = 2**27, 128, (0, 18, 36)
 
     def __init__(self, hashes: DataFrame, at_most: int):
-        self._mask = min(2 ** (self._BITS_PER_HASH * (at_most + 1)).bit_length(), self._MAX_BITS) - 1
+        wanted = self._BITS_PER_HASH * (at_most + 1)
+        self._mask = min(2 ** wanted.bit_length(), self._MAX_BITS) - 1
         probes = (F.shiftright(hashes[0], shift).bitwiseAND(self._mask) for shift in self._SHIFTS)
         cells = (
             hashes.select(F.explode(F.array(*probes)).alias("bit"))

@@ -51,7 +51,8 @@ def build_index(
     vectors = materialise(_usable(embeddings))
     shards = F.ceil(F.count("*") / shard_rows).alias("shards")
     counts = materialise(vectors.groupBy("dimensions").agg(shards))
-    dealt = join_lookup(vectors, counts, ["dimensions"]).withColumn("shard", F.pmod("draw", "shards"))
+    dealt = join_lookup(vectors, counts, ["dimensions"])
+    dealt = dealt.withColumn("shard", F.pmod("draw", "shards"))
     return materialise(
         spread(dealt, "dimensions", "shard")
         .groupBy("dimensions", "shard")
@@ -105,7 +106,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     is_finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
     has_length = F.exists("vector", lambda number: number != 0)
     rows = rows.where(F.isnotnull("vec_id") & is_finite & has_length).distinct()
-    return rows.withColumns({"dimensions": F.size("vector"), "draw": F.xxhash64("vec_id", "vector")})
+    return rows.selectExpr("*", "size(vector) AS dimensions", "xxhash64(vec_id, vector) AS draw")
 
 
 def _nearest(

@@ -1,6 +1,6 @@
 """Packing tokenised documents into training sequences, without cutting any that fits in one.
 
-Spark tokenises and cuts the documents and counts the pieces of each length. Bin completion plans the
+Spark tokenises and cuts the documents and counts the pieces by length. Bin completion plans the
 sequences from those counts, for the whole corpus at once. Spark then numbers the pieces of each
 length and joins them with their places in the plan.
 """
@@ -21,11 +21,11 @@ from worklens.operators.joins import join_lookup
 from worklens.reporting import report
 from worklens.sources.scratch import with_row_ids
 
-_PLACE_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_PLACE_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
-    """Each document's tokens and ``end_id``, in pieces of at most ``capacity``. Nothing is shuffled.
+    """Each document's tokens and ``end_id``, in pieces of at most ``capacity``, without a shuffle.
 
     A piece has its ``doc_id``, its number as ``piece``, its ``start`` in the document, its
     ``length``, and its ``ids`` as little-endian 32-bit numbers. Only the first piece of a document

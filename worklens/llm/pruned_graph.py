@@ -146,7 +146,7 @@ def _prune_over(points: np.ndarray, graph: np.ndarray, edges: int, shape: GraphS
 
 
 def _attach_strays(points: np.ndarray, graph: np.ndarray, beam: int) -> None:
-    """Chain the nodes that nothing leads to behind their nearest other, in the spare last column."""
+    """Chain the nodes that nothing leads to behind their nearest other, in the spare column."""
     reached = np.zeros(len(points) + 1, bool)
     reached[NONE] = True
     frontier = np.arange(min(ENTRY_POINTS, len(points)))

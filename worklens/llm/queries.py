@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a folder, as a function of ``(spark, folder)``."""
+"""Each corpus operator applied to a whole table, as a function of ``(spark, folder)``."""
 
 import os
 
@@ -120,6 +120,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
-def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
     return packing_layout(read(spark, folder, "documents"), tokenizer_dir)

@@ -48,9 +48,9 @@ class RepeatRules:
     """What is removed, and how the work is shared.
 
     A byte goes if a window of ``length`` bytes that covers it also starts anywhere else, unless the
-    whole removed run has fewer than ``min_words`` words. The other settings never change the result.
+    whole removed run has fewer than ``min_words`` words. No other setting changes the result.
 
-    One task sorts about ``shard_bytes``, with ``batch`` suffixes in memory at a time. An anchor with
+    A task sorts about ``shard_bytes``, with ``batch`` suffixes in memory at a time. An anchor with
     over ``crowd`` different segments is split. Queues spill to ``spill_folder``, which must be
     mounted on the executors. It defaults to the shared folder if that is a mounted path, and
     otherwise to virtual memory.
@@ -88,7 +88,8 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
         changed = changed.withField("n_chars", F.length(text).cast(n_chars_type))
     is_whole = F.size("cut.spans") == 0
     cut = _with_cut(rows, rules, whole_characters=True).where(is_whole | text.rlike(r"\S"))
-    return cut.select(F.when(is_whole, F.col("row")).otherwise(changed).alias("row")).select("row.*")
+    row = F.when(is_whole, F.col("row")).otherwise(changed)
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def _with_cut(rows: DataFrame, rules: RepeatRules, whole_characters: bool = False) -> DataFrame:
@@ -126,7 +127,7 @@ def _spans(texts: DataFrame, rules: RepeatRules) -> DataFrame:
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     runs = covered.withColumn("opens", F.col("start") > reached)
     runs = runs.withColumn("run", F.count_if("opens").over(in_text)).groupBy("key", "run")
-    runs = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    runs = runs.agg(F.expr("struct(min(start) AS start, max(end) AS end)").alias("span"))
     return runs.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
@@ -235,7 +236,7 @@ def _cut_into_segments(
 def _runs_of_windows(
     block: np.ndarray, bounds: np.ndarray, length: int, stride: int, hasher: StretchHasher
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first window of each run with one anchor, that anchor, and whether it moves in the run."""
+    """The first window of each run with one anchor, that anchor, and whether it moves there."""
     windows, span = len(block) - length + 1, length - stride + 1
     hashes = hasher(block, slice(0, len(block) - span + 1), slice(span, None))
     lowest, covered = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64), 1

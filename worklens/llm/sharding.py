@@ -40,7 +40,7 @@ def assign_shards(
     """For each row: ``doc_id``, ``size``, ``text_crc32``, its ``shard`` and its ``slot`` there.
 
     The size is the text's UTF-8 bytes plus the overhead; null equals empty. Equal texts share a
-    shard, even if they overfill it, and the other shards are then even among themselves. Slots count
+    shard, even if they overfill it, and the others are then even among themselves. Slots count
     from 0 in the order of the ids, null first. Repeated rows each get a slot, and other columns are
     ignored. No text is shuffled.
     """

@@ -42,7 +42,7 @@ _ENTRY_OVERHEAD_BYTES = 140
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's ``definition`` in JSON, and the id of each string that is one ``whole`` token."""
+    """A tokenizer's JSON ``definition``, and the id of each string that is one ``whole`` token."""
 
     definition: str
     whole: dict[bytes, int]

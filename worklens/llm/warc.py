@@ -40,7 +40,9 @@ _MAX_READ_TASKS = 2**17
 # What RFC 3986 allows in a URI besides letters, digits and "-._~".
 _URI_CHARACTERS = ":/?#[]@!$&'()*+,;=%"
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 
 _CHUNK_TYPES = {
     "archive": ("string", pa.string()),

@@ -10,6 +10,9 @@ from typing import BinaryIO, NamedTuple
 # The profile of a revisit record whose payload equals that of an earlier record.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# Headers of a record that holds only part of the payload that its digest describes.
+_PARTIAL = {"warc-truncated", "warc-segment-number"}
+
 _LINE_END = b"\r\n"
 _MAX_HEAD_BYTES = 2**22
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -109,7 +112,7 @@ class _Record:
             yield self.chunk(self._read(chunk_bytes), is_last=False)
         last = self.chunk(self._read(self._unread), is_last=True)
         algorithm, _, stated = self._headers.get("warc-payload-digest", "").upper().partition(":")
-        is_whole = self._headers.get("warc-type") != "revisit" and "warc-truncated" not in last.headers
+        is_whole = last.headers.get("warc-type") != "revisit" and not _PARTIAL & last.headers.keys()
         agrees = stated in (last.payload_digest, self._digest.hexdigest().upper())
         is_wrong = algorithm == "SHA1" and is_whole and not agrees
         yield last._replace(fault="wrong payload digest") if is_wrong else last
