@@ -108,7 +108,7 @@ def test_both_routes_give_the_same_chunks_for_every_code_point(spark, vectors, a
     def extracted():
         found = PhraseExtractor(STOP_WORDS, WordModel(vectors)).extract(rows, ["job_id"])
         scores = "aggregate(sim_scores, 0D, (total, score) -> total + score)"
-        return rows_of(found.selectExpr("job_id", "n_chunks_total", "xxhash64(noun_chunks)", scores))
+        return rows_of(found.selectExpr("job_id", "n_chunks_total", "hash(noun_chunks)", scores))
 
     with session_defaults(spark, {BROADCAST_LIMIT_SETTING: "0"}):
         by_join = extracted()
@@ -118,7 +118,8 @@ def test_both_routes_give_the_same_chunks_for_every_code_point(spark, vectors, a
 def test_a_large_model_of_mostly_unused_words_shuffles_no_phrase(spark, vectors, adverts):
     unused = spark.range(5000).selectExpr("concat('w', id)", "array(1F, 2F, float(id))")
     rows = adverts("SQL team and paper, w7", None)
-    expected = rows_of(PhraseExtractor(STOP_WORDS, WordModel(vectors.union(unused))).extract(rows, []))
+    whole = WordModel(vectors.union(unused))
+    expected = rows_of(PhraseExtractor(STOP_WORDS, whole).extract(rows, []))
     with session_defaults(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         model = WordModel(vectors.union(unused))
         found = PhraseExtractor(STOP_WORDS, model).extract(rows, [])

@@ -102,7 +102,8 @@ def test_ratios_are_compared_exactly_beyond_64_bits(evaluate):
 
 
 def labels_of(phrases, compact):
-    return dict(zip(phrases, chunk_labels(lower_case(pa.array(list(phrases))), compact).to_pylist()))
+    labels = chunk_labels(lower_case(pa.array(list(phrases))), compact)
+    return dict(zip(phrases, labels.to_pylist()))
 
 
 def test_a_label_loses_digits_and_outer_space_but_not_inner_space():

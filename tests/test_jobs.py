@@ -130,7 +130,8 @@ def test_each_minimum_has_an_audit_of_its_own(spark, inputs, tmp_path):
 def test_a_default_run_that_fails_in_2023_keeps_the_years_before(spark, tiny_tables, tmp_path):
     adverts = pq.read_table(f"{tiny_tables}/adverts.parquet")
     years = pc.year(adverts["date"]).cast("string")
-    pq.write_table(adverts.drop_columns("full_text").append_column("full_text", years), tmp_path / "a")
+    adverts = adverts.drop_columns("full_text").append_column("full_text", years)
+    pq.write_table(adverts, tmp_path / "a")
 
     def extract(failing_year=None):
         def parse(texts):

@@ -183,7 +183,7 @@ def test_a_load_rewrites_only_the_months_that_gain_or_lose_a_row(
     spark, either_route, table, tmp_path
 ):
     def load(run_id, months):
-        rows = [(job_id, run_id, month and date(2020, month, 1)) for job_id, month in months.items()]
+        rows = [(job, run_id, month and date(2020, month, 1)) for job, month in months.items()]
         rows = conform(table("job_id string, run_id string, date date", rows), ADVERT_SCHEMA)
         current = apply_load(rows, run_id, tmp_path)
         return dict(rows_of(current.select("job_id", F.month("date"))))

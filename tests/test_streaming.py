@@ -144,7 +144,8 @@ def test_a_restart_with_another_target_or_model_is_refused(spark, tiny_tables, t
 
 def test_a_small_batch_copies_no_counts_of_other_terms(spark, deliver):
     def arrivals(*rows):
-        records = [dict(zip(PACKED_SCHEMA.names, (*row[:2], 2024, 1, [row[2]], [0.5]))) for row in rows]
+        rows = [(job_id, code, 2024, 1, [term], [0.5]) for job_id, code, term in rows]
+        records = [dict(zip(PACKED_SCHEMA.names, row)) for row in rows]
         return pa.Table.from_pylist(records, to_arrow_schema(PACKED_SCHEMA))
 
     rare_terms = arrivals(*((str(n), "6135", f"term {n % 100}") for n in range(400)))

@@ -60,10 +60,12 @@ def test_months_without_adverts_use_up_the_trailing_year(table):
 
 
 def test_areas_are_set_against_the_whole_country(table, extractor):
-    rows = [("a", "N", "data, sql, sql"), ("b", "N", "data, data"), (None, "S", None), ("c", "S", "")]
+    rows = [("a", "N", "data, sql, sql"), ("b", "N", "data, data"), (None, "S", None)]
+    rows += [("c", "S", "")]
     adverts = table("region_lad_value string, region string, full_text string", rows)
+    areas = intensity.by_area(adverts.selectExpr("*", "2024 AS year"), extractor, ThresholdRules())
     assert_same_rows(
-        intensity.by_area(adverts.selectExpr("*", "1 year"), extractor, ThresholdRules()).drop("year"),
+        areas.drop("year"),
         [("all", None, 4, 1, 25.0, 1.0), ("district", "a", 1, 1, 100.0, 4.0)]
         + [("region", "N", 2, 1, 50.0, 2.0), ("region", "S", 2, 0, 0.0, 0.0)]
         + [("district", district, 1, 0, 0.0, 0.0) for district in ("b", "c", None)],
@@ -84,14 +86,16 @@ def test_the_two_denominators_part_as_the_threshold_rises(table):
     chunks = table(CHUNK_SCHEMA, [(job_id, None, MAY, "x", score) for job_id, score in scores])
     assert_same_rows(
         sweeps.sweep_thresholds(chunks, (0.35, 0.5, 0.9), (2,)).drop("year", "min_chunks"),
-        [("0.35", 4, 2, 1, 25.0, 50.0), ("0.50", 4, 1, 1, 25.0, 100.0), ("0.90", 4, 0, 0, 0.0, 0.0)],
+        [("0.35", 4, 2, 1, 25.0, 50.0), ("0.50", 4, 1, 1, 25.0, 100.0)]
+        + [("0.90", 4, 0, 0, 0.0, 0.0)],
     )
 
 
 def test_an_empty_vocabulary_keeps_its_row_in_the_sweep(packed):
     rows = [("1", STATISTICIAN, 2024, "sql team"), ("2", CARER, 2024, "sql team")]
     rows += [("3", CARER, 2024, "team"), ("4", CARER, 2024, "team"), ("5", CARER, 2024, "")]
-    swept = sweeps.sweep_vocabularies(packed(*rows), {"": LENIENT.anchors}, (0.35, 0.5), (2, 3), LENIENT)
+    anchors = {"strict": LENIENT.anchors}
+    swept = sweeps.sweep_vocabularies(packed(*rows), anchors, (0.35, 0.5), (2, 3), LENIENT)
     nothing = [(*case, 0, 5, 0, 0.0) for case in (("0.35", 3), ("0.50", 2), ("0.50", 3))]
     assert_same_rows(swept.drop("anchors"), [("0.35", 2, 1, 5, 2, 40.0), *nothing])
 
@@ -116,8 +120,9 @@ def test_a_term_spreads_beyond_the_anchors(packed, table):
 
 def test_an_id_is_resent_only_after_its_first_delivery(table):
     june, july = "run-2024-06", "run-2024-07"
-    rows = [("1", CARER, MAY, "x", june), ("1", "243", MAY, "", june), (None, CARER, None, " ", june)]
-    rows += [("1", CARER, MAY, "x", july), ("1", CARER, MAY, "x", july), (None, CARER, MAY, "x", july)]
+    rows = [("1", CARER, MAY, "x", june), ("1", "243", MAY, "", june)]
+    rows += [(None, CARER, None, " ", june), (None, CARER, MAY, "x", july)]
+    rows += [("1", CARER, MAY, "x", july)] * 2
     rows += [("2", CARER, date(2019, 1, 1), None, july), ("2", CARER, MAY, "x", None)]
     assert_same_rows(
         quality.delivery_faults(table(f"{ADVERTS}, run_id string", rows)),
@@ -126,7 +131,8 @@ def test_an_id_is_resent_only_after_its_first_delivery(table):
 
 
 def test_an_id_of_two_years_counts_once_overall(table, extractor):
-    rows = [("1", CARER, MAY, "data, sql, care"), ("1", CARER, MAY, "etl"), ("2", CARER, MAY, "care")]
+    rows = [("1", CARER, MAY, "data, sql, care"), ("1", CARER, MAY, "etl")]
+    rows += [("2", CARER, MAY, "care")]
     rows += [("1", CARER, date(2025, 1, 1), "data"), ("3", CARER, date(2025, 1, 1), "unknown")]
     assert_same_rows(
         quality.text_stage_counts(dated_in(table(ADVERTS, rows)), extractor, 0.45),
@@ -184,7 +190,8 @@ def test_a_threshold_is_matched_by_the_share_that_it_passes(table):
 def test_kappa_discounts_agreement_by_chance(packed, table):
     # They agree on 7 of 10, and would on 5 by chance: (0.7 - 0.5) / (1 - 0.5).
     texts = ["sql x x"] * 4 + ["sql"] + ["x x x"] * 2 + [""] * 3
-    rows = packed(*((str(n), CARER, 2024, text) for n, text in enumerate(texts)), ("0", CARER, 2025, ""))
+    rows = [(str(n), CARER, 2024, text) for n, text in enumerate(texts)]
+    rows = packed(*rows, ("0", CARER, 2025, ""))
     by_terms = flag_by_vocabulary(rows, table("noun_chunk string", [("sql",)]), LENIENT)
     agreed = uncertainty.agreement(rows, by_terms, ThresholdRules())
     assert_same_rows(agreed, [(2024, 4, 1, 2, 3, 0.4), (2025, 0, 0, 0, 1, None)])
@@ -203,4 +210,5 @@ def test_the_error_of_one_occupation_is_binomial_whatever_its_weight(table):
 def test_variants_of_one_term_no_longer_make_an_advert_intensive(packed, table):
     groups = table("noun_chunk string, head_term string", [("a", "a"), ("aa", "a"), ("b", "b")])
     rows = packed(("1", CARER, 2024, "a aa"), ("2", CARER, 2024, "aa b"), ("3", CARER, 2024, "b b"))
-    assert_same_rows(effect_of_grouping(rows, groups, replace(LENIENT, min_terms=2)), [(2024, 3, 2, 1)])
+    effect = effect_of_grouping(rows, groups, replace(LENIENT, min_terms=2))
+    assert_same_rows(effect, [(2024, 3, 2, 1)])

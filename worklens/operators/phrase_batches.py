@@ -1,7 +1,7 @@
 """Splitting and scoring one Arrow batch of texts inside a task.
 
 This is the only place that decides what a word is, so every plan splits texts alike. Words and
-phrases repeat heavily, so each string operation runs on a batch's distinct values and the rest works
+phrases repeat heavily, so string operations run on a batch's distinct values and the rest works
 on their integer codes.
 """
 

@@ -29,7 +29,7 @@ def similarity_links(points: DataFrame, min_cosine: float, tile_size: int = TILE
     if not 0 < min_cosine <= 1:
         raise ValueError(f"The minimum cosine must be above 0 and at most 1, not {min_cosine}")
     tiles = in_tiles(points, tile_size).groupBy("tile")
-    return tiles.applyInArrow(lambda tile: _link_tile(tile, min_cosine), "node string, other string")
+    return tiles.applyInArrow(lambda own: _link_tile(own, min_cosine), "node string, other string")
 
 
 def in_tiles(points: DataFrame, tile_size: int) -> DataFrame:

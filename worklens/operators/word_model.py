@@ -61,7 +61,8 @@ class WordModel:
             for batch in batches:
                 yield pa.record_batch({"word": CodedTexts.of(batch[0]).lexicon})
 
-        used = texts.select(F.make_valid_utf8(column).alias("text")).mapInArrow(words_of, "word string")
+        texts = texts.select(F.make_valid_utf8(column).alias("text"))
+        used = texts.mapInArrow(words_of, "word string")
         return WordModel(materialise(self.vectors.join(used.distinct(), "word", "left_semi")))
 
     def _fetch(self, vectors: DataFrame) -> tuple[pa.Array, np.ndarray]:

@@ -49,7 +49,8 @@ def read_adverts(spark: SparkSession, path: str) -> DataFrame:
     """
     adverts = require_columns(read_parquet(spark, path), WORKING_COLUMNS, str(path))
     stored_as = adverts.select("date").schema[0].dataType
-    return _with_row_keys(adverts).withColumn("date", converted(F.col("date"), stored_as, DateType()))
+    date = converted(F.col("date"), stored_as, DateType())
+    return _with_row_keys(adverts).withColumn("date", date)
 
 
 def dated_in(rows: DataFrame, years: Sequence[int] = AVAILABLE_YEARS) -> DataFrame:

@@ -77,7 +77,7 @@ def _gather_strays(adverts: DataFrame, below_year: Sequence[str]) -> DataFrame |
     if 2 * staying.figures()["rows"] < rows or not fits_broadcast(own_folders):
         return None
 
-    placed = adverts.withColumn("stretch", stretch).join(F.broadcast(own_folders), "stretch", "left")
+    placed = adverts.join(F.broadcast(own_folders), stretch == F.col("stretch"), "left")
     stays = F.array_contains("own_folders", folder).eqNullSafe(True)
     strays = gathered(placed.where(~stays).select(*adverts.columns), below_year)
     unmoved = placed.where(stays).select(*adverts.columns)
