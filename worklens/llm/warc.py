@@ -143,11 +143,16 @@ def list_captures(chunks: DataFrame) -> DataFrame:
     )
     is_response, is_revisit = (F.col("record_type").eqNullSafe(t) for t in ("response", "revisit"))
     measured = ("payload_bytes", "payload_digest")
-    originals = records.where(is_response).dropDuplicates(["record_id"])
-    originals = originals.selectExpr("record_id AS original", "page_id AS refers_to", *measured)
     revisits = records.where(is_revisit).drop("refers_to", *measured)
+    originals = (
+        records.where(is_response)
+        .selectExpr("record_id AS original", "page_id AS refers_to", *measured)
+        .join(revisits.select("original").distinct(), "original")
+        .dropDuplicates(["original"])
+    )
+    revisits = join_lookup(revisits, materialise(originals), ["original"], "left")
     others = records.where(is_response | F.isnotnull("fault") & ~is_revisit)
-    return others.unionByName(revisits.join(originals, "original", "left")).drop("original")
+    return others.unionByName(revisits).drop("original")
 
 
 def _records(pages: DataFrame) -> DataFrame:
