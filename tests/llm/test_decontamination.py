@@ -40,6 +40,13 @@ def test_an_item_that_most_documents_copy_is_still_found(documents, items):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 400, 5))
 
 
+def test_the_template_of_many_items_is_no_seed(documents, items):
+    template = prose(25, "template")
+    questions = [(number, f"{template} {prose(40, ('question', number))}") for number in range(30)]
+    docs = documents([(1, f"{template} {prose(40, 1)}"), (2, questions[7][1])])
+    assert_same_rows(find_leaks(docs, items(questions)), [(2, 7, 1.0, 0, 65)])
+
+
 def test_odd_documents_and_odd_items(documents, items):
     reformatted = ITEMS[0].upper().replace(" ", ",\n")
     a_phrase = " ".join(ITEMS[2].split()[:6])

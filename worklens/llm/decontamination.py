@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.llm.alignment import MATCH, smith_waterman
@@ -32,13 +32,16 @@ class LeakRules:
     """What counts as a copy of an item.
 
     A seed is ``seed_words`` words that chance would put together less than once in
-    ``2**seed_bits`` places; the rarer half of an item's n-grams are seeds in any case. A copy earns
-    ``min_similarity`` of the score of the whole item, or as much as ``enough_words`` equal words.
-    It must earn as much as ``few_words``, unless the item is shorter and matches in full.
+    ``2**seed_bits`` places, or that are in the rarer half of their item. Wording that over
+    ``template_items`` items share is left out first, unless it is most of the item.
+
+    A copy earns ``min_similarity`` of the score of the whole item, or as much as ``enough_words``
+    equal words. It must earn as much as ``few_words``, unless a shorter item matches in full.
     """
 
     seed_words: int = 3
     seed_bits: float = 27.0
+    template_items: int = 16
     min_similarity: float = 0.5
     few_words: int = 7
     enough_words: int = 20
@@ -183,11 +186,21 @@ def _seeds(items: DataFrame, surprisals: DataFrame, rules: LeakRules) -> DataFra
         .groupBy("item", "at")
         .agg(F.sum("bits").alias("bits"), F.count("*").alias("known"))
         .where(F.col("known") == rules.seed_words)
-        .join(items.select("item", F.posexplode("ngrams").alias("at", "ngram")), ["item", "at"])
+        .join(_own_ngrams(items, rules), ["item", "at"])
     )
-    enough = F.least(F.percentile_approx("bits", 0.5), F.lit(rules.seed_bits)).alias("enough")
-    rare = rated.join(rated.groupBy("item").agg(enough), "item").where("bits >= enough")
-    return rare.select("ngram", "item").distinct()
+    median = F.percentile_approx("bits", 0.5).over(Window.partitionBy("item"))
+    rated = rated.withColumn("enough", F.least(median, F.lit(rules.seed_bits)))
+    return rated.where("bits >= enough").select("ngram", "item").distinct()
+
+
+def _own_ngrams(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Leave out a template's n-grams, which would join one passage with all items that use it."""
+    found = items.select("item", F.posexplode("ngrams").alias("at", "ngram"))
+    shared = found.groupBy("ngram").agg(F.count_distinct("item").alias("items"))
+    templates = materialise(shared.where(F.col("items") > rules.template_items))
+    own_share = F.avg(F.isnull("items").cast("int")).over(Window.partitionBy("item"))
+    found = join_lookup(found, templates, ["ngram"], "left").withColumn("own_share", own_share)
+    return found.where("items IS NULL OR own_share < 0.5").select("item", "at", "ngram")
 
 
 class _Sieve:
