@@ -13,7 +13,7 @@ such as that of a common heading, is first split among shards by cutting them ag
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from worklens.llm.arrays import BLOCK_BYTES, StretchHasher, bytes_of, small_batches, starts_run
+from worklens.llm.arrays import (
+    BLOCK_BYTES,
+    StretchHasher,
+    bytes_of,
+    small_batches,
+    small_slices,
+    starts_run,
+)
 from worklens.llm.frames import doc_id, materialise_with, text_bytes, text_key
 from worklens.llm.induced_sort import suffix_array
 from worklens.llm.spill import Workspace, mapped
@@ -99,20 +106,8 @@ def _with_cut(rows: DataFrame, rules: RepeatRules, whole_characters: bool = Fals
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         read_words = WordReader()
         for texts, found in batches:
-            kept, spans = texts.to_pylist(), [runs or [] for runs in found.to_pylist()]
-            for row in pc.indices_nonzero(found.is_valid()).to_pylist():
-                text, runs = kept[row], [(run["start"], run["end"]) for run in spans[row]]
-                if rules.min_words:
-                    passages = pa.array([text[a:b].decode(errors="ignore") for a, b in runs])
-                    sizes = read_words(passages).sizes
-                    runs = [run for run, size in zip(runs, sizes) if size >= rules.min_words]
-                edges = [0, *chain.from_iterable(runs), len(text)]
-                parts = [text[a:b] for a, b in zip(edges[::2], edges[1::2])]
-                if whole_characters:
-                    parts = [part.decode(errors="ignore").encode() for part in parts]
-                kept[row], spans[row] = b"".join(parts), runs
-            columns = [pa.array(spans, found.type), pa.array(kept, texts.type)]
-            yield pa.StructArray.from_arrays(columns, ["spans", "kept"])
+            for part in small_slices(texts, 16 * BLOCK_BYTES):
+                yield _cut(texts[part], found[part], rules.min_words, whole_characters, read_words)
 
     spans = materialise_result(rows.sparkSession, lambda: _spans(rows["key", "text"], rules))
     # Spark copies a deterministic function into any filter on its result, and so runs it twice.
@@ -120,6 +115,24 @@ def _with_cut(rows: DataFrame, rules: RepeatRules, whole_characters: bool = Fals
     return join_lookup(rows, spans, ["key"], "left").withColumn("cut", result)
 
 
+def _cut(
+    texts: pa.Array, found: pa.Array, min_words: int, whole_characters: bool, read_words: WordReader
+) -> pa.StructArray:
+    kept, spans = texts.to_pylist(), [runs or [] for runs in found.to_pylist()]
+    for row in pc.indices_nonzero(found.is_valid()).to_pylist():
+        text, runs = kept[row], [(run["start"], run["end"]) for run in spans[row]]
+        if min_words:
+            passages = pa.array([text[start:end].decode(errors="ignore") for start, end in runs])
+            runs = list(compress(runs, read_words(passages).sizes >= min_words))
+        edges = [0, *chain.from_iterable(runs), len(text)]
+        parts = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
+        if whole_characters:
+            parts = [part.decode(errors="ignore").encode() for part in parts]
+        kept[row], spans[row] = b"".join(parts), runs
+    columns = [pa.array(spans, found.type), pa.array(kept, texts.type)]
+    return pa.StructArray.from_arrays(columns, ["spans", "kept"])
+
+
 def _spans(texts: DataFrame, rules: RepeatRules) -> DataFrame:
     """The ``key`` of each text with repeats, and their merged ``spans``."""
     covered = _covered(texts, rules, max(2 * rules.length // 3, 1)).distinct()
@@ -167,8 +180,9 @@ def _sorted_repeats(
     spark = texts.sparkSession
     is_crowded = ((F.count("*") > rules.crowd) & F.lit(stride > 1)).alias("crowded")
     anchors = variants.groupBy("anchor").agg(is_crowded, F.min("copies").alias("fewest"))
+    anchors = materialise(anchors.where("fewest = 1"))
     request = F.struct("variant", "anchor", "crowded", "example.at", "size")
-    requests = variants.join(anchors.where("fewest = 1"), "anchor").groupBy("example.key")
+    requests = variants.join(anchors, "anchor").groupBy("example.key")
     requests, total = materialise_with(
         requests.agg(
             F.collect_list(request).alias("requests"),
