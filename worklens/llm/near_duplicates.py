@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     firsts = classed.where(F.col("key") == F.col("first.key")).select("key", "first.doc_id")
     rows = keyed_rows(docs)
     alone = join_lookup(rows, classed.select("key"), ["key"], "left_anti")
-    chosen = join_lookup(rows, firsts, ["key"]).where(F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    chosen = join_lookup(rows, firsts, ["key"]).where("row.doc_id <=> doc_id")
     return alone.select("row.*").union(chosen.dropDuplicates(["key"]).select("row.*"))
 
 
@@ -84,7 +84,7 @@ def _stored_classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
 
 
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
-    """Each row's ``doc_id`` and ``key``, those of the ``first`` in its class, and ``class_size``."""
+    """Each row's ``doc_id`` and ``key``, those of its class's ``first``, and ``class_size``."""
     rows = materialise(
         docs.mapInArrow(
             lambda batches: _sketch(batches, nearness),
@@ -94,20 +94,23 @@ def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
     # Nodes are numbered by length, so the lowest node of a group is its shortest text.
     texts = rows.select("key", "words", "buckets").distinct().orderBy("words", "key")
     texts = with_row_ids(texts, "node")
-    members = texts.select("node", "words", F.explode("buckets").alias("group"))
-    shared = members.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    members = materialise(members.join(shared.where("size > 1"), "group"))
+    members = texts.select("key", "node", "words", F.explode("buckets").alias("group"))
+    shared = members.groupBy("group").agg(
+        F.min("node").alias("leader"), F.min("words").alias("fewest"), F.count("*").alias("size")
+    )
+    members = materialise(join_lookup(members, materialise(shared.where("size > 1")), ["group"]))
 
-    wanted = materialise(texts.select("key", "node").join(members, "node", "left_semi"))
+    wanted = materialise(members.select("key", "node").distinct())
     candidates = join_lookup(docs, wanted, ["key"]).select("node", "text").dropDuplicates(["node"])
-    linker = _Linker(materialise(candidates), texts.select("node", "words"), nearness)
-    _follow_leaders(linker, members)
+    linker = _Linker(materialise(candidates), nearness)
+    _follow_leaders(linker, members, nearness)
     doubtful = linker.contested(members.where("size > 2").select("node", "group"))
-    _settle(linker, _rare_shingle_groups(linker.texts.join(doubtful, "node", "left_semi"), nearness))
+    doubtful = join_lookup(linker.texts, materialise(doubtful.select("node").distinct()), ["node"])
+    _settle(linker, _rare_shingle_groups(doubtful, nearness))
 
-    classed = linker.with_roots(rows.select("doc_id", "key").join(texts["key", "node"], "key"))
+    classed = linker.with_roots(join_lookup(rows["doc_id", "key"], texts["key", "node"], ["key"]))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")
-    classes = classed.groupBy("root").agg(first, F.count("*").alias("class_size"))
+    classes = materialise(classed.groupBy("root").agg(first, F.count("*").alias("class_size")))
     return classed.join(classes, "root").select("doc_id", "key", "first", "class_size")
 
 
@@ -124,17 +127,17 @@ def _sketch(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterator[p
 class _Linker:
     """Aligns pairs of nodes, and keeps the classes that the links found so far make."""
 
-    def __init__(self, texts: DataFrame, lengths: DataFrame, nearness: Nearness):
-        self.texts, self._lengths, self._nearness = texts, lengths, nearness
+    def __init__(self, texts: DataFrame, nearness: Nearness):
+        self.texts, self._nearness = texts, nearness
         self._roots = texts.select("node", F.col("node").alias("root")).limit(0)
 
     def with_roots(self, rows: DataFrame, node: str = "node", name: str = "root") -> DataFrame:
         """The rows with the lowest node of their node's class."""
-        joined = rows.join(self._roots.toDF(node, name), node, "left")
+        joined = join_lookup(rows, self._roots.toDF(node, name), [node], "left")
         return joined.withColumn(name, F.coalesce(name, node))
 
     def contested(self, members: DataFrame) -> DataFrame:
-        """The members of groups with several classes.
+        """Those of the stored members whose group has several classes.
 
         Each has its ``root``, its group's ``largest`` class and the number of ``others`` there.
         """
@@ -144,26 +147,25 @@ class _Linker:
             F.max_by("root", F.struct("count", "root")).alias("largest"),
             (F.sum("count") - F.max("count")).alias("others"),
         )
-        return members.join(groups.where("others > 0"), "group")
+        return join_lookup(members, materialise(groups.where("others > 0")), ["group"])
 
     def link(self, pairs: DataFrame) -> None:
         """Align each ``node`` with its ``leader``, and unite the classes of those that are near."""
-        nearness, longer = self._nearness, F.greatest("words", "leader_words")
-        pairs = (
-            pairs.join(self._lengths.toDF("leader", "leader_words"), "leader")
-            .join(self._lengths, "node")
-            .where(F.abs(F.col("words") - F.col("leader_words")) <= nearness.allowance(longer))
-            .join(self.texts, "node")
-            .join(self.texts.toDF("leader", "leader_text"), "leader")
-        )
-        links = pairs.select("root", "leader_root", "text", "leader_text").mapInArrow(
-            lambda batches: _near_pairs(batches, nearness), "root long, leader_root long"
+        nearness, (pairs, size) = self._nearness, materialise_with(pairs, rows=F.count("*"))
+        if not size.rows:
+            return
+        leaders = self.texts.toDF("leader", "leader_text")
+        leaders = join_lookup(leaders, pairs.select("leader"), ["leader"], "left_semi")
+        links = (
+            join_lookup(self.texts, pairs, ["node"])
+            .join(leaders, "leader")
+            .select("root", "leader_root", "text", "leader_text")
+            .mapInArrow(lambda texts: _near_pairs(texts, nearness), "root long, leader_root long")
         )
         united = connected_components(links)
-        if not united.isEmpty():
-            moved = self._roots.join(united.toDF("root", "new_root"), "root", "left")
-            moved = moved.select("node", F.coalesce("new_root", "root").alias("root"))
-            self._roots = materialise(moved.union(united))
+        moved = join_lookup(self._roots, united.toDF("root", "new_root"), ["root"], "left")
+        moved = moved.select("node", F.coalesce("new_root", "root").alias("root"))
+        self._roots = materialise(moved.union(united))
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterator[pa.RecordBatch]:
@@ -175,8 +177,10 @@ def _near_pairs(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterat
         yield batch.select(["root", "leader_root"]).filter(is_near)
 
 
-def _follow_leaders(linker: _Linker, members: DataFrame) -> None:
-    pairs = materialise(members.where("node != leader").groupBy("node", "leader").count())
+def _follow_leaders(linker: _Linker, members: DataFrame, nearness: Nearness) -> None:
+    is_short_enough = F.col("words") - F.col("fewest") <= nearness.allowance(F.col("words"))
+    pairs = members.where("node != leader").where(is_short_enough)
+    pairs = materialise(pairs.groupBy("node", "leader").count())
     likeliest = F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("leader")
     first = materialise(pairs.groupBy("node").agg(likeliest))
     linker.link(first.withColumns({"root": F.col("node"), "leader_root": F.col("leader")}))
@@ -202,7 +206,8 @@ def _rare_shingle_groups(texts: DataFrame, nearness: Nearness) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "group"))
     rarer = F.col("size") - F.col("place")
     ranked = join_lookup(uses, shared, ["group"]).withColumn("place", place)
-    return ranked.where(rarer <= nearness.allowance(F.col("size"))).select("node", "group")
+    rarest = ranked.where(rarer <= nearness.allowance(F.col("size")))
+    return materialise(rarest.select("node", "group"))
 
 
 def _settle(linker: _Linker, members: DataFrame) -> None:
