@@ -85,6 +85,7 @@ class Run:
         inputs, options = self.inputs, self.options
         extractor = cache(lambda: load_extractor(self.spark, inputs, options.target, compact))
         loads: list[reporting.Observed] = []
+        loaded: dict[str, int] = {}
 
         def build(years: Sequence[int]) -> DataFrame:
             adverts = for_extraction(self._adverts(years), below_year, options.extraction_tasks)
@@ -102,8 +103,9 @@ class Run:
             force=options.force,
             settings=(*map(str, sources), *sampling, options.target, compact, settings),
             years_per_write=options.years_per_write,
+            after_write=lambda: loaded.update(loads.pop().figures()),
         )
-        if loaded := {year: rows for load in loads for year, rows in load.figures().items()}:
+        if loaded:
             self.report("rows loaded", loaded | {"all": sum(loaded.values())})
         if loaded and self._rejected_files.table.latest():
             self.report("rejected files", self._rejected_files.table.summary())

@@ -98,6 +98,7 @@ class YearlyStage:
         settings: object = None,
         after: "YearlyStage | None" = None,
         years_per_write: int | None = None,
+        after_write: Callable[[], None] = lambda: None,
     ) -> dict[int, str]:
         """Bring the years up to date and say for each whether it was skipped, written or empty.
 
@@ -105,7 +106,8 @@ class YearlyStage:
         was stored under the same ``settings`` and from the current version of the stage it comes
         ``after``. All other years are built in one pass; with ``years_per_write`` they are
         finished a few at a time instead, so that an interruption loses less. A year that turned out
-        empty is as finished as any other.
+        empty is as finished as any other. The tables that ``build`` stores last until
+        ``after_write`` has returned.
         """
         stored = self._finished()
         sources = {year: entry.version for year, entry in after.stored().items()} if after else {}
@@ -121,6 +123,7 @@ class YearlyStage:
             batch, pending = pending[:step], pending[step:]
             with temporary_tables(self.table.spark):
                 rows = self.replace(build(batch), batch, basis)
+                after_write()
             actions.update({year: WRITTEN if year in rows else EMPTY for year in batch})
         return actions
 
