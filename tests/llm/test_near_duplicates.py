@@ -76,9 +76,9 @@ def test_links_that_no_leader_has_are_found_in_a_crowded_bucket(documents):
 def test_hot_groups_cost_a_few_alignments_per_text(documents, monkeypatch):
     link, tried = near_duplicates._Linker.link, []
 
-    def counting(linker, pairs):
+    def counting(linker, pairs, **options):
         tried.append(pairs.count())
-        link(linker, pairs)
+        link(linker, pairs, **options)
 
     monkeypatch.setattr(near_duplicates._Linker, "link", counting)
     texts = [prose(60, "same")] * 300 + [edited(prose(60, "near"), 1, n) for n in range(300)]

@@ -149,7 +149,7 @@ class _Linker:
         )
         return join_lookup(members, materialise(groups.where("others > 0")), ["group"])
 
-    def link(self, pairs: DataFrame) -> None:
+    def link(self, pairs: DataFrame, one_leader_each: bool = False) -> None:
         """Align each ``node`` with its ``leader``, and unite the classes of those that are near."""
         nearness, (pairs, size) = self._nearness, materialise_with(pairs, rows=F.count("*"))
         if not size.rows:
@@ -162,12 +162,23 @@ class _Linker:
             .select("root", "leader_root", "text", "leader_text")
             .mapInArrow(lambda texts: _near_pairs(texts, nearness), "root long, leader_root long")
         )
-        united = connected_components(links)
+        united = _roots_of_forest(links) if one_leader_each else connected_components(links)
         moved = join_lookup(self._roots, united.toDF("root", "new_root"), ["root"], "left")
         moved = moved.select("node", F.coalesce("new_root", "root").alias("root"))
         self._roots = materialise(moved.union(united))
 
 
+def _roots_of_forest(links: DataFrame) -> DataFrame:
+    """``connected_components`` by pointer jumping, where each node has one link to a lower one."""
+    roots = materialise(links.toDF("node", "root"))
+    while True:
+        above = join_lookup(roots, roots.toDF("root", "next"), ["root"], "left")
+        above, jumps = materialise_with(above, rows=F.count("next"))
+        if not jumps.rows:
+            return roots
+        roots = above.select("node", F.coalesce("next", "root").alias("root"))
+
+
 def _near_pairs(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterator[pa.RecordBatch]:
     read_words = WordReader()
     for batch in small_batches(batches, 4 * BLOCK_BYTES):
@@ -183,7 +194,8 @@ def _follow_leaders(linker: _Linker, members: DataFrame, nearness: Nearness) ->
     pairs = materialise(pairs.groupBy("node", "leader").count())
     likeliest = F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("leader")
     first = materialise(pairs.groupBy("node").agg(likeliest))
-    linker.link(first.withColumns({"root": F.col("node"), "leader_root": F.col("leader")}))
+    unclassed = first.withColumns({"root": F.col("node"), "leader_root": F.col("leader")})
+    linker.link(unclassed, one_leader_each=True)
     rest = linker.with_roots(pairs.join(first, ["node", "leader"], "left_anti"))
     linker.link(linker.with_roots(rest, "leader", "leader_root").where("root != leader_root"))
 
