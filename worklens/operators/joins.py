@@ -30,11 +30,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table against the limit. This computes it, so it should be a stored one."""
+def fits_broadcast(table: DataFrame, share: float = 1.0) -> bool:
+    """Measure a table against a share of the limit. This computes it, so it should be stored."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     size = table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return size <= broadcast_limit(table.sparkSession)
+    return size <= share * broadcast_limit(table.sparkSession)
 
 
 def split_by_keys(
