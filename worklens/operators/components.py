@@ -4,6 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worklens.operators.joins import join_lookup
+from worklens.reporting import Observed
 from worklens.sources.scratch import materialise
 
 
@@ -22,41 +24,41 @@ def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` but the lowest of its component, with that lowest node as ``root``.
 
-    ``edges`` has two columns of node ids. This alternates the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so even a long chain
-    takes few iterations. A node's neighbours are never gathered: each step is a minimum and a
-    join, which Spark can split for a node with very many of them.
+    ``edges`` has two columns of node ids. Every node hangs itself below its lowest neighbour, and
+    each tree then becomes one node. Two such steps at least halve the nodes that still have edges.
+    A node's neighbours are never gathered: only their minimum is shuffled.
     """
     links = _as_links(edges, *edges.columns)
-    while not _all_stars(links):
-        links = _small_star(_large_star(links))
-    return links.toDF("node", "root")
-
-
-def _as_links(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    """The stored, distinct edges, each from its ``high`` to its ``low`` node."""
-    ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    return materialise(pairs.where(F.col(one) != F.col(other)).select(*ends).distinct())
+    roots = links.toDF("node", "root").limit(0)
+    while not links.isEmpty():
+        trees = roots_of_forest(links.groupBy("high").agg(F.min("low")))
+        roots = unite(roots, trees)
+        links = _as_links(_to_roots(_to_roots(links, "high", trees), "low", trees), "high", "low")
+    return roots
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return materialise(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
+def roots_of_forest(links: DataFrame) -> DataFrame:
+    """``connected_components`` by pointer jumping, where each node has one link to a lower one."""
+    roots = materialise(links.toDF("node", "root"))
+    while True:
+        above = join_lookup(roots, roots.toDF("root", "next"), ["root"], "left")
+        above = Observed(above, jumps=F.count("next"))
+        roots = materialise(above.rows.select("node", F.coalesce("next", "root").alias("root")))
+        if not above.figures()["jumps"]:
+            return roots
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's higher neighbours to the lowest of itself and its neighbours."""
-    moved = links.join(_lowest_neighbours(links), F.col("low") == F.col("node"), "left")
-    return _as_links(moved.withColumn("lowest", F.coalesce("lowest", "low")), "high", "lowest")
+def unite(roots: DataFrame, later: DataFrame) -> DataFrame:
+    """The stored ``node`` and ``root`` rows after some of the roots have got ``later`` ones."""
+    return materialise(_to_roots(roots, "root", later).unionByName(later))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its lower neighbours to the lowest of them."""
-    moved = links.join(_lowest_neighbours(links), F.col("high") == F.col("node"))
-    return _as_links(moved.withColumn("node", F.explode(F.array("high", "low"))), "node", "lowest")
+def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    moved = join_lookup(rows, roots.toDF(column, "next"), [column], "left")
+    return moved.withColumn(column, F.coalesce("next", column)).select(*rows.columns)
 
 
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("leaf"))
-    return degrees.where((F.col("leaf") == 1) & (F.col("degree") > 1)).isEmpty()
+def _as_links(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """The stored edges between different nodes, each from its ``high`` to its ``low`` node."""
+    ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    return materialise(pairs.where(F.col(one) != F.col(other)).select(*ends))
