@@ -24,7 +24,7 @@ from worklens.llm.arrays import BLOCK_BYTES, small_batches
 from worklens.llm.frames import doc_id, keyed_rows, materialise_with, text_key, valid_text
 from worklens.llm.order_minhash import buckets_of, labelled_shingles
 from worklens.llm.words import WordReader
-from worklens.operators.components import connected_components
+from worklens.operators.components import connected_components, roots_of_forest, unite
 from worklens.operators.joins import join_lookup
 from worklens.sources.scratch import materialise, materialise_result, with_row_ids
 
@@ -100,18 +100,24 @@ def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
     )
     members = materialise(join_lookup(members, materialise(shared.where("size > 1")), ["group"]))
 
-    wanted = materialise(members.select("key", "node").distinct())
+    leaders = materialise(_ranked_leaders(members, nearness))
+    wanted = leaders.where("is_likeliest").select("key", "node")
     candidates = join_lookup(docs, wanted, ["key"]).select("node", "text").dropDuplicates(["node"])
     linker = _Linker(materialise(candidates), nearness)
-    _follow_leaders(linker, members, nearness)
+    _follow_leaders(linker, leaders.where("may_be_near"))
     doubtful = linker.contested(members.where("size > 2").select("node", "group"))
     doubtful = join_lookup(linker.texts, materialise(doubtful.select("node").distinct()), ["node"])
     _settle(linker, _rare_shingle_groups(doubtful, nearness))
 
     classed = linker.with_roots(join_lookup(rows["doc_id", "key"], texts["key", "node"], ["key"]))
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")
-    classes = materialise(classed.groupBy("root").agg(first, F.count("*").alias("class_size")))
-    return classed.join(classes, "root").select("doc_id", "key", "first", "class_size")
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
+    classes = classed.groupBy("root").agg(F.min(row).alias("first"), F.count("*").alias("rows"))
+    return join_lookup(classed, materialise(classes.where("rows > 1")), ["root"], "left").select(
+        "doc_id",
+        "key",
+        F.coalesce("first", row).alias("first"),
+        F.coalesce("rows", F.lit(1)).alias("class_size"),
+    )
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterator[pa.RecordBatch]:
@@ -162,21 +168,8 @@ class _Linker:
             .select("root", "leader_root", "text", "leader_text")
             .mapInArrow(lambda texts: _near_pairs(texts, nearness), "root long, leader_root long")
         )
-        united = _roots_of_forest(links) if one_leader_each else connected_components(links)
-        moved = join_lookup(self._roots, united.toDF("root", "new_root"), ["root"], "left")
-        moved = moved.select("node", F.coalesce("new_root", "root").alias("root"))
-        self._roots = materialise(moved.union(united))
-
-
-def _roots_of_forest(links: DataFrame) -> DataFrame:
-    """``connected_components`` by pointer jumping, where each node has one link to a lower one."""
-    roots = materialise(links.toDF("node", "root"))
-    while True:
-        above = join_lookup(roots, roots.toDF("root", "next"), ["root"], "left")
-        above, jumps = materialise_with(above, rows=F.count("next"))
-        if not jumps.rows:
-            return roots
-        roots = above.select("node", F.coalesce("next", "root").alias("root"))
+        united = roots_of_forest(links) if one_leader_each else connected_components(links)
+        self._roots = unite(self._roots, united)
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterator[pa.RecordBatch]:
@@ -188,15 +181,23 @@ def _near_pairs(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterat
         yield batch.select(["root", "leader_root"]).filter(is_near)
 
 
-def _follow_leaders(linker: _Linker, members: DataFrame, nearness: Nearness) -> None:
-    is_short_enough = F.col("words") - F.col("fewest") <= nearness.allowance(F.col("words"))
-    pairs = members.where("node != leader").where(is_short_enough)
-    pairs = materialise(pairs.groupBy("node", "leader").count())
-    likeliest = F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("leader")
-    first = materialise(pairs.groupBy("node").agg(likeliest))
+def _ranked_leaders(members: DataFrame, nearness: Nearness) -> DataFrame:
+    """Each ``node`` with each ``leader`` of its buckets, of which exactly one ``is_likeliest``.
+
+    A leader ``may_be_near`` if it is another text and is long enough.
+    """
+    is_long_enough = F.col("words") - F.col("fewest") <= nearness.allowance(F.col("words"))
+    may_be_near = ((F.col("node") != F.col("leader")) & is_long_enough).alias("may_be_near")
+    pairs = members.groupBy("key", "node", "leader", may_be_near).count()
+    in_order = Window.partitionBy("node").orderBy(F.desc("may_be_near"), F.desc("count"), "leader")
+    return pairs.withColumn("is_likeliest", F.row_number().over(in_order) == 1).drop("count")
+
+
+def _follow_leaders(linker: _Linker, pairs: DataFrame) -> None:
+    first = pairs.where("is_likeliest").select("node", "leader")
     unclassed = first.withColumns({"root": F.col("node"), "leader_root": F.col("leader")})
     linker.link(unclassed, one_leader_each=True)
-    rest = linker.with_roots(pairs.join(first, ["node", "leader"], "left_anti"))
+    rest = linker.with_roots(pairs.where("NOT is_likeliest").select("node", "leader"))
     linker.link(linker.with_roots(rest, "leader", "leader_root").where("root != leader_root"))
 
 
