@@ -25,12 +25,15 @@ from worklens.llm.frames import doc_id, keyed_rows, materialise_with, text_key,
 from worklens.llm.order_minhash import buckets_of, labelled_shingles
 from worklens.llm.words import WordReader
 from worklens.operators.components import connected_components, roots_of_forest, unite
-from worklens.operators.joins import join_lookup
+from worklens.operators.joins import fits_broadcast, join_lookup
 from worklens.sources.scratch import materialise, materialise_result, with_row_ids
 
 # The leaders that a group gets at first, and the factor by which they then grow.
 _LEADERS = 8
 
+# Leaders' texts may take this share of the broadcast limit, as aligning needs memory too.
+_LEADER_TEXT_SHARE = 1 / 8
+
 # Keeps a product such as 0.2 * 5 from falling just short of a whole number.
 _ROUNDING = 1e-9
 
@@ -162,6 +165,8 @@ class _Linker:
             return
         leaders = self.texts.toDF("leader", "leader_text")
         leaders = join_lookup(leaders, pairs.select("leader"), ["leader"], "left_semi")
+        if fits_broadcast(leaders, _LEADER_TEXT_SHARE):
+            leaders = F.broadcast(leaders)
         links = (
             join_lookup(self.texts, pairs, ["node"])
             .join(leaders, "leader")
