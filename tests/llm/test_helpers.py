@@ -11,7 +11,7 @@ from tests.llm.prose import edit_distance, prose
 from worklens.llm.alignment import GAP, MATCH, MISMATCH, banded_edit_distances, smith_waterman
 from worklens.llm.arrays import Lists, offsets_of
 from worklens.llm.frames import numbered
-from worklens.llm.words import WordReader, ngrams
+from worklens.llm.words import WordReader, ngrams, words_covered
 from worklens.session import session_defaults
 
 READ_WORDS = WordReader()
@@ -63,6 +63,16 @@ def test_ngrams_stay_within_their_text():
     assert found.values[0] != found.values[1] == found.values[2]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 30), unique=True), st.integers(1, 5))
+def test_overlapping_ngrams_cover_each_word_once(starts, length):
+    expected = [
+        len({start + place for start in starts[: last + 1] for place in range(length)})
+        for last in range(len(starts))
+    ]
+    assert words_covered(np.array(starts, int), length).tolist() == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(SEQUENCES, SEQUENCES, st.integers(0, 15)), min_size=1, max_size=8))
 def test_banded_distances_are_exact_up_to_their_limit(pairs):

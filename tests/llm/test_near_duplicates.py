@@ -14,16 +14,11 @@ from worklens.llm.order_minhash import buckets_of, labelled_shingles
 from worklens.llm.words import WordReader
 
 
-def brute_force_classes(texts: list[str], min_shingles: float = 0) -> list[tuple]:
+def brute_force_classes(texts: list[str]) -> list[tuple]:
     words, lowest = [text.split() for text in texts], list(range(len(texts)))
-    shingles = [set(zip(*(each[at:] for at in range(5)))) for each in words]
     for (i, one), (j, other) in combinations(enumerate(words), 2):
-        longer = max(len(one), len(other))
-        if (
-            len(shingles[i] & shingles[j]) >= min_shingles * (longer - 4)
-            and len(set(one) - set(other)) <= longer // 5
-            and edit_distance(one, other) <= longer // 5
-        ):
+        allowed = max(len(one), len(other)) // 5
+        if len(set(one) - set(other)) <= allowed and edit_distance(one, other) <= allowed:
             low, high = sorted((lowest[i], lowest[j]))
             lowest = [low if each == high else each for each in lowest]
     sizes = Counter(lowest)
@@ -65,12 +60,20 @@ def test_links_that_no_leader_has_are_found_in_a_crowded_bucket(documents):
     texts += [f"{first} {second} {prose(11 + n % 4, n)}" for n in range(24)]
     texts += [f"{first} {prose(13, -n)} {second}" for n in range(1, 15)]
     texts += [f"{first} {second} {prose(40, (n, n))}" for n in range(20)]
-    certain, allowed = brute_force_classes(texts, min_shingles=0.8), brute_force_classes(texts)
-    assert {row[2] for row in certain} == {1, 24} and {row[2] for row in allowed} == {1, 14, 24}
-    found = sorted(rows_of(near_duplicate_classes(documents(enumerate(texts)))))
-    for number, first, _ in found:
-        assert found[certain[number][1]][1] == first
-        assert allowed[first][1] == allowed[number][1]
+    expected = brute_force_classes(texts)
+    assert {size for _, _, size in expected} == {1, 14, 24}
+    assert_same_rows(near_duplicate_classes(documents(enumerate(texts))), expected)
+
+
+def test_a_form_with_many_blanks_is_one_class_whoever_leads_its_buckets(documents):
+    # The blanks are a tenth of the words but spoil half of the shingles.
+    lines = [prose(9, line) for line in range(12)]
+    texts = [" ".join(reversed(lines))]
+    texts += [" ".join(f"{line} {prose(1, (line, n))}" for line in lines) for n in range(40)]
+    expected = brute_force_classes(texts)
+    assert {size for _, _, size in expected} == {1, 40}
+    found = near_duplicate_classes(documents(enumerate(texts)))
+    assert_same_rows(found, expected)
 
 
 def test_hot_groups_cost_a_few_alignments_per_text(documents, monkeypatch):

@@ -6,13 +6,15 @@ links. Equal texts are one node from the start, and no bucket is ever expanded i
 1. Each text is aligned with the *leaders* of its buckets, which are their shortest texts. It tries
    the most frequent one first, and then those that are not in its class yet.
 2. A bucket that still holds several classes is mostly one of texts with a passage in common. Its
-   texts are regrouped by their rarest shingles. Two texts that share most shingles must meet there
-   (the prefix filter of Chaudhuri et al., 2006), and one with enough words of its own drops out.
+   texts are regrouped by their rarest shingles. Two texts whose common shingles cover most of
+   their words must meet there (after the prefix filter of Chaudhuri et al., 2006), and one with
+   enough words of its own drops out.
 3. In those groups, ever more texts outside the largest class lead, until none is left untried.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.llm.alignment import banded_edit_distances
-from worklens.llm.arrays import BLOCK_BYTES, small_batches
+from worklens.llm.arrays import BLOCK_BYTES, offsets_of, small_batches
 from worklens.llm.frames import doc_id, keyed_rows, materialise_with, text_key, valid_text
 from worklens.llm.order_minhash import buckets_of, labelled_shingles
-from worklens.llm.words import WordReader
+from worklens.llm.words import WordReader, words_covered
 from worklens.operators.components import connected_components, roots_of_forest, unite
 from worklens.operators.joins import fits_broadcast, join_lookup
 from worklens.sources.scratch import materialise, materialise_result, with_row_ids
@@ -45,8 +47,9 @@ class Nearness:
     ``similarity`` is 1 minus the word edits per word of the longer text. Each of the ``tables``
     keeps ``picks`` shingles of ``shingle_words`` words. With the defaults, a link between texts
     that also share that fraction of the longer one's shingles, as all with that Jaccard similarity
-    do, is missed less than once in a million. Scattered edits spoil more shingles than words; such
-    a link is found only if one text leads a bucket of the other.
+    do, is missed less than once in a million. Texts that meet in a bucket of any size end in one
+    class if they are linked and their common shingles cover that fraction of each one's words. A
+    link that needs shorter runs of equal words is found if one text leads a bucket of the other.
     """
 
     similarity: float = 0.8
@@ -207,25 +210,49 @@ def _follow_leaders(linker: _Linker, pairs: DataFrame) -> None:
 
 
 def _rare_shingle_groups(texts: DataFrame, nearness: Nearness) -> DataFrame:
-    """Each ``node`` in a ``group`` for each of its rarest shingles, one more than may differ."""
+    """Each ``node`` in a ``group`` for each shingle that may be its rarest one in a near text."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read_words = WordReader()
         for batch in small_batches(batches):
-            shingles = labelled_shingles(read_words(batch["text"]), nearness.shingle_words)
-            nodes = batch["node"].take(shingles.owners())
-            sizes = np.repeat(shingles.sizes, shingles.sizes).astype(np.int32)
-            groups = shingles.values.view(np.int64)
-            yield pa.record_batch({"node": nodes, "size": sizes, "group": groups})
-
-    uses = materialise(texts.mapInArrow(explode, "node long, size int, group long"))
-    shared = materialise(uses.groupBy("group").count().where("count > 1"))
-    # Counting from the most common shingle spares ranking those that no other text has.
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "group"))
-    rarer = F.col("size") - F.col("place")
-    ranked = join_lookup(uses, shared, ["group"]).withColumn("place", place)
-    rarest = ranked.where(rarer <= nearness.allowance(F.col("size")))
-    return materialise(rarest.select("node", "group"))
+            words = read_words(batch["text"])
+            shingles = labelled_shingles(words, nearness.shingle_words)
+            owners = shingles.owners()
+            yield pa.record_batch(
+                {
+                    "node": batch["node"].take(owners),
+                    "words": words.sizes[owners].astype(np.int32),
+                    "at": (np.arange(len(owners)) - shingles.offsets[owners]).astype(np.int32),
+                    "group": shingles.values.view(np.int64),
+                }
+            )
+
+    uses = materialise(texts.mapInArrow(explode, "node long, words int, at int, group long"))
+    shared = uses.groupBy("group").agg(F.count("*").alias("texts"), F.min("at").alias("earliest"))
+    uses = join_lookup(uses, materialise(shared.where("texts > 1")), ["group"])
+    shingles = F.collect_list(F.struct("group", "at", "texts", "earliest")).alias("shingles")
+    per_text = uses.repartition("node").groupBy("node", "words").agg(shingles)
+    return materialise(
+        per_text.mapInArrow(lambda batches: _rarest(batches, nearness), "node long, group long")
+    )
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterator[pa.RecordBatch]:
+    """Of each text's shared shingles, those that cover enough words along with all commoner ones.
+
+    Ties go by their earliest place in any text. Neighbours then come together and cover the words
+    slowly, which leaves few shingles over.
+    """
+    for batch in batches:
+        groups, at, texts, earliest = (c.to_numpy() for c in batch["shingles"].flatten().flatten())
+        offsets, chosen = offsets_of(batch["shingles"].value_lengths().to_numpy()), []
+        for words, (start, end) in zip(batch["words"].to_pylist(), pairwise(offsets)):
+            order = start + np.lexsort((groups[start:end], earliest[start:end], -texts[start:end]))
+            uncovered = words - words_covered(at[order], nearness.shingle_words)
+            chosen.append(order[uncovered <= nearness.allowance(words)])
+        if chosen:
+            nodes = np.repeat(batch["node"].to_numpy(), list(map(len, chosen)))
+            yield pa.record_batch({"node": nodes, "group": groups[np.concatenate(chosen)]})
 
 
 def _settle(linker: _Linker, members: DataFrame) -> None:
