@@ -2,16 +2,18 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.prose import edit_distance, prose
 from worklens.llm.alignment import GAP, MATCH, MISMATCH, banded_edit_distances, smith_waterman
 from worklens.llm.arrays import Lists, offsets_of
-from worklens.llm.frames import numbered
+from worklens.llm.frames import join_findings, numbered
 from worklens.llm.words import WordReader, ngrams, words_covered
+from worklens.operators.joins import BROADCAST_LIMIT_SETTING
 from worklens.session import session_defaults
 
 READ_WORDS = WordReader()
@@ -97,3 +99,13 @@ def test_a_group_with_most_rows_is_numbered_in_order_across_tasks(spark, either_
     for kind in range(7):
         places = [place for _, own, place in found if own == kind]
         assert places == list(range(len(places)))
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize("limit", [0, 1000, 2**20])
+def test_findings_of_any_size_reach_their_documents(spark, how, limit):
+    rows = spark.range(600).selectExpr("if(id < 200, 0, id) AS key", "string(id) AS text")
+    findings = spark.range(0, 900, 15).selectExpr("id AS key", "array(id) AS spans")
+    with session_defaults(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        joined = join_findings(rows, findings, how)
+    assert_same_rows(joined, rows_of(rows.join(findings, "key", how)))

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from worklens.llm.alignment import MATCH, smith_waterman
 from worklens.llm.arrays import Lists, lists_of, offsets_of, ranges, small_batches, starts_run
-from worklens.llm.frames import doc_id, keyed_rows, materialise_with, spread, text_key, valid_text
+from worklens.llm.frames import (
+    doc_id,
+    join_findings,
+    keyed_rows,
+    materialise_with,
+    spread,
+    text_key,
+    valid_text,
+)
 from worklens.llm.words import WordReader, ngrams
 from worklens.operators.joins import join_lookup
 from worklens.sources.scratch import materialise, materialise_result, with_row_ids
@@ -84,7 +92,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``mark_contaminated`` finds clean, with all their columns."""
     leaked = _stored_leaks(docs, benchmark, rules).select("key")
-    return join_lookup(keyed_rows(docs), leaked, ["key"], "left_anti").select("row.*")
+    return join_findings(keyed_rows(docs), leaked, "left_anti").select("row.*")
 
 
 def _stored_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:

@@ -5,11 +5,12 @@ text, and returns to the rows by the text's key.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from worklens.operators.joins import join_lookup
+from worklens.operators.joins import fits_broadcast, join_lookup, split_by_keys
 from worklens.reporting import Observed
 from worklens.sources.scratch import materialise, with_row_ids
 
@@ -42,6 +43,21 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(text_key(), F.struct("*").alias("row"))
 
 
+def join_findings(
+    rows: DataFrame, findings: DataFrame, how: Literal["left", "left_anti"]
+) -> DataFrame:
+    """Join whole documents by ``key`` with stored findings that concern only some of them.
+
+    If the findings are too large to broadcast, the documents are read twice, and those that surely
+    have none pass by the shuffle.
+    """
+    if fits_broadcast(findings):
+        return rows.join(F.broadcast(findings), "key", how)
+    doubtful, clear = split_by_keys(rows, findings, ["key"])
+    joined = join_lookup(doubtful, findings, ["key"], how)
+    return joined.unionByName(clear, allowMissingColumns=True)
+
+
 def materialise_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
     """Store a DataFrame, and take aggregates of its rows on the way."""
     observed = Observed(frame, **figures)

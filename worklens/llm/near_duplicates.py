@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from worklens.llm.alignment import banded_edit_distances
 from worklens.llm.arrays import BLOCK_BYTES, offsets_of, small_batches
-from worklens.llm.frames import doc_id, keyed_rows, materialise_with, text_key, valid_text
+from worklens.llm.frames import (
+    doc_id,
+    join_findings,
+    keyed_rows,
+    materialise_with,
+    text_key,
+    valid_text,
+)
 from worklens.llm.order_minhash import buckets_of, labelled_shingles
 from worklens.llm.words import WordReader, words_covered
 from worklens.operators.components import connected_components, roots_of_forest, unite
@@ -79,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     classed = materialise(in_company.select("key", "first").distinct())
     firsts = classed.where(F.col("key") == F.col("first.key")).select("key", "first.doc_id")
     rows = keyed_rows(docs)
-    alone = join_lookup(rows, classed.select("key"), ["key"], "left_anti")
+    alone = join_findings(rows, classed.select("key"), "left_anti")
     chosen = join_lookup(rows, firsts, ["key"]).where("row.doc_id <=> doc_id")
     return alone.select("row.*").union(chosen.dropDuplicates(["key"]).select("row.*"))
 

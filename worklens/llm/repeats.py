@@ -30,7 +30,7 @@ from worklens.llm.arrays import (
     small_slices,
     starts_run,
 )
-from worklens.llm.frames import doc_id, materialise_with, text_bytes, text_key
+from worklens.llm.frames import doc_id, join_findings, materialise_with, text_bytes, text_key
 from worklens.llm.induced_sort import suffix_array
 from worklens.llm.spill import Workspace, mapped
 from worklens.llm.words import WordReader
@@ -112,7 +112,7 @@ def _with_cut(rows: DataFrame, rules: RepeatRules, whole_characters: bool = Fals
     spans = materialise_result(rows.sparkSession, lambda: _spans(rows["key", "text"], rules))
     # Spark copies a deterministic function into any filter on its result, and so runs it twice.
     result = cut.asNondeterministic()("text", "spans")
-    return join_lookup(rows, spans, ["key"], "left").withColumn("cut", result)
+    return join_findings(rows, spans, "left").withColumn("cut", result)
 
 
 def _cut(
