@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.prose import edit_distance, edited, prose
@@ -38,6 +39,18 @@ def test_sketches_notice_order_and_repetition():
     assert shared_buckets(first, second) == 0
 
 
+@pytest.mark.parametrize("length", [1, 2, 5])
+def test_overlapping_shingles_cover_each_word_once(table, length):
+    expected = []
+    for node in range(1, 40):
+        covered = set()
+        for turn, at in enumerate(np.random.default_rng(node).permutation(40)[:node].tolist()):
+            covered.update(range(at, at + length))
+            expected.append((node, at, turn, len(covered)))
+    shingles = table("node long, at int, turn int", [row[:3] for row in expected])
+    assert_same_rows(near_duplicates.with_words_covered(shingles, length), expected)
+
+
 def test_classes_are_those_of_all_pairs(documents, either_route):
     texts = [edited(prose(80, n % 6), n % 3, n) for n in range(30)]
     chain = [prose(100, "chain")]

@@ -14,7 +14,6 @@ links. Equal texts are one node from the start, and no bucket is ever expanded i
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.llm.alignment import banded_edit_distances
-from worklens.llm.arrays import BLOCK_BYTES, offsets_of, small_batches
+from worklens.llm.arrays import BLOCK_BYTES, small_batches
 from worklens.llm.frames import (
     doc_id,
     join_findings,
@@ -32,7 +31,7 @@ from worklens.llm.frames import (
     valid_text,
 )
 from worklens.llm.order_minhash import buckets_of, labelled_shingles
-from worklens.llm.words import WordReader, words_covered
+from worklens.llm.words import WordReader
 from worklens.operators.components import connected_components, roots_of_forest, unite
 from worklens.operators.joins import fits_broadcast, join_lookup
 from worklens.sources.scratch import materialise, materialise_result, with_row_ids
@@ -237,29 +236,31 @@ def _rare_shingle_groups(texts: DataFrame, nearness: Nearness) -> DataFrame:
     uses = materialise(texts.mapInArrow(explode, "node long, words int, at int, group long"))
     shared = uses.groupBy("group").agg(F.count("*").alias("texts"), F.min("at").alias("earliest"))
     uses = join_lookup(uses, materialise(shared.where("texts > 1")), ["group"])
-    shingles = F.collect_list(F.struct("group", "at", "texts", "earliest")).alias("shingles")
-    per_text = uses.repartition("node").groupBy("node", "words").agg(shingles)
-    return materialise(
-        per_text.mapInArrow(lambda batches: _rarest(batches, nearness), "node long, group long")
-    )
+    # Among ties, neighbours come together. They cover the words slowly, so few are left over.
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "earliest", "group")
+    ranked = uses.withColumn("turn", F.row_number().over(commonest_first))
+    covering = with_words_covered(ranked, nearness.shingle_words)
+    is_enough = F.col("words") - F.col("covered") <= nearness.allowance(F.col("words"))
+    return materialise(covering.where(is_enough).select("node", "group"))
 
 
-def _rarest(batches: Iterator[pa.RecordBatch], nearness: Nearness) -> Iterator[pa.RecordBatch]:
-    """Of each text's shared shingles, those that cover enough words along with all commoner ones.
+def with_words_covered(shingles: DataFrame, length: int) -> DataFrame:
+    """How many words of its ``node`` are ``covered`` by the shingles up to each one's ``turn``.
 
-    Ties go by their earliest place in any text. Neighbours then come together and cover the words
-    slowly, which leaves few shingles over.
+    A shingle starts ``at`` a word. It adds the words that the nearest shingles of earlier turns, on
+    its left and on its right, have left between them.
     """
-    for batch in batches:
-        groups, at, texts, earliest = (c.to_numpy() for c in batch["shingles"].flatten().flatten())
-        offsets, chosen = offsets_of(batch["shingles"].value_lengths().to_numpy()), []
-        for words, (start, end) in zip(batch["words"].to_pylist(), pairwise(offsets)):
-            order = start + np.lexsort((groups[start:end], earliest[start:end], -texts[start:end]))
-            uncovered = words - words_covered(at[order], nearness.shingle_words)
-            chosen.append(order[uncovered <= nearness.allowance(words)])
-        if chosen:
-            nodes = np.repeat(batch["node"].to_numpy(), list(map(len, chosen)))
-            yield pa.record_batch({"node": nodes, "group": groups[np.concatenate(chosen)]})
+    node = Window.partitionBy("node")
+    shingles = shingles.withColumn("shingle", F.struct("turn", "at"))
+
+    def distance(side: int) -> Column:
+        beside = (F.lead("shingle", side * n).over(node.orderBy("at")) for n in range(1, length))
+        apart = (F.when(each.turn < F.col("turn"), F.abs(each.at - F.col("at"))) for each in beside)
+        return F.array_min(F.array(*apart, F.lit(length)))
+
+    added = shingles.withColumn("added", F.greatest(distance(-1) + distance(1) - length, F.lit(0)))
+    so_far = node.orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return added.withColumn("covered", F.sum("added").over(so_far)).drop("shingle", "added")
 
 
 def _settle(linker: _Linker, members: DataFrame) -> None:

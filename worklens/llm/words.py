@@ -57,12 +57,3 @@ def word_patterns(words: Lists, places: tuple[int, ...]) -> Lists:
         hashes += words.values[place : place + count]
     sizes = np.maximum(words.sizes - places[-1], 0)
     return Lists(mix(hashes[ranges(words.offsets[:-1], sizes)]), offsets_of(sizes))
-
-
-def words_covered(starts: np.ndarray, length: int) -> np.ndarray:
-    """How many words of a text lie in the first one, two and so on of its n-grams at ``starts``."""
-    turns = np.arange(len(starts))
-    first_turn = np.full(starts.max(initial=0) + length, len(starts))
-    for place in range(length):
-        first_turn[starts + place] = np.minimum(first_turn[starts + place], turns)
-    return np.bincount(first_turn, minlength=len(starts) + 1)[:-1].cumsum()
