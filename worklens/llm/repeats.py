@@ -13,27 +13,18 @@ such as that of a common heading, is first split among shards by cutting them ag
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from worklens.llm.arrays import (
-    BLOCK_BYTES,
-    StretchHasher,
-    bytes_of,
-    small_batches,
-    small_slices,
-    starts_run,
-)
+from worklens.llm.arrays import BLOCK_BYTES, StretchHasher, bytes_of, small_batches, starts_run
 from worklens.llm.frames import doc_id, join_findings, materialise_with, text_bytes, text_key
 from worklens.llm.induced_sort import suffix_array
 from worklens.llm.spill import Workspace, mapped
-from worklens.llm.words import WordReader
 from worklens.operators.joins import join_lookup
 from worklens.sources.files import Files
 from worklens.sources.scratch import materialise, materialise_result, scratch_folder, with_row_ids
@@ -49,6 +40,10 @@ _REFINEMENT = 16
 
 _PLACE_BITS = np.uint64(2**24 - 1)
 
+# A word is one Chinese or Japanese character, or a run of other letters, digits and marks.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+_WORD = rf"[{_UNSPACED}]|[\pL\pM\pN&&[^{_UNSPACED}]]+"
+
 
 @dataclass(frozen=True)
 class RepeatRules:
@@ -101,36 +96,40 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
 
 def _with_cut(rows: DataFrame, rules: RepeatRules, whole_characters: bool = False) -> DataFrame:
     """Rows with a ``key`` and ``text`` get a ``cut`` of their ``spans`` and ``kept`` bytes."""
+    found = materialise_result(rows.sparkSession, lambda: _spans(rows["key", "text"], rules))
+    spans = F.coalesce("spans", F.array())
+    if rules.min_words:
+        spans = F.filter(spans, lambda span: _words_in(span) >= rules.min_words)
+    rows = join_findings(rows, found, "left").withColumn("spans", spans)
+
+    starts, ends = F.col("spans.start"), F.col("spans.end")
+    if whole_characters:
+        starts = F.transform(starts, lambda at: _character_edge(at, -1))
+        ends = F.transform(ends, lambda at: _character_edge(at, 1))
+    parts = F.zip_with(
+        F.concat(F.array(F.lit(0)), ends), F.concat(starts, F.array(F.length("text"))), _between
+    )
+    joined = F.array_join(parts.cast("array<string>"), "").cast("binary")
+    kept = F.when(F.size("spans") == 0, F.col("text")).otherwise(joined)
+    return rows.withColumn("cut", F.struct("spans", kept.alias("kept")))
+
+
+def _between(start: Column, end: Column) -> Column:
+    return F.substring("text", (start + 1).cast("int"), (end - start).cast("int"))
+
+
+def _words_in(span: Column) -> Column:
+    passage = F.make_valid_utf8(_between(span["start"], span["end"]).cast("string"))
+    return F.regexp_count(passage, F.lit(_WORD))
+
 
-    @F.arrow_udf("spans array<struct<start: long, end: long>>, kept binary")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        read_words = WordReader()
-        for texts, found in batches:
-            for part in small_slices(texts, 16 * BLOCK_BYTES):
-                yield _cut(texts[part], found[part], rules.min_words, whole_characters, read_words)
-
-    spans = materialise_result(rows.sparkSession, lambda: _spans(rows["key", "text"], rules))
-    # Spark copies a deterministic function into any filter on its result, and so runs it twice.
-    result = cut.asNondeterministic()("text", "spans")
-    return join_findings(rows, spans, "left").withColumn("cut", result)
-
-
-def _cut(
-    texts: pa.Array, found: pa.Array, min_words: int, whole_characters: bool, read_words: WordReader
-) -> pa.StructArray:
-    kept, spans = texts.to_pylist(), [runs or [] for runs in found.to_pylist()]
-    for row in pc.indices_nonzero(found.is_valid()).to_pylist():
-        text, runs = kept[row], [(run["start"], run["end"]) for run in spans[row]]
-        if min_words:
-            passages = pa.array([text[start:end].decode(errors="ignore") for start, end in runs])
-            runs = list(compress(runs, read_words(passages).sizes >= min_words))
-        edges = [0, *chain.from_iterable(runs), len(text)]
-        parts = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
-        if whole_characters:
-            parts = [part.decode(errors="ignore").encode() for part in parts]
-        kept[row], spans[row] = b"".join(parts), runs
-    columns = [pa.array(spans, found.type), pa.array(kept, texts.type)]
-    return pa.StructArray.from_arrays(columns, ["spans", "kept"])
+def _character_edge(at: Column, step: int) -> Column:
+    """The nearest place in one direction that is not inside a character of up to four bytes."""
+    edge = at + 3 * step
+    for place in (at + 2 * step, at + step, at):
+        is_inside = _between(place, place + 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        edge = F.when(is_inside, edge).otherwise(place)
+    return edge
 
 
 def _spans(texts: DataFrame, rules: RepeatRules) -> DataFrame:
