@@ -5,11 +5,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.prose import edit_distance, edited, prose
+from tests.llm.prose import edit_distance, edited, made_up_words, prose
 from worklens.llm import near_duplicates
+from worklens.llm.alignment import banded_edit_distances
 from worklens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from worklens.llm.order_minhash import buckets_of, labelled_shingles
 from worklens.llm.words import WordReader
@@ -39,16 +39,14 @@ def test_sketches_notice_order_and_repetition():
     assert shared_buckets(first, second) == 0
 
 
-@pytest.mark.parametrize("length", [1, 2, 5])
-def test_overlapping_shingles_cover_each_word_once(table, length):
-    expected = []
-    for node in range(1, 40):
-        covered = set()
-        for turn, at in enumerate(np.random.default_rng(node).permutation(40)[:node].tolist()):
-            covered.update(range(at, at + length))
-            expected.append((node, at, turn, len(covered)))
-    shingles = table("node long, at int, turn int", [row[:3] for row in expected])
-    assert_same_rows(near_duplicates.with_words_covered(shingles, length), expected)
+def test_distances_of_many_edits_are_exact():
+    draws, read_words = np.random.default_rng(0), WordReader()
+    texts = [list(draws.choice(list("abcd"), draws.integers(90))) for _ in range(300)]
+    left, right = texts[::2], texts[1::2]
+    expected = np.array([edit_distance(*pair) for pair in zip(left, right)])
+    sides = [read_words(pa.array(map(" ".join, side))) for side in (left, right)]
+    assert (banded_edit_distances(*sides, expected) == expected).all()
+    assert (banded_edit_distances(*sides, expected - 1) == -1).all()
 
 
 def test_classes_are_those_of_all_pairs(documents, either_route):
@@ -89,6 +87,30 @@ def test_a_form_with_many_blanks_is_one_class_whoever_leads_its_buckets(document
     assert_same_rows(found, expected)
 
 
+def test_scattered_edits_beside_a_passage_that_leads_the_buckets(documents, either_route):
+    # Every fifth word after the passage differs, so no shingle of that part is shared.
+    passage, lines = prose(70, "passage"), [prose(4, line) for line in range(6)]
+    tails = [" ".join(f"{prose(1, (line, n))} {line}" for line in lines) for n in range(12)]
+    texts = [passage, *(f"{passage} {tail}" for tail in tails)]
+    expected = brute_force_classes(texts)
+    assert {size for _, _, size in expected} == {1, 12}
+    assert_same_rows(near_duplicate_classes(documents(enumerate(texts))), expected)
+
+
+def test_a_crowded_bucket_links_up_to_the_last_allowed_edit(documents):
+    passage = prose(70, "passage")
+    texts = [passage]
+    for edits, replaced in ((20, 1), (21, 1), (25, 0), (26, 0)):
+        tail = made_up_words(30, ("tail", edits))
+        texts.append(" ".join([passage, *tail]))
+        for at, word in zip(range(edits - 1, -1, -1), made_up_words(edits, edits)):
+            tail[at * 7 // 6 : at * 7 // 6 + replaced] = [word]
+        texts.append(" ".join([passage, *tail]))
+    expected = brute_force_classes(texts)
+    assert [size for _, _, size in expected] == [1, 2, 2, 1, 1, 2, 2, 1, 1]
+    assert_same_rows(near_duplicate_classes(documents(enumerate(texts))), expected)
+
+
 def test_hot_groups_cost_a_few_alignments_per_text(documents, monkeypatch):
     link, tried = near_duplicates._Linker.link, []
 

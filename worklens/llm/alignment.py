@@ -12,13 +12,17 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _SCORE_UNIT = 2**32
 _OUT_OF_BAND = -(2**40)
 
+# After so many edits bit vectors are faster than the band, while the words are few enough for them.
+_FEW_EDITS, _BIT_VECTOR_WORDS = 24, 2**13
+
 
 def banded_edit_distances(left: Lists, right: Lists, limits: np.ndarray) -> np.ndarray:
     """For each pair of sequences, their edit distance, or -1 if it is over the pair's limit.
 
     This is Ukkonen's method (1985), for all pairs at once. It tracks how far each diagonal gets
     with 0, 1, 2... edits, within the band from which the end is still in reach. So a near copy
-    costs little more than reading it.
+    costs little more than reading it. The band's cost grows with the square of the edits, so pairs
+    that need many are handed to ``_bit_vector_distance``.
     """
     words = np.concatenate([left.values, right.values])
     rows, columns = left.sizes, right.sizes
@@ -41,12 +45,41 @@ def banded_edit_distances(left: Lists, right: Lists, limits: np.ndarray) -> np.n
         arrived = ((detour == 0) & (reach == height)).any(axis=1)
         distances[pairs[arrived]] = edits
         goes_on = ~arrived & (limit[:, 0] > edits)
+        if edits == _FEW_EDITS:
+            is_handed_over = goes_on & (height[:, 0] <= _BIT_VECTOR_WORDS)
+            for at in pairs[is_handed_over]:
+                sides = (side.values[slice(*side.offsets[at : at + 2])] for side in (left, right))
+                distance = _bit_vector_distance(*sides)
+                distances[at] = distance if distance <= limits[at] else -1
+            goes_on &= ~is_handed_over
         pairs, edits = pairs[goes_on], edits + 1
         reach = np.pad(reach[goes_on], ((0, 0), (2, 2)), constant_values=_OUT_OF_BAND)
         reach = np.maximum(reach[:, :-2], np.maximum(reach[:, 1:-1], reach[:, 2:]) + 1)
     return distances
 
 
+def _bit_vector_distance(one: np.ndarray, other: np.ndarray) -> int:
+    """The edit distance by the method of Myers (1999), for what lies between the equal ends.
+
+    A column of the table is two integers, whose bits say where it ``rises`` and where it ``falls``.
+    """
+    for _ in range(2):
+        size = min(len(one), len(other))
+        equal = np.append(one[:size] != other[:size], True).argmax()
+        one, other = one[equal:][::-1], other[equal:][::-1]
+    places: dict[int, int] = {}
+    for at, word in enumerate(one.tolist()):
+        places[word] = places.get(word, 0) | 1 << at
+    every = (1 << len(one)) - 1
+    rises, falls = every, 0
+    for word in other.tolist():
+        free = places.get(word, 0) | falls
+        level = (((free & rises) + rises) ^ rises) | free
+        gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (losses | ~(level | gains)) & every, gains & level & every
+    return len(other) + rises.bit_count() - falls.bit_count()
+
+
 class LocalAlignment(NamedTuple):
     """The best ``score``, and the words from ``start`` to before ``end`` that earn it."""
 

@@ -6,10 +6,11 @@ links. Equal texts are one node from the start, and no bucket is ever expanded i
 1. Each text is aligned with the *leaders* of its buckets, which are their shortest texts. It tries
    the most frequent one first, and then those that are not in its class yet.
 2. A bucket that still holds several classes is mostly one of texts with a passage in common. Its
-   texts are regrouped by their rarest shingles. Two texts whose common shingles cover most of
-   their words must meet there (after the prefix filter of Chaudhuri et al., 2006), and one with
-   enough words of its own drops out.
-3. In those groups, ever more texts outside the largest class lead, until none is left untried.
+   texts are regrouped by their rarest words, one more than may be edited. Two linked texts must
+   meet there (the prefix filter of Chaudhuri et al., 2006), and one with enough words of its own
+   drops out.
+3. In those groups, ever more texts outside the largest class lead, until none is left untried. A
+   pair is aligned unless it provably has too few words in common.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.llm.alignment import banded_edit_distances
-from worklens.llm.arrays import BLOCK_BYTES, small_batches
+from worklens.llm.arrays import BLOCK_BYTES, Lists, small_batches
 from worklens.llm.frames import (
     doc_id,
     join_findings,
@@ -42,6 +43,9 @@ _LEADERS = 8
 # Leaders' texts may take this share of the broadcast limit, as aligning needs memory too.
 _LEADER_TEXT_SHARE = 1 / 8
 
+# A text's words are hashed into a bitmap of so many 64-bit cells.
+_BITMAP_CELLS = 16
+
 # Keeps a product such as 0.2 * 5 from falling just short of a whole number.
 _ROUNDING = 1e-9
 
@@ -54,8 +58,7 @@ class Nearness:
     keeps ``picks`` shingles of ``shingle_words`` words. With the defaults, a link between texts
     that also share that fraction of the longer one's shingles, as all with that Jaccard similarity
     do, is missed less than once in a million. Texts that meet in a bucket of any size end in one
-    class if they are linked and their common shingles cover that fraction of each one's words. A
-    link that needs shorter runs of equal words is found if one text leads a bucket of the other.
+    class if they are linked, wherever their edits lie.
     """
 
     similarity: float = 0.8
@@ -117,9 +120,12 @@ def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
     candidates = join_lookup(docs, wanted, ["key"]).select("node", "text").dropDuplicates(["node"])
     linker = _Linker(materialise(candidates), nearness)
     _follow_leaders(linker, leaders.where("may_be_near"))
-    doubtful = linker.contested(members.where("size > 2").select("node", "group"))
-    doubtful = join_lookup(linker.texts, materialise(doubtful.select("node").distinct()), ["node"])
-    _settle(linker, _rare_shingle_groups(doubtful, nearness))
+    followers = members.where("size > 2 AND node != leader").select("node", "group", "leader")
+    doubtful = join_lookup(linker.texts, _circles(linker.contested(followers)), ["node"])
+    bags = materialise(
+        doubtful.mapInArrow(_bags, "node long, circle long, bag array<long>, bitmap array<long>")
+    )
+    _settle(linker, _rare_word_groups(bags, nearness), bags["node", "bitmap"], nearness)
 
     classed = linker.with_roots(join_lookup(rows["doc_id", "key"], texts["key", "node"], ["key"]))
     row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
@@ -215,67 +221,83 @@ def _follow_leaders(linker: _Linker, pairs: DataFrame) -> None:
     linker.link(linker.with_roots(rest, "leader", "leader_root").where("root != leader_root"))
 
 
-def _rare_shingle_groups(texts: DataFrame, nearness: Nearness) -> DataFrame:
-    """Each ``node`` in a ``group`` for each shingle that may be its rarest one in a near text."""
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_words = WordReader()
-        for batch in small_batches(batches):
-            words = read_words(batch["text"])
-            shingles = labelled_shingles(words, nearness.shingle_words)
-            owners = shingles.owners()
-            yield pa.record_batch(
-                {
-                    "node": batch["node"].take(owners),
-                    "words": words.sizes[owners].astype(np.int32),
-                    "at": (np.arange(len(owners)) - shingles.offsets[owners]).astype(np.int32),
-                    "group": shingles.values.view(np.int64),
-                }
-            )
-
-    uses = materialise(texts.mapInArrow(explode, "node long, words int, at int, group long"))
-    shared = uses.groupBy("group").agg(F.count("*").alias("texts"), F.min("at").alias("earliest"))
-    uses = join_lookup(uses, materialise(shared.where("texts > 1")), ["group"])
-    # Among ties, neighbours come together. They cover the words slowly, so few are left over.
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "earliest", "group")
-    ranked = uses.withColumn("turn", F.row_number().over(commonest_first))
-    covering = with_words_covered(ranked, nearness.shingle_words)
-    is_enough = F.col("words") - F.col("covered") <= nearness.allowance(F.col("words"))
-    return materialise(covering.where(is_enough).select("node", "group"))
-
-
-def with_words_covered(shingles: DataFrame, length: int) -> DataFrame:
-    """How many words of its ``node`` are ``covered`` by the shingles up to each one's ``turn``.
-
-    A shingle starts ``at`` a word. It adds the words that the nearest shingles of earlier turns, on
-    its left and on its right, have left between them.
+def _circles(members: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``circle``, which all members of overlapping buckets have in common.
+
+    Texts that share many buckets are thus regrouped once, and not once for each bucket.
     """
-    node = Window.partitionBy("node")
-    shingles = shingles.withColumn("shingle", F.struct("turn", "at"))
+    edges = materialise(members.select("node", "leader").distinct())
+    circles = materialise(connected_components(edges).toDF("node", "circle"))
+    nodes = join_lookup(edges.select("node").distinct(), circles, ["node"], "left")
+    return materialise(nodes.withColumn("circle", F.coalesce("circle", "node")))
+
 
-    def distance(side: int) -> Column:
-        beside = (F.lead("shingle", side * n).over(node.orderBy("at")) for n in range(1, length))
-        apart = (F.when(each.turn < F.col("turn"), F.abs(each.at - F.col("at"))) for each in beside)
-        return F.array_min(F.array(*apart, F.lit(length)))
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's ``bag`` of words, labelled with their occurrence, and a ``bitmap`` of them."""
+    read_words = WordReader()
+    for batch in small_batches(batches):
+        bags = labelled_shingles(read_words(batch["text"]), 1)
+        bits = np.zeros((len(batch), 64 * _BITMAP_CELLS), bool)
+        bits[bags.owners(), bags.values % np.uint64(bits.shape[1])] = True
+        bitmaps = Lists(np.packbits(bits).view(np.int64), np.arange(len(batch) + 1) * _BITMAP_CELLS)
+        bagged = batch.select(["node", "circle"]).append_column("bag", bags.to_arrow())
+        yield bagged.append_column("bitmap", bitmaps.to_arrow())
 
-    added = shingles.withColumn("added", F.greatest(distance(-1) + distance(1) - length, F.lit(0)))
-    so_far = node.orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return added.withColumn("covered", F.sum("added").over(so_far)).drop("shingle", "added")
 
+def _rare_word_groups(bags: DataFrame, nearness: Nearness) -> DataFrame:
+    """Each ``node`` in its circle's ``group`` of any word that may be its rarest in a near text.
 
-def _settle(linker: _Linker, members: DataFrame) -> None:
+    An edit takes at most one word out of a bag. All texts rank their words in one order, so if this
+    is the rarest word that two of them share, they share ``at_most`` it and the commoner ones.
+    """
+    sized = bags.withColumn("words", F.size("bag"))
+    uses = sized.select("node", "circle", "words", F.explode("bag").alias("word"))
+    shared = uses.groupBy("word").agg(F.count("*").alias("texts"))
+    uses = join_lookup(uses, materialise(shared.where("texts > 1")), ["word"])
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "word")
+    ranked = uses.withColumn("at_most", F.row_number().over(commonest_first))
+    rarest = ranked.where(F.col("words") - F.col("at_most") <= nearness.allowance(F.col("words")))
+    group = F.xxhash64("circle", "word").alias("group")
+    return materialise(rarest.select("node", group, "words", "at_most"))
+
+
+def _settle(linker: _Linker, members: DataFrame, bitmaps: DataFrame, nearness: Nearness) -> None:
     """Leave no untried pair of different classes in any group."""
-    quota = _LEADERS
+    quota, columns = _LEADERS, members.columns
     while True:
         members, left = materialise_with(linker.contested(members), most=F.max("others"))
         if left.most is None:
             return
         is_drawn = F.pmod(F.xxhash64("node", F.lit(quota)), "others") < quota
         leads = (F.col("root") != F.col("largest")) & is_drawn
-        leaders = members.where(leads).selectExpr("group", "node AS leader", "root AS leader_root")
-        pairs = members.join(leaders, "group").where("root != leader_root")
+        mapped = join_lookup(members, bitmaps, ["node"])
+        compared = (f"{name} AS leader_{name}" for name in ("root", "words", "at_most", "bitmap"))
+        leaders = mapped.where(leads).selectExpr("group", "node AS leader", *compared)
+        pairs = mapped.join(leaders, "group").where("root != leader_root")
         pairs = pairs.where(~leads | (F.col("leader") < F.col("node")))
+        pairs = pairs.where(_may_share_enough(nearness))
         linker.link(pairs.select("node", "root", "leader", "leader_root").distinct())
         if left.most <= quota:
             return
-        members, quota = members.where(~leads).select("node", "group"), quota * _LEADERS
+        members, quota = members.where(~leads).select(columns), quota * _LEADERS
+
+
+def _may_share_enough(nearness: Nearness) -> Column:
+    """Holds for every linked pair, in the group of the rarest word that it shares.
+
+    A bit that only one of the two bitmaps has stands for at least one word that the other lacks.
+    """
+    longer = F.greatest("words", "leader_words")
+
+    def is_enough(shared: Column) -> Column:
+        return longer - shared <= nearness.allowance(longer)
+
+    def unshared(one: str, other: str) -> Column:
+        cells = range(_BITMAP_CELLS)
+        return F.expr(" + ".join(f"bit_count({one}[{n}] & ~{other}[{n}])" for n in cells))
+
+    return (
+        is_enough(F.least("at_most", "leader_at_most"))
+        & is_enough(F.col("words") - unshared("bitmap", "leader_bitmap"))
+        & is_enough(F.col("leader_words") - unshared("leader_bitmap", "bitmap"))
+    )
