@@ -19,16 +19,21 @@ def items(table):
     return lambda rows: with_clashing_columns(table("item_id long, text string", list(rows)))
 
 
-def test_edited_copies_score_as_an_alignment_of_all_pairs_does(documents, items, either_route):
-    texts = [
-        f"{prose(37 * n, n)} {edited(ITEMS[n % 4], n // 2, n)} {prose(50, -n)}" for n in range(40)
-    ]
+def brute_force_leaks(texts: list[str], items: dict[int, str]) -> list[tuple]:
     read_words, expected = WordReader(), []
     for number, text in enumerate(read_words(pa.array(texts)).each()):
-        for item_id, item in enumerate(read_words(pa.array(ITEMS.values())).each()):
+        for item_id, item in zip(items, read_words(pa.array(items.values())).each()):
             score, start, end = smith_waterman(item, text)
             if score >= MATCH * min(len(item) / 2, 20):
                 expected.append((number, item_id, score / MATCH / len(item), start, end))
+    return expected
+
+
+def test_edited_copies_score_as_an_alignment_of_all_pairs_does(documents, items, either_route):
+    texts = [
+        f"{prose(37 * n, n)} {edited(ITEMS[n % 4], n // 2, n)} {prose(50, -n)}" for n in range(40)
+    ]
+    expected = brute_force_leaks(texts, ITEMS)
     assert 25 < len(expected) < 40
     assert_same_rows(find_leaks(documents(enumerate(texts)), items(ITEMS.items())), expected)
 
@@ -40,11 +45,15 @@ def test_an_item_that_most_documents_copy_is_still_found(documents, items):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 400, 5))
 
 
-def test_the_template_of_many_items_is_no_seed(documents, items):
-    template = prose(25, "template")
-    questions = [(number, f"{template} {prose(40, ('question', number))}") for number in range(30)]
-    docs = documents([(1, f"{template} {prose(40, 1)}"), (2, questions[7][1])])
-    assert_same_rows(find_leaks(docs, items(questions)), [(2, 7, 1.0, 0, 65)])
+@pytest.mark.parametrize("sharing", [17, 30])
+def test_a_passage_of_many_items_is_a_copy_of_each(documents, items, sharing):
+    passage = prose(25, "template")
+    questions = {n: f"{passage} {prose(40, ('question', n))}" for n in range(sharing)}
+    texts = [f"{passage} {prose(40, 1)}", questions[7]]
+    texts += [" ".join(passage.split()[:words]) for words in (20, 19)]
+    expected = brute_force_leaks(texts, questions)
+    assert len(expected) == 3 * sharing and (1, 7, 1.0, 0, 65) in expected
+    assert_same_rows(find_leaks(documents(enumerate(texts)), items(questions.items())), expected)
 
 
 def test_odd_documents_and_odd_items(documents, items):

@@ -34,14 +34,18 @@ from worklens.sources.scratch import materialise, materialise_result, with_row_i
 _LEAST_PASSAGE_STEP = 64
 _WORDS_COUNTED_AT_ONCE = 2**21
 
+# The items of one passage are dealt among up to so many tasks.
+_ITEM_SALTS = 16
+
 
 @dataclass(frozen=True)
 class LeakRules:
     """What counts as a copy of an item.
 
     A seed is ``seed_words`` words that chance would put together less than once in
-    ``2**seed_bits`` places, or that are in the rarer half of their item. Wording that over
-    ``template_items`` items share is left out first, unless it is most of the item.
+    ``2**seed_bits`` places, or that are in the rarer half of their item. So are the rarest in
+    any ``enough_words`` words of an item, which leaves no quote of that length without a seed. Any
+    number of items may share one: a copy of a passage that they have in common is a copy of each.
 
     A copy earns ``min_similarity`` of the score of the whole item, or as much as ``enough_words``
     equal words. It must earn as much as ``few_words``, unless a shorter item matches in full.
@@ -49,7 +53,6 @@ class LeakRules:
 
     seed_words: int = 3
     seed_bits: float = 27.0
-    template_items: int = 16
     min_similarity: float = 0.5
     few_words: int = 7
     enough_words: int = 20
@@ -115,10 +118,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFram
         ),
         "passage",
     )
-    hits = passages.select("passage", F.inline(F.arrays_zip("ngrams", "at")).alias("ngram", "at"))
-    candidates = join_lookup(hits, seeds, ["ngram"]).groupBy("passage", "item")
-    candidates = candidates.agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
-    candidates = spread(passages.drop("ngrams", "at"), "passage").join(candidates, "passage")
+    candidates = _candidates(passages, seeds)
     aligned = join_lookup(candidates, items.drop("ngrams"), ["item"]).mapInArrow(
         _align,
         "key binary, item binary, item_id long, size long, score long, start long, end long",
@@ -194,21 +194,41 @@ def _seeds(items: DataFrame, surprisals: DataFrame, rules: LeakRules) -> DataFra
         .groupBy("item", "at")
         .agg(F.sum("bits").alias("bits"), F.count("*").alias("known"))
         .where(F.col("known") == rules.seed_words)
-        .join(_own_ngrams(items, rules), ["item", "at"])
+        .join(items.select("item", F.posexplode("ngrams").alias("at", "ngram")), ["item", "at"])
     )
     median = F.percentile_approx("bits", 0.5).over(Window.partitionBy("item"))
-    rated = rated.withColumn("enough", F.least(median, F.lit(rules.seed_bits)))
+    reach = max(rules.enough_words - rules.seed_words, 0)
+    in_item = Window.partitionBy("item").orderBy("at")
+    stretch = in_item.rangeBetween(0, reach)
+    rarest = F.when(F.count("*").over(stretch) > reach, F.max("bits").over(stretch))
+    rarest_around = F.min("rarest").over(in_item.rangeBetween(-reach, 0))
+    rated = rated.withColumn("rarest", rarest)
+    rated = rated.withColumn("enough", F.least(median, rarest_around, F.lit(rules.seed_bits)))
     return rated.where("bits >= enough").select("ngram", "item").distinct()
 
 
-def _own_ngrams(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Leave out a template's n-grams, which would join one passage with all items that use it."""
-    found = items.select("item", F.posexplode("ngrams").alias("at", "ngram"))
-    shared = found.groupBy("ngram").agg(F.count_distinct("item").alias("items"))
-    templates = materialise(shared.where(F.col("items") > rules.template_items))
-    own_share = F.avg(F.isnull("items").cast("int")).over(Window.partitionBy("item"))
-    found = join_lookup(found, templates, ["ngram"], "left").withColumn("own_share", own_share)
-    return found.where("items IS NULL OR own_share < 0.5").select("item", "at", "ngram")
+def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each passage with each ``item`` that it has seeds of, from ``first_hit`` to ``last_hit``.
+
+    Seeds of the very same items, such as those of a shared question, are one ``family``. A
+    passage's hits are combined per family first, so it meets those items once and not per seed.
+    """
+    listed = F.array_join(F.sort_array(F.collect_list(F.hex("item"))), "")
+    families = materialise(
+        seeds.groupBy("ngram")
+        .agg(listed.alias("items"))
+        .select("ngram", text_key("items").alias("family"))
+    )
+    members = materialise(seeds.join(families, "ngram").select("family", "item").distinct())
+
+    hits = passages.select("passage", F.inline(F.arrays_zip("ngrams", "at")).alias("ngram", "at"))
+    hits = join_lookup(hits, families, ["ngram"]).groupBy("passage", "family")
+    hits = hits.agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    pairs = join_lookup(hits, members, ["family"]).groupBy("passage", "item")
+    pairs = pairs.agg(F.min("first").alias("first_hit"), F.max("last").alias("last_hit"))
+    pairs = materialise(pairs.withColumn("share", F.pmod(F.xxhash64("item"), F.lit(_ITEM_SALTS))))
+    copies = passages.drop("ngrams", "at").join(pairs["passage", "share"].distinct(), "passage")
+    return spread(copies, "passage", "share").join(pairs, ["passage", "share"]).drop("share")
 
 
 class _Sieve:
