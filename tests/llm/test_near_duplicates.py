@@ -13,6 +13,7 @@ from worklens.llm.alignment import banded_edit_distances
 from worklens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from worklens.llm.order_minhash import buckets_of, labelled_shingles
 from worklens.llm.words import WordReader
+from worklens.sources import scratch
 
 
 def brute_force_classes(texts: list[str]) -> list[tuple]:
@@ -126,6 +127,42 @@ def test_hot_groups_cost_a_few_alignments_per_text(documents, monkeypatch):
     assert sum(tried) < 2 * len(texts)
 
 
+def reordered_after_a_passage(count: int) -> list[str]:
+    """Made-up texts with equal bags of words, which only an alignment can tell apart."""
+    passage, words = prose(30, "passage"), made_up_words(20, "reordered")
+    orders = (np.random.default_rng(n).permutation(words) for n in range(count))
+    return [" ".join([passage, *order]) for order in orders]
+
+
+def test_a_crowd_of_unlinked_texts_is_never_stored_as_pairs(documents, monkeypatch):
+    store, stored = scratch._store, []
+
+    def counting(frame, path):
+        rows = store(frame, path)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(scratch, "_store", counting)
+    texts = reordered_after_a_passage(150)
+    found = near_duplicate_classes(documents(enumerate(texts)))
+    assert_same_rows(found, [(number, number, 1) for number in range(len(texts))])
+    assert max(stored) <= near_duplicates.Nearness().tables * len(texts)
+
+
+def test_no_link_is_lost_between_the_tiles_of_a_crowd(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_SIDE_TEXTS", 8)
+    monkeypatch.setattr(near_duplicates, "_SIDE_WORDS", 400)
+    passage, lines = prose(70, "passage"), [prose(4, line) for line in range(6)]
+    texts = [passage]
+    for n in range(45):
+        order = np.random.default_rng(min(n // 2, 15)).permutation(" ".join(lines).split())
+        tail = (" ".join([prose(1, (at, n)), *order[at : at + 4]]) for at in range(0, 24, 4))
+        texts.append(" ".join([passage, *tail]))
+    expected = brute_force_classes(texts)
+    assert {size for _, _, size in expected} == {1, 2, 15}
+    assert_same_rows(near_duplicate_classes(documents(enumerate(texts))), expected)
+
+
 def test_odd_rows(documents):
     long = prose(60_000, "long")
     rows = [(1, None), (2, ""), (3, "?!"), (4, "***"), (5, "Hello there"), (None, "hello, THERE")]
