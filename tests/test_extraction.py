@@ -15,6 +15,7 @@ from hypothesis import given, settings, strategies
 from pyspark.errors import PythonException
 
 from tests.compare import assert_same_rows, plan_of, rows_of
+from worklens.operators import extraction
 from worklens.operators.chunks import long_chunks, packed_chunks, unpack
 from worklens.operators.extraction import PhraseExtractor, stop_word_list
 from worklens.operators.features import text_features
@@ -101,6 +102,21 @@ def test_random_texts_give_the_chunks_of_the_loop(either_route, vectors, adverts
     assert_same_rows(extractor.extract(adverts(*texts), ["job_id"]), expected)
 
 
+def test_long_texts_are_split_a_few_at_a_time(either_route, vectors, adverts, monkeypatch):
+    def split_a_few(texts, stop_words):
+        if texts[:-1].nbytes > 2 * 2**20:
+            raise MemoryError(f"{texts.nbytes} bytes of text at once")
+        return split_phrases(texts, stop_words)
+
+    monkeypatch.setattr(extraction, "split_phrases", split_a_few)
+    # Made-up adverts, padded with dots. The last is longer than a slice.
+    texts = [f"data{'.' * size}sql" for size in [200_000] * 20 + [3_000_000]]
+    rows = adverts(None, *texts).repartition(1)
+    found = PhraseExtractor(STOP_WORDS, WordModel(vectors)).extract(rows, ["job_id"])
+    whole = [(str(number), 2, ("data", "sql"), (1.0, 0.6)) for number in range(1, 22)]
+    assert_same_rows(found, [("0", 0, (), ()), *whole])
+
+
 def test_both_routes_give_the_same_chunks_for_every_code_point(spark, vectors, adverts):
     characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
     rows = adverts(*("data" + " sql".join(characters[first::4000]) for first in range(4000)))
