@@ -10,15 +10,16 @@ import pyarrow.compute as pc
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, files_in
-from worklens.operators.chunks import ADVERT_KEY
+from worklens.operators.chunks import ADVERT_KEY, long_chunks
 from worklens.operators.language_model import LanguageModelExtractor
 from worklens.plans import capitalised, dictionary, threshold
 from worklens.plans.options import Inputs, RunOptions
 from worklens.plans.upkeep import resume_extraction
 from worklens.settings import SMALL_INPUT_RULES, ThresholdRules
-from worklens.sources.adverts import dated_in
+from worklens.sources.adverts import dated_in, read_adverts
 from worklens.sources.tables import read_table
 
 POLISHED = replace(dictionary.POLISHED, rules=SMALL_INPUT_RULES)
@@ -154,6 +155,33 @@ def test_a_default_run_that_fails_in_2023_keeps_the_years_before(spark, tiny_tab
     assert resumed.reports["rows loaded"]["all"] == expected.where("year >= 2023").count()
 
 
+def test_storing_chunks_reads_the_adverts_once_a_year_and_keeps_odd_rows(
+    spark, table, tmp_path, monkeypatch
+):
+    days = [date(2022, 12, 31), date(2023, 1, 1), date(2024, 2, 29), date(2019, 1, 1), None]
+    odd = [("1", "2433", "sql"), ("1", "2433", "sql"), (None, None, "data"), ("2", "", None)]
+    schema = "date date, job_title string, job_id string, soc_2020 string, full_text string"
+    rows = [(day, None, *advert) for day in days for advert in odd]
+    path, rows_read = str(tmp_path / "adverts"), spark.sparkContext.accumulator(0)
+    table(schema, rows).coalesce(1).write.parquet(path)
+    counted = F.udf(lambda _: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        "worklens.plans.run.read_adverts", lambda *call: read_adverts(*call).where(counted("date"))
+    )
+
+    def parse(texts):
+        return [[(text, 1.0)] if text else [] for text in texts]
+
+    model = LanguageModelExtractor(lambda: parse, "whole texts")
+    inputs = Inputs(adverts=path, language_model=model)
+    options = RunOptions("2022-2024")
+    result = threshold.run_extraction_phase(spark, inputs, tmp_path / "out", options)
+    # A scan for each of the three years, and one that counts the days of all.
+    assert rows_read.value == (3 + 1) * len(rows)
+    assert result.reports["rows loaded"] == {"2022": 4, "2023": 4, "2024": 4, "all": 12}
+    assert_same_rows(result.table, long_chunks(dated_in(spark.read.parquet(path)), model))
+
+
 def test_the_dictionary_job_stops_without_chunks_or_sectors(spark, inputs, tmp_path):
     with pytest.raises(ValueError, match="no chunks for any"):
         dictionary.run_dictionary_job(spark, inputs, tmp_path, options=RunOptions(years=2020))

@@ -19,7 +19,7 @@ from worklens.sources.advert_csv import read_advert_csv
 from worklens.sources.adverts import ROW_KEY, dated_in, read_adverts
 from worklens.sources.census import read_census
 from worklens.sources.files import Files, join, require_inside
-from worklens.sources.layout import for_extraction
+from worklens.sources.layout import adverts_per_day, for_extraction
 from worklens.sources.schema import ADVERT_SCHEMA
 from worklens.sources.stages import YearlyStage
 from worklens.sources.tables import read_table
@@ -80,15 +80,21 @@ class Run:
     ) -> YearlyStage:
         """A stage that reads advert text, and keeps each year as soon as it is extracted.
 
-        The model is loaded once for all years. If all are stored, no input is even opened.
+        The model is loaded once for all years, and for daily folders the days of a Parquet table
+        are counted once. If all years are stored, no input is even opened.
         """
         inputs, options = self.inputs, self.options
         extractor = cache(lambda: load_extractor(self.spark, inputs, options.target, compact))
+        all_days = cache(lambda: adverts_per_day(self._adverts(self.years)))
         loads: list[reporting.Observed] = []
         loaded: dict[str, int] = {}
 
         def build(years: Sequence[int]) -> DataFrame:
-            adverts = for_extraction(self._adverts(years), below_year, options.extraction_tasks)
+            per_day = None
+            if "date" in below_year and inputs.advert_format == "parquet":
+                per_day = {day: rows for day, rows in all_days().items() if day.year in years}
+            adverts = self._adverts(years)
+            adverts = for_extraction(adverts, below_year, options.extraction_tasks, per_day)
             counts = {str(year): F.count_if(F.col("year") == year) for year in years}
             loads.append(reporting.Observed(adverts, **counts))
             return extract(loads[-1].rows, extractor())
