@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, files_in, rows_of
+from tests.compare import assert_same_rows, files_in, plan_of, rows_of
 from worklens.operators.deliveries import PRECEDENCE, UNDATED
 from worklens.plans.ingest import apply_load
 from worklens.plans.upkeep import store_features, store_term_sketches
@@ -112,6 +112,43 @@ def test_replacing_a_year_replaces_all_of_it_and_touches_no_other(
     assert before.items() <= files_in(Path(stage.table.path)).items()
 
 
+@pytest.fixture
+def daily_stage(spark, tmp_path):
+    return YearlyStage(spark, tmp_path / "daily", below_year=["date"])
+
+
+@pytest.fixture
+def daily_rows(table):
+    days = [(2023, date(2023, 1, 1)), (2024, date(2024, 1, 1)), (2024, date(2024, 2, 1))]
+    rows = [(*day, job_id) for day in [*days, (2024, None)] for job_id in ("1", "1", None)]
+    return table("year int, date date, job_id string", rows)
+
+
+def test_daily_folders_are_counted_from_their_footers(spark, daily_stage, daily_rows, monkeypatch):
+    collect, plans, settings = type(daily_rows).collect, [], spark.conf.getAll
+    monkeypatch.setattr(
+        type(daily_rows), "collect", lambda frame: plans.append(plan_of(frame)) or collect(frame)
+    )
+    assert daily_stage.replace(daily_rows) == {2023: 3, 2024: 9}
+    assert ["PushedAggregation: [COUNT(*)]" in plan for plan in plans] == [True]
+    assert spark.conf.getAll == settings
+    assert_same_rows(daily_stage.read(), daily_rows)
+    assert daily_stage.replace(daily_rows.limit(0), [2024]) == {}
+    assert_same_rows(daily_stage.read(), daily_rows.where("year = 2023"))
+
+
+def test_daily_folders_that_lack_a_year_or_rows_are_not_published(
+    daily_stage, daily_rows, monkeypatch
+):
+    with pytest.raises(ValueError, match="9 rows .* have no year"):
+        daily_stage.replace(daily_rows.withColumn("year", F.nullif("year", F.lit(2024))))
+    partitions_of = daily_stage.table.partitions_of
+    monkeypatch.setattr(daily_stage.table, "partitions_of", lambda draft: partitions_of(draft)[1:])
+    with pytest.raises(OSError, match="Wrote 12 rows .* but read back 9"):
+        daily_stage.replace(daily_rows)
+    assert daily_stage.table.latest() is None
+
+
 def test_an_interrupted_stage_resumes_at_the_unfinished_year(stage, two_months_of):
     def stops_in_2022(years):
         if 2022 in years:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from worklens.sources.files import join
 from worklens.sources.scratch import temporary_tables
-from worklens.sources.versions import VersionedTable
+from worklens.sources.versions import Draft, VersionedTable
 
 SKIPPED, WRITTEN, EMPTY = "skipped", "written", "empty"
 
@@ -76,8 +76,7 @@ class YearlyStage:
             kept = {year: entry for year, entry in self._finished().items() if year not in years}
             frame = frame.where(F.col(self.unit).isin(list(years)))
         draft = self.table.write_draft(frame, self.partition_by)
-        read_back = self.table.read_folders(self.table.partitions_of(draft), draft.schema)
-        rows = dict(read_back.groupBy(self.unit).count().collect())
+        rows = self._read_back(draft)
         if None in rows:
             raise ValueError(f"{rows[None]} rows for {self.table.path} have no {self.unit}")
         fresh = {
@@ -127,6 +126,17 @@ class YearlyStage:
             actions.update({year: WRITTEN if year in rows else EMPTY for year in batch})
         return actions
 
+    def _read_back(self, draft: Draft) -> dict[int, int]:
+        """The rows per year that the files of a draft hold.
+
+        Daily folders have a row per chunk, which is too many to count one by one. Other stages are
+        counted by a plain scan, whose list of files then also serves their next reader.
+        """
+        if "date" in self.partition_by:
+            return self.table.count_draft(draft, self.partition_by)
+        read_back = self.table.read_folders(self.table.partitions_of(draft), draft.schema)
+        return dict(read_back.groupBy(self.unit).count().collect())
+
     def _folders(self, stored: Mapping[int, StoredYear]) -> list[str]:
         return [join(stored[year].version, f"{self.unit}={year}") for year in sorted(stored)]
 
