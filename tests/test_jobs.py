@@ -267,6 +267,15 @@ def test_csv_folders_give_the_same_band_as_parquet(spark, inputs, folder, tmp_pa
     assert_same_rows(result.table, capitalised.run_band_job(spark, from_csv, tmp_path / "a").table)
 
 
+def test_csv_folders_give_the_same_chunks_as_parquet(spark, inputs, folder, tmp_path):
+    from_csv = replace(inputs, adverts=str(folder / "csv"), advert_format="csv")
+    options, columns = RunOptions("2022-2023"), ("date", "noun_chunk", "sim_data")
+    result = threshold.run_extraction_phase(spark, from_csv, tmp_path / "a", options)
+    expected = threshold.run_extraction_phase(spark, inputs, tmp_path / "b", options)
+    assert written(result, "chunks") == written(expected, "chunks") == [2023]
+    assert_same_rows(result.table[columns], expected.table[columns])
+
+
 @pytest.mark.parametrize(
     "options, message",
     [

@@ -1,5 +1,6 @@
 """Properties of the plans that small inputs would never show in the results."""
 
+import datetime
 import re
 import subprocess
 import sys
@@ -10,7 +11,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from tests.compare import plan_of, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from worklens.operators.chunks import packed_chunks
 from worklens.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup, split_by_keys
 from worklens.operators.phrase_batches import split_words
@@ -64,6 +65,29 @@ def test_only_the_late_rows_of_an_input_in_delivery_order_are_moved(spark):
     assert arranged.count() == arranged.distinct().count() == 800_000
 
 
+@pytest.mark.parametrize("day", ["id div 2000", "id % 300", "greatest(id div 2000, 60)"])
+def test_tasks_that_write_daily_folders_stay_small_whatever_the_splits_and_days(spark, day):
+    size = 60_000 * spark.sparkContext.defaultParallelism
+    date = f"date_add(date'2024-01-01', int(({day}) % 366)) AS date"
+    rows = spark.range(size).selectExpr("id AS row_key", "2024 AS year", date)
+    placed = for_extraction(rows, ["date"]).select("date", F.spark_partition_id().alias("task"))
+    files, tasks, days = rows_of(placed.groupBy("task", "date").count()), Counter(), set()
+    for task, date, count in files:
+        tasks[task] += count
+        days.add(date)
+    assert tasks.total() == size and max(tasks.values()) < 21_000
+    assert len(files) < len(days) + len(tasks)
+
+
+@pytest.mark.parametrize("per_day", [None, {}, {datetime.date(2024, 1, 2): 1}])
+def test_no_row_is_lost_or_doubled_on_its_way_to_a_daily_folder(table, per_day):
+    days = [datetime.date(2024, 1, 1), datetime.date(2024, 1, 2)]
+    rows = [(2024, day, key, job) for day in days for key in (-1, 7, 7) for job in ("1", None)]
+    adverts = table("year int, date date, row_key long, job_id string", rows)
+    assert_same_rows(for_extraction(adverts, ["date"], per_day=per_day), rows)
+    assert not rows_of(for_extraction(adverts.limit(0), ["date"], per_day=per_day))
+
+
 def test_classifying_scans_the_packed_rows_once(spark, tiny_tables):
     flagged = Tables(spark, tiny_tables).vocabulary_flags(SMALL_INPUT_RULES)
     assert len(re.findall(r"ReadSchema: .*job_id", plan_of(flagged))) == 1

extract_chunks: keep the tasks that write daily folders small

Symptom: The stage that writes the chunks spilled to disk once the input filled its splits.
Evidence: A partitioned write sorts all chunk rows of a task, about 40 per advert, and a task had a whole split or one core's share of the adverts. On 780,020 adverts (126 MB) the largest task held 487 MB and the stage spilled 424 MB.
Fix: Every write into daily folders now counts the adverts per day and shuffles the texts into runs of days of about 20,000 adverts. The number of tasks grows with the input, and a busy day is shared among several.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1072 -> 988 s, shuffle 0.98 -> 0.96 GB, spill 1.91 -> 0.00 GB, read 1.79 -> 1.32 GB, longest task 55 -> 8 s, peak JVM execution memory of a task 981 -> 168 MB; at 6 GB of input CPU 3774 -> 3955 s, shuffle 5.74 -> 5.78 GB, spill 9.51 -> 0.00 GB, read 6.80 -> 6.88 GB, longest task 47 -> 15 s, peak JVM execution memory of a task 881 -> 411 MB; with hot keys, at 1 GB of input CPU 1013 -> 786 s, shuffle 0.98 -> 0.96 GB, spill 1.80 -> 0.00 GB, read 1.79 -> 1.32 GB, longest task 53 -> 8 s, peak JVM execution memory of a task 948 -> 168 MB.

@@ -54,9 +54,11 @@ def for_extraction(
     or if the caller asks for a number of ``tasks``, as suits a language model that takes far longer
     over a text than reading it does.
 
-    Given their ``adverts_per_day``, they are shuffled into runs of days without being read first.
+    For folders by ``date`` they are always shuffled, into tasks small enough to sort their chunks
+    in memory. A caller who knows the ``adverts_per_day`` saves the scan that counts them.
     """
-    if per_day is not None:
+    if "date" in below_year:
+        per_day = adverts_per_day(adverts) if per_day is None else per_day
         return _in_runs_of_days(adverts, per_day, tasks)
     cores = adverts.sparkSession.sparkContext.defaultParallelism
     splits = adverts.rdd.getNumPartitions()
