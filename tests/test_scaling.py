@@ -88,6 +88,16 @@ def test_no_row_is_lost_or_doubled_on_its_way_to_a_daily_folder(table, per_day):
     assert not rows_of(for_extraction(adverts.limit(0), ["date"], per_day=per_day))
 
 
+@pytest.mark.parametrize("dated", [0, 100])
+def test_undated_rows_reach_the_daily_folders_shared_among_tasks(spark, dated):
+    date = f"if(id < {dated}, date'2024-01-01', NULL) AS date"
+    rows = spark.range(4_000).selectExpr("id AS row_key", date).withColumn("year", F.year("date"))
+    arranged = for_extraction(rows, ["date"], tasks=4)
+    assert_same_rows(arranged, rows)
+    per_task = dict(rows_of(arranged.groupBy(F.spark_partition_id()).count()))
+    assert len(per_task) == 4 and max(per_task.values()) < 1_200
+
+
 def test_classifying_scans_the_packed_rows_once(spark, tiny_tables):
     flagged = Tables(spark, tiny_tables).vocabulary_flags(SMALL_INPUT_RULES)
     assert len(re.findall(r"ReadSchema: .*job_id", plan_of(flagged))) == 1

extract_chunks: let undated rows through the layout of daily folders

Symptom: Arranging adverts for daily folders raised a TypeError if some had no date, and sent them all to one task if none had one. The jobs drop undated rows first, so only direct callers of for_extraction were affected.
Evidence: The days were sorted in Python, where a null does not compare with a date, and joined back with plain equality, which never matches a null. The new test fails in both ways without this change.
Fix: Count undated rows as a day of their own and join the days null-safely, so that they are shared among tasks like any busy day.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1072 -> 988 s, shuffle 0.98 -> 0.96 GB, spill 1.91 -> 0.00 GB, read 1.79 -> 1.32 GB, longest task 55 -> 8 s, peak JVM execution memory of a task 981 -> 168 MB; at 6 GB of input CPU 3774 -> 3955 s, shuffle 5.74 -> 5.78 GB, spill 9.51 -> 0.00 GB, read 6.80 -> 6.88 GB, longest task 47 -> 15 s, peak JVM execution memory of a task 881 -> 411 MB; with hot keys, at 1 GB of input CPU 1013 -> 786 s, shuffle 0.98 -> 0.96 GB, spill 1.80 -> 0.00 GB, read 1.79 -> 1.32 GB, longest task 53 -> 8 s, peak JVM execution memory of a task 948 -> 168 MB.

@@ -36,7 +36,7 @@ def gathered(rows: DataFrame, below_year: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", "year", *below_year)
 
 
-def adverts_per_day(adverts: DataFrame) -> dict[datetime.date, int]:
+def adverts_per_day(adverts: DataFrame) -> dict[datetime.date | None, int]:
     """The number of rows of each date, for adverts that are dated within a few years."""
     return dict(adverts.groupBy("date").count().collect())
 
@@ -45,7 +45,7 @@ def for_extraction(
     adverts: DataFrame,
     below_year: Sequence[str] = (),
     tasks: int | None = None,
-    per_day: Mapping[datetime.date, int] | None = None,
+    per_day: Mapping[datetime.date | None, int] | None = None,
 ) -> DataFrame:
     """Arrange freshly read adverts for an extraction and for a write into folders ``below_year``.
 
@@ -78,24 +78,26 @@ def for_extraction(
 
 
 def _in_runs_of_days(
-    adverts: DataFrame, per_day: Mapping[datetime.date, int], tasks: int | None
+    adverts: DataFrame, per_day: Mapping[datetime.date | None, int], tasks: int | None
 ) -> DataFrame:
     """Cut the adverts, in order of date, into tasks of equal size. A busy day takes several.
 
-    The counts only guide the cuts: a row of a day that they lack goes to the first task.
+    Undated rows count as one day. The counts only guide the cuts: a row of a day that they lack
+    goes to the first task.
     """
     if not per_day:
         return adverts
     spark = adverts.sparkSession
-    days, sizes = zip(*sorted(per_day.items()))
+    days, sizes = zip(*sorted(per_day.items(), key=lambda entry: entry[0] or datetime.date.min))
     *starts, rows = accumulate(sizes, initial=0)
     needed = math.ceil(rows / _ADVERTS_PER_DAILY_TASK)
     tasks = tasks or max(needed, spark.sparkContext.defaultParallelism)
 
-    spans = spark.createDataFrame(pa.table({"date": days, "day_start": starts, "day_size": sizes}))
+    spans = pa.table({"day": pa.array(days, pa.date32()), "day_start": starts, "day_size": sizes})
+    spans = spark.createDataFrame(spans)
     place = F.col("day_start") + F.pmod(F.xxhash64(ROW_KEY), F.col("day_size"))
     return (
-        adverts.join(F.broadcast(spans), "date", "left")
+        adverts.join(F.broadcast(spans), adverts["date"].eqNullSafe(spans["day"]), "left")
         .withColumn("task", F.zeroifnull(place * tasks / rows).cast("int"))
         .repartitionById(tasks, "task")
         .select(*adverts.columns)
